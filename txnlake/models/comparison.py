@@ -1,0 +1,42 @@
+"""Where the three cleaning paths disagree."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txnlake.models.enrich import typed
+from txnlake.models.facts import earliest_dated_first, is_reportable
+from txnlake.models.lean import undated_first
+from txnlake.operators.joins import lookup
+from txnlake.operators.rules import passes
+from txnlake.quality import gate
+
+
+def disagreements(feed: DataFrame) -> DataFrame:
+    """The feed rows that some of the gate, the fact model and the lean path keep and others drop.
+
+    The paths are not run one by one. A single aggregation finds the copy that each prefers, and only
+    for the ids that have several.
+    """
+    rows = typed(feed.withColumn("passes_rules", passes(gate.row_rules())))
+    choices = rows.groupBy("transaction_id").agg(
+        F.count("*").alias("copies"),
+        F.min("arrival_seq").alias("gate_choice"),
+        F.min_by("arrival_seq", F.struct(*earliest_dated_first())).alias("model_choice"),
+        F.min_by("arrival_seq", F.struct(*undated_first())).alias("lean_choice"),
+    )
+    verdicts = rows.select(
+        "arrival_seq",
+        "transaction_id",
+        F.col("passes_rules").alias("gate_allows"),
+        (is_reportable() & (F.trim("account_id") != "")).alias("model_allows"),
+        is_reportable().alias("lean_allows"),
+    )
+
+    def kept_by(path: str) -> Column:
+        chosen = F.coalesce(f"{path}_choice", "arrival_seq") == F.col("arrival_seq")
+        return (chosen & F.col(f"{path}_allows")).alias(f"in_{path}")
+
+    flags = lookup(verdicts, choices.where(F.col("copies") > 1), ["transaction_id"], ["arrival_seq"]).select(
+        "arrival_seq", "transaction_id", *map(kept_by, ("gate", "model", "lean"))
+    )
+    return flags.where((F.col("in_gate") != F.col("in_model")) | (F.col("in_model") != F.col("in_lean")))

@@ -1,0 +1,98 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+import json
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder. `location / "name"` is an entry inside it."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
+    def exists(self) -> bool:
+        files, path = self._resolve()
+        return files.exists(path)
+
+    def names(self) -> list[str]:
+        """The names of a folder's entries, sorted; none if it does not exist."""
+        files, path = self._resolve()
+        if not files.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in files.listStatus(path))
+
+    def make_folder(self) -> None:
+        files, path = self._resolve()
+        files.mkdirs(path)
+
+    def move_to(self, target: "Location") -> None:
+        files, path = self._resolve()
+        if not files.rename(path, target._resolve()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def touch(self) -> None:
+        """Make an empty marker file."""
+        files, path = self._resolve()
+        files.create(path, True).close()
+
+    def write_json(self, value: Any) -> None:
+        """Write a small manifest."""
+        files, path = self._resolve()
+        stream = files.create(path, True)
+        try:
+            stream.write(json.dumps(value, indent=2).encode())
+        finally:
+            stream.close()
+
+    def read_json(self) -> Any:
+        files, path = self._resolve()
+        stream = files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+
+class OwnedFolder(Location):
+    """A folder that this run makes for itself, and the only kind that the library ever removes."""
+
+    def create(self) -> None:
+        """Make the folder, and have it removed when the application ends."""
+        files, path = self._resolve()
+        if files.exists(path):
+            raise FileExistsError(self.path)
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+
+    def remove(self) -> None:
+        """Remove the folder now. Nothing happens unless `create` made it."""
+        files, path = self._resolve()
+        if files.cancelDeleteOnExit(path):
+            files.delete(path, True)
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return `path` if it is absent, empty or an earlier Spark output, and refuse it otherwise.
+
+    Spark's overwrite mode empties its target, so a mistyped path must not get that far.
+    """
+    for name in Location(spark, path).names():
+        if not (name.startswith(("part-", "_SUCCESS", "_temporary", ".spark-staging")) or "=" in name):
+            raise FileExistsError(f"{path} holds '{name}', which no earlier run wrote; not replacing it")
+    return path

@@ -1,0 +1,102 @@
+"""Working tables in the cluster's shared checkpoint folder.
+
+A stored table cuts lineage, outlives lost executors and gives the planner its true size. Every folder
+made here is removed when the application ends, or earlier by `scratch_scope`.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from txnlake.sources.folders import OwnedFolder
+
+_ROW_OVERHEAD_BYTES = 24
+_scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, OwnedFolder] = {}
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def _new_folder(spark: SparkSession) -> OwnedFolder:
+    folder = OwnedFolder(spark, f"{_shared_root(spark).rstrip('/')}/txnlake-{uuid.uuid4().hex}")
+    folder.create()
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage."""
+    folder = _scope.get()
+    if folder is None:
+        owner = f"{spark.sparkContext.applicationId} {_shared_root(spark)}"
+        if owner not in _application_folders:
+            _application_folders[owner] = _new_folder(spark)
+        folder = _application_folders[owner]
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made inside the block when it ends.
+
+    For jobs that write their results elsewhere: no DataFrame built on such a table may leave the block.
+    """
+    folder = _new_folder(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once, now, and return them as a table, in the session `reader` if one is given."""
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like `store`, and evaluate aggregates over the rows in the same pass."""
+    seen = Observation()
+    stored = store(rows.observe(seen, *[metric.alias(name) for name, metric in metrics.items()]))
+    return stored, seen.get
+
+
+@dataclass(frozen=True)
+class Sized:
+    """A table together with the number of bytes that it takes in memory, or an upper bound of that."""
+
+    rows: DataFrame
+    size_bytes: int
+
+
+def _bytes_of(field: T.StructField) -> Column:
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * 4 + 8
+    return F.lit(8)
+
+
+def store_sized(rows: DataFrame) -> Sized:
+    """Like `store`, and measure the uncompressed size, which the size of the files can far understate."""
+    row_bytes = sum(map(_bytes_of, rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    stored, seen = store_observed(rows, size_bytes=F.sum(row_bytes))
+    return Sized(stored, seen["size_bytes"] or 0)
