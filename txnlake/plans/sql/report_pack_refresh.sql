@@ -7,5 +7,5 @@ FROM (
     UNION ALL SELECT 'high_value_monitor', count(*), sum(amount) FROM booked WHERE abs(amount) > 10000
     UNION ALL SELECT 'weekend_comparison', count(DISTINCT isodow(transaction_date) > 5), sum(amount) FROM booked
     UNION ALL SELECT 'load_health', 1, count(*) + (SELECT count(*) FROM booked) FROM quarantined_transactions
-    UNION ALL SELECT 'rejection_breakdown', count(DISTINCT reject_reason), count(*) FROM quarantined_transactions
+    UNION ALL SELECT 'rejection_breakdown', count(DISTINCT reject_reason), sum(1) FROM quarantined_transactions
 ) AS reports(report_name, row_count, control_total)

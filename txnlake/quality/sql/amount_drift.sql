@@ -1,5 +1,6 @@
 WITH sizes AS (
-    SELECT channel, date_trunc('month', feed_date)::DATE AS month, abs(money) AS size FROM feed
+    SELECT sent.channel, date_trunc('month', sent.feed_date)::DATE AS month, abs(money) AS size
+    FROM raw_transactions sent JOIN feed USING (arrival_seq)
     UNION ALL
     SELECT channel, NULL, abs(amount) FROM booked
 ), shares AS (

@@ -7,8 +7,11 @@ SELECT column_name,
     first(text ORDER BY n DESC, text) FILTER (text <> '') AS top_value,
     max(n) FILTER (text <> '') AS top_count
 FROM (
+    SELECT unnest(['transaction_id', 'account_id', 'transaction_type', 'channel', 'amount', 'currency', 'status',
+        'transaction_timestamp']) AS column_name)
+LEFT JOIN (
     SELECT column_name, text, count(*) AS n
     FROM raw_transactions
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (arrival_seq, feed_date))))
-    GROUP BY ALL)
+    GROUP BY ALL) USING (column_name)
 GROUP BY column_name

@@ -66,7 +66,8 @@ def busy_accounts(feed: DataFrame, min_share: float = 0.001) -> DataFrame:
     sketches = feed.where(F.col("account_id") != "").groupBy(merge_group).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(account_id, {tracked})").alias("sketch")
     )
-    merged = sketches.agg(
+    # With a grouping key an empty feed gives no row, rather than a merge of no sketches, which fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("leaders"),
     )

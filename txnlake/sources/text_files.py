@@ -38,7 +38,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> i
     """Replace a folder with the rows as CSV files with headers, and return how many were written."""
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-    writer.options(**CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(
+    writer.options(**CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE, partitionOverwriteMode="static").csv(
         replaceable(rows.sparkSession, path), mode="overwrite"
     )
     return written.get["rows"]
