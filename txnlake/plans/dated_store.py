@@ -14,6 +14,7 @@ from txnlake.operators.rules import passes
 from txnlake.quality import gate
 from txnlake.schema import BOOKED_FIELDS, FIELDS, table_of
 from txnlake.session import shuffle_width
+from txnlake.sources.folders import Location
 from txnlake.sources.parquet import replace_parquet
 
 _STORED = table_of(**BOOKED_FIELDS, is_backfilled=T.BooleanType(), transaction_date=T.DateType())
@@ -50,6 +51,7 @@ class DatedStore:
         Files are only ever added. Ids that the store already has are skipped, so a backfill that is
         repeated, or was cut short, adds exactly what is missing.
         """
+        Location(self.spark, self.path).make_folder()
         first_copies = keep_first(feed.where(F.col("transaction_id") != ""), ["transaction_id"], ["arrival_seq"])
         clean = first_copies.where(passes([*gate.row_rules(), *gate.booking_rules()]))
         missing = as_booked(clean.join(self.read(), "transaction_id", "anti"))

@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
+    # Left open, this is the NUL character, which the reader then swallows inside quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
