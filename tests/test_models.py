@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import NOON, booked, column, feed, pairs, table
-from txnlake.models import comparison, facts, history, lean
+from txnlake.models import facts, history, lean
 from txnlake.models.enrich import enrich
 from txnlake.operators import assertions, rules
-from txnlake.quality import gate
+from txnlake.quality import comparison, gate
 
 
 def test_calendar_fields_follow_from_the_time(spark):

@@ -12,11 +12,12 @@ from tests.compare import assert_same_rows, tuples
 from tests.rows import HEADER, column, csv_line, pairs, table
 from txnlake.quality import files, gate
 from txnlake.quality.report import QualityReport
-from txnlake.sources import scratch, synthetic, text_files
+from txnlake import scratch
+from txnlake.sources import synthetic, text_files
 from txnlake.sources.batch_table import BatchTable
 from txnlake.sources.database import Database
 from txnlake.sources.deliveries import read_deliveries, read_lines
-from txnlake.sources.folders import OwnedFolder
+from txnlake.folders import OwnedFolder
 from txnlake.sources.parquet import replace_parquet
 from txnlake.sources.warehouse import Warehouse
 

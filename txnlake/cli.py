@@ -22,7 +22,7 @@ from txnlake.schema import BOOKED, CLEAN_TABLE, FEED, REJECTED_TABLE
 from txnlake.session import build_session
 from txnlake.sources import archive, synthetic, text_files
 from txnlake.sources.database import Database
-from txnlake.sources.parquet import replace_parquet
+from txnlake.sources.parquet import replace_parquet, stream_parquet
 from txnlake.sources.warehouse import Warehouse
 from txnlake.streaming.bursts import AccountBursts
 from txnlake.streaming.channel_windows import ChannelWindows
@@ -121,7 +121,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a streaming job on the files that appear in a folder"""
     job = STREAM_JOBS[args.job](spark, args.root)
     if isinstance(job, AccountBursts):
-        rows = spark.readStream.schema(BOOKED).option("recursiveFileLookup", True).parquet(args.inbox)
+        rows = stream_parquet(spark, args.inbox, BOOKED)
     else:
         rows = text_files.stream_feed(spark, args.inbox)
     job.start(rows, args.every).awaitTermination()

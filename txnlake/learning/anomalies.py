@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txnlake.models.enrich import typed
 from txnlake.operators.joins import lookup
 from txnlake.schema import CHANNELS
-from txnlake.sources.scratch import Sized, store_sized
+from txnlake.scratch import Sized, store_sized
 
 # How many transactions the habits of all accounts count for in each account's own.
 _PRIOR_ROWS = 8

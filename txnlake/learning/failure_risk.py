@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from txnlake.functions.dates import date_of, is_weekend
 from txnlake.operators.joins import lookup
 from txnlake.schema import TRANSACTION_TYPES
-from txnlake.sources.folders import Location
-from txnlake.sources.parquet import replace_parquet
-from txnlake.sources.scratch import store_observed
+from txnlake.folders import Location
+from txnlake.sources.parquet import write_parquet
+from txnlake.scratch import store_observed
 
 # The penalty as the precision of a normal prior on each coefficient, so it fades as history grows.
 _PRIOR_PRECISION = 4.0
@@ -51,7 +51,7 @@ class FailureModel:
     def save(self, path: str) -> None:
         """Replace a folder with the model."""
         spark = self.channels.sparkSession
-        replace_parquet(self.channels, f"{path}/channels")
+        write_parquet(self.channels, f"{path}/channels")
         (Location(spark, path) / _COEFFICIENTS).write_json({"intercept": self.intercept, "coefficients": self.coefficients})
 
     @classmethod

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.learning import anomalies, failure_risk, forecast, rule_mining, segments
 from txnlake.sources import archive
-from txnlake.sources.scratch import scratch_path
+from txnlake.scratch import scratch_path
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from txnlake.operators.rules import REASON, RowRule
 from txnlake.quality import gate
 from txnlake.schema import FIELDS
 from txnlake.session import run_together
-from txnlake.sources.scratch import store
+from txnlake.scratch import store
 
 CATEGORY_FIELDS = ("transaction_type", "channel", "currency", "status")
 

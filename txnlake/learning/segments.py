@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.dates import is_weekend
 from txnlake.operators import ordered
 from txnlake.schema import CHANNELS
-from txnlake.sources.scratch import store
+from txnlake.scratch import store
 
 FEATURES = (*[f"{channel.lower()}_share" for channel in CHANNELS], "weekend_share", "log_size")
 

@@ -7,12 +7,12 @@ first to arrive, and lets unknown statuses and channels through for the checks t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.money import is_negative_deposit
 from txnlake.functions.text import blank_to_null, trim_upper
 from txnlake.models.enrich import typed, with_derived_fields
 from txnlake.operators import assertions
 from txnlake.operators.assertions import Check
 from txnlake.operators.dedup import keep_first
-from txnlake.quality.gate import is_negative_deposit
 from txnlake.schema import CHANNELS, FIELDS, STATUSES
 
 STAGING_VIEW = "stg_transactions"

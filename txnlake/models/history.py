@@ -8,7 +8,7 @@ from txnlake.operators import ordered
 from txnlake.operators.dedup import repeated_keys
 from txnlake.operators.joins import lookup
 from txnlake.schema import STATUSES
-from txnlake.sources.scratch import store, store_sized
+from txnlake.scratch import store, store_sized
 
 _ID = ["transaction_id"]
 

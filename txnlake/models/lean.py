@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from txnlake.functions.money import percentage
 from txnlake.models.enrich import typed
 from txnlake.models.facts import is_reportable
-from txnlake.operators.dedup import keep_first
+from txnlake.operators.dedup import COPIES, collapse, keep_first
 
 
 def undated_first() -> list[Column]:
@@ -24,24 +24,26 @@ def clean_rows(feed: DataFrame) -> DataFrame:
     return keep_first(typed(feed), ["transaction_id"], undated_first()).where(is_reportable())
 
 
+def survivors(feed: DataFrame) -> DataFrame:
+    """The earliest copy of each id, typed, with the number of its `copies` and whether it `is_kept`."""
+    return collapse(typed(feed), ["transaction_id"], undated_first()).withColumn("is_kept", is_reportable())
+
+
+def funnel_figures() -> list[Column]:
+    """Aggregates over `survivors`: the rows at the start, and those lost to deduplication and to the filters."""
+    raw, deduped, clean = F.coalesce(F.sum(COPIES), F.lit(0)), F.count("*"), F.count_if("is_kept")
+    return [
+        raw.alias("raw_count"),
+        deduped.alias("deduped_count"),
+        clean.alias("clean_count"),
+        (raw - deduped).alias("duplicates_removed"),
+        (deduped - clean).alias("filtered_out"),
+        percentage(clean, raw, DecimalType(4, 1)).alias("pass_rate_pct"),
+    ]
+
+
 def funnel(feed: DataFrame) -> DataFrame:
-    """One row: how many rows the path starts with, and loses to deduplication and to its filters.
-
-    Only ids and the order of their copies are shuffled, not the rows.
-    """
-    ids = typed(feed).groupBy("transaction_id").agg(
-        F.count("*").alias("copies"), F.min_by(is_reportable(), F.struct(*undated_first())).alias("kept")
-    )
-    counts = ids.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_count"),
-        F.count("*").alias("deduped_count"),
-        F.count_if("kept").alias("clean_count"),
-    )
-    raw, deduped, clean = map(F.col, counts.columns)
-    return counts.withColumns(
-        {
-            "duplicates_removed": raw - deduped,
-            "filtered_out": deduped - clean,
-            "pass_rate_pct": percentage(clean, raw, DecimalType(4, 1)),
-        }
-    )
+    """The `funnel_figures` as one row. Only ids and the order of their copies are shuffled, not the rows."""
+    is_kept = F.min_by(is_reportable(), F.struct(*undated_first()))
+    ids = typed(feed).groupBy("transaction_id").agg(F.count("*").alias(COPIES), is_kept.alias("is_kept"))
+    return ids.agg(*funnel_figures())

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.models import comparison, facts, history, lean
+from txnlake.models import facts, history, lean
 from txnlake.models.enrich import enrich
 from txnlake.sources import archive
-from txnlake.sources.scratch import scratch_path, store
+from txnlake.scratch import scratch_path, store
 from txnlake.sources.warehouse import Warehouse
 
 
@@ -40,11 +40,6 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return lean.funnel(archive.feed(spark, data_dir))
 
 
-def cleaning_paths_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed rows on which the three cleaning paths disagree."""
-    return comparison.disagreements(archive.feed(spark, data_dir))
-
-
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and read the history of every transaction's statuses."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import lookup
-from txnlake.sources.scratch import Sized
+from txnlake.scratch import Sized
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import lookup
-from txnlake.sources.scratch import Sized, store, store_observed, store_sized
+from txnlake.scratch import Sized, store, store_observed, store_sized
 
 # A value that lies on the cut in exact arithmetic must not be removed for a rounding error.
 _SLACK = 1e-12

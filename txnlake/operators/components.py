@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import lookup
-from txnlake.sources.scratch import Sized, store_observed
+from txnlake.scratch import Sized, store_observed
 
 _LINK_BYTES = 40
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import lookup
+from txnlake.scratch import Sized
 
 FIRST_ARRIVAL = "_first_arrival"
+COPIES = "copies"
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
@@ -20,7 +22,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFra
 
 
 def flag_repeats(
-    rows: DataFrame, keys: Sequence[str], arrival: str, flag: str, repeated: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], arrival: str, flag: str, repeated: Sized | None = None
 ) -> DataFrame:
     """Add `flag`: true if a row with the same key has a lower value in the unique column `arrival`.
 
@@ -28,10 +30,9 @@ def flag_repeats(
     rows, and send every copy of a placeholder key to one task. Pass `repeated` if the rows are only a
     part of the data and `repeated_keys` of the whole is known.
     """
-    if repeated is None:
-        repeated = repeated_keys(rows, keys, arrival)
+    with_first = lookup(rows, repeated or repeated_keys(rows, keys, arrival), keys, [arrival])
     is_repeat = F.coalesce(F.col(arrival) > F.col(FIRST_ARRIVAL), F.lit(False))
-    return lookup(rows, repeated, keys, [arrival]).withColumn(flag, is_repeat).drop(FIRST_ARRIVAL)
+    return with_first.withColumn(flag, is_repeat).drop(FIRST_ARRIVAL)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -41,3 +42,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def collapse(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key in ascending `order`, nulls first, with the number of `COPIES` it stands for.
+
+    Rows that have been collapsed before keep their weight, so results can be merged by collapsing again.
+    """
+    weight = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+    content = F.struct(*rows.drop(*keys, COPIES).columns)
+    firsts = rows.groupBy(*keys).agg(F.min_by(content, F.struct(*order)).alias("_first"), F.sum(weight).alias(COPIES))
+    return firsts.select(*keys, "_first.*", COPIES).select(*rows.drop(COPIES).columns, COPIES)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.operators.skew import CUTS, hot_keys
-from txnlake.sources.scratch import Sized, store_sized
+from txnlake.scratch import Sized, store_sized
 
 _SALT = "_salt"
 
@@ -27,7 +27,10 @@ def salted_join(
     `spread_by` are columns that tell the rows of a key apart. A key is spread in proportion to its
     size, and only the table rows of hot keys are copied.
     """
-    hot = hot_keys(rows, keys, spread_by).select(*keys, F.size(CUTS).alias(_SALT))
+    hot = hot_keys(rows, keys, spread_by)
+    if hot is None:
+        return join_on(rows, table, keys, how)
+    hot = hot.select(*keys, F.size(CUTS).alias(_SALT))
     ways = F.coalesce(_SALT, F.lit(1))
     dealt = join_on(rows, hot, keys).withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))
     copied = join_on(table, hot, keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -41,6 +44,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def fits_broadcast(table: Sized) -> bool:
+    """Whether a measured table is within the session's broadcast limit."""
+    return table.size_bytes <= broadcast_limit(table.rows.sparkSession)
+
+
+def broadcast_if_small(table: Sized) -> DataFrame:
+    """The table's rows, marked for broadcast if they fit. For joins in which neither side has a hot key."""
+    return F.broadcast(table.rows) if fits_broadcast(table) else table.rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Sized,
@@ -55,6 +68,6 @@ def lookup(
     """
     if not isinstance(table, Sized):
         table = store_sized(table)
-    if table.size_bytes <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(table):
         return join_on(rows, F.broadcast(table.rows), keys, how)
     return salted_join(rows, table.rows, keys, spread_by, how)

@@ -4,7 +4,7 @@ A Spark window sorts each group in a single task. `scan_groups` cuts hot groups
 runs the window per block, and corrects each block with what a small summary says about the others.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -27,7 +27,7 @@ class Measure:
     summary: Column
     # What a block takes from the others, given the summaries and a window of the group's blocks.
     carry: Callable[[Column, WindowSpec], Column]
-    # The final value from the one in the block and the carry, which is null for an uncut group.
+    # The final value from the one in the block and the carry, which is null where there is nothing to carry.
     combine: Callable[[Column, Column], Column]
 
 
@@ -45,7 +45,7 @@ def _own_or_carried(own: Column, carried: Column) -> Column:
 
 def position() -> Measure:
     """The row's place in its group, from 1."""
-    return Measure(lambda rows: F.row_number().over(rows), F.count("*"), _sum_of_earlier, _add)
+    return Measure(lambda rows: F.row_number().over(rows).cast("long"), F.count("*"), _sum_of_earlier, _add)
 
 
 def group_size() -> Measure:
@@ -60,7 +60,10 @@ def group_size() -> Measure:
 
 
 def running_sum(column: str) -> Measure:
-    """The sum from the group's first row through this one; null until there is a value."""
+    """The sum from the group's first row through this one; null until there is a value.
+
+    The precision of a decimal sum is left open, so cast it to the type that is wanted.
+    """
 
     def in_block(rows: WindowSpec) -> Column:
         return F.sum(column).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -89,13 +92,23 @@ def following(column: str) -> Measure:
     return _neighbour(column, F.lead, F.min_by)
 
 
+def _measure_within(rows: DataFrame, window: WindowSpec, measures: Mapping[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: measure.in_block(window) for name, measure in measures.items()})
+
+
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, computed over each group of `keys` in ascending `order`.
 
     `order` must tell the rows of a group apart. The rows are shuffled once but read several times, so
     store them first if they are costly to compute.
     """
-    placed = join_on(rows, hot_keys(rows, keys, order), keys).withColumn(_PLACE, F.struct(*order))
+    hot = hot_keys(rows, keys, order)
+    if hot is None:
+        whole = _measure_within(rows, Window.partitionBy(*keys).orderBy(*order), measures)
+        nothing = F.lit(None)
+        return whole.withColumns({name: measure.combine(F.col(name), nothing) for name, measure in measures.items()})
+
+    placed = join_on(rows, hot, keys).withColumn(_PLACE, F.struct(*order))
     blocked = count_cuts_reached(placed, CUTS, _PLACE, max_cuts(rows), _BLOCK)
 
     # One row per block of a hot group, so at most twice the number of cuts.
@@ -110,10 +123,7 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
         *keys, _BLOCK, *[measure.carry(F.col(name), blocks).alias(carried[name]) for name, measure in measures.items()]
     )
 
-    block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    in_blocks = blocked.drop(CUTS, _PLACE).withColumns(
-        {name: measure.in_block(block) for name, measure in measures.items()}
-    )
+    in_blocks = _measure_within(blocked.drop(CUTS, _PLACE), Window.partitionBy(*keys, _BLOCK).orderBy(*order), measures)
     return (
         join_on(in_blocks, F.broadcast(carries), [*keys, _BLOCK])
         .withColumns({name: measure.combine(F.col(name), F.col(carried[name])) for name, measure in measures.items()})

@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.text import is_listed, is_missing
 from txnlake.operators.dedup import flag_repeats
+from txnlake.scratch import Sized
 
 REASON = "reject_reason"
 
@@ -28,7 +31,7 @@ class UniqueRule:
     keys: Sequence[str]
     arrival: str
     # `dedup.repeated_keys` of all the data, if the rows to be tagged are only its latest part.
-    repeated: DataFrame | None = None
+    repeated: Sized | None = None
 
 
 Rule = RowRule | UniqueRule
@@ -54,8 +57,8 @@ def _reason(rules: Iterable[RowRule]) -> Column:
 
 
 def passes(rules: Iterable[RowRule]) -> Column:
-    """True if the row breaks none of the rules."""
-    return _reason(rules) == ""
+    """True if the row breaks none of the rules; never null."""
+    return ~reduce(or_, [rule.broken for rule in rules], F.lit(False)).eqNullSafe(True)
 
 
 def has_code(code: str) -> Column:

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.scratch import store_observed
 from txnlake.session import shuffle_width
-from txnlake.sources.scratch import store
 
 CUTS = "_cuts"
 
+# A session setting: tables with fewer rows than this have no hot keys, since one task can take them whole.
+MIN_ROWS_SETTING = "spark.txnlake.skew.minRows"
+_DEFAULT_MIN_ROWS = 5_000
+
 _MIN_SAMPLE_ROWS = 255
 _SAMPLE_ROWS_PER_PARTITION = 8
 _HOT_SAMPLE_ROWS = 4
@@ -20,18 +24,22 @@ def max_cuts(rows: DataFrame) -> int:
     return 2 * max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_PARTITION * shuffle_width(rows.sparkSession))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """The keys that would fill about half of a shuffle partition or more, marked for broadcast.
+def hot_keys(rows: DataFrame, keys: Sequence[str], within: Sequence[str]) -> DataFrame | None:
+    """The keys that would fill about half of a shuffle partition or more, marked for broadcast; None without any.
 
     `within` are columns that tell the rows of a key apart. The column `CUTS` holds a sorted sample of
     them, which cuts the key's rows into pieces of roughly equal size. The sample only decides where
     work runs, never what it returns, and it is stored so that every task sees the same one.
     """
+    row_count = rows.count()
+    if row_count < int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))):
+        return None
     limit = max_cuts(rows)
-    stride = rows.count() // (limit // 2) + 1
+    stride = row_count // (limit // 2) + 1
     sample = rows.where(F.pmod(F.xxhash64(*keys, *within), F.lit(stride)) == 0).limit(limit)
     cuts = sample.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*within))).alias(CUTS))
-    return F.broadcast(store(cuts.where(F.size(CUTS) >= _HOT_SAMPLE_ROWS)))
+    hot, seen = store_observed(cuts.where(F.size(CUTS) >= _HOT_SAMPLE_ROWS), keys=F.count("*"))
+    return F.broadcast(hot) if seen["keys"] else None
 
 
 def count_cuts_reached(rows: DataFrame, cuts: str, value: str, most_cuts: int, result: str) -> DataFrame:

@@ -16,8 +16,8 @@ from txnlake.quality import gate
 from txnlake.schema import BOOKED_FIELDS, CHANNELS, FIELDS, REJECTED_FIELDS, STATUSES, table_of
 from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
-from txnlake.sources.folders import Location
-from txnlake.sources.scratch import store
+from txnlake.folders import Location
+from txnlake.scratch import store
 
 _ID = ["transaction_id"]
 _CLEAN = table_of(**BOOKED_FIELDS, merge_action=T.StringType())

@@ -14,8 +14,8 @@ from txnlake.operators.rules import passes
 from txnlake.quality import gate
 from txnlake.schema import BOOKED_FIELDS, FIELDS, table_of
 from txnlake.session import shuffle_width
-from txnlake.sources.folders import Location
-from txnlake.sources.parquet import replace_parquet
+from txnlake.folders import Location
+from txnlake.sources.parquet import write_parquet
 
 _STORED = table_of(**BOOKED_FIELDS, is_backfilled=T.BooleanType(), transaction_date=T.DateType())
 
@@ -32,18 +32,20 @@ class DatedStore:
         return self.spark.read.schema(_STORED).parquet(self.path)
 
     def _laid_out(self, transactions: DataFrame, is_backfilled: bool) -> DataFrame:
-        # Ranges rather than hashes: a quiet date gets one file, and a busy one is shared by many tasks.
-        layout = ["transaction_date", "account_id", "transaction_id"]
         dated = transactions.select(
             *FIELDS,
             F.lit(is_backfilled).alias("is_backfilled"),
             date_of(F.col("transaction_timestamp")).alias("transaction_date"),
         )
-        return dated.repartitionByRange(shuffle_width(self.spark), *layout).sortWithinPartitions(*layout)
+        # With ranges a quiet date gets one file, and a busy one is shared by many tasks. Taking the dates
+        # in the order of their hashes keeps the long tail of old, quiet dates from falling to one task.
+        layout = ["transaction_date", "account_id", "transaction_id"]
+        ranges = dated.repartitionByRange(shuffle_width(self.spark), F.hash("transaction_date"), *layout)
+        return ranges.sortWithinPartitions(*layout)
 
     def start_from(self, booked: DataFrame) -> None:
         """Replace the whole store with booked rows."""
-        replace_parquet(self._laid_out(booked, False), self.path, ["transaction_date"])
+        write_parquet(self._laid_out(booked, False), self.path, ["transaction_date"])
 
     def backfill(self, feed: DataFrame) -> None:
         """Add the feed's clean rows that have an id and a readable time, each under its own date.

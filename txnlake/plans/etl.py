@@ -14,7 +14,7 @@ from txnlake.schema import CLEAN_TABLE, REJECTED_TABLE
 from txnlake.session import cached, run_together
 from txnlake.sources import text_files
 from txnlake.sources.deliveries import read_deliveries
-from txnlake.sources.scratch import scratch_scope, store
+from txnlake.scratch import scratch_scope, store
 from txnlake.sources.warehouse import Warehouse
 
 QUARANTINE_FOLDER = "quarantine_csv"

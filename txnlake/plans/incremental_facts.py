@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.models import facts
-from txnlake.operators.joins import join_on
+from txnlake.operators.dedup import COPIES, collapse
 from txnlake.schema import FIELDS, TYPED_FIELDS, table_of
+from txnlake.scratch import scratch_scope, store_sized
+from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
 
 _ID = ["transaction_id"]
-_STAGED = table_of(arrival_seq=T.LongType(), **TYPED_FIELDS, copies=T.LongType(), is_fact=T.BooleanType())
+_STAGED = table_of(arrival_seq=T.LongType(), **TYPED_FIELDS, copies=T.LongType())
 
 
 class IncrementalFacts:
-    """The staged row of every id seen so far, marked with whether it is a fact.
+    """The staged row of every id seen so far, of which the reportable ones are the facts.
 
     Rows that are no facts are kept too, since a later copy must be compared with them. So a merge can
     insert, replace or delete a fact, and never needs an earlier delivery.
@@ -26,7 +28,7 @@ class IncrementalFacts:
 
     def read(self) -> DataFrame:
         """The fact table. `copies` is the number of feed rows with the id."""
-        return self._staged.read().where("is_fact").drop("is_fact")
+        return self._staged.read().where(facts.is_reportable())
 
     def merged_deliveries(self) -> DataFrame:
         """The `feed_date` of every delivery that the table reflects."""
@@ -39,16 +41,14 @@ class IncrementalFacts:
         in between is simply done again. Only the ids that occur in `feed` are written.
         """
         batch = self._staged.next_batch()
-        fresh = feed.join(self.merged_deliveries(), "feed_date", "anti")
-        self._deliveries.write(batch, fresh.select("feed_date").distinct())
-
-        row = F.struct("arrival_seq", *FIELDS[1:])
-        preference = F.struct(*[key.alias(f"key_{n}") for n, key in enumerate(facts.earliest_dated_first())])
-        arrived = facts.standardised(fresh).groupBy(*_ID).agg(
-            F.min(F.struct(preference.alias("preference"), row.alias("row"))).alias("new"), F.count("*").alias("new_copies")
-        )
-        known = self._staged.read(batch).select(*_ID, F.struct(preference.alias("preference"), row.alias("row")).alias("old"), "copies")
-        merged = join_on(arrived, known, _ID).select(
-            *_ID, F.least("new", "old")["row"].alias("row"), (F.col("new_copies") + F.coalesce("copies", F.lit(0))).alias("copies")
-        )
-        self._staged.write(batch, merged.select(*_ID, "row.*", "copies").withColumn("is_fact", facts.is_reportable()))
+        # The calendar bounds the broadcast: it has one row per day.
+        fresh = feed.join(F.broadcast(self.merged_deliveries()), "feed_date", "anti")
+        arrived = facts.standardised(fresh.select("arrival_seq", *FIELDS, F.lit(1).alias(COPIES)))
+        with scratch_scope(feed.sparkSession):
+            ids, _ = run_together(
+                feed.sparkSession,
+                lambda: store_sized(arrived.select(*_ID).distinct()),
+                lambda: self._deliveries.write(batch, fresh.select("feed_date").distinct()),
+            )
+            copies = arrived.unionByName(self._staged.read_keys(ids, batch))
+            self._staged.write(batch, collapse(copies, _ID, facts.earliest_dated_first()))

@@ -3,21 +3,23 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import read_money
 from txnlake.models import lean
 from txnlake.reports import accounts, kpis
-from txnlake.session import cached, run_together
+from txnlake.session import run_together
 from txnlake.sources import text_files
 from txnlake.sources.parquet import replace_parquet
-from txnlake.sources.scratch import scratch_scope
+from txnlake.scratch import scratch_scope
 
 ROWS_FOLDER = "clean_transactions"
 SUMMARY_FOLDER = "channel_summary"
 TOP_ACCOUNTS_FOLDER = "top_accounts"
 
+_FUNNEL_LINE = "%(raw_count)s raw, %(deduped_count)s deduplicated, %(clean_count)s kept (%(pass_rate_pct)s%%)"
+
 log = logging.getLogger(__name__)
 
 
@@ -32,18 +34,24 @@ class Analysis:
 
 
 def run(spark: SparkSession, folder: str, output: str, last_rank: int = 10) -> Analysis:
-    """Analyse the CSV files in `folder`, and overwrite three Parquet folders under `output`."""
-    with scratch_scope(spark), cached(text_files.read_feed(spark, folder)) as feed:
-        funnel = lean.funnel(feed).first().asDict()
+    """Analyse the CSV files in `folder`, and overwrite three Parquet folders under `output`.
+
+    The files are read and shuffled once. The funnel is counted while the kept rows are written.
+    """
+    funnel = Observation()
+    with scratch_scope(spark):
         # The rows keep their unrounded amount. Sums are taken over the amount in cents.
-        kept = lean.clean_rows(feed.withColumn("money", read_money(F.col("amount"))))
-        kept = replace_parquet(kept, f"{output}/{ROWS_FOLDER}")
-    log.info("%(raw_count)s raw, %(deduped_count)s deduplicated, %(clean_count)s kept (%(pass_rate_pct)s%%)", funnel)
+        feed = text_files.read_feed(spark, folder).withColumn("money", read_money(F.col("amount")))
+        survivors = lean.survivors(feed).observe(funnel, *lean.funnel_figures())
+        kept = replace_parquet(survivors.where("is_kept").select(*feed.columns), f"{output}/{ROWS_FOLDER}")
+    log.info(_FUNNEL_LINE, funnel.get)
 
     in_cents = kept.withColumn("amount", F.col("money"))
+    by_channel, leaders = kpis.channel_summary(in_cents), accounts.top_accounts_with_ties(in_cents, last_rank)
     summary, top = run_together(
         spark,
-        lambda: replace_parquet(kpis.channel_summary(in_cents), f"{output}/{SUMMARY_FOLDER}"),
-        lambda: replace_parquet(accounts.top_accounts_with_ties(in_cents, last_rank), f"{output}/{TOP_ACCOUNTS_FOLDER}"),
+        lambda: replace_parquet(by_channel, f"{output}/{SUMMARY_FOLDER}"),
+        lambda: replace_parquet(leaders, f"{output}/{TOP_ACCOUNTS_FOLDER}"),
     )
-    return Analysis(funnel, kept, summary.orderBy(F.desc("transaction_count"), "channel"), top.orderBy("rank", "account_id"))
+    busiest_first = summary.orderBy(F.desc("transaction_count"), "channel")
+    return Analysis(funnel.get, kept, busiest_first, top.orderBy("rank", "account_id"))

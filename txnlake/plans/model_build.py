@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from txnlake.models import facts
 from txnlake.models.facts import FACT_TABLE
 from txnlake.sources import text_files
-from txnlake.sources.scratch import scratch_scope
+from txnlake.scratch import scratch_scope
 from txnlake.sources.warehouse import Warehouse
 
 FEED_TABLE = "raw_transactions"

@@ -12,7 +12,7 @@ from txnlake.plans.staged import StagedRun
 from txnlake.schema import BOOKED, CLEAN_TABLE, QUARANTINED, REJECTED_TABLE
 from txnlake.sources import archive, text_files
 from txnlake.sources.database import Database
-from txnlake.sources.scratch import scratch_path
+from txnlake.scratch import scratch_path
 from txnlake.sources.warehouse import Warehouse
 from txnlake.streaming.replay import consecutive_parts
 

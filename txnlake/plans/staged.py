@@ -22,8 +22,8 @@ from txnlake.quality.report import QualityReport
 from txnlake.schema import CLEAN_TABLE, FIELDS, REJECTED_TABLE
 from txnlake.session import cached, run_together
 from txnlake.sources import text_files
-from txnlake.sources.folders import Location
-from txnlake.sources.scratch import scratch_scope
+from txnlake.folders import Location
+from txnlake.scratch import scratch_scope
 from txnlake.sources.warehouse import Warehouse
 
 STAGES = ("extract", "validate", "transform", "load")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnlake.models.enrich import without_empty_text
 from txnlake.operators.reshape import rows_of
 from txnlake.schema import FIELDS
-from txnlake.sources.scratch import store
+from txnlake.scratch import store
 
 KINDS = ("not_null", "unique", "accepted_values")
 

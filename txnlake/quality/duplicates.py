@@ -12,7 +12,7 @@ from txnlake.operators.dedup import FIRST_ARRIVAL, repeated_keys
 from txnlake.operators.joins import lookup, salted_join
 from txnlake.schema import FIELDS
 from txnlake.session import run_together
-from txnlake.sources.scratch import Sized, store, store_sized
+from txnlake.scratch import Sized, store, store_sized
 
 _ID = ["transaction_id"]
 _ARRIVAL = ["arrival_seq"]

@@ -8,7 +8,7 @@ from txnlake.operators import ordered
 from txnlake.operators.joins import lookup
 from txnlake.schema import FIELDS
 from txnlake.sources.deliveries import BLANK, HEADER, MALFORMED, SHORT, Deliveries, unquote
-from txnlake.sources.scratch import store
+from txnlake.scratch import store
 
 
 def audit(deliveries: Deliveries) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.dates import date_of
+from txnlake.functions.money import is_negative_deposit
 from txnlake.functions.parsing import is_unreadable, read_amount, read_money, read_time
 from txnlake.models.enrich import without_empty_text
 from txnlake.operators import rules
 from txnlake.operators.rules import REASON, RowRule, Rule, UniqueRule
 from txnlake.schema import CHANNELS, CURRENCIES, STATUSES, TRANSACTION_TYPES
+from txnlake.scratch import Sized
 
 # The codes of the six standard rules, in the order in which a reject reason lists them.
 CODES = (
@@ -27,12 +29,7 @@ CODES = (
 )
 
 
-def is_negative_deposit(amount: Column) -> Column:
-    """Whether the row is a DEPOSIT below zero; null where a missing type or amount leaves that open."""
-    return (F.col("transaction_type") == "DEPOSIT") & (amount < 0)
-
-
-def standard_rules(arrival: str = "arrival_seq", repeated_ids: DataFrame | None = None) -> list[Rule]:
+def standard_rules(arrival: str = "arrival_seq", repeated_ids: Sized | None = None) -> list[Rule]:
     """The six rules on feed text. Of the rows with one id, the lowest `arrival` is the original."""
     no_account, no_time, duplicate, bad_status, bad_channel, negative_deposit = CODES
     return [
@@ -81,7 +78,7 @@ def tag(
     feed: DataFrame,
     added_rules: Sequence[Rule] = (),
     arrival: str = "arrival_seq",
-    repeated_ids: DataFrame | None = None,
+    repeated_ids: Sized | None = None,
 ) -> DataFrame:
     """Every feed row with its `reject_reason` under the standard and the added rules. Empty text becomes null."""
     return rules.tag_reasons(without_empty_text(feed), [*standard_rules(arrival, repeated_ids), *added_rules])

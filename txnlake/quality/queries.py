@@ -5,17 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.money import is_negative_deposit
 from txnlake.functions.parsing import read_amount
 from txnlake.models import facts
 from txnlake.models.enrich import without_empty_text
 from txnlake.operators import assertions, rules
 from txnlake.operators.rules import REASON
-from txnlake.quality import conformance, duplicates, files, gate, profile, quarantine, report, timeliness
+from txnlake.quality import comparison, conformance, duplicates, files, gate, profile, quarantine, report, timeliness
 from txnlake.quality.declared_checks import run_declared_checks
 from txnlake.schema import CHANNELS, FIELDS
 from txnlake.sources import archive, deliveries, text_files
-from txnlake.sources.parquet import replace_parquet
-from txnlake.sources.scratch import scratch_path
+from txnlake.sources.parquet import write_parquet
+from txnlake.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ def strict_cast_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed rows that fit the warehouse schema, and list every way in which the others do not."""
     checked = conformance.check_schema(archive.feed(spark, data_dir))
-    replace_parquet(conformance.conforming_rows(checked), scratch_path(spark, "conforming"))
+    write_parquet(conformance.conforming_rows(checked), scratch_path(spark, "conforming"))
     return conformance.violations(checked)
 
 
@@ -94,7 +95,7 @@ def assert_no_negative_deposits(spark: SparkSession, data_dir: str) -> DataFrame
     """The deposits below zero in the feed."""
     rows = without_empty_text(archive.feed(spark, data_dir)).withColumn("amount", read_amount(F.col("amount")))
     columns = ["arrival_seq", "transaction_id", "transaction_type", "amount"]
-    return assertions.forbidden_rows(rows, gate.is_negative_deposit(F.col("amount")), columns)
+    return assertions.forbidden_rows(rows, is_negative_deposit(F.col("amount")), columns)
 
 
 def configured_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,11 @@ def csv_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.redeliveries(archive.lines(spark, data_dir))
 
 
+def cleaning_paths_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows on which the three cleaning paths disagree."""
+    return comparison.disagreements(archive.feed(spark, data_dir))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids, told apart into harmless retries and conflicting copies."""
     return duplicates.conflicts(archive.feed(spark, data_dir))

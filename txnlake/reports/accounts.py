@@ -7,7 +7,7 @@ from txnlake.functions.dates import month_of
 from txnlake.functions.money import total
 from txnlake.operators import ordered, ranking
 from txnlake.schema import MONEY_TOTAL
-from txnlake.sources.scratch import store
+from txnlake.scratch import store
 
 
 def totals(booked: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from txnlake.functions.dates import date_of, month_of
 from txnlake.operators import bloom, ranking
 from txnlake.reports import accounts
 from txnlake.session import shuffle_width
-from txnlake.sources.scratch import store
+from txnlake.scratch import store
 
 # 2**14 registers take 16 KB at most and give a standard error of 0.8 percent.
 _HLL_LOG_REGISTERS = 14

@@ -93,6 +93,8 @@ def account_outliers(booked: DataFrame, deviations: int = 20, min_history: int =
         )
 
     hot = hot_keys(sized, _ACCOUNT, _ID)
+    if hot is None:
+        return outliers(sized, quantiles.with_sorted_median)
     ordinary = outliers(join_on(sized, hot, _ACCOUNT, "anti"), quantiles.with_sorted_median)
     busy = outliers(join_on(sized, hot, _ACCOUNT, "semi"), partial(quantiles.with_counted_median, spread_by=_ID))
     return ordinary.unionByName(busy)

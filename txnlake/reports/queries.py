@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlake.reports import accounts, approximate, compliance, kpis
 from txnlake.sources import archive
 from txnlake.sources.parquet import replace_parquet
-from txnlake.sources.scratch import scratch_path
+from txnlake.scratch import scratch_path
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

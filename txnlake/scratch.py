@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnlake.sources.folders import OwnedFolder
+from txnlake.folders import OwnedFolder
 
 _ROW_OVERHEAD_BYTES = 24
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
@@ -72,10 +72,10 @@ def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+def store_observed(rows: DataFrame, reader: SparkSession | None = None, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `store`, and evaluate aggregates over the rows in the same pass."""
     seen = Observation()
-    stored = store(rows.observe(seen, *[metric.alias(name) for name, metric in metrics.items()]))
+    stored = store(rows.observe(seen, *[metric.alias(name) for name, metric in metrics.items()]), reader)
     return stored, seen.get
 
 
@@ -86,6 +86,10 @@ class Sized:
     rows: DataFrame
     size_bytes: int
 
+    def bounding(self, smaller: DataFrame) -> "Sized":
+        """Size another table without computing it, given that it is known to be no larger than this one."""
+        return Sized(smaller, self.size_bytes)
+
 
 def _bytes_of(field: T.StructField) -> Column:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
@@ -95,8 +99,12 @@ def _bytes_of(field: T.StructField) -> Column:
     return F.lit(8)
 
 
+def row_bytes(schema: T.StructType) -> Column:
+    """About how much memory the given columns of a row take."""
+    return sum(map(_bytes_of, schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+
+
 def store_sized(rows: DataFrame) -> Sized:
     """Like `store`, and measure the uncompressed size, which the size of the files can far understate."""
-    row_bytes = sum(map(_bytes_of, rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    stored, seen = store_observed(rows, size_bytes=F.sum(row_bytes))
+    stored, seen = store_observed(rows, size_bytes=F.sum(row_bytes(rows.schema)))
     return Sized(stored, seen["size_bytes"] or 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake.operators import ordered
 from txnlake.operators.joins import lookup
-from txnlake.sources.scratch import store
+from txnlake.scratch import store
 
 FILE_PATH = "file_path"
 

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from txnlake.folders import Location
 from txnlake.operators.dedup import keep_first
-from txnlake.operators.joins import join_on
-from txnlake.sources.folders import Location
+from txnlake.operators.joins import broadcast_if_small, join_on
+from txnlake.scratch import Sized
 
 _BATCH = "batch"
 _CHANGES = "_COMMITTED_CHANGES"
@@ -32,9 +33,6 @@ class BatchTable:
     keys: Sequence[str] = ()
     compact_after: int = 32
 
-    def _folder(self, batch: int) -> Location:
-        return Location(self.spark, self.path) / f"{_BATCH}={batch}"
-
     def batches(self, before: int | None = None) -> list[int]:
         """The committed batches that make up the table, from its last snapshot on."""
         names = Location(self.spark, self.path).names()
@@ -51,38 +49,71 @@ class BatchTable:
         """The number after the last committed one."""
         return max(self.batches(), default=-1) + 1
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        numbered = StructType([*self.schema, StructField(_BATCH, LongType())])
-        reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*[self._folder(batch).path for batch in batches])
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return join_on(rows, changes.select(*self.keys), self.keys, "anti").unionByName(changes)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         live = self.batches(before)
-        if not live:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
-        if not self.keys or len(live) == 1:
+        if not self.keys or len(live) <= 1:
             return self._scan(live).drop(_BATCH)
-        latest = keep_first(self._scan(live[1:]), self.keys, [F.desc(_BATCH)])
-        return self._overlay(self._scan(live[:1]), latest).drop(_BATCH)
+        base, changes = live[:1], live[1:]
+        return self._overlay(self._scan(base).drop(_BATCH), self._latest(self._scan(changes), changes))
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+    def read_keys(self, wanted: Sized, before: int | None = None) -> DataFrame:
+        """Like `read`, for only the keys that occur in `wanted`.
 
-    def _commit(self, batch: int, rows: DataFrame, marker: str) -> None:
-        rows.write.parquet(self._folder(batch).path, mode="overwrite")
-        (self._folder(batch) / marker).touch()
+        While those fit a broadcast, the table is scanned but only their rows are shuffled. So a small
+        change to a huge table stays cheap.
+        """
+        live = self.batches(before)
+        keys = broadcast_if_small(wanted).select(*self.keys)
+        return self._latest(join_on(self._scan(live), keys, self.keys, "semi"), live)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Append or upsert the rows as the given batch."""
         if self.keys and len(self.batches(batch)) >= self.compact_after:
             self.replace(batch, self._overlay(self.read(batch), self._conformed(rows)))
         else:
-            self._commit(batch, self._conformed(rows), _CHANGES)
+            self._commit(batch, rows, _CHANGES)
+
+    def accumulate(self, batch: int, increments: DataFrame) -> None:
+        """Add counts and sums to those in a keyed table, and upsert the keys that they touch.
+
+        `increments` may have any number of rows per key. They meet the stored figures in one aggregation.
+        """
+        figures = [name for name in self.schema.names if name not in self.keys]
+        both = self._scan(self.batches(batch)).unionByName(self._conformed(increments), allowMissingColumns=True)
+        is_increment = F.col(_BATCH).isNull()
+        totals = []
+        for name in figures:
+            stored, added = F.max_by(name, _BATCH), F.sum(F.when(is_increment, F.col(name)))
+            totals.append(F.coalesce(stored + added, stored, added).alias(name))
+        merged = both.groupBy(*self.keys).agg(*totals, F.bool_or(is_increment).alias("_touched"))
+        self.write(batch, merged.where("_touched"))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole content of the table, as of the given batch."""
-        self._commit(batch, self._conformed(rows), _SNAPSHOT)
+        self._commit(batch, rows, _SNAPSHOT)
+
+    def _folder(self, batch: int) -> Location:
+        return Location(self.spark, self.path) / f"{_BATCH}={batch}"
+
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
+        numbered = StructType([*self.schema, StructField(_BATCH, LongType())])
+        if not batches:
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(numbered)))).limit(0)
+        reader = self.spark.read.schema(numbered).option("basePath", self.path)
+        return reader.parquet(*[self._folder(batch).path for batch in batches])
+
+    def _latest(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
+        if len(batches) > 1:
+            versions = keep_first(versions, self.keys, [F.desc(_BATCH)])
+        return versions.drop(_BATCH)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return join_on(rows, changes.select(*self.keys), self.keys, "anti").unionByName(changes)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+
+    def _commit(self, batch: int, rows: DataFrame, marker: str) -> None:
+        self._conformed(rows).write.parquet(self._folder(batch).path, mode="overwrite")
+        (self._folder(batch) / marker).touch()

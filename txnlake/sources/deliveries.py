@@ -17,8 +17,8 @@ from txnlake.functions.text import token_to_null
 from txnlake.operators.joins import lookup
 from txnlake.schema import FIELDS
 from txnlake.sources.arrival import FILE_PATH, in_arrival_order
-from txnlake.sources.parquet import replace_parquet
-from txnlake.sources.scratch import store_sized
+from txnlake.sources.parquet import write_parquet
+from txnlake.scratch import store_sized
 
 HEADER, BLANK, MALFORMED, SHORT, COMPLETE = "header", "blank", "malformed", "short", "complete"
 
@@ -86,7 +86,7 @@ class Deliveries:
     def set_malformed_aside(self, path: str) -> None:
         """Replace a Parquet folder with the malformed lines, unchanged, with their file and position."""
         malformed = self.lines.where(F.col("kind") == MALFORMED).select("file_name", "line_seq", "line_text")
-        replace_parquet(malformed, path)
+        write_parquet(malformed, path)
 
 
 def parse(lines: DataFrame) -> Deliveries:

@@ -2,14 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from txnlake.sources.folders import replaceable
+from txnlake.folders import replaceable
 
 
-def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a folder with the rows, and return them as stored."""
-    spark = rows.sparkSession
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a folder with the rows."""
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(replaceable(spark, path), mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    writer.parquet(replaceable(rows.sparkSession, path), mode="overwrite")
+
+
+def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a folder with the rows, and return them as stored."""
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files that appear under `path`, as a stream with a declared schema."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)

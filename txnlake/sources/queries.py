@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.schema import FEED
 from txnlake.sources import archive, synthetic, text_files
-from txnlake.sources.scratch import scratch_path
+from txnlake.scratch import scratch_path
 
 
 def feed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

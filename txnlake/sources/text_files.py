@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from txnlake.schema import FEED, FIELDS
 from txnlake.sources.arrival import in_arrival_order
-from txnlake.sources.folders import replaceable
+from txnlake.folders import replaceable
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -30,7 +30,6 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
-JSON_OPTIONS = {"timestampNTZFormat": _TIME_FORMAT, "mode": "FAILFAST"}
 
 # A file whose values may span lines is read by a single task, so none is allowed to grow large.
 _CSV_ROWS_PER_FILE = 500_000
@@ -77,9 +76,9 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Replace a folder with the rows as JSON lines."""
-    rows.write.options(**JSON_OPTIONS).json(replaceable(rows.sparkSession, path), mode="overwrite")
+    rows.write.option("timestampNTZFormat", _TIME_FORMAT).json(replaceable(rows.sparkSession, path), mode="overwrite")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `write_json` wrote, with the types that it had."""
-    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
+    return spark.read.json(path, schema, mode="FAILFAST")

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from txnlake.sources.folders import Location, replaceable
+from txnlake.folders import Location, replaceable
 
 
 class Warehouse:

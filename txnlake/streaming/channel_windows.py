@@ -40,21 +40,15 @@ class ChannelWindows:
         self.windows = BatchTable(spark, f"{root}/windows", _WINDOWS, ["channel", "window_start"])
         self.set_aside = BatchTable(spark, f"{root}/set_aside", _SET_ASIDE)
 
-    def _exclusion(self) -> Column:
-        delay = F.col("delay")
-        return (
-            F.when(~is_listed(F.col("channel"), CHANNELS), "unlisted_channel")
-            .when(delay.isNull(), "undated")
-            .when(delay < 0, "future")
-            .when(delay > self.max_delay_days, "too_late")
-        )
-
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep running at the interval `every`."""
-        sorted_out = feed.withColumn("delay", delay_days()).withColumn("excluded_as", self._exclusion())
-        counts = F.col("excluded_as").isNull()
+        listed, delay = is_listed(F.col("channel"), CHANNELS), delay_days()
+        # A list rather than two bounds, for each of which a filter would parse the time again.
+        counts = listed & delay.isin(*range(self.max_delay_days + 1)).eqNullSafe(True)
+        why_not = F.when(~listed, "unlisted_channel").when(delay.isNull(), "undated").when(delay < 0, "future")
+        excluded = feed.where(~counts).withColumn("excluded_as", why_not.otherwise("too_late"))
         windows = (
-            as_booked(sorted_out.where(counts))
+            as_booked(feed.where(counts))
             .groupBy("channel", F.window("transaction_timestamp", self.length, self.slide))
             .agg(
                 F.count("*").alias("row_count"),
@@ -64,17 +58,18 @@ class ChannelWindows:
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-
-        def write(both: DataFrame, batch: int) -> None:
-            run_together(
-                self.spark,
-                lambda: self.windows.write(batch, both.where(counts)),
-                lambda: self.set_aside.write(batch, both.where(~counts)),
-            )
-
         # One query feeds both tables, so they share a checkpoint and always cover the same rows.
-        both = windows.unionByName(sorted_out.where(~counts), allowMissingColumns=True)
-        return runner.start(both, f"{self.root}/checkpoint", write, every)
+        both = windows.unionByName(excluded, allowMissingColumns=True)
+        return runner.start(both, f"{self.root}/checkpoint", self.handle, every)
+
+    def handle(self, both: DataFrame, batch: int) -> None:
+        """Upsert the windows that a batch changed, and append its rows that do not count."""
+        is_window = F.col("excluded_as").isNull()
+        run_together(
+            self.spark,
+            lambda: self.windows.write(batch, both.where(is_window)),
+            lambda: self.set_aside.write(batch, both.where(~is_window)),
+        )
 
     def read(self) -> DataFrame:
         """Every window with rows so far, the open ones included."""

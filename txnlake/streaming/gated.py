@@ -1,26 +1,40 @@
 """Jobs on the feed as it comes through the gate. `start` takes a stream with the schema of the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from txnlake.folders import Location
 from txnlake.functions.dates import date_of
 from txnlake.functions.money import is_high_value, mean_of
+from txnlake.functions.parsing import read_amount
 from txnlake.models.enrich import as_booked, enrich, typed
 from txnlake.operators import ordered, rules
 from txnlake.operators.joins import lookup
 from txnlake.quality import gate, report
 from txnlake.schema import DERIVED_FIELDS, HIGH_VALUE_THRESHOLD, MONEY_TOTAL, TEXT_FIELDS, TYPED_FIELDS, table_of
+from txnlake.scratch import store_sized
 from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
-from txnlake.sources.scratch import store
 from txnlake.streaming import runner
 
+_COUNT = T.LongType()
 _ARRIVAL = {"arrival_seq": T.LongType(), "feed_date": T.DateType()}
-
-
-class GatedJob:
+_CLEAN = table_of(**_ARRIVAL, **TYPED_FIELDS, **DERIVED_FIELDS)
+_QUARANTINE = table_of(**_ARRIVAL, **TEXT_FIELDS | {"amount": T.DoubleType()}, reject_reason=T.StringType())
+_DAYS = table_of(transaction_date=T.DateType(), transaction_count=_COUNT, amount_count=_COUNT, total_value=MONEY_TOTAL)
+_REASON_COUNTS = table_of(feed_date=T.DateType(), reject_reason=T.StringType(), records=_COUNT)
+_ALERT_FIELDS = ("transaction_id", "account_id", "amount", "channel", "status", "transaction_timestamp")
+_ALERTS = table_of(
+    arrival_seq=T.LongType(), **{name: TYPED_FIELDS[name] for name in _ALERT_FIELDS}, account_alert_no=_COUNT
+)
+_ALERT_COUNTS = table_of(account_id=T.StringType(), raised=_COUNT)
+
+
+class GatedJob(ABC):
     """A job that keeps its checkpoint and tables under `root`, and handles each batch of tagged rows."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -29,11 +43,15 @@ class GatedJob:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep running at the interval `every`."""
-        return runner.start_gated(feed, f"{self.root}/checkpoint", self.handle, every)
+        return runner.start_gated(feed, self.wanted(), f"{self.root}/checkpoint", self.handle, every)
+
+    def wanted(self) -> Column:
+        """Which feed rows `handle` needs. Of the others the gate only notes the id."""
+        return F.lit(True)
 
+    @abstractmethod
     def handle(self, tagged: DataFrame, batch: int) -> None:
         """Write what a batch adds. Handling the same batch twice must leave the same tables."""
-        raise NotImplementedError
 
 
 class FeedIngest(GatedJob):
@@ -41,19 +59,12 @@ class FeedIngest(GatedJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        held = TEXT_FIELDS | {"amount": T.DoubleType(), rules.REASON: T.StringType()}
-        self.clean = BatchTable(spark, f"{root}/clean", table_of(**_ARRIVAL, **TYPED_FIELDS, **DERIVED_FIELDS))
-        self.quarantine = BatchTable(spark, f"{root}/quarantine", table_of(**_ARRIVAL, **held))
-
-    def _not_yet_ingested(self, tagged: DataFrame, batch: int) -> DataFrame:
-        """Leave out rows whose `arrival_seq` came before: a delivery dropped in again under a new name."""
-        low, high = tagged.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
-        # Parquet statistics rule out all earlier files, unless the batch really overlaps them.
-        stored = self.outcomes(batch).where(F.col("arrival_seq").between(low, high))
-        return tagged.dropDuplicates(["arrival_seq"]).join(stored, "arrival_seq", "anti")
+        self.clean = BatchTable(spark, f"{root}/clean", _CLEAN)
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", _QUARANTINE)
+        self._highest_arrivals = Location(spark, root) / "highest_arrival"
 
     def handle(self, tagged: DataFrame, batch: int) -> None:
-        new = store(self._not_yet_ingested(tagged, batch))
+        new = self._not_yet_ingested(tagged, batch)
         run_together(
             self.spark,
             lambda: self.clean.write(batch, enrich(rules.accepted(new))),
@@ -68,28 +79,48 @@ class FeedIngest(GatedJob):
             "arrival_seq", "transaction_id", "target", rules.REASON, "transaction_date", "is_high_value"
         )
 
+    def _not_yet_ingested(self, tagged: DataFrame, batch: int) -> DataFrame:
+        """Leave out rows whose `arrival_seq` came before: a delivery dropped in again under a new name.
+
+        Each batch notes the highest arrival so far. Only one that reaches back below it reads the tables.
+        """
+        arrival = F.col("arrival_seq")
+        low, high, has_repeats = tagged.agg(
+            F.min(arrival), F.max(arrival), F.count_distinct(arrival) < F.count(arrival)
+        ).first()
+        reached = (self._highest_arrivals / f"{batch - 1}.json").read_json() if batch else None
+        highest = max((mark for mark in (reached, high) if mark is not None), default=None)
+        (self._highest_arrivals / f"{batch}.json").write_json(highest)
+
+        if has_repeats:
+            tagged = tagged.dropDuplicates(["arrival_seq"])
+        if None not in (low, reached) and low <= reached:
+            tagged = tagged.join(self.outcomes(batch).where(arrival.between(low, high)), "arrival_seq", "anti")
+        return tagged
+
 
 class DailyKpis(GatedJob):
     """Keep the volume and value of clean rows per transaction date. A late row restates its date."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        columns = table_of(
-            transaction_date=T.DateType(), transaction_count=T.LongType(), amount_count=T.LongType(), total_value=MONEY_TOTAL
-        )
-        self.days = BatchTable(spark, f"{root}/days", columns, ["transaction_date"])
+        self.days = BatchTable(spark, f"{root}/days", _DAYS, ["transaction_date"])
 
     def handle(self, tagged: DataFrame, batch: int) -> None:
-        date = date_of(F.col("transaction_timestamp")).alias("transaction_date")
-        days = as_booked(rules.accepted(tagged)).groupBy(date).agg(
-            F.count("*").alias("transaction_count"), F.count("amount").alias("amount_count"), F.sum("amount").alias("total_value")
+        # Rows without a readable time are counted too, under a null date, so that the table reconciles.
+        increments = as_booked(rules.accepted(tagged)).select(
+            date_of(F.col("transaction_timestamp")).alias("transaction_date"),
+            F.lit(1).alias("transaction_count"),
+            F.col("amount").isNotNull().cast("int").alias("amount_count"),
+            F.col("amount").alias("total_value"),
         )
-        runner.add_to_totals(self.days, batch, days.where(F.col("transaction_date").isNotNull()))
+        self.days.accumulate(batch, increments)
 
     def read(self) -> DataFrame:
         """Count, total and mean amount for each date so far."""
+        dated = self.days.read().where(F.col("transaction_date").isNotNull())
         mean = mean_of(F.col("total_value"), F.col("amount_count"))
-        return self.days.read().withColumn("avg_transaction_value", mean).drop("amount_count")
+        return dated.withColumn("avg_transaction_value", mean).drop("amount_count")
 
 
 class QualityMonitor(GatedJob):
@@ -97,11 +128,10 @@ class QualityMonitor(GatedJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        columns = table_of(feed_date=T.DateType(), reject_reason=T.StringType(), records=T.LongType())
-        self.counts = BatchTable(spark, f"{root}/counts", columns, ["feed_date", rules.REASON])
+        self.counts = BatchTable(spark, f"{root}/counts", _REASON_COUNTS, ["feed_date", rules.REASON])
 
     def handle(self, tagged: DataFrame, batch: int) -> None:
-        runner.add_to_totals(self.counts, batch, rules.count_tagged(tagged, ["feed_date"]))
+        self.counts.accumulate(batch, tagged.withColumn("records", F.lit(1)))
 
     def read(self, max_share: float = 0.05) -> DataFrame:
         """Six rows per day so far; `is_alert` where a rule is broken by more than `max_share` of its rows."""
@@ -116,21 +146,26 @@ class HighValueAlerts(GatedJob):
     def __init__(self, spark: SparkSession, root: str, threshold: float = HIGH_VALUE_THRESHOLD):
         super().__init__(spark, root)
         self.threshold = threshold
-        shown = ("transaction_id", "account_id", "amount", "channel", "status", "transaction_timestamp")
-        columns = table_of(arrival_seq=T.LongType(), **{name: TYPED_FIELDS[name] for name in shown}, account_alert_no=T.LongType())
-        self.alerts = BatchTable(spark, f"{root}/alerts", columns)
-        self.raised = BatchTable(spark, f"{root}/raised", table_of(account_id=T.StringType(), count=T.LongType()), ["account_id"])
+        self.alerts = BatchTable(spark, f"{root}/alerts", _ALERTS)
+        self.counts = BatchTable(spark, f"{root}/counts", _ALERT_COUNTS, ["account_id"])
+
+    def wanted(self) -> Column:
+        return is_high_value(read_amount(F.col("amount")), self.threshold)
 
     def handle(self, tagged: DataFrame, batch: int) -> None:
         account, arrival = ["account_id"], ["arrival_seq"]
-        new = store(typed(rules.accepted(tagged)).where(is_high_value(F.col("amount"), self.threshold)))
+        new = store_sized(typed(rules.accepted(tagged)).select(*arrival, *_ALERT_FIELDS))
 
         def append_alerts() -> None:
-            numbered = ordered.scan_groups(new, account, arrival, place=ordered.position())
-            continued = lookup(numbered, self.raised.read(batch), account, arrival)
-            self.alerts.write(batch, continued.withColumn("account_alert_no", F.col("place") + F.coalesce("count", F.lit(0))))
+            numbered = ordered.scan_groups(new.rows, account, arrival, place=ordered.position())
+            continued = lookup(numbered, new.bounding(self.counts.read_keys(new, batch)), account, arrival)
+            number = F.col("place") + F.coalesce("raised", F.lit(0))
+            self.alerts.write(batch, continued.withColumn("account_alert_no", number))
+
+        def count_alerts() -> None:
+            self.counts.accumulate(batch, new.rows.withColumn("raised", F.lit(1)))
 
-        run_together(self.spark, append_alerts, lambda: runner.add_to_totals(self.raised, batch, new.groupBy(*account).count()))
+        run_together(self.spark, append_alerts, count_alerts)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

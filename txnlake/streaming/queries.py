@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.sources import archive
-from txnlake.sources.scratch import scratch_path
+from txnlake.scratch import scratch_path
 from txnlake.streaming.bursts import AccountBursts
 from txnlake.streaming.channel_windows import ChannelWindows
 from txnlake.streaming.gated import DailyKpis, FeedIngest, HighValueAlerts, QualityMonitor
-from txnlake.streaming.replay import replay_feed, replay_table
+from txnlake.streaming.replay import replay_feed, replay_feed_as_csv, replay_table
 from txnlake.streaming.settlement import PendingOutcomes
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the feed through the gate delivery by delivery, and return where each row went."""
     job = FeedIngest(spark, scratch_path(spark, "ingest"))
-    replay_feed(archive.feed(spark, data_dir), job.start)
+    replay_feed_as_csv(archive.feed(spark, data_dir), job.start)
     return job.outcomes()
 
 

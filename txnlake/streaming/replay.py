@@ -1,30 +1,29 @@
-"""Catch a streaming job up on archived rows, by handing them to it as a series of deliveries."""
+"""Catch a streaming job up on archived rows, by handing them to it unchanged as a series of deliveries.
+
+The job stops after each delivery and resumes from its checkpoint for the next.
+"""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnlake.folders import Location
+from txnlake.operators.ranking import consecutive_parts
 from txnlake.schema import FEED
+from txnlake.scratch import scratch_path
 from txnlake.sources import text_files
-from txnlake.sources.folders import Location
-from txnlake.sources.scratch import scratch_path
+from txnlake.sources.parquet import stream_parquet
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
 _DELIVERY = "delivery"
 
 
-def consecutive_parts(rows: DataFrame, order: Column, parts: int) -> Column:
-    """A number from 0 that cuts the rows, along `order`, into at most `parts` runs of similar size."""
-    fractions = [part / parts for part in range(1, parts + 1)]
-    ends = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
-    return sum(((order > end).cast("int") for end in ends), F.lit(0))
-
-
 def _deliver(outbox: Location, open_stream: Callable[[str], DataFrame], start: StartJob) -> None:
-    """Move each delivery into an inbox whole, and run the job from its checkpoint until it has taken it in."""
+    """Move each delivery into an inbox whole, and run the job until it has taken it in."""
     inbox = Location(outbox.spark, scratch_path(outbox.spark, "inbox"))
     inbox.make_folder()
     names = [name for name in outbox.names() if name.startswith(f"{_DELIVERY}=")]
@@ -33,18 +32,27 @@ def _deliver(outbox: Location, open_stream: Callable[[str], DataFrame], start: S
         start(open_stream(inbox.path)).awaitTermination()
 
 
+def _replay_as_parquet(rows: DataFrame, delivery: Column, start: StartJob) -> None:
+    spark = rows.sparkSession
+    outbox = Location(spark, scratch_path(spark, "outbox"))
+    rows.withColumn(_DELIVERY, delivery).write.parquet(outbox.path, partitionBy=_DELIVERY)
+    _deliver(outbox, partial(stream_parquet, spark, schema=rows.schema), start)
+
+
 def replay_feed(feed: DataFrame, start: StartJob, deliveries: int = 3) -> None:
-    """Deliver a feed as CSV files in ascending `arrival_seq`. The job stops and restarts between deliveries."""
+    """Deliver a feed as Parquet files in ascending `arrival_seq`."""
+    _replay_as_parquet(feed, consecutive_parts(feed, F.col("arrival_seq"), deliveries), start)
+
+
+def replay_feed_as_csv(feed: DataFrame, start: StartJob, deliveries: int = 3) -> None:
+    """Deliver a feed as its senders do: as CSV files in ascending `arrival_seq`."""
     spark = feed.sparkSession
     outbox = Location(spark, scratch_path(spark, "outbox"))
-    number = consecutive_parts(feed, F.col("arrival_seq"), deliveries)
-    text_files.write_csv(feed.select(*FEED.names, number.alias(_DELIVERY)), outbox.path, [_DELIVERY])
-    _deliver(outbox, lambda inbox: text_files.stream_feed(spark, inbox), start)
+    delivery = consecutive_parts(feed, F.col("arrival_seq"), deliveries)
+    text_files.write_csv(feed.select(*FEED.names, delivery.alias(_DELIVERY)), outbox.path, [_DELIVERY])
+    _deliver(outbox, partial(text_files.stream_feed, spark), start)
 
 
 def replay_table(rows: DataFrame, key: str, start: StartJob, deliveries: int = 3) -> None:
     """Deliver any table as Parquet files, dealt out by the hash of `key` and so in no particular order."""
-    spark = rows.sparkSession
-    outbox = Location(spark, scratch_path(spark, "outbox"))
-    rows.withColumn(_DELIVERY, F.pmod(F.xxhash64(key), F.lit(deliveries))).write.parquet(outbox.path, partitionBy=_DELIVERY)
-    _deliver(outbox, spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet, start)
+    _replay_as_parquet(rows, F.pmod(F.xxhash64(key), F.lit(deliveries)), start)

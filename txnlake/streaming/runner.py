@@ -1,23 +1,24 @@
-"""What the streaming jobs share: starting a query, the gate on a stream, and running totals in a table."""
+"""What the streaming jobs share: starting a query, and the gate on a stream."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.models.enrich import without_empty_text
 from txnlake.operators.dedup import FIRST_ARRIVAL, repeated_keys
 from txnlake.quality import gate
-from txnlake.sources.batch_table import BatchTable
-from txnlake.sources.scratch import scratch_scope, store
+from txnlake.scratch import Sized, row_bytes, scratch_scope, store, store_observed
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 # State that grows with the ids seen belongs on disk, and a commit should upload only what changed.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -35,46 +36,49 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _for_each_batch(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
+    def in_scope(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(rows, batch)
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
+    return writer.foreachBatch(in_scope).start()
+
+
 def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None) -> StreamingQuery:
     """Call `handle(rows, batch)` with the new or updated rows of each micro-batch.
 
     The query works off what has arrived and stops, or keeps running if `every` gives an interval such
     as '1 minute'. After a failure Spark offers the same rows under the same number again, so `handle`
-    must write by that number.
+    must write by that number. The rows are stored first and read in the caller's session: a micro-batch
+    may be computed only once, and its own session has adaptive execution off.
     """
-    spark = stream.sparkSession
 
-    def in_scope(rows: DataFrame, batch: int) -> None:
-        with scratch_scope(spark):
-            # A micro-batch may be computed only once, and its own session has adaptive execution off.
-            handle(store(rows, reader=spark), batch)
+    def handle_stored(rows: DataFrame, batch: int) -> None:
+        handle(store(rows, stream.sparkSession), batch)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _state_on_disk(spark):
-        return writer.foreachBatch(in_scope).start()
+    return _for_each_batch(stream, checkpoint, handle_stored, every)
 
 
-def start_gated(feed: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None) -> StreamingQuery:
-    """Like `start`, but `handle` gets the rows tagged by the gate, which remembers the ids of all batches.
+def start_gated(
+    feed: DataFrame, wanted: Column, checkpoint: str, handle: BatchHandler, every: str | None = None
+) -> StreamingQuery:
+    """Like `start`, but `handle` gets the `wanted` rows tagged by the gate, which remembers the ids of all rows.
 
     Each id's first arrival is the state of a streaming aggregation, so a batch costs one lookup per id in
     it, however long the history. Its updates travel along with the rows and are parted from them again
     in the batch. Deliveries must come in ascending `arrival_seq`.
     """
     repeated = repeated_keys(without_empty_text(feed), ["transaction_id"], "arrival_seq")
+    is_update = F.col(FIRST_ARRIVAL).isNotNull()
+    update_bytes = F.sum(F.when(is_update, row_bytes(repeated.schema)))
 
-    def tag(both: DataFrame, batch: int) -> None:
-        is_row = F.col(FIRST_ARRIVAL).isNull()
-        rows = both.where(is_row).drop(FIRST_ARRIVAL)
-        handle(gate.tag(rows, repeated_ids=both.where(~is_row).select(*repeated.columns)), batch)
-
-    return start(feed.unionByName(repeated, allowMissingColumns=True), checkpoint, tag, every)
-
+    def handle_tagged(both: DataFrame, batch: int) -> None:
+        both, seen = store_observed(both, feed.sparkSession, update_bytes=update_bytes)
+        updates = Sized(both.where(is_update).select(*repeated.columns), seen["update_bytes"] or 0)
+        handle(gate.tag(both.where(~is_update).drop(FIRST_ARRIVAL), repeated_ids=updates), batch)
 
-def add_to_totals(table: BatchTable, batch: int, increments: DataFrame) -> None:
-    """Add a batch's counts and sums to those in a keyed table, writing only the keys that it touches."""
-    figures = [name for name in table.schema.names if name not in table.keys]
-    both = increments.withColumn("_touched", F.lit(True)).unionByName(table.read(batch), allowMissingColumns=True)
-    totals = both.groupBy(*table.keys).agg(*[F.sum(name).alias(name) for name in figures], F.bool_or("_touched").alias("_touched"))
-    table.write(batch, totals.where("_touched"))
+    rows_and_updates = feed.where(wanted).unionByName(repeated, allowMissingColumns=True)
+    with _state_on_disk(feed.sparkSession):
+        return _for_each_batch(rows_and_updates, checkpoint, handle_tagged, every)

@@ -12,7 +12,7 @@ from txnlake.operators.joins import lookup
 from txnlake.schema import STATUSES, table_of
 from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
-from txnlake.sources.scratch import store_sized
+from txnlake.scratch import store_sized
 from txnlake.streaming import runner
 
 UNSETTLED = "UNSETTLED"
