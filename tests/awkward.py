@@ -28,11 +28,8 @@ ODD_TIMES = [
     "2026-3-8", "0000-01-01", "0001-01-01", "1582-10-10 12:00:00", "1969-12-31T23:59:59.999999", "9999-12-30",
 ]
 CLOCK_CHANGE = dt.datetime(2026, 3, 8, 2, 30)
-PAUSES = [
-    dt.timedelta(microseconds=micros) + pause
-    for pause in (dt.timedelta(), dt.timedelta(minutes=1), dt.timedelta(minutes=15), dt.timedelta(hours=24), dt.timedelta(hours=72))
-    for micros in (0, 1)
-]
+_WINDOW_MINUTES = (0, 1, 15, 24 * 60, 72 * 60)
+PAUSES = [dt.timedelta(minutes=minutes, microseconds=micros) for minutes in _WINDOW_MINUTES for micros in (0, 1)]
 
 
 class _Draws(random.Random):
@@ -47,7 +44,8 @@ class _Draws(random.Random):
 
     def amount(self) -> Decimal:
         usual = Decimal(round(self.lognormvariate(10, 2.5))).scaleb(-2) * self.choice([1, 1, 1, -1])
-        return self.choice([usual, usual, Decimal("2500.00"), self.choice([Decimal("10000.00"), Decimal("0.00"), usual])])
+        on_an_edge = self.choice([Decimal("10000.00"), Decimal("0.00"), usual])
+        return self.choice([usual, usual, Decimal("2500.00"), on_an_edge])
 
     def text_fields(self, odd_text) -> dict:
         padded = [" online ", "pos\xa0", " Failed", "pending ", "UNKNOWN_STATUS"]
@@ -70,7 +68,9 @@ def _booked(draws: _Draws) -> list[dict]:
     return [
         {
             "transaction_id": f"t{number}" if number else "placeholder",
-            "account_id": draws.mostly([draws.skewed("clearing", f"a{draws.randrange(12)}")], ["", " ", "é😀", f"b{number}", f"c{number}"]),
+            "account_id": draws.mostly(
+                [draws.skewed("clearing", f"a{draws.randrange(12)}")], ["", " ", "é😀", f"b{number}", f"c{number}"]
+            ),
             "transaction_type": draws.mostly(["DEPOSIT", "DEPOSIT", "PAYMENT"], ODD_TEXT),
             "channel": draws.mostly(schema.CHANNELS[:3], ["pos", ""]),
             "amount": draws.mostly([draws.amount()], [None, None, None, Decimal("9999999999.99"), Decimal("-0.01")]),
@@ -93,7 +93,8 @@ def _lines(draws: _Draws) -> list[dict]:
         for _ in range(records):
             values = draws.text_fields([*ODD_TEXT, "return\r"])
             line = ",".join(field(values.get(name, str(draws.randrange(99)))) for name in names)
-            lines.append(draws.mostly([line], ["", " ", lines[0], line + ",more", line + '"', '"' + line, line.rpartition(",")[0]]))
+            damaged = ["", " ", lines[0], line + ",more", line + '"', '"' + line, line.rpartition(",")[0]]
+            lines.append(draws.mostly([line], damaged))
         return lines
 
     original = file(schema.FIELDS, 30)
@@ -110,7 +111,10 @@ def _lines(draws: _Draws) -> list[dict]:
     }
     turns = [name for name, lines in files.items() for _ in lines]
     draws.shuffle(turns)
-    return [{"line_seq": 3 * turn - 100, "file_name": name, "line_text": files[name].pop(0)} for turn, name in enumerate(turns)]
+    return [
+        {"line_seq": 3 * turn - 100, "file_name": name, "line_text": files[name].pop(0)}
+        for turn, name in enumerate(turns)
+    ]
 
 
 def _tables(seed: int) -> dict[str, list[dict]]:
@@ -123,14 +127,22 @@ def _tables(seed: int) -> dict[str, list[dict]]:
     reasons = ["INVALID_STATUS;", "INVALID_STATUS;INVALID_CHANNEL;", "A;;A; B", ""]
     quarantined = [
         draws.text_fields(odd_text)
-        | {"amount": draws.mostly([draws.amount()], [None]), "reject_reason": draws.choice(reasons), "feed_date": draws.feed_date()}
+        | {
+            "amount": draws.mostly([draws.amount()], [None]),
+            "reject_reason": draws.choice(reasons),
+            "feed_date": draws.feed_date(),
+        }
         for _ in range(300)
     ]
     checks = [
         {"column_name": column, "check_kind": kind, "accepted": accepted}
         for column in ("transaction_id", "currency", "amount", "Currency")
         for kind, accepted in [
-            ("not_null", None), ("unique", None), ("positive", None), ("accepted_values", None), ("accepted_values", []),
+            ("not_null", None),
+            ("unique", None),
+            ("positive", None),
+            ("accepted_values", None),
+            ("accepted_values", []),
             ("accepted_values", ["EUR", None, "", "EUR", "placeholder"]),
         ]
     ]

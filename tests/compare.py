@@ -48,5 +48,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
-        assert columns == list(zip(expected.columns, map(str, expected.types))), f"{columns} instead of {expected.types}"
+        expected_columns = list(zip(expected.columns, map(str, expected.types)))
+        assert columns == expected_columns, f"{columns} instead of {expected_columns}"
         assert_same_rows(tuples(result), expected.fetchall())

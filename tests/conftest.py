@@ -4,16 +4,18 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
+from txnlake.operators.skew import MIN_ROWS_SETTING
 from txnlake.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has daylight saving, so that any dependence on it shows."""
+    """A session whose time zone has daylight saving, so that any dependence on it shows. It retries tasks."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -26,13 +28,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session that treats small tables as huge ones: none may be broadcast, and any can have hot keys."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_ROWS_SETTING, "0")
+    return session
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, spark):
     """Run a test once with small lookup tables broadcast, and once as if they were too large for that."""
     if request.param == "salted":
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set(MIN_ROWS_SETTING, "0")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset(MIN_ROWS_SETTING)
 
 
 @pytest.fixture(scope="session")

@@ -44,7 +44,8 @@ def test_all_ways_through_the_gate_keep_the_same_rows(spark, inbox, tmp_path, mo
 def test_the_built_and_the_merged_fact_table_agree(spark, inbox, tmp_path):
     assert run("--namespace", "marts", "models", inbox, tmp_path / "built") == 0
     assert run("merge-facts", inbox, tmp_path / "merged") == 0
-    assert IncrementalFacts(spark, str(tmp_path / "merged")).read().count() == spark.table("marts.fct_transactions").count()
+    merged = IncrementalFacts(spark, str(tmp_path / "merged")).read()
+    assert merged.count() == spark.table("marts.fct_transactions").count()
 
 
 def test_the_books_grow_by_a_merge_and_a_replay(spark, inbox, tmp_path, small_archive):

@@ -17,7 +17,9 @@ def evaluate(spark, function, inputs, kind="string"):
 
 def test_amounts_are_read_only_from_plain_finite_numbers(spark):
     readable = {"-12.5": -12.5, ".75": 0.75, "5.": 5.0, "1.5E3": 1500.0, " +7 ": 7.0, "-0.004": -0.004}
-    unreadable = dict.fromkeys([None, "", " ", "12,50", "NaN", "Infinity", "1d", "0x1p3", "1e400", "\t5", "5\n", "١٢", "."])
+    unreadable = dict.fromkeys(
+        [None, "", " ", "12,50", "NaN", "Infinity", "1d", "0x1p3", "1e400", "\t5", "5\n", "١٢", "."]
+    )
     assert evaluate(spark, parsing.read_amount, readable | unreadable) == readable | unreadable
 
 
@@ -93,5 +95,6 @@ def test_percentages_round_once_and_away_from_zero(spark, part, whole, expected)
 
 
 def test_a_mean_just_below_half_a_cent_rounds_down(spark):
-    amounts = spark.range(100_001).select(F.when(F.col("id") < 50_000, 0.01).otherwise(0).cast("decimal(12,2)").alias("a"))
+    cent_or_nothing = F.when(F.col("id") < 50_000, 0.01).otherwise(0).cast("decimal(12,2)")
+    amounts = spark.range(100_001).select(cent_or_nothing.alias("a"))
     assert amounts.agg(money.mean("a")).first()[0] == 0

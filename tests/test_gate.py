@@ -79,7 +79,11 @@ def test_the_report_counts_a_row_once_and_its_violations_each(spark):
 def test_exactly_the_threshold_is_no_alert(spark):
     calm, bad = dt.date(2026, 1, 6), dt.date(2026, 1, 7)
     faulty = {calm: 1, bad: 2}
-    rows = [{"feed_date": day, "status": "LOST" if n < count else "FAILED"} for day, count in faulty.items() for n in range(10)]
+    rows = [
+        {"feed_date": day, "status": "LOST" if n < count else "FAILED"}
+        for day, count in faulty.items()
+        for n in range(10)
+    ]
     rates = report.failure_rates(gate.count_reasons(feed(spark, *rows), ["feed_date"]), ["feed_date"])
     assert pairs(rates, "feed_date", "is_alert") == {calm: False, bad: True}
 
@@ -95,9 +99,8 @@ def test_strict_modes_fail_on_an_unreadable_value_only(spark):
 
 
 def test_a_row_either_conforms_or_has_violations(spark):
-    checked = conformance.check_schema(
-        feed(spark, {"amount": "1.005", "status": "LOST"}, {"amount": "1e10"}, {"transaction_id": "t1"}, {"currency": ""})
-    )
+    changes = [{"amount": "1.005", "status": "LOST"}, {"amount": "1e10"}, {"transaction_id": "t1"}, {"currency": ""}]
+    checked = conformance.check_schema(feed(spark, *changes))
     assert pairs(conformance.conforming_rows(checked), "transaction_id", "amount") == {"t1": Decimal("1.01")}
     found = pairs(conformance.violations(checked), "arrival_seq", "violation")
     assert found == {2: "out_of_range", 3: "duplicate_key", 4: "missing"}

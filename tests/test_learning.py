@@ -26,14 +26,16 @@ def test_segments_are_stable_and_tighter_than_a_split_by_size(spark, request, na
               FROM booked_transactions GROUP BY 1 ORDER BY log_size, account_id"""
     accounts = connect(data_dir).sql(sql).fetchall()
     points = np.array([row[1:] for row in accounts])
-    found = queries.account_segments(spark, data_dir).toPandas().set_index("account_id").loc[[row[0] for row in accounts]]
+    by_account = queries.account_segments(spark, data_dir).toPandas().set_index("account_id")
+    found = by_account.loc[[row[0] for row in accounts]]
 
     assert set(found.segment) == {0, 1, 2, 3}
     centres = np.array([points[found.segment == segment].mean(axis=0) for segment in range(4)])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert found.distance.to_numpy() == pytest.approx(distances[np.arange(len(points)), found.segment])
     assert np.mean(distances.argmin(axis=1) != found.segment) <= 0.02
-    assert (found.distance**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(points, 4))
+    scatter_by_size = sum(((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(points, 4))
+    assert (found.distance**2).sum() <= scatter_by_size
 
 
 def log_loss(probabilities, labels):
@@ -62,7 +64,8 @@ def test_a_stored_risk_model_scores_unseen_and_missing_values(spark, tmp_path):
     history = booked(spark, *[{"status": "FAILED", "amount": "9000"}] * 20, *[{"amount": "9"}] * 20)
     failure_risk.train(history).save(str(tmp_path))
     unseen = {"channel": "FAX", "transaction_type": None, "amount": None}
-    scored = failure_risk.FailureModel.load(spark, str(tmp_path)).score(booked(spark, {"amount": "9000"}, unseen, {"amount": "9"}))
+    later = booked(spark, {"amount": "9000"}, unseen, {"amount": "9"})
+    scored = failure_risk.FailureModel.load(spark, str(tmp_path)).score(later)
     risks = pairs(scored, "transaction_id", "failure_probability")
     assert 1 > risks["b1"] > risks["b2"] > risks["b3"] > 0
 
@@ -86,7 +89,8 @@ def test_the_forecast_beats_repeating_last_week(spark, request, name, cutoff):
 def test_the_forecast_does_not_look_ahead(spark, small_archive):
     rows, cutoff = archive.booked(spark, small_archive), dt.date(2025, 12, 1)
     blind = forecast.daily_volume(failure_risk.split_at(rows, cutoff)[0], cutoff)
-    assert_same_rows(tuples(blind.drop("actual_count")), tuples(forecast.daily_volume(rows, cutoff).drop("actual_count")))
+    informed = forecast.daily_volume(rows, cutoff)
+    assert_same_rows(tuples(blind.drop("actual_count")), tuples(informed.drop("actual_count")))
 
 
 def test_what_is_unusual_depends_on_the_account(spark):
@@ -94,7 +98,8 @@ def test_what_is_unusual_depends_on_the_account(spark):
         habit = {"account_id": account, "channel": channel, "transaction_timestamp": NOON.replace(hour=hour)}
         return [habit | {"amount": str(amount + n % 7)} for n in range(400)]
 
-    habits = anomalies.learn_habits(booked(spark, *history("modest", 40, "MOBILE", 12), *history("grand", 9000, "BRANCH", 2)))
+    past = booked(spark, *history("modest", 40, "MOBILE", 12), *history("grand", 9000, "BRANCH", 2))
+    habits = anomalies.learn_habits(past)
     night = {"transaction_timestamp": "2026-01-05T02:00:00"}
     rows = feed(
         spark,

@@ -50,7 +50,11 @@ def test_the_three_cleaning_paths_differ_where_documented(spark):
         ({"transaction_id": None}, ""),
     ]
     rows = feed(spark, *[change for change, _ in cases])
-    kept = {"gate": rules.accepted(gate.tag(rows)), "model": facts.facts(facts.staging(rows)), "lean": lean.clean_rows(rows)}
+    kept = {
+        "gate": rules.accepted(gate.tag(rows)),
+        "model": facts.facts(facts.staging(rows)),
+        "lean": lean.clean_rows(rows),
+    }
     for path, result in kept.items():
         assert column(result, "arrival_seq") == [n for n, (_, paths) in enumerate(cases, 1) if path in paths]
     disputed = [n for n, (_, paths) in enumerate(cases, 1) if len(paths.split()) in (1, 2)]
@@ -59,7 +63,8 @@ def test_the_three_cleaning_paths_differ_where_documented(spark):
 
 def test_a_status_that_returns_is_a_new_version(spark):
     def seen(status, hours):
-        return {"transaction_id": "b1", "status": status, "transaction_timestamp": str(NOON + dt.timedelta(hours=hours))}
+        time = NOON + dt.timedelta(hours=hours)
+        return {"transaction_id": "b1", "status": status, "transaction_timestamp": str(time)}
 
     resent = feed(spark, seen("PENDING", 2), seen("FAILED", 0), seen("FAILED", 1), seen("LOST", 3))
     versions = history.status_history(booked(spark, {"status": "PENDING"}), resent).orderBy("version")

@@ -16,8 +16,8 @@ from tests.rows import pairs, table
 from txnlake.operators import bloom, ordered, quantiles, ranking
 from txnlake.operators.clipping import clip_extremes
 from txnlake.operators.components import connected_components
-from txnlake.operators.dedup import keep_first
-from txnlake.operators.joins import broadcast_limit, join_on, lookup, salted_join
+from txnlake.operators.dedup import collapse, keep_first
+from txnlake.operators.joins import broadcast_limit, join_on, key_rows, lookup, salted_join
 from txnlake.operators.sampling import sample_per_group
 
 ROWS = 6000
@@ -56,7 +56,8 @@ def largest_task_share(rows):
     return max(tasks.values()) / tasks.total()
 
 
-def test_scanning_groups_equals_a_plain_window(skewed):
+@pytest.mark.parametrize("scan", [ordered.scan_groups, ordered.scan_small_groups])
+def test_scanning_groups_equals_a_plain_window(skewed, scan):
     window = Window.partitionBy("key").orderBy("id")
     expected = skewed.select(
         "*",
@@ -66,7 +67,7 @@ def test_scanning_groups_equals_a_plain_window(skewed):
         F.lag("value").over(window),
         F.lead("value").over(window),
     )
-    scanned = ordered.scan_groups(
+    scanned = scan(
         skewed,
         ["key"],
         ["id"],
@@ -86,11 +87,19 @@ def test_a_lookup_equals_a_plain_join(skewed, how):
     assert_same_rows(tuples(lookup(skewed, sizes, ["key"], ["id"], how)), tuples(join_on(skewed, sizes, ["key"], how)))
 
 
+@pytest.mark.usefixtures("either_join")
+def test_the_row_counts_of_a_lookup_table_only_steer_the_join(skewed):
+    highest = F.max("id").alias("highest")
+    counted = lookup(skewed, skewed.groupBy("key").agg(highest, key_rows()), ["key"], ["id"])
+    assert_same_rows(tuples(counted), tuples(join_on(skewed, skewed.groupBy("key").agg(highest), ["key"])))
+
+
 @pytest.mark.usefixtures("wide_shuffles")
 def test_no_task_gets_the_hot_key(skewed):
     sizes = skewed.groupBy("key").count()
     assert largest_task_share(join_on(skewed, sizes, ["key"])) > 1 / 3
     assert largest_task_share(salted_join(skewed, sizes, ["key"], ["id"])) < 0.1
+    assert largest_task_share(lookup(skewed, skewed.groupBy("key").agg(key_rows()), ["key"], ["id"])) < 0.1
     assert largest_task_share(ordered.scan_groups(skewed, ["key"], ["value", "id"], place=ordered.position())) < 0.1
     assert largest_task_share(ranking.exact_rank(skewed, "value", "id", "rank")) < 0.1
 
@@ -107,6 +116,14 @@ def test_keeping_the_first_row_prunes_before_the_shuffle(skewed):
     assert "Partial" in plan.partition("Exchange")[2].partition("WindowGroupLimit")[2]
 
 
+def test_collapsing_in_steps_keeps_the_first_row_and_counts_all(skewed):
+    order = ["value", "id"]
+    halves = [collapse(skewed.where(F.col("id") % 2 == half), ["key"], order) for half in (0, 1)]
+    merged = collapse(halves[0].unionByName(halves[1]), ["key"], order)
+    assert_same_rows(tuples(merged.drop("copies")), tuples(keep_first(skewed, ["key"], order)))
+    assert pairs(merged, "key", "copies") == pairs(skewed.groupBy("key").count(), "key", "count")
+
+
 def test_ranks_equal_those_of_a_single_window(skewed):
     expected = skewed.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value"))))
     assert_same_rows(tuples(ranking.exact_rank(skewed, "value", "id", "rank")), tuples(expected))
@@ -171,14 +188,16 @@ def test_components_follow_chains_and_hubs(spark):
 def test_the_bloom_filter_misses_no_key_and_admits_few_others(spark):
     keys = spark.range(40_000).withColumn("key", F.md5(F.col("id").cast("string")))
     probed = bloom.probe(keys, "key", bloom.build_filter(keys.where("id < 20000"), "key"), "id", "found")
-    found = pairs(probed.groupBy((F.col("id") < 20_000).alias("member")).agg(F.count_if("found").alias("n")), "member", "n")
+    hits = probed.groupBy((F.col("id") < 20_000).alias("member")).agg(F.count_if("found").alias("n"))
+    found = pairs(hits, "member", "n")
     assert found[True] == 20_000
     assert found[False] < 100
 
 
 def test_a_sample_gives_identical_rows_their_own_chances(spark):
     # Each group has 30 identical rows and 10 different ones, so 3 of its 4 draws should be of the former.
-    rows = spark.range(500 * 40).select(F.expr("id div 40 AS key"), F.greatest(F.col("id") % 40, F.lit(29)).alias("value"))
+    value = F.greatest(F.col("id") % 40, F.lit(29))
+    rows = spark.range(500 * 40).select(F.expr("id div 40 AS key"), value.alias("value"))
     drawn = tuples(sample_per_group(rows, ["key"], 4))
     assert_same_rows(tuples(sample_per_group(rows.orderBy(F.desc("value")).repartition(3), ["key"], 4)), drawn)
     assert Counter((place, size) for _, _, place, size in drawn) == {(place, 40): 500 for place in (1, 2, 3, 4)}

@@ -46,8 +46,8 @@ def warehouse(spark, tmp_path):
 def inbox(tmp_path):
     folder = tmp_path / "inbox"
     folder.mkdir()
-    monday = [HEADER, csv_line("a", amount="15000"), csv_line("b", channel=" online "), csv_line("c", account_id="NULL")]
-    (folder / "1.csv").write_text("\n".join(monday))
+    monday = [csv_line("a", amount="15000"), csv_line("b", channel=" online "), csv_line("c", account_id="NULL")]
+    (folder / "1.csv").write_text("\n".join([HEADER, *monday]))
     (folder / "2.csv").write_text("\n".join([HEADER, csv_line("a", amount="1"), csv_line("d", amount="1.005")]))
     return folder
 
@@ -152,7 +152,8 @@ def test_a_merge_that_is_stopped_or_repeated_gives_the_same_books(spark, tmp_pat
 def test_a_replay_moves_one_row_per_id_and_a_second_moves_none(spark, tmp_path, monkeypatch):
     repairable = {"transaction_id": "q", "channel": "\tonline "}
     books = Books(spark, str(tmp_path))
-    books.start_from(booked(spark, {}), quarantined(spark, repairable, repairable, {"channel": "FAX"}, {"transaction_id": "b1"}))
+    held = quarantined(spark, repairable, repairable, {"channel": "FAX"}, {"transaction_id": "b1"})
+    books.start_from(booked(spark, {}), held)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_writing(patch, "quarantine")
         books.replay_quarantine()
@@ -174,7 +175,8 @@ def test_a_backfill_only_adds_files_and_only_once(spark, tmp_path):
     dated.backfill(late)
     after = files()
     assert before.items() <= after.items()
-    assert {path.parent.name for path in after.keys() - before} == {"transaction_date=2026-01-05", "transaction_date=2020-02-29"}
+    touched = {path.parent.name for path in after.keys() - before}
+    assert touched == {"transaction_date=2026-01-05", "transaction_date=2020-02-29"}
     dated.backfill(late)
     assert files() == after
     assert column(dated.read(), "transaction_id") == ["b1", "b2", "t1", "t2"]

@@ -9,6 +9,13 @@ from txnlake.catalog import all_queries
 from txnlake.plain_sql import has_plain_sql, plain_sql
 
 QUERIES = all_queries()
+# The fixtures for the session and the archive of each case.
+CASES = {
+    "ordinary": ("spark", "small_archive"),
+    "dirty": ("spark", "awkward_archive"),
+    "dirty_at_scale": ("spark_at_scale", "awkward_archive"),
+    "empty": ("spark", "empty_archive"),
+}
 
 
 def _check(spark, query, data_dir):
@@ -22,10 +29,10 @@ def _check(spark, query, data_dir):
         assert unwanted not in plan
 
 
-@pytest.fixture(scope="module", params=["small_archive", "awkward_archive", "empty_archive"])
-def checks(request, spark):
+@pytest.fixture(scope="module", params=CASES)
+def checks(request):
     """The selected checks, running a few at a time: on tables this small a query mostly waits."""
-    data_dir = request.getfixturevalue(request.param)
+    spark, data_dir = map(request.getfixturevalue, CASES[request.param])
     selected = [getattr(item, "callspec", None) for item in request.session.items]
     names = [spec.params["name"] for spec in selected if spec and spec.params.get("checks") == request.param]
     pool = ThreadPoolExecutor(max_workers=4)

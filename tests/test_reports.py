@@ -39,7 +39,8 @@ def test_reports_push_their_filter_and_columns_into_the_scan(spark, small_archiv
     def plan(query):
         return query(spark, small_archive)._jdf.queryExecution().executedPlan().toString()
 
-    assert "PushedFilters: [Or(GreaterThan(amount,10000.00),LessThan(amount,-10000.00))" in plan(queries.high_value_monitor)
+    pushed = "PushedFilters: [Or(GreaterThan(amount,10000.00),LessThan(amount,-10000.00))"
+    assert pushed in plan(queries.high_value_monitor)
     assert "ReadSchema: struct<amount:decimal(12,2),transaction_timestamp:timestamp_ntz>" in plan(queries.daily_kpis)
 
 
@@ -120,7 +121,11 @@ def test_approximate_percentiles_are_within_half_a_percent_of_rank(spark, data_d
 
 def test_busy_accounts_are_found_among_far_more_than_the_sketch_tracks(spark):
     rows, number = 600_000, F.col("id")
-    account = F.when(number % 3 == 0, "clearing").when(number % 3000 < 5, "on the line").when(number % 3000 == 5, "below half")
+    account = (
+        F.when(number % 3 == 0, "clearing")
+        .when(number % 3000 < 5, "on the line")
+        .when(number % 3000 == 5, "below half")
+    )
     feed = spark.range(rows).select(F.coalesce(account, number.cast("string")).alias("account_id"))
     found = approximate.busy_accounts(feed)
     assert set(column(found, "total_rows")) == {rows}

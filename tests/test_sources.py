@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, tuples
 from tests.rows import HEADER, column, csv_line, pairs, table
+from txnlake import scratch
+from txnlake.folders import OwnedFolder
 from txnlake.quality import files, gate
 from txnlake.quality.report import QualityReport
-from txnlake import scratch
 from txnlake.sources import synthetic, text_files
 from txnlake.sources.batch_table import BatchTable
 from txnlake.sources.database import Database
 from txnlake.sources.deliveries import read_deliveries, read_lines
-from txnlake.folders import OwnedFolder
 from txnlake.sources.parquet import replace_parquet
 from txnlake.sources.warehouse import Warehouse
 
@@ -40,7 +40,8 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "1.csv").write_text('status,"transaction_id",status,memo\n"a, ""b""", 007 ,second\n\n"NA",x\n', "utf-8-sig")
+    reordered = 'status,"transaction_id",status,memo\n"a, ""b""", 007 ,second\n\n"NA",x\n'
+    (inbox / "1.csv").write_text(reordered, "utf-8-sig")
     (inbox / "2.csv").write_text('transaction_id,amount\nback\\slash\ntoo,many,fields\nbro"ken,1\n"open,1\n')
     delivered = read_deliveries(spark, str(inbox))
     records = delivered.records().orderBy("line_seq").select("transaction_id", "status", "amount")
@@ -49,7 +50,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     delivered.set_malformed_aside(str(tmp_path / "aside"))
     aside = spark.read.parquet(str(tmp_path / "aside"))
     assert column(aside, "line_text", "line_seq") == ["too,many,fields", 'bro"ken,1', '"open,1']
-    counts = files.audit(delivered).orderBy("file_name").select("record_count", "malformed_count", "short_count", "blank_count")
+    audited = files.audit(delivered).orderBy("file_name")
+    counts = audited.select("record_count", "malformed_count", "short_count", "blank_count")
     assert counts.collect() == [(2, 0, 2, 1), (4, 3, 1, 0)]
 
 
@@ -67,8 +69,10 @@ def test_csv_and_json_round_trips_change_nothing(spark, tmp_path):
         return "".join(draws.choices(alphabet, k=draws.randint(1, 5)))
 
     times = [dt.datetime(1, 1, 1), dt.datetime(2026, 3, 8, 2, 30, 0, 1), None]
-    values = [(noise(), draws.choice([0.1 + 0.2, 1e-320, -0.0, None]), draws.choice(times), noise()) for _ in range(3000)]
-    rows = table(spark, "first string, number double, time timestamp_ntz, last string", [*values, ("NULL", 1.0, None, None)])
+    numbers = [0.1 + 0.2, 1e-320, -0.0, None]
+    values = [(noise(), draws.choice(numbers), draws.choice(times), noise()) for _ in range(3000)]
+    columns = "first string, number double, time timestamp_ntz, last string"
+    rows = table(spark, columns, [*values, ("NULL", 1.0, None, None)])
 
     assert text_files.write_csv(rows, str(tmp_path / "csv")) == len(values) + 1
     assert_same_rows(tuples(text_files.read_csv(spark, str(tmp_path / "csv"), rows.schema)), tuples(rows))
@@ -137,9 +141,21 @@ def test_the_latest_batch_of_a_key_wins_before_and_after_compaction(spark, tmp_p
         assert pairs(keyed.read(before=batch), "key", "value") == expected
         expected |= changes
         assert pairs(keyed.read(), "key", "value") == expected
+        wanted = table(spark, KEYED, [("a", 0), ("a", 0), (None, 0), ("absent", 0)])
+        assert pairs(keyed.read_keys(wanted), "key", "value") == {"a": expected["a"], None: expected[None]}
     assert keyed.batches() == [3, 4]
 
 
+def test_accumulating_adds_to_the_latest_figures_and_writes_only_touched_keys(spark, tmp_path):
+    totals = BatchTable(spark, str(tmp_path), StructType.fromDDL(KEYED), ["key"])
+    totals.accumulate(0, table(spark, KEYED, [("a", 1), ("a", 2), ("b", None), (None, 5), ("c", None)]))
+    totals.accumulate(1, table(spark, KEYED, [("a", 10), (None, None)]))
+    for _ in range(2):
+        totals.accumulate(2, table(spark, KEYED, [("a", 100), ("b", 7)]))
+    assert pairs(totals.read(), "key", "value") == {"a": 113, "b": 7, None: 5, "c": None}
+    assert column(spark.read.parquet(str(tmp_path / "batch=2")), "key") == ["a", "b"]
+
+
 def test_a_batch_that_was_cut_short_is_invisible_and_can_be_written_again(spark, tmp_path):
     appended = BatchTable(spark, str(tmp_path), StructType.fromDDL(KEYED))
     appended.write(0, table(spark, KEYED, [("a", 1)]))
@@ -180,7 +196,8 @@ def test_a_made_up_feed_has_the_defects_asked_for_however_it_is_partitioned(spar
     assert spotless.select("feed_date").distinct().count() == 30
 
     added = gate.extended_rules()
-    report = QualityReport.of(gate.count_reasons(dirty, added_rules=added), [*gate.CODES, *(rule.code for rule in added)])
+    codes = [*gate.CODES, *(rule.code for rule in added)]
+    report = QualityReport.of(gate.count_reasons(dirty, added_rules=added), codes)
     rates = synthetic.DefectRates()
     assert report.violations["duplicate_transaction_id"] == report.total_records - rows
     assert report.total_records - rows == pytest.approx(rates.sent_twice * rows, rel=0.3)

@@ -137,7 +137,9 @@ def test_an_outcome_is_matched_whenever_it_arrives(rig):
     )
     assert pairs(matches.job.read(), "transaction_id", "outcome") == {"too slow": "UNSETTLED", "backdated": "COMPLETED"}
     matches.deliver(
-        event("outcome first", "PENDING"), event("too slow", "COMPLETED", hours=72, microseconds=1), event("backdated", "PENDING")
+        event("outcome first", "PENDING"),
+        event("too slow", "COMPLETED", hours=72, microseconds=1),
+        event("backdated", "PENDING"),
     )
     matches.crash_and_resume()
     outcomes = pairs(matches.job.read(), "transaction_id", "outcome")

@@ -51,7 +51,8 @@ def learn_habits(booked: DataFrame) -> Habits:
     statistics = {"sizes": F.count(size), "size_sum": F.sum(size), "size_squares": F.sum(size * size)}
     for trait, count in _CATEGORIES.items():
         statistics |= {f"{trait}_{index}": F.count_if(F.col(f"{trait}_index") == index) for index in range(count)}
-    accounts = store_sized(_traits(booked).groupBy("account_id").agg(*[value.alias(name) for name, value in statistics.items()]))
+    named = [value.alias(name) for name, value in statistics.items()]
+    accounts = store_sized(_traits(booked).groupBy("account_id").agg(*named))
     totals = accounts.rows.agg(*[F.sum(name).alias(name) for name in statistics]).first()
     return Habits(accounts, {name: totals[name] or 0 for name in statistics})
 
@@ -74,7 +75,8 @@ def score(feed: DataFrame, habits: Habits, unusual_score: float = UNUSUAL_SCORE)
     """
     everyone = habits.everyone
     mean, mean_square = (
-        _blended(name, everyone[name] / max(everyone["sizes"], 1)) / _blended("sizes", 1) for name in ("size_sum", "size_squares")
+        _blended(name, everyone[name] / max(everyone["sizes"], 1)) / _blended("sizes", 1)
+        for name in ("size_sum", "size_squares")
     )
     excess = F.greatest(F.col("log_size") - mean, F.lit(0.0))
     surprises = {
@@ -95,5 +97,6 @@ def score(feed: DataFrame, habits: Habits, unusual_score: float = UNUSUAL_SCORE)
     )
     parts = {trait: F.col(f"{trait}_surprise") for trait in surprises}
     total = sum(parts.values())
-    main_reason = F.coalesce(*[F.when((part == F.greatest(*parts.values())) & (part > 0), trait) for trait, part in parts.items()])
+    largest = F.greatest(*parts.values())
+    main_reason = F.coalesce(*[F.when((part == largest) & (part > 0), trait) for trait, part in parts.items()])
     return scored.withColumns({"anomaly_score": total, "main_reason": main_reason, "is_unusual": total > unusual_score})

@@ -12,12 +12,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.folders import Location
 from txnlake.functions.dates import date_of, is_weekend
 from txnlake.operators.joins import lookup
 from txnlake.schema import TRANSACTION_TYPES
-from txnlake.folders import Location
-from txnlake.sources.parquet import write_parquet
 from txnlake.scratch import store_observed
+from txnlake.sources.parquet import write_parquet
 
 # The penalty as the precision of a normal prior on each coefficient, so it fades as history grows.
 _PRIOR_PRECISION = 4.0
@@ -37,7 +37,8 @@ def _features() -> dict[str, Column]:
     flags |= {"is_night": F.hour(time) < 6, "is_evening": F.hour(time) >= 18, "is_weekend": is_weekend(time)}
     # Powers of ten above a size of 100, in quarters. A missing amount counts as 100.
     magnitude = F.rint(F.log10(F.abs("amount") + 1) * 4) / 4 - 2
-    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in (flags | {"magnitude": magnitude}).items()}
+    values = flags | {"magnitude": magnitude}
+    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()}
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class FailureModel:
         """Replace a folder with the model."""
         spark = self.channels.sparkSession
         write_parquet(self.channels, f"{path}/channels")
-        (Location(spark, path) / _COEFFICIENTS).write_json({"intercept": self.intercept, "coefficients": self.coefficients})
+        regression = {"intercept": self.intercept, "coefficients": self.coefficients}
+        (Location(spark, path) / _COEFFICIENTS).write_json(regression)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FailureModel":
@@ -89,7 +91,11 @@ def train(history: DataFrame) -> FailureModel:
     # MLlib scales the penalty by the sum of the working weights, which is about n * p * (1 - p).
     information = seen["failures"] * (1 - seen["failures"] / seen["rows"])
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="rows", offsetCol="channel_log_odds", regParam=_PRIOR_PRECISION / information, tol=1e-3
+        family="binomial",
+        weightCol="rows",
+        offsetCol="channel_log_odds",
+        regParam=_PRIOR_PRECISION / information,
+        tol=1e-3,
     )
     examples = cells.join(channels, "channel").withColumns(
         {"features": array_to_vector(F.array(*features)), "label": F.col("failures") / F.col("rows")}

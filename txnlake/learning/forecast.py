@@ -23,12 +23,17 @@ def _weekly_model(days: DataFrame, cutoff: datetime.date) -> DataFrame:
         F.map_from_entries(F.collect_list(F.when(age < 7 * _HISTORY_WEEKS, F.struct(age, "count")))).alias("counts"),
     )
     # Whole weeks back from the cutoff, with zeros for the days without rows.
-    calendar = channels.select("channel", "counts", F.explode(F.sequence(F.lit(0), 7 * F.col("weeks") - 1)).alias("age")).select(
-        "channel", age, (-F.floor(age / 7)).alias("week"), F.coalesce(F.try_element_at("counts", age), F.lit(0)).alias("count")
+    ages = channels.withColumn("age", F.explode(F.sequence(F.lit(0), 7 * F.col("weeks") - 1)))
+    calendar = ages.select(
+        "channel",
+        age,
+        (-F.floor(age / 7)).alias("week"),
+        F.coalesce(F.try_element_at("counts", age), F.lit(0)).alias("count"),
     )
     count, week = F.col("count"), F.col("week")
     # A week without any row is an outage, and says nothing about growth.
-    in_service = calendar.withColumn("served", F.when(F.sum(count).over(Window.partitionBy("channel", week)) > 0, count))
+    week_has_rows = F.sum(count).over(Window.partitionBy("channel", week)) > 0
+    in_service = calendar.withColumn("served", F.when(week_has_rows, count))
     weight = F.pow(F.lit(_LEVEL_DECAY), -week)
     # A short history has its trend and its weekday pattern drawn towards none.
     trust = F.count("served") / (F.count("served") + 7 * 8)
@@ -50,7 +55,8 @@ def daily_volume(booked: DataFrame, cutoff: datetime.date, horizon_days: int = 2
     days = booked.groupBy("channel", date_of(F.col("transaction_timestamp")).alias("transaction_date")).count()
     ahead = F.col("ahead")
     weekly = F.greatest(F.col("level") + F.col("trend") * (F.floor(ahead / 7) + 1), F.lit(0.0))
-    forecast = _weekly_model(days, cutoff).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))).select(
+    horizon = _weekly_model(days, cutoff).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+    forecast = horizon.select(
         "channel",
         F.date_add(F.lit(cutoff), ahead).alias("transaction_date"),
         (weekly * F.get("shares", ahead % 7)).alias("forecast_count"),

@@ -5,8 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.learning import anomalies, failure_risk, forecast, rule_mining, segments
-from txnlake.sources import archive
 from txnlake.scratch import scratch_path
+from txnlake.sources import archive
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,9 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_accounts(archive.booked(spark, data_dir))
 
 
-def failure_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2025, 10, 1)) -> DataFrame:
+def failure_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2025, 10, 1)
+) -> DataFrame:
     """Learn and store the risk of failure before `cutoff`, and score later transactions from the stored model."""
     history, later = failure_risk.split_at(archive.booked(spark, data_dir), cutoff)
     path = scratch_path(spark, "failure-model")
@@ -23,7 +25,9 @@ def failure_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime.date
     return scored.select("transaction_id", "failure_probability", failure_risk.failed().alias("failed"))
 
 
-def daily_volume_forecast(spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2025, 12, 1)) -> DataFrame:
+def daily_volume_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2025, 12, 1)
+) -> DataFrame:
     """Forecast and actual transactions per channel for the 28 days from `cutoff` on."""
     return forecast.daily_volume(archive.booked(spark, data_dir), cutoff)
 

@@ -20,8 +20,8 @@ from txnlake.operators.reshape import rows_of
 from txnlake.operators.rules import REASON, RowRule
 from txnlake.quality import gate
 from txnlake.schema import FIELDS
-from txnlake.session import run_together
 from txnlake.scratch import store
+from txnlake.session import run_together
 
 CATEGORY_FIELDS = ("transaction_type", "channel", "currency", "status")
 
@@ -85,7 +85,8 @@ def _absent_combinations(cells: DataFrame, shares: dict[str, dict[str, float]],
     for a, b in field_pairs:
         for one, other in itertools.product(sorted(shares[a]), sorted(shares[b])):
             if (f"{a} {b}", one, other) not in seen and shares[a][one] * shares[b][other] * rows >= _EXPECTED_ROWS:
-                rule = rules.forbidden(f"{a.upper()}_{one}_WITH_{b.upper()}_{other}", (traits[a] == one) & (traits[b] == other))
+                code = f"{a.upper()}_{one}_WITH_{b.upper()}_{other}"
+                rule = rules.forbidden(code, (traits[a] == one) & (traits[b] == other))
                 yield Suggestion("forbidden_combination", f"{a} {one} never comes with {b} {other}", rule)
 
 
@@ -152,13 +153,15 @@ def trial(suggestions: Sequence[Suggestion], booked: DataFrame, quarantined: Dat
         return F.sum(F.when(F.col("source").isin(*names), F.col(column)).otherwise(0))
 
     figures = []
-    for table, names in {"booked": ["booked"], "quarantined": ["quarantined"], "feed": ["clean feed", "rejected feed"]}.items():
+    sources_of = {"booked": ["booked"], "quarantined": ["quarantined"], "feed": ["clean feed", "rejected feed"]}
+    for table, names in sources_of.items():
         figures.append(summed("violations", *names).alias(f"{table}_violations"))
         figures.append(F.try_divide(summed("violations", *names), summed("rows", *names)).alias(f"{table}_rate"))
     newly_rejected = summed("violations", "clean feed")
-    affordable = newly_rejected <= _TOLERATED_SHARE * summed("rows", "clean feed", "rejected feed")
+    affordable = newly_rejected <= _TOLERATED_SHARE * summed("rows", *sources_of["feed"])
+    advice = F.when(affordable, "enforce").otherwise("monitor")
     return (
         sources.select("source", "rows", rows_of("rule_code", candidates))
         .groupBy("rule_code", "rule_kind", "description")
-        .agg(*figures, newly_rejected.alias("newly_rejected"), F.when(affordable, "enforce").otherwise("monitor").alias("advice"))
+        .agg(*figures, newly_rejected.alias("newly_rejected"), advice.alias("advice"))
     )

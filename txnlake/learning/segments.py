@@ -26,7 +26,10 @@ def _squared_distance(centre: list[float]) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    ranked = [F.struct(_squared_distance(centre).alias("d"), F.lit(segment).alias("segment")) for segment, centre in centres.items()]
+    ranked = [
+        F.struct(_squared_distance(centre).alias("distance"), F.lit(segment).alias("segment"))
+        for segment, centre in centres.items()
+    ]
     return F.array_min(F.array(*ranked))["segment"]
 
 
@@ -70,7 +73,9 @@ def segment_accounts(booked: DataFrame, segments: int = 4, tolerance: float = 0.
             break
         segment, centres = nearest, moved_centres
 
-    distances = [F.when(F.col("segment") == number, F.sqrt(_squared_distance(centre))) for number, centre in centres.items()]
+    distances = [
+        F.when(F.col("segment") == number, F.sqrt(_squared_distance(centre))) for number, centre in centres.items()
+    ]
     return accounts.withColumn("segment", segment).select(
         "account_id", "weekend_share", "log_size", "segment", F.coalesce(*distances, F.lit(0.0)).alias("distance")
     )

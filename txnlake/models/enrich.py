@@ -20,7 +20,8 @@ def typed(feed: DataFrame, strict: bool = False) -> DataFrame:
 
     An unreadable amount or time is null too, or fails the job if `strict`.
     """
-    values = {"amount": read_amount(F.col("amount")), "transaction_timestamp": read_time(F.col("transaction_timestamp"))}
+    readers = {"amount": read_amount, "transaction_timestamp": read_time}
+    values = {name: read(F.col(name)) for name, read in readers.items()}
     if strict:
         values = {name: or_fail(F.col(name), value, name) for name, value in values.items()}
     return without_empty_text(feed).withColumns(values)

@@ -1,14 +1,18 @@
 """The statuses that each transaction went through, as a slowly changing dimension."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import read_time
 from txnlake.operators import ordered
-from txnlake.operators.dedup import repeated_keys
-from txnlake.operators.joins import lookup
+from txnlake.operators.joins import join_on
+from txnlake.operators.skew import hot_keys
 from txnlake.schema import STATUSES
-from txnlake.scratch import store, store_sized
+from txnlake.scratch import store
+
+Scan = Callable[..., DataFrame]
 
 _ID = ["transaction_id"]
 
@@ -23,9 +27,9 @@ def _observations(booked: DataFrame, feed: DataFrame) -> DataFrame:
     return both.where(F.col("seen_at").isNotNull())
 
 
-def _versions(observations: DataFrame) -> DataFrame:
-    """Runs of equal status. The first scan finds where each starts, the second pairs it with the next."""
-    numbered = ordered.scan_groups(
+def _run_starts(observations: DataFrame, scan: Scan) -> DataFrame:
+    """The observations at which an id's status changes, with their places among all of the id's."""
+    numbered = scan(
         observations,
         _ID,
         ["seen_at", "arrival_seq"],
@@ -33,38 +37,41 @@ def _versions(observations: DataFrame) -> DataFrame:
         last_place=ordered.group_size(),
         status_before=ordered.previous("status"),
     )
-    starts = store(numbered.where(~F.col("status").eqNullSafe(F.col("status_before"))))
-    runs = ordered.scan_groups(
+    return numbered.where(~F.col("status").eqNullSafe(F.col("status_before")))
+
+
+def _versions(starts: DataFrame, scan: Scan) -> DataFrame:
+    """Pair the start of each run with that of the next."""
+    runs = scan(
         starts,
         _ID,
-        ["place"],
+        ["seen_at", "arrival_seq"],
         version=ordered.position(),
         valid_to=ordered.following("seen_at"),
         next_place=ordered.following("place"),
     )
-    length = F.coalesce("next_place", F.col("last_place") + 1) - F.col("place")
-    return runs.select(*_ID, "version", "status", "seen_at", "valid_to", length.alias("observations"))
-
-
-def status_history(booked: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per transaction and run of equal status, valid until the next run starts.
-
-    A status is observed in a booked row, or in a feed row with an id, a listed status and a readable
-    time. Most ids are observed once and are their own history; only the others are sorted.
-    """
-    observations = store(_observations(booked, feed))
-    repeated = store_sized(repeated_keys(observations, _ID, "seen_at").select(*_ID))
-    spread_by = ["seen_at", "arrival_seq"]
-    single = lookup(observations, repeated, _ID, spread_by, "anti").select(
-        *_ID, F.lit(1).alias("version"), "status", "seen_at", F.lit(1).alias("observations")
-    )
-    several = _versions(store(lookup(observations, repeated, _ID, spread_by, "semi")))
-    return several.unionByName(single, allowMissingColumns=True).select(
+    return runs.select(
         *_ID,
         "version",
         "status",
         F.col("seen_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
-        "observations",
+        (F.coalesce("next_place", F.col("last_place") + 1) - F.col("place")).alias("observations"),
     )
+
+
+def status_history(booked: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per transaction and run of equal status, valid until the next run starts.
+
+    A status is observed in a booked row, or in a feed row with an id, a listed status and a readable
+    time. Ordinary ids are shuffled and sorted once. Placeholders that flood the feed are cut into blocks.
+    """
+    observations = _observations(booked, feed)
+    placeholders = hot_keys(feed, _ID, ["arrival_seq"])
+    ordinary = observations if placeholders is None else join_on(observations, placeholders, _ID, "anti")
+    versions = _versions(_run_starts(ordinary, ordered.scan_small_groups), ordered.scan_small_groups)
+    if placeholders is None:
+        return versions
+    flood = store(join_on(observations, placeholders, _ID, "semi"))
+    return versions.unionByName(_versions(store(_run_starts(flood, ordered.scan_groups)), ordered.scan_groups))

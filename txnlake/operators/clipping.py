@@ -43,7 +43,8 @@ def clip_extremes(rows: DataFrame, keys: Sequence[str], value: str, deviations:
 
     active, settled = start.rows, None
     while True:
-        remaining = lookup(histogram, Sized(active, start.size_bytes), keys, [value], "inner").where(x <= F.col("cut") + _SLACK)
+        with_cuts = lookup(histogram, Sized(active, start.size_bytes), keys, [value], "inner")
+        remaining = with_cuts.where(x <= F.col("cut") + _SLACK)
         groups = remaining.groupBy(*keys, "values", (F.col("passes") + 1).alias("passes"), "centre").agg(*figures)
         groups, seen = store_observed(groups, unsettled=F.count_if("unsettled"))
         done = groups.where(~F.col("unsettled")).select(*keys, "values", "removed", "passes", "cut")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.operators.joins import lookup
+from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
 from txnlake.scratch import Sized
 
 FIRST_ARRIVAL = "_first_arrival"
@@ -13,12 +13,11 @@ COPIES = "copies"
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
-    """The keys that occur more than once, with their lowest `arrival` as `FIRST_ARRIVAL`.
+    """The keys that occur more than once, with their lowest `arrival` as `FIRST_ARRIVAL` and their `KEY_ROWS`.
 
     Works on a stream too, where the aggregation's state remembers the keys of earlier batches.
     """
-    seen = rows.groupBy(*keys).agg(F.min(arrival).alias(FIRST_ARRIVAL), F.count("*").alias("_copies"))
-    return seen.where(F.col("_copies") > 1).drop("_copies")
+    return rows.groupBy(*keys).agg(F.min(arrival).alias(FIRST_ARRIVAL), key_rows()).where(F.col(KEY_ROWS) > 1)
 
 
 def flag_repeats(

@@ -3,12 +3,14 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.operators.skew import CUTS, hot_keys
+from txnlake.operators.skew import CUTS, PIECES, counted_hot_keys, hot_keys
 from txnlake.scratch import Sized, store_sized
 
+KEY_ROWS = "_key_rows"
+
 _SALT = "_salt"
 
 
@@ -19,6 +21,20 @@ def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def key_rows() -> Column:
+    """Aggregate: the rows of a key. A lookup table that has this column spares the search for hot keys."""
+    return F.count("*").alias(KEY_ROWS)
+
+
+def _pieces_of_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame | None:
+    if KEY_ROWS in table.columns:
+        return counted_hot_keys(table, keys, KEY_ROWS)
+    sampled = hot_keys(rows, keys, spread_by)
+    return None if sampled is None else sampled.select(*keys, F.size(CUTS).alias(PIECES))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -27,14 +43,13 @@ def salted_join(
     `spread_by` are columns that tell the rows of a key apart. A key is spread in proportion to its
     size, and only the table rows of hot keys are copied.
     """
-    hot = hot_keys(rows, keys, spread_by)
+    hot = _pieces_of_hot_keys(rows, table, keys, spread_by)
     if hot is None:
         return join_on(rows, table, keys, how)
-    hot = hot.select(*keys, F.size(CUTS).alias(_SALT))
-    ways = F.coalesce(_SALT, F.lit(1))
-    dealt = join_on(rows, hot, keys).withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))
-    copied = join_on(table, hot, keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_on(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+    pieces = F.coalesce(PIECES, F.lit(1))
+    dealt = join_on(rows, hot, keys).withColumn(_SALT, F.pmod(F.hash(*spread_by), pieces))
+    copied = join_on(table, hot, keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_on(dealt.drop(PIECES), copied.drop(PIECES), [*keys, _SALT], how).drop(_SALT)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -69,5 +84,5 @@ def lookup(
     if not isinstance(table, Sized):
         table = store_sized(table)
     if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table.rows), keys, how)
-    return salted_join(rows, table.rows, keys, spread_by, how)
+        return join_on(rows, F.broadcast(table.rows), keys, how).drop(KEY_ROWS)
+    return salted_join(rows, table.rows, keys, spread_by, how).drop(KEY_ROWS)

@@ -96,6 +96,12 @@ def _measure_within(rows: DataFrame, window: WindowSpec, measures: Mapping[str,
     return rows.withColumns({name: measure.in_block(window) for name, measure in measures.items()})
 
 
+def scan_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Like `scan_groups`, as a plain window, for groups that are known to fit a task each."""
+    measured = _measure_within(rows, Window.partitionBy(*keys).orderBy(*order), measures)
+    return measured.withColumns({name: measure.combine(F.col(name), F.lit(None)) for name, measure in measures.items()})
+
+
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, computed over each group of `keys` in ascending `order`.
 
@@ -104,9 +110,7 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     """
     hot = hot_keys(rows, keys, order)
     if hot is None:
-        whole = _measure_within(rows, Window.partitionBy(*keys).orderBy(*order), measures)
-        nothing = F.lit(None)
-        return whole.withColumns({name: measure.combine(F.col(name), nothing) for name, measure in measures.items()})
+        return scan_small_groups(rows, keys, order, **measures)
 
     placed = join_on(rows, hot, keys).withColumn(_PLACE, F.struct(*order))
     blocked = count_cuts_reached(placed, CUTS, _PLACE, max_cuts(rows), _BLOCK)

@@ -9,6 +9,7 @@ from txnlake.scratch import store_observed
 from txnlake.session import shuffle_width
 
 CUTS = "_cuts"
+PIECES = "_pieces"
 
 # A session setting: tables with fewer rows than this have no hot keys, since one task can take them whole.
 MIN_ROWS_SETTING = "spark.txnlake.skew.minRows"
@@ -16,7 +17,7 @@ _DEFAULT_MIN_ROWS = 5_000
 
 _MIN_SAMPLE_ROWS = 255
 _SAMPLE_ROWS_PER_PARTITION = 8
-_HOT_SAMPLE_ROWS = 4
+_HOT_PIECES = 4
 
 
 def max_cuts(rows: DataFrame) -> int:
@@ -38,10 +39,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], within: Sequence[str]) -> Dat
     stride = row_count // (limit // 2) + 1
     sample = rows.where(F.pmod(F.xxhash64(*keys, *within), F.lit(stride)) == 0).limit(limit)
     cuts = sample.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*within))).alias(CUTS))
-    hot, seen = store_observed(cuts.where(F.size(CUTS) >= _HOT_SAMPLE_ROWS), keys=F.count("*"))
+    hot, seen = store_observed(cuts.where(F.size(CUTS) >= _HOT_PIECES), keys=F.count("*"))
     return F.broadcast(hot) if seen["keys"] else None
 
 
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Like `hot_keys`, from a table that has the number of rows of each key. `PIECES` replaces the cuts.
+
+    A piece is a fixed share of all counted rows, which bounds the result whatever their number.
+    """
+    piece_rows = (counts.agg(F.sum(count)).first()[0] or 0) // (max_cuts(counts) // 2) + 1
+    hot = counts.where(F.col(count) >= _HOT_PIECES * piece_rows)
+    return F.broadcast(hot.select(*keys, (F.col(count) / piece_rows).cast("int").alias(PIECES)))
+
+
 def count_cuts_reached(rows: DataFrame, cuts: str, value: str, most_cuts: int, result: str) -> DataFrame:
     """Add `result`: how many entries of the sorted array `cuts` are at or below `value`.
 

@@ -1,5 +1,6 @@
 """Keep booked and quarantined transactions current without reloading them: merge feeds, replay the quarantine."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnlake.folders import Location
 from txnlake.functions.parsing import read_money, read_time
 from txnlake.functions.text import empty_to_null, strip_upper
 from txnlake.models.enrich import as_booked
@@ -14,10 +16,9 @@ from txnlake.operators import rules
 from txnlake.operators.dedup import keep_first
 from txnlake.quality import gate
 from txnlake.schema import BOOKED_FIELDS, CHANNELS, FIELDS, REJECTED_FIELDS, STATUSES, table_of
+from txnlake.scratch import store
 from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
-from txnlake.folders import Location
-from txnlake.scratch import store
 
 _ID = ["transaction_id"]
 _CLEAN = table_of(**BOOKED_FIELDS, merge_action=T.StringType())
@@ -64,7 +65,7 @@ class Books:
         Only rows that change are written, and merging the same feed again changes nothing.
         """
         tagged = rules.tag_reasons(feed, [*gate.row_rules(), *gate.booking_rules()])
-        changes = merge_changes(as_booked(rules.accepted(tagged)), self.transactions())
+        changes = merge_changes(as_booked(rules.accepted(tagged)), self._clean.read_keys(feed, self.changes_made()))
         already_held = self.quarantined().where(F.col("arrival_seq").isNotNull())
         unusable = rules.rejected(tagged).join(already_held, ["feed_date", "arrival_seq"], "anti")
         self._change(
@@ -86,7 +87,7 @@ class Books:
         )
         return released.select(*FIELDS, "feed_date")
 
-    def _change(self, write_clean, write_quarantine) -> None:
+    def _change(self, write_clean: Callable[[int], None], write_quarantine: Callable[[int], None]) -> None:
         batch = self.changes_made()
         run_together(self.spark, lambda: write_clean(batch), lambda: write_quarantine(batch))
         (self._markers / str(batch)).touch()

@@ -4,17 +4,18 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnlake.models.enrich import enrich
 from txnlake.operators import rules
-from txnlake.operators.rules import Rule
+from txnlake.operators.rules import REASON, Rule
 from txnlake.quality import gate
 from txnlake.quality.report import MAX_FAILURE_RATE, QualityReport
 from txnlake.schema import CLEAN_TABLE, REJECTED_TABLE
-from txnlake.session import cached, run_together
+from txnlake.scratch import scratch_scope, store
+from txnlake.session import run_together
 from txnlake.sources import text_files
 from txnlake.sources.deliveries import read_deliveries
-from txnlake.scratch import scratch_scope, store
 from txnlake.sources.warehouse import Warehouse
 
 QUARANTINE_FOLDER = "quarantine_csv"
@@ -27,23 +28,29 @@ def log_report(report: QualityReport, max_failure_rate: float = MAX_FAILURE_RATE
     """Log the quality counts of a run, with a warning if too many of its records failed."""
     log.info("quality report\n%s", report.text)
     if report.failure_rate > max_failure_rate:
-        log.warning("%.1f%% of the records failed; the limit is %.1f%%", 100 * report.failure_rate, 100 * max_failure_rate)
+        log.warning("the failure rate of %.3f is above the limit of %.3f", report.failure_rate, max_failure_rate)
 
 
 def load_feed(
     feed: DataFrame, warehouse: Warehouse, added_rules: Sequence[Rule] = (), arrival: str = "arrival_seq"
 ) -> QualityReport:
-    """Validate a text feed, replace both warehouse tables and export the rejected rows as CSV."""
-    codes = [*gate.CODES, *(rule.code for rule in added_rules)]
-    with cached(gate.tag(feed, added_rules, arrival)) as tagged:
-        report = QualityReport.of(rules.count_tagged(tagged), codes)
-        rejected = gate.quarantine_rows(tagged)
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.rebuild(CLEAN_TABLE, enrich(rules.accepted(tagged))),
-            lambda: warehouse.rebuild(REJECTED_TABLE, rejected),
-            lambda: text_files.write_csv(rejected, warehouse.path_of(QUARANTINE_FOLDER)),
-        )
+    """Validate a text feed, replace both warehouse tables and export the rejected rows as CSV.
+
+    The export and the report are made from the stored tables, so they say what was really loaded.
+    """
+    tagged = gate.tag(feed, added_rules, arrival)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.rebuild(CLEAN_TABLE, enrich(rules.accepted(tagged))),
+        lambda: warehouse.rebuild(REJECTED_TABLE, gate.quarantine_rows(tagged)),
+    )
+    rejected = warehouse.table(REJECTED_TABLE)
+    reasons = rejected.select(REASON).unionAll(warehouse.table(CLEAN_TABLE).select(F.lit("")))
+    report, _ = run_together(
+        warehouse.spark,
+        lambda: QualityReport.of(rules.count_tagged(reasons), [*gate.CODES, *(rule.code for rule in added_rules)]),
+        lambda: text_files.write_csv(rejected, warehouse.path_of(QUARANTINE_FOLDER)),
+    )
     log_report(report)
     return report
 

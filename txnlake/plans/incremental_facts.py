@@ -7,8 +7,6 @@ from pyspark.sql import types as T
 from txnlake.models import facts
 from txnlake.operators.dedup import COPIES, collapse
 from txnlake.schema import FIELDS, TYPED_FIELDS, table_of
-from txnlake.scratch import scratch_scope, store_sized
-from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
 
 _ID = ["transaction_id"]
@@ -43,12 +41,8 @@ class IncrementalFacts:
         batch = self._staged.next_batch()
         # The calendar bounds the broadcast: it has one row per day.
         fresh = feed.join(F.broadcast(self.merged_deliveries()), "feed_date", "anti")
+        self._deliveries.write(batch, fresh.select("feed_date").distinct())
+
         arrived = facts.standardised(fresh.select("arrival_seq", *FIELDS, F.lit(1).alias(COPIES)))
-        with scratch_scope(feed.sparkSession):
-            ids, _ = run_together(
-                feed.sparkSession,
-                lambda: store_sized(arrived.select(*_ID).distinct()),
-                lambda: self._deliveries.write(batch, fresh.select("feed_date").distinct()),
-            )
-            copies = arrived.unionByName(self._staged.read_keys(ids, batch))
-            self._staged.write(batch, collapse(copies, _ID, facts.earliest_dated_first()))
+        copies = arrived.unionByName(self._staged.read_keys(arrived, batch))
+        self._staged.write(batch, collapse(copies, _ID, facts.earliest_dated_first()))

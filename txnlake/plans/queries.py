@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.models.facts import FACT_TABLE
+from txnlake.operators.ranking import consecutive_parts
 from txnlake.plans import lean_analysis, loads, model_build, report_pack
 from txnlake.plans.books import Books
 from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import StagedRun
 from txnlake.schema import BOOKED, CLEAN_TABLE, QUARANTINED, REJECTED_TABLE
+from txnlake.scratch import scratch_path
 from txnlake.sources import archive, text_files
 from txnlake.sources.database import Database
-from txnlake.scratch import scratch_path
 from txnlake.sources.warehouse import Warehouse
-from txnlake.streaming.replay import consecutive_parts
 
 # Lives inside the JVM, so only a session in local mode can use it.
 _TRIAL_DATABASE = "jdbc:derby:memory:txnlake;create=true"
@@ -52,7 +52,8 @@ def lean_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both warehouse tables in full and return their control totals."""
-    return loads.load_warehouse(archive.booked(spark, data_dir), archive.quarantined(spark, data_dir), _new_warehouse(spark))
+    booked, quarantined = archive.booked(spark, data_dir), archive.quarantined(spark, data_dir)
+    return loads.load_warehouse(booked, quarantined, _new_warehouse(spark))
 
 
 def warehouse_database_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnlake.models.enrich import typed
 from txnlake.models.facts import earliest_dated_first, is_reportable
 from txnlake.models.lean import undated_first
-from txnlake.operators.joins import lookup
+from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
 from txnlake.operators.rules import passes
 from txnlake.quality import gate
 
@@ -19,7 +19,7 @@ def disagreements(feed: DataFrame) -> DataFrame:
     """
     rows = typed(feed.withColumn("passes_rules", passes(gate.row_rules())))
     choices = rows.groupBy("transaction_id").agg(
-        F.count("*").alias("copies"),
+        key_rows(),
         F.min("arrival_seq").alias("gate_choice"),
         F.min_by("arrival_seq", F.struct(*earliest_dated_first())).alias("model_choice"),
         F.min_by("arrival_seq", F.struct(*undated_first())).alias("lean_choice"),
@@ -36,7 +36,7 @@ def disagreements(feed: DataFrame) -> DataFrame:
         chosen = F.coalesce(f"{path}_choice", "arrival_seq") == F.col("arrival_seq")
         return (chosen & F.col(f"{path}_allows")).alias(f"in_{path}")
 
-    flags = lookup(verdicts, choices.where(F.col("copies") > 1), ["transaction_id"], ["arrival_seq"]).select(
+    flags = lookup(verdicts, choices.where(F.col(KEY_ROWS) > 1), ["transaction_id"], ["arrival_seq"]).select(
         "arrival_seq", "transaction_id", *map(kept_by, ("gate", "model", "lean"))
     )
     return flags.where((F.col("in_gate") != F.col("in_model")) | (F.col("in_model") != F.col("in_lean")))

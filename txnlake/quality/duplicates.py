@@ -9,10 +9,10 @@ from txnlake.models.enrich import as_booked, without_empty_text
 from txnlake.operators import ordered
 from txnlake.operators.components import connected_components
 from txnlake.operators.dedup import FIRST_ARRIVAL, repeated_keys
-from txnlake.operators.joins import lookup, salted_join
+from txnlake.operators.joins import key_rows, lookup, salted_join
 from txnlake.schema import FIELDS
-from txnlake.session import run_together
 from txnlake.scratch import Sized, store, store_sized
+from txnlake.session import run_together
 
 _ID = ["transaction_id"]
 _ARRIVAL = ["arrival_seq"]
@@ -25,7 +25,7 @@ def conflicts(feed: DataFrame) -> DataFrame:
     One version is a harmless retry. Repeated ids are found first, so only their rows are shuffled whole.
     """
     identified = without_empty_text(feed).where(F.col("transaction_id").isNotNull())
-    copies = lookup(identified, repeated_keys(identified, _ID, "arrival_seq").select(*_ID), _ID, _ARRIVAL, "semi")
+    copies = lookup(identified, repeated_keys(identified, _ID, "arrival_seq"), _ID, _ARRIVAL, "semi")
     versions = copies.groupBy(*FIELDS).agg(
         F.count("*").alias("copies"), F.min("feed_date").alias("first_day"), F.max("feed_date").alias("last_day")
     )
@@ -84,7 +84,8 @@ def retry_clusters(feed: DataFrame) -> DataFrame:
     rows = store(as_booked(feed).select("arrival_seq", *_ID, *posting))
 
     def first_rows(keys: list[str], name: str) -> Sized:
-        return store_sized(repeated_keys(rows.dropna(subset=keys), keys, "arrival_seq").withColumnRenamed(FIRST_ARRIVAL, name))
+        groups = repeated_keys(rows.dropna(subset=keys), keys, "arrival_seq")
+        return store_sized(groups.withColumnRenamed(FIRST_ARRIVAL, name))
 
     by_id, by_posting = run_together(
         feed.sparkSession, lambda: first_rows(_ID, "id_group"), lambda: first_rows(posting, "posting_group")
@@ -94,8 +95,10 @@ def retry_clusters(feed: DataFrame) -> DataFrame:
 
     components = connected_components(linked, "id_group", "posting_group")
     members = lookup(linked, components, ["node"], _ARRIVAL).withColumn("cluster_id", F.coalesce("component", "node"))
-    first_of_its_id = F.col("transaction_id").isNotNull() & (F.coalesce("id_group", "arrival_seq") == F.col("arrival_seq"))
+    first_of_its_id = F.coalesce("id_group", "arrival_seq") == F.col("arrival_seq")
     sizes = members.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_rows"), F.count_if(first_of_its_id).alias("cluster_ids")
+        F.count("*").alias("cluster_rows"),
+        F.count_if(first_of_its_id & F.col("transaction_id").isNotNull()).alias("cluster_ids"),
+        key_rows(),
     )
     return lookup(members.select("arrival_seq", "cluster_id"), sizes, ["cluster_id"], _ARRIVAL)

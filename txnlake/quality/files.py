@@ -7,8 +7,8 @@ from txnlake.functions.parsing import is_integer, read_amount, read_time
 from txnlake.operators import ordered
 from txnlake.operators.joins import lookup
 from txnlake.schema import FIELDS
-from txnlake.sources.deliveries import BLANK, HEADER, MALFORMED, SHORT, Deliveries, unquote
 from txnlake.scratch import store
+from txnlake.sources.deliveries import BLANK, HEADER, MALFORMED, SHORT, Deliveries, unquote
 
 
 def audit(deliveries: Deliveries) -> DataFrame:
@@ -94,5 +94,8 @@ def redeliveries(lines: DataFrame) -> DataFrame:
     originals = prints.groupBy("fingerprint").agg(F.min_by("file_name", "first_seq").alias("original_file"))
     original = F.coalesce("original_file", "file_name")
     return files.join(prints.join(originals, "fingerprint"), "file_name", "left").select(
-        "file_name", "line_count", original.alias("original_file"), (original != F.col("file_name")).alias("is_redelivery")
+        "file_name",
+        "line_count",
+        original.alias("original_file"),
+        (original != F.col("file_name")).alias("is_redelivery"),
     )

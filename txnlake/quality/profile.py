@@ -22,7 +22,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = FIELDS) -> DataFram
     The rows are scanned once and counted per value, so a dominant value costs one row per task. Of
     equally frequent values the lowest is the `top_value`.
     """
-    values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value")).groupBy("position", "value").count()
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    values = cells.groupBy("position", "value").count()
     value, count = F.col("value"), F.col("count")
     filled = value != ""
 
@@ -39,11 +40,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = FIELDS) -> DataFram
     )
     names = rows.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("position", "column_name"))
     counts = ["null_count", "empty_count", "padded_count", "distinct_count"]
-    return (
-        names.join(figures, "position", "left")
-        .fillna(0, counts)
-        .select("column_name", *counts, "max_length", F.col("top.value").alias("top_value"), (-F.col("top.rarity")).alias("top_count"))
-    )
+    top = [F.col("top.value").alias("top_value"), (-F.col("top.rarity")).alias("top_count")]
+    return names.join(figures, "position", "left").fillna(0, counts).select("column_name", *counts, "max_length", *top)
 
 
 def enum_drift(feed: DataFrame) -> DataFrame:
@@ -56,7 +54,9 @@ def enum_drift(feed: DataFrame) -> DataFrame:
         F.count_distinct("feed_date").alias("days_seen"),
     )
     repaired = strip_upper(F.col("raw_value"))
-    repairs = [F.when((F.col("column_name") == name) & repaired.isin(*known), repaired) for name, known in KNOWN_VALUES.items()]
+    repairs = [
+        F.when((F.col("column_name") == name) & repaired.isin(*known), repaired) for name, known in KNOWN_VALUES.items()
+    ]
     return seen.withColumn("repairs_to", F.coalesce(*repairs))
 
 
@@ -76,13 +76,16 @@ def amount_drift(feed: DataFrame, booked: DataFrame, edges: Sequence[int] = AMOU
     row, so an empty one does not make it infinite. Above about 0.25 is usually read as a real shift.
     """
     bands = len(edges) + 1
-    delivered = feed.select("channel", month_of(F.col("feed_date")).alias("month"), read_money(F.col("amount")).alias("amount"))
+    delivered = feed.withColumns({"month": month_of(F.col("feed_date")), "amount": read_money(F.col("amount"))})
     both = _band_counts(delivered, ["channel", "month"], "feed", edges).join(
         _band_counts(booked, ["channel"], "booked", edges), "channel"
     )
 
+    def share(side: str, index: int) -> Column:
+        return (F.get(f"{side}_bands", index) + 1) / (F.col(f"{side}_rows") + bands)
+
     def term(index: int) -> Column:
-        now, before = ((F.get(f"{side}_bands", index) + 1) / (F.col(f"{side}_rows") + bands) for side in ("feed", "booked"))
+        now, before = share("feed", index), share("booked", index)
         return (now - before) * F.log(now / before)
 
     return both.select("channel", "month", "feed_rows", "booked_rows", sum(map(term, range(bands))).alias("drift"))

@@ -22,9 +22,8 @@ def root_causes(quarantined: DataFrame, booked: DataFrame) -> DataFrame:
     codes = F.array_remove(F.array_distinct(F.split(REASON, ";")), "")
 
     # Every ingested row counts under the empty code, and a rejected one under each of its own codes too.
-    entries = quarantined.select(rejected_month, channel, F.explode(F.array_append(codes, "")).alias("code")).unionByName(
-        booked.select(month_of(time).alias("month"), channel, F.lit("").alias("code"))
-    )
+    rejections = quarantined.select(rejected_month, channel, F.explode(F.array_append(codes, "")).alias("code"))
+    entries = rejections.unionByName(booked.select(month_of(time).alias("month"), channel, F.lit("").alias("code")))
     counts = entries.groupBy("month", "channel", "code").agg(F.count("*").alias("rejected_rows"))
     places = counts.groupBy("month", "channel").agg(
         F.collect_list(F.when(F.col("code") != "", F.struct("code", "rejected_rows"))).alias("codes"),

@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from txnlake.functions.money import is_negative_deposit
 from txnlake.functions.parsing import read_amount
 from txnlake.models import facts
-from txnlake.models.enrich import without_empty_text
+from txnlake.models.enrich import as_booked, without_empty_text
 from txnlake.operators import assertions, rules
 from txnlake.operators.rules import REASON
-from txnlake.quality import comparison, conformance, duplicates, files, gate, profile, quarantine, report, timeliness
+from txnlake.quality import (
+    comparison,
+    conformance,
+    duplicates,
+    files,
+    gate,
+    profile,
+    quarantine,
+    reconciliation,
+    report,
+    timeliness,
+)
 from txnlake.quality.declared_checks import run_declared_checks
 from txnlake.schema import CHANNELS, FIELDS
+from txnlake.scratch import scratch_path
 from txnlake.sources import archive, deliveries, text_files
 from txnlake.sources.parquet import write_parquet
-from txnlake.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +72,16 @@ def failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.failure_rates(gate.count_reasons(archive.feed(spark, data_dir), ["feed_date"]), ["feed_date"])
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and value of each delivery, split into passed, repeated and faulty."""
+    return reconciliation.delivery_totals(gate.tag(archive.feed(spark, data_dir)))
+
+
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and value that each rule alone keeps out of the warehouse."""
+    return reconciliation.rule_impact(gate.tag(archive.feed(spark, data_dir)))
+
+
 def strict_cast_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts and times that cannot be typed, and whether the gate would let them through."""
     return conformance.unreadable_values(archive.feed(spark, data_dir))
@@ -123,6 +144,16 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.late_arrivals(archive.feed(spark, data_dir))
 
 
+def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late clean rows changed each date's volume and value after it was first reported."""
+    return timeliness.restatements(as_booked(rules.accepted(gate.tag(archive.feed(spark, data_dir)))))
+
+
+def delivery_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's rows per delivery, flagged where they are far below or above the usual for that weekday."""
+    return timeliness.volume_alerts(archive.feed(spark, data_dir))
+
+
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days on which a channel delivered nothing."""
     return timeliness.delivery_gaps(archive.feed(spark, data_dir))

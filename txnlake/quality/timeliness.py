@@ -1,14 +1,19 @@
-"""Whether deliveries come every day, and how late their transactions are."""
+"""Whether deliveries come every day and in full, how late their transactions are, and what that does to reports."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.dates import date_of
+from txnlake.functions.dates import date_of, weekday_of
+from txnlake.functions.money import total
 from txnlake.functions.parsing import read_time
+from txnlake.operators.reshape import rows_of
 from txnlake.schema import CHANNELS
 
+# A count may stray from its expectation by this many Poisson standard deviations before it means anything.
+_CHANCE_DEVIATIONS = 3
+
 
 def delay_days() -> Column:
     """Days from a feed row's transaction to its delivery; null without a readable time."""
@@ -33,14 +38,58 @@ def late_arrivals(feed: DataFrame, on_time_days: int = 1) -> DataFrame:
     )
 
 
+def restatements(transactions: DataFrame, on_time_days: int = 1) -> DataFrame:
+    """Per transaction date: its figures as first reported, as they stand now, and how often late rows changed them.
+
+    `transactions` are rows typed for booking, with the `feed_date` of their delivery.
+    """
+    date, delivered = F.col("transaction_date"), F.col("feed_date")
+    dated = transactions.withColumn("transaction_date", date_of(F.col("transaction_timestamp")))
+    deliveries = dated.groupBy(date, delivered).agg(F.count("*").alias("rows"), total("amount").alias("value"))
+    is_late = F.datediff(delivered, date) > on_time_days
+    return deliveries.where(date.isNotNull()).groupBy(date).agg(
+        F.sum(F.when(~is_late, F.col("rows")).otherwise(0)).alias("first_count"),
+        total(F.when(~is_late, F.col("value"))).alias("first_value"),
+        F.sum("rows").alias("final_count"),
+        total("value").alias("final_value"),
+        F.count_if(is_late).alias("restatements"),
+        F.max(F.when(is_late, delivered)).alias("last_restated"),
+    )
+
+
+def _channel_volumes(feed: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """The `row_count` of every channel on every day with a delivery, zeros included."""
+    counts = {name: {"row_count": F.count_if(F.col("channel") == name)} for name in channels}
+    return feed.groupBy("feed_date").agg(rows_of("channel", counts))
+
+
+def volume_alerts(feed: DataFrame, channels: Sequence[str] = CHANNELS, weeks: int = 4, factor: float = 2) -> DataFrame:
+    """Each channel's rows per delivery, against its median over the last `weeks` deliveries on that weekday.
+
+    A file that was cut short or sent twice can be made of valid rows, so only its size gives it away.
+    The `verdict` is 'short' or 'flooded' if the count is off by more than `factor` and by more than
+    chance explains, 'unknown' until there are two deliveries to compare with, and else 'normal'.
+    """
+    rows, expected = F.col("row_count"), F.col("expected_rows")
+    earlier = Window.partitionBy("channel", weekday_of(F.col("feed_date"))).orderBy("feed_date").rowsBetween(-weeks, -1)
+    usual = F.when(F.count("*").over(earlier) >= 2, F.percentile(rows, 0.5).over(earlier))
+    verdict = (
+        F.when(expected.isNull(), "unknown")
+        .when(F.abs(rows - expected) <= _CHANCE_DEVIATIONS * F.sqrt(expected + 1), "normal")
+        .when(rows * factor < expected, "short")
+        .when(rows > expected * factor, "flooded")
+        .otherwise("normal")
+    )
+    return _channel_volumes(feed, channels).withColumn("expected_rows", usual).withColumn("verdict", verdict)
+
+
 def delivery_gaps(feed: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Each run of days, between the feed's first and last delivery, on which a channel sent nothing.
 
     The feed is first reduced to one row per delivery day, so the window sees a calendar and no transactions.
     """
     day = F.col("feed_date")
-    sent = [F.struct(F.lit(name).alias("channel"), (F.count_if(F.col("channel") == name) > 0).alias("sent")) for name in channels]
-    days = feed.groupBy(day).agg(F.array(*sent).alias("channels")).select(day, F.inline("channels"))
+    days = _channel_volumes(feed, channels).withColumn("sent", F.col("row_count") > 0)
 
     so_far = Window.partitionBy("channel").orderBy(day)
     last_sent = F.max(F.when(F.col("sent"), day)).over(so_far.rowsBetween(Window.unboundedPreceding, -1))

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.dates import month_of
 from txnlake.functions.money import total
+from txnlake.functions.text import strip_upper
 from txnlake.operators import ordered, ranking
+from txnlake.operators.joins import lookup
 from txnlake.schema import MONEY_TOTAL
 from txnlake.scratch import store
 
 
 def totals(booked: DataFrame) -> DataFrame:
     """The number of transactions and the total value of each account."""
-    return booked.groupBy("account_id").agg(F.count("*").alias("transaction_count"), total("amount").alias("total_value"))
+    return booked.groupBy("account_id").agg(
+        F.count("*").alias("transaction_count"), total("amount").alias("total_value")
+    )
 
 
 def top_accounts(booked: DataFrame, limit: int = 10) -> DataFrame:
@@ -30,6 +34,18 @@ def full_ranking(booked: DataFrame) -> DataFrame:
     return ranking.exact_rank(store(totals(booked)), "total_value", "account_id", "value_rank")
 
 
+def spelling_variants(booked: DataFrame) -> DataFrame:
+    """The account ids that differ from another only in case or padding, and so split one account's total.
+
+    One row per spelling, with the `standard_id` that they share, and the number and `combined_value` of all.
+    """
+    spellings = store(totals(booked).withColumn("standard_id", strip_upper(F.col("account_id"))))
+    accounts = spellings.where(F.col("standard_id") != "").groupBy("standard_id").agg(
+        F.count("*").alias("spellings"), total("total_value").alias("combined_value")
+    )
+    return lookup(spellings, accounts.where(F.col("spellings") > 1), ["standard_id"], ["account_id"], "inner")
+
+
 def monthly_leaders(booked: DataFrame, last_rank: int = 10) -> DataFrame:
     """The leading accounts of each channel and month; `is_new` unless they led the month before too.
 
@@ -40,7 +56,8 @@ def monthly_leaders(booked: DataFrame, last_rank: int = 10) -> DataFrame:
         total("amount").alias("total_value")
     )
     rank = F.rank().over(Window.partitionBy("channel", month).orderBy(F.desc("total_value")))
-    leaders = monthly.where(F.col("total_value").isNotNull()).withColumn("value_rank", rank).where(F.col("value_rank") <= last_rank)
+    ranked = monthly.where(F.col("total_value").isNotNull()).withColumn("value_rank", rank)
+    leaders = ranked.where(F.col("value_rank") <= last_rank)
     last_listed = F.lag(month).over(Window.partitionBy("channel", "account_id").orderBy(month))
     return leaders.withColumns(
         {"value_rank": F.col("value_rank").cast("long"), "is_new": ~last_listed.eqNullSafe(F.add_months(month, -1))}

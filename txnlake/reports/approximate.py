@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from txnlake.functions.dates import date_of, month_of
 from txnlake.operators import bloom, ranking
 from txnlake.reports import accounts
-from txnlake.session import shuffle_width
 from txnlake.scratch import store
+from txnlake.session import shuffle_width
 
 # 2**14 registers take 16 KB at most and give a standard error of 0.8 percent.
 _HLL_LOG_REGISTERS = 14
@@ -45,7 +45,8 @@ def active_accounts(sketches: DataFrame, days: int = 30) -> DataFrame:
 def amount_percentiles(booked: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Percentiles of the signed amount per channel and month, off by at most 1/`accuracy` in rank."""
     percents = (50, 95, 99)
-    groups = booked.where(F.col("amount").isNotNull()).groupBy("channel", month_of(F.col("transaction_timestamp")).alias("month"))
+    month = month_of(F.col("transaction_timestamp")).alias("month")
+    groups = booked.where(F.col("amount").isNotNull()).groupBy("channel", month)
     estimates = groups.agg(
         F.count("*").alias("amount_count"),
         F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy).alias("estimates"),

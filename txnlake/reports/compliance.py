@@ -62,7 +62,8 @@ def split_deposits(
     def event(at: Column, deposits: int) -> Column:
         return F.struct(at.alias("at"), F.lit(deposits == 0).alias("is_reading"), F.lit(deposits).alias("deposits"))
 
-    events = small.select(*_ID, *_ACCOUNT, amount, F.inline(F.array(event(time, 1), event(time + span, -1), event(time, 0))))
+    enters, leaves, is_read = event(time, 1), event(time + span, -1), event(time, 0)
+    events = small.select(*_ID, *_ACCOUNT, amount, F.inline(F.array(enters, leaves, is_read)))
     levels = ordered.scan_groups(
         events.withColumn("amount", (amount * F.col("deposits")).cast(MONEY)),
         _ACCOUNT,
@@ -71,7 +72,11 @@ def split_deposits(
         window_total=ordered.running_sum("amount"),
     )
     return levels.where(F.col("is_reading") & (F.col("window_total") > threshold)).select(
-        *_ID, *_ACCOUNT, F.col("at").alias("transaction_timestamp"), "window_count", F.col("window_total").cast(MONEY_TOTAL)
+        *_ID,
+        *_ACCOUNT,
+        F.col("at").alias("transaction_timestamp"),
+        "window_count",
+        F.col("window_total").cast(MONEY_TOTAL),
     )
 
 

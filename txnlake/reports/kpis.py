@@ -68,7 +68,8 @@ def load_health(booked: DataFrame, quarantined: DataFrame) -> DataFrame:
         F.count_if(~F.col("clean")).alias("rejected_count"),
         F.count("*").alias("total_ingested"),
     )
-    return counts.withColumn("pass_rate_pct", percentage(F.col("clean_count"), F.col("total_ingested"), DecimalType(5, 2)))
+    pass_rate = percentage(F.col("clean_count"), F.col("total_ingested"), DecimalType(5, 2))
+    return counts.withColumn("pass_rate_pct", pass_rate)
 
 
 def rejection_breakdown(quarantined: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def rolling_channel_kpis(booked: DataFrame) -> DataFrame:
         spans[f"count_{length}d"] = F.sum("transaction_count").over(span)
         spans[f"total_{length}d"] = F.sum("total_value").over(span).cast(money)
     month_so_far = Window.partitionBy("channel", month_of(date)).orderBy(date)
-    return days.withColumns(spans).withColumn("total_month_to_date", F.sum("total_value").over(month_so_far).cast(money))
+    spans["total_month_to_date"] = F.sum("total_value").over(month_so_far).cast(money)
+    return days.withColumns(spans)
 
 
 def hourly_activity(booked: DataFrame) -> DataFrame:
@@ -98,7 +100,9 @@ def hourly_activity(booked: DataFrame) -> DataFrame:
     hour_of_week = weekday_of(_time()) * 24 + F.hour(_time())
     active = booked.groupBy("channel", hour_of_week.alias("slot")).agg(
         F.struct(
-            _count(), F.count_if(F.col("status") == "FAILED").alias("failed_count"), total("amount").alias("total_value")
+            _count(),
+            F.count_if(F.col("status") == "FAILED").alias("failed_count"),
+            total("amount").alias("total_value"),
         ).alias("figures")
     )
     weeks = active.where(F.col("slot").isNotNull()).groupBy("channel").agg(
@@ -133,7 +137,11 @@ def subtotals(booked: DataFrame) -> DataFrame:
     cells = (
         booked.withColumn("month", month_of(_time()))
         .groupBy("account_id", *dimensions)
-        .agg(_count(), F.count_if(is_high_value(F.col("amount"))).alias("high_value_count"), total("amount").alias("total_value"))
+        .agg(
+            _count(),
+            F.count_if(is_high_value(F.col("amount"))).alias("high_value_count"),
+            total("amount").alias("total_value"),
+        )
     )
     left_out = {name: F.col("rolled_up").bitwiseAND(1 << bit) != 0 for bit, name in enumerate(reversed(dimensions))}
     per_account = (

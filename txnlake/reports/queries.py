@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.reports import accounts, approximate, compliance, kpis
+from txnlake.scratch import scratch_path
 from txnlake.sources import archive
 from txnlake.sources.parquet import replace_parquet
-from txnlake.scratch import scratch_path
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def account_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.full_ranking(archive.booked(spark, data_dir))
 
 
+def account_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that are booked under several spellings, which the rankings count apart."""
+    return accounts.spelling_variants(archive.booked(spark, data_dir))
+
+
 def monthly_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading accounts of each channel and month, marking newcomers."""
     return accounts.monthly_leaders(archive.booked(spark, data_dir))
@@ -131,5 +136,6 @@ def approx_busy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_known_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the booked ids, and screen the feed's ids with it."""
-    id_filter = replace_parquet(approximate.booked_id_filter(archive.booked(spark, data_dir)), scratch_path(spark, "booked-ids"))
-    return approximate.screen_ids(archive.feed(spark, data_dir), id_filter)
+    id_filter = approximate.booked_id_filter(archive.booked(spark, data_dir))
+    stored = replace_parquet(id_filter, scratch_path(spark, "booked-ids"))
+    return approximate.screen_ids(archive.feed(spark, data_dir), stored)

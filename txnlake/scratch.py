@@ -86,10 +86,6 @@ class Sized:
     rows: DataFrame
     size_bytes: int
 
-    def bounding(self, smaller: DataFrame) -> "Sized":
-        """Size another table without computing it, given that it is known to be no larger than this one."""
-        return Sized(smaller, self.size_bytes)
-
 
 def _bytes_of(field: T.StructField) -> Column:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
@@ -104,6 +100,11 @@ def row_bytes(schema: T.StructType) -> Column:
     return sum(map(_bytes_of, schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
 
 
+def size_of(rows: DataFrame) -> int:
+    """About how much memory the rows take, measured by scanning them."""
+    return rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+
+
 def store_sized(rows: DataFrame) -> Sized:
     """Like `store`, and measure the uncompressed size, which the size of the files can far understate."""
     stored, seen = store_observed(rows, size_bytes=F.sum(row_bytes(rows.schema)))

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from txnlake.folders import Location
 from txnlake.operators.dedup import keep_first
 from txnlake.operators.joins import broadcast_if_small, join_on
-from txnlake.scratch import Sized
+from txnlake.scratch import Sized, size_of
 
 _BATCH = "batch"
 _CHANGES = "_COMMITTED_CHANGES"
@@ -57,15 +57,18 @@ class BatchTable:
         base, changes = live[:1], live[1:]
         return self._overlay(self._scan(base).drop(_BATCH), self._latest(self._scan(changes), changes))
 
-    def read_keys(self, wanted: Sized, before: int | None = None) -> DataFrame:
+    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, for only the keys that occur in `wanted`.
 
         While those fit a broadcast, the table is scanned but only their rows are shuffled. So a small
         change to a huge table stays cheap.
         """
         live = self.batches(before)
-        keys = broadcast_if_small(wanted).select(*self.keys)
-        return self._latest(join_on(self._scan(live), keys, self.keys, "semi"), live)
+        if not live:
+            return self.read(before)
+        keys = wanted.select(*self.keys)
+        distinct_keys = broadcast_if_small(Sized(keys.distinct(), size_of(keys)))
+        return self._latest(join_on(self._scan(live), distinct_keys, self.keys, "semi"), live)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Append or upsert the rows as the given batch."""

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.text import token_to_null
-from txnlake.operators.joins import lookup
+from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
 from txnlake.schema import FIELDS
+from txnlake.scratch import store_sized
 from txnlake.sources.arrival import FILE_PATH, in_arrival_order
 from txnlake.sources.parquet import write_parquet
-from txnlake.scratch import store_sized
 
 HEADER, BLANK, MALFORMED, SHORT, COMPLETE = "header", "blank", "malformed", "short", "complete"
 
@@ -92,10 +92,10 @@ class Deliveries:
 def parse(lines: DataFrame) -> Deliveries:
     """Split lines into fields and classify them. A file's lines stay spread over the tasks that read them."""
     first_lines = lines.groupBy("file_name").agg(
-        F.min("line_seq").alias("header_seq"), F.min_by("line_text", "line_seq").alias("line_text")
+        F.min("line_seq").alias("header_seq"), F.min_by("line_text", "line_seq").alias("line_text"), key_rows()
     )
     names = F.transform(split_fields(F.regexp_replace("line_text", r"^\x{FEFF}", "")), unquote)
-    headers = store_sized(first_lines.select("file_name", "header_seq", F.coalesce(names, F.array()).alias("header")))
+    headers = store_sized(first_lines.withColumn("header", F.coalesce(names, F.array())).drop("line_text"))
 
     surplus = F.array_size("fields") - F.array_size("header")
     kind = (
@@ -108,7 +108,7 @@ def parse(lines: DataFrame) -> Deliveries:
     # The generator keeps Catalyst from copying the split into every filter on `kind`.
     fields = F.explode(F.array(split_fields(F.col("line_text"))))
     with_fields = lookup(lines, headers, ["file_name"], ["line_seq"]).withColumn("fields", fields)
-    return Deliveries(headers.rows, with_fields.withColumn("kind", kind).drop("header_seq"))
+    return Deliveries(headers.rows.drop(KEY_ROWS), with_fields.withColumn("kind", kind).drop("header_seq"))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:

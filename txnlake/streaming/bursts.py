@@ -52,18 +52,25 @@ class AccountBursts:
             F.count("*").alias("transaction_count"),
             total("amount").alias("total_value"),
         )
-        earliest, latest = transactions.agg(F.min(time - self.gap).cast("string"), F.max(time + self.gap).cast("string")).first()
-        nearby = self.read(min_transactions=1, before=batch).where(
-            (F.col("burst_end") >= F.lit(earliest).cast("timestamp_ntz")) & (F.col("burst_start") <= F.lit(latest).cast("timestamp_ntz"))
-        )
-        parts = pieces.drop("window").withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
-        self.sessions.write(batch, self._changes(parts))
+        new = pieces.drop("window").withColumn("is_new", F.lit(True))
+        stored = self._within_reach(transactions, batch).withColumn("is_new", F.lit(False))
+        self.sessions.write(batch, self._changes(new.unionByName(stored)))
+
+    def _within_reach(self, transactions: DataFrame, batch: int) -> DataFrame:
+        """The stored sessions that lie close enough in time to the batch to be joined by it."""
+        time = F.col("transaction_timestamp")
+        # As text, because Python's times end with the year 9999 and these may lie just beyond.
+        edges = transactions.agg(F.min(time - self.gap).cast("string"), F.max(time + self.gap).cast("string")).first()
+        earliest, latest = (F.lit(edge).cast("timestamp_ntz") for edge in edges)
+        sessions = self.read(min_transactions=1, before=batch)
+        return sessions.where((F.col("burst_end") >= earliest) & (F.col("burst_start") <= latest))
 
     def _changes(self, parts: DataFrame) -> DataFrame:
         """Merge new pieces and stored sessions. Returns the sessions that changed and those they absorbed."""
         in_time_order = Window.partitionBy("account_id").orderBy("burst_start", "is_new")
         reach = F.max(F.col("burst_end") + self.gap).over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = parts.withColumn("opens", F.col("burst_start") > reach).withColumn("session", F.count_if("opens").over(in_time_order))
+        marked = parts.withColumn("opens", F.col("burst_start") > reach)
+        numbered = marked.withColumn("session", F.count_if("opens").over(in_time_order))
 
         session = Window.partitionBy("account_id", "session")
         changed = numbered.withColumns(

@@ -16,7 +16,7 @@ from txnlake.operators import ordered, rules
 from txnlake.operators.joins import lookup
 from txnlake.quality import gate, report
 from txnlake.schema import DERIVED_FIELDS, HIGH_VALUE_THRESHOLD, MONEY_TOTAL, TEXT_FIELDS, TYPED_FIELDS, table_of
-from txnlake.scratch import store_sized
+from txnlake.scratch import Sized, store_sized
 from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
 from txnlake.streaming import runner
@@ -158,7 +158,9 @@ class HighValueAlerts(GatedJob):
 
         def append_alerts() -> None:
             numbered = ordered.scan_groups(new.rows, account, arrival, place=ordered.position())
-            continued = lookup(numbered, new.bounding(self.counts.read_keys(new, batch)), account, arrival)
+            # At most one narrow row per new alert, so no larger than those.
+            raised_before = Sized(self.counts.read_keys(new.rows, batch), new.size_bytes)
+            continued = lookup(numbered, raised_before, account, arrival)
             number = F.col("place") + F.coalesce("raised", F.lit(0))
             self.alerts.write(batch, continued.withColumn("account_alert_no", number))
 

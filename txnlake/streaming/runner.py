@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.models.enrich import without_empty_text
 from txnlake.operators.dedup import FIRST_ARRIVAL, repeated_keys
+from txnlake.operators.joins import KEY_ROWS
 from txnlake.quality import gate
 from txnlake.scratch import Sized, row_bytes, scratch_scope, store, store_observed
 
@@ -70,7 +71,8 @@ def start_gated(
     it, however long the history. Its updates travel along with the rows and are parted from them again
     in the batch. Deliveries must come in ascending `arrival_seq`.
     """
-    repeated = repeated_keys(without_empty_text(feed), ["transaction_id"], "arrival_seq")
+    # The counts of the state span all batches, so they would not tell which keys are hot in this one.
+    repeated = repeated_keys(without_empty_text(feed), ["transaction_id"], "arrival_seq").drop(KEY_ROWS)
     is_update = F.col(FIRST_ARRIVAL).isNotNull()
     update_bytes = F.sum(F.when(is_update, row_bytes(repeated.schema)))
 

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake.functions.parsing import read_time
 from txnlake.operators.joins import lookup
 from txnlake.schema import STATUSES, table_of
+from txnlake.scratch import store_sized
 from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
-from txnlake.scratch import store_sized
 from txnlake.streaming import runner
 
 UNSETTLED = "UNSETTLED"
@@ -48,7 +48,7 @@ class PendingOutcomes:
         is_pending = F.col("status") == "PENDING"
         dated = events.where(at.isNotNull())
         mentioned = dated.groupBy(*_ID).agg(F.min(F.when(is_pending, at)).alias("newly_pending_at"))
-        pending = mentioned.join(self.matches.read(batch), _ID, "left").select(
+        pending = mentioned.join(self.matches.read_keys(dated, batch), _ID, "left").select(
             *_ID, F.least("newly_pending_at", pending_at).alias("pending_at")
         )
         pending, _ = run_together(
