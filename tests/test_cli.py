@@ -1,7 +1,10 @@
 """The commands, run one after another on a made-up feed."""
 
+from pathlib import Path
+
 import pytest
 
+from txnlake.catalog import all_queries
 from txnlake.cli import main
 from txnlake.plans.books import Books
 from txnlake.plans.dated_store import DatedStore
@@ -54,6 +57,13 @@ def test_the_books_grow_by_a_merge_and_a_replay(spark, inbox, tmp_path, small_ar
     assert sorted(actions) == [("inserted",), ("released",), ("unchanged",)]
 
 
+def test_every_query_is_listed_and_documented(capsys):
+    assert run("queries") == 0
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert listed == [name for name in all_queries() if f"`{name}`" in readme]
+
+
 def test_results_are_shown_and_failed_checks_set_the_exit_status(spark, inbox, tmp_path, medium_archive, capsys):
     assert run("analyse", inbox, tmp_path / "analysis") == 0
     assert "MOBILE" in capsys.readouterr().out

@@ -13,6 +13,7 @@ from txnlake.plans.books import Books
 from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import StagedRun, StageNotReady
+from txnlake.quality.conformance import UnreadableValue
 from txnlake.schema import CLEAN_TABLE, REJECTED_TABLE
 from txnlake.sources import archive, text_files
 from txnlake.sources.batch_table import BatchTable
@@ -72,6 +73,14 @@ def test_the_main_run_accounts_for_every_record_and_can_be_repeated(spark, inbox
     assert warehouse.table("load_health").first().pass_rate_pct == 40
 
 
+def test_a_strict_run_stops_before_it_touches_the_tables(inbox, warehouse):
+    etl.run(str(inbox), warehouse, strict=True)
+    (inbox / "3.csv").write_text(f"{HEADER}\n{csv_line('e', transaction_timestamp='soon')}\n")
+    with pytest.raises(UnreadableValue, match="transaction_timestamp 'soon'"):
+        etl.run(str(inbox), warehouse, strict=True)
+    assert column(warehouse.table(CLEAN_TABLE), "transaction_id") == ["a", "d"]
+
+
 def test_a_staged_run_resumes_without_redoing_finished_stages(inbox, tmp_path, warehouse):
     run = StagedRun(str(inbox), str(tmp_path / "work"), warehouse)
     with pytest.raises(StageNotReady):

@@ -17,6 +17,7 @@ from txnlake.plans.books import Books
 from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import STAGES, StagedRun
+from txnlake.quality.conformance import UnreadableValue
 from txnlake.quality.report import MAX_FAILURE_RATE
 from txnlake.schema import BOOKED, CLEAN_TABLE, FEED, REJECTED_TABLE
 from txnlake.session import build_session
@@ -50,7 +51,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate delivered CSV files and replace the clean and rejected tables"""
-    report = etl.run(args.feed, Warehouse(spark, args.warehouse, args.namespace))
+    report = etl.run(args.feed, Warehouse(spark, args.warehouse, args.namespace), strict=args.strict)
     if report.failure_rate > args.max_failure_rate:
         raise ChecksFailed({"failure_rate": report.failed_records})
 
@@ -155,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--rows", type=int, default=20_000)
     generate.add_argument("--last-day", type=datetime.date.fromisoformat, default=datetime.date.today())
     generate.add_argument("--seed", type=int, default=42)
-    command("etl", _etl, "feed", "warehouse").add_argument("--max-failure-rate", type=float, default=MAX_FAILURE_RATE)
+    load = command("etl", _etl, "feed", "warehouse")
+    load.add_argument("--max-failure-rate", type=float, default=MAX_FAILURE_RATE, help="exit with 1 above this share")
+    load.add_argument("--strict", action="store_true", help="load nothing if any amount or time is unreadable")
     command("stage", _stage, "feed", "work", "warehouse", stage=[*STAGES, "resume"])
     command("models", _models, "feed", "warehouse").add_argument("--only", choices=["load", "build", "check"])
     command("analyse", _analyse, "feed", "output")
@@ -171,17 +174,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     query = command("query", _query, "archive", name=sorted(all_queries()))
     query.add_argument("--output", help="store the whole result in this Parquet folder")
+    commands.add_parser("queries", help="list the ready-made queries").set_defaults(run=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    if args.run is None:
+        for name, query in all_queries().items():
+            print(f"{name:28} {query.__doc__.splitlines()[0]}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("txnlake").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except ChecksFailed as failure:
+    except (ChecksFailed, UnreadableValue) as failure:
         log.error("%s", failure)
         return 1
     return 0

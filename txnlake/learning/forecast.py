@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.dates import date_of
+from txnlake.scratch import store
 
 _HISTORY_WEEKS = 52
 # The weight of a week in the current level, relative to the week after it.
@@ -52,7 +53,7 @@ def daily_volume(booked: DataFrame, cutoff: datetime.date, horizon_days: int = 2
     The forecast is a weekly level that favours recent weeks, plus a damped linear trend, shared out by
     weekday. It uses no row from the cutoff on. The transactions are scanned once, into daily counts.
     """
-    days = booked.groupBy("channel", date_of(F.col("transaction_timestamp")).alias("transaction_date")).count()
+    days = store(booked.groupBy("channel", date_of(F.col("transaction_timestamp")).alias("transaction_date")).count())
     ahead = F.col("ahead")
     weekly = F.greatest(F.col("level") + F.col("trend") * (F.floor(ahead / 7) + 1), F.lit(0.0))
     horizon = _weekly_model(days, cutoff).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))

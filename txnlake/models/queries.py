@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.models import facts, history, lean
 from txnlake.models.enrich import enrich
+from txnlake.operators.assertions import require_passed
 from txnlake.scratch import scratch_path, store
 from txnlake.sources import archive
 from txnlake.sources.warehouse import Warehouse
@@ -24,10 +25,17 @@ def model_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.facts(facts.staging(archive.feed(spark, data_dir)))
 
 
-def assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts of the nine checks on the staging and fact models."""
+def assertion_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The verdicts of the nine checks on the staging and fact models.
+
+    With `strict`, `ChecksFailed` is raised if any of them fails, after all have run.
+    """
     staged = store(facts.staging(archive.feed(spark, data_dir)).drop("arrival_seq", "currency"))
-    return facts.check_models(staged, facts.facts(staged))
+    verdicts = facts.check_models(staged, facts.facts(staged))
+    if strict:
+        verdicts = store(verdicts)
+        require_passed(verdicts)
+    return verdicts
 
 
 def lean_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:

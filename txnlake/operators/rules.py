@@ -71,14 +71,14 @@ def tag_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Every rule sees every row. The text is empty for a clean row.
     """
-    columns, row_rules = rows.drop(REASON).columns, []
-    for number, rule in enumerate(rules):
+    flags = {f"_broken_{number}": rule for number, rule in enumerate(rules)}
+    # Row rules come first, so that a shuffle for a unique rule carries their flags instead of their inputs.
+    flagged = rows.withColumns({flag: rule.broken for flag, rule in flags.items() if isinstance(rule, RowRule)})
+    for flag, rule in flags.items():
         if isinstance(rule, UniqueRule):
-            flag = f"_repeat_{number}"
-            rows = flag_repeats(rows, rule.keys, rule.arrival, flag, rule.repeated)
-            rule = RowRule(rule.code, F.col(flag))
-        row_rules.append(rule)
-    return rows.select(*columns, _reason(row_rules).alias(REASON))
+            flagged = flag_repeats(flagged, rule.keys, rule.arrival, flag, rule.repeated)
+    reason = _reason(RowRule(rule.code, F.col(flag)) for flag, rule in flags.items())
+    return flagged.select(*rows.drop(REASON).columns, reason.alias(REASON))
 
 
 def accepted(tagged: DataFrame) -> DataFrame:

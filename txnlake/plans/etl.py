@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnlake.models.enrich import enrich
 from txnlake.operators import rules
 from txnlake.operators.rules import REASON, Rule
-from txnlake.quality import gate
+from txnlake.quality import conformance, gate
 from txnlake.quality.report import MAX_FAILURE_RATE, QualityReport
 from txnlake.schema import CLEAN_TABLE, REJECTED_TABLE
 from txnlake.scratch import scratch_scope, store
@@ -56,13 +56,20 @@ def load_feed(
 
 
 def run(
-    folder: str, warehouse: Warehouse, added_rules: Sequence[Rule] = (), sequence_column: str | None = None
+    folder: str,
+    warehouse: Warehouse,
+    added_rules: Sequence[Rule] = (),
+    sequence_column: str | None = None,
+    strict: bool = False,
 ) -> QualityReport:
     """Load all files under `folder` as one feed, replacing what an earlier run loaded.
 
     Each file is read by its own header. Malformed records are set aside first; every other record ends
     in the clean table, or with all its reasons in the rejected table and the quarantine CSV. Records
     count in the order of their files' paths and their lines, or of the sender's `sequence_column`.
+
+    An unreadable amount or time is loaded as null. With `strict` it stops the run instead, before
+    either table is touched.
     """
     spark = warehouse.spark
     with scratch_scope(spark):
@@ -72,4 +79,6 @@ def run(
             lambda: store(deliveries.records(sequence_column).drop("file_name")),
             lambda: deliveries.set_malformed_aside(warehouse.path_of(MALFORMED_FOLDER)),
         )
+        if strict:
+            conformance.require_readable(records, "line_seq")
         return load_feed(records, warehouse, added_rules, "line_seq")

@@ -7,6 +7,7 @@ stage again therefore makes all later ones unfinished.
 
 import uuid
 from dataclasses import asdict, dataclass
+from functools import partial
 from json import JSONDecodeError
 
 from pyspark.sql import DataFrame
@@ -114,8 +115,9 @@ class StagedRun:
         return manifests[stage]
 
     def _hand_over(self, stage: str, **tables: DataFrame) -> dict:
-        for name, rows in tables.items():
-            text_files.write_json(rows, (self._folder(stage) / name).path)
+        folder = self._folder(stage)
+        writes = [partial(text_files.write_json, rows, (folder / name).path) for name, rows in tables.items()]
+        run_together(self.warehouse.spark, *writes)
         return {"schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()}}
 
     def _take_over(self, stage: str, table: str) -> DataFrame:

@@ -24,22 +24,28 @@ def _unreadable_text() -> dict[str, Column]:
     return {name: F.when(is_unreadable(F.col(name), read(F.col(name))), F.col(name)) for name, read in readers.items()}
 
 
+def _unreadable_cells(feed: DataFrame) -> DataFrame:
+    """Each row once for every field that cannot be read, with the `column_name` and the `bad_text`."""
+    texts = _unreadable_text()
+    cells = rows_of("column_name", {name: {"bad_text": text} for name, text in texts.items()})
+    return feed.where(F.coalesce(*texts.values()).isNotNull()).select("*", cells).where(F.col("bad_text").isNotNull())
+
+
+def require_readable(feed: DataFrame, arrival: str = "arrival_seq") -> None:
+    """Raise `UnreadableValue`, with an example, if any amount or time of the feed cannot be typed."""
+    if example := _unreadable_cells(feed).select(arrival, "column_name", "bad_text").first():
+        raise UnreadableValue(f"row {example[arrival]}: unreadable {example.column_name} {example.bad_text!r}")
+
+
 def unreadable_values(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Every amount and time that would stop a strictly typed run, and whether its row `passes_gate`.
 
     With `strict`, raise `UnreadableValue` if there is any.
     """
-    texts = _unreadable_text()
-    cells = rows_of("column_name", {name: {"bad_text": text} for name, text in texts.items()})
-    found = (
-        gate.tag(feed)
-        .where(F.coalesce(*texts.values()).isNotNull())
-        .select("arrival_seq", cells, (F.col(REASON) == "").alias("passes_gate"))
-        .where(F.col("bad_text").isNotNull())
-    )
-    if strict and (example := found.first()):
-        raise UnreadableValue(f"row {example.arrival_seq}: unreadable {example.column_name} {example.bad_text!r}")
-    return found
+    if strict:
+        require_readable(feed)
+    passes_gate = (F.col(REASON) == "").alias("passes_gate")
+    return _unreadable_cells(gate.tag(feed)).select("arrival_seq", "column_name", "bad_text", passes_gate)
 
 
 def check_schema(feed: DataFrame) -> DataFrame:
@@ -50,11 +56,12 @@ def check_schema(feed: DataFrame) -> DataFrame:
     amount, time = F.col("amount"), F.col("transaction_timestamp")
     why_no_money = F.when(read_amount(amount).isNull(), "unreadable").otherwise("out_of_range")
     breach = {name: F.when(F.col(name).isNull(), "missing") for name in FIELDS}
-    breach["transaction_id"] = breach["transaction_id"].when(F.col("_repeat"), "duplicate_key")
     breach["amount"] = breach["amount"].when(read_money(amount).isNull(), why_no_money)
     breach["transaction_timestamp"] = breach["transaction_timestamp"].when(read_time(time).isNull(), "unreadable")
-    flagged = flag_repeats(without_empty_text(feed), ["transaction_id"], "arrival_seq", "_repeat")
-    return flagged.withColumns({_BREACHES[name]: breach[name] for name in FIELDS})
+    checked = without_empty_text(feed).withColumns({_BREACHES[name]: breach[name] for name in FIELDS})
+    flagged = flag_repeats(checked, ["transaction_id"], "arrival_seq", "_repeat")
+    key_breach = breach["transaction_id"].when(F.col("_repeat"), "duplicate_key")
+    return flagged.withColumn(_BREACHES["transaction_id"], key_breach)
 
 
 def violations(checked: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def redeliveries(lines: DataFrame) -> DataFrame:
     shared = files.groupBy("line_count", "checksum").count().where(F.col("count") > 1)
     suspects = files.join(shared, ["line_count", "checksum"], "semi").select("file_name", "first_seq")
 
-    suspect_lines = lookup(lines, suspects, ["file_name"], ["line_seq"], "inner")
+    suspect_lines = store(lookup(lines, suspects, ["file_name"], ["line_seq"], "inner"))
     numbered = ordered.scan_groups(suspect_lines, ["file_name"], ["line_seq"], line_no=ordered.position())
     prints = (
         numbered.withColumn("digest", F.sha2(F.concat_ws(":", "line_no", "line_text"), 256))

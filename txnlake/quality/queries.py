@@ -82,9 +82,12 @@ def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.rule_impact(gate.tag(archive.feed(spark, data_dir)))
 
 
-def strict_cast_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts and times that cannot be typed, and whether the gate would let them through."""
-    return conformance.unreadable_values(archive.feed(spark, data_dir))
+def strict_cast_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The amounts and times that cannot be typed, and whether the gate would let them through.
+
+    With `strict`, any such value raises `UnreadableValue`.
+    """
+    return conformance.unreadable_values(archive.feed(spark, data_dir), strict)
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Volume and value over time. Every window here runs over daily or monthly totals, never over transactions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from txnlake.functions.dates import DAY_NAMES, date_of, is_weekend, month_of, weekday_name, weekday_of
 from txnlake.functions.money import is_high_value, mean, percentage, total
+from txnlake.operators.joins import join_on
 from txnlake.operators.rules import REASON
 
 
@@ -123,37 +126,43 @@ def hourly_activity(booked: DataFrame) -> DataFrame:
     )
 
 
+def _accounts_per_subtotal(transactions: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The exact `account_count` of every cell of the cube.
+
+    `cube` with a distinct count would shuffle the table once per subset of the dimensions. Here the rows
+    are first reduced to one per account and cell, and an account's cells are multiplied only after they
+    have met in one task, where each subtotal can count the account once.
+    """
+    cells = transactions.select("account_id", *dimensions).distinct().repartition("account_id")
+    left_out = {name: F.col("rolled_up").bitwiseAND(1 << bit) != 0 for bit, name in enumerate(reversed(dimensions))}
+    return (
+        cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in dimensions})
+        .distinct()
+        .groupBy("rolled_up", *dimensions)
+        .agg(F.count("account_id").alias("account_count"))
+    )
+
+
 def subtotals(booked: DataFrame) -> DataFrame:
     """Figures for every combination of month, channel, type and status, with all subtotals.
 
     `rolled_up` adds 8, 4, 2 and 1 for the dimensions left out, in that order; 15 is the grand total.
-
-    `cube` with a distinct count would shuffle the table sixteen times over. Here the rows are first
-    reduced to one per account and cell, and an account's cells are multiplied only after they have met
-    in one task, where each subtotal can count the account once.
     """
     dimensions = ["month", "channel", "transaction_type", "status"]
-    figures = ["transaction_count", "high_value_count", "total_value"]
-    cells = (
-        booked.withColumn("month", month_of(_time()))
-        .groupBy("account_id", *dimensions)
-        .agg(
-            _count(),
-            F.count_if(is_high_value(F.col("amount"))).alias("high_value_count"),
-            total("amount").alias("total_value"),
-        )
+    monthly = booked.withColumn("month", month_of(_time()))
+    cells = monthly.groupBy(*dimensions).agg(
+        _count(),
+        F.count_if(is_high_value(F.col("amount"))).alias("high_value_count"),
+        total("amount").alias("total_value"),
     )
-    left_out = {name: F.col("rolled_up").bitwiseAND(1 << bit) != 0 for bit, name in enumerate(reversed(dimensions))}
-    per_account = (
-        cells.repartition("account_id")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
-        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in dimensions})
-        .groupBy("account_id", "rolled_up", *dimensions)
-        .agg(*[F.sum(name).alias(name) for name in figures])
-    )
-    return per_account.groupBy("rolled_up", *dimensions).agg(
+    sums = cells.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("transaction_count").alias("transaction_count"),
         F.sum("high_value_count").alias("high_value_count"),
-        F.count("account_id").alias("account_count"),
         total("total_value").alias("total_value"),
     )
+    cell = ["rolled_up", *dimensions]
+    return join_on(sums, _accounts_per_subtotal(monthly, dimensions), cell).select(
+        *cell, "transaction_count", "high_value_count", "account_count", "total_value"
+    )
