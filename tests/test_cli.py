@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.rows import HEADER, csv_line
 from txnlake.catalog import all_queries
 from txnlake.cli import main
 from txnlake.plans.books import Books
@@ -57,6 +58,16 @@ def test_the_books_grow_by_a_merge_and_a_replay(spark, inbox, tmp_path, small_ar
     assert sorted(actions) == [("inserted",), ("released",), ("unchanged",)]
 
 
+def test_an_audit_fails_once_a_file_comes_twice(spark, tmp_path, caplog):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    for name, status in {"monday.csv": 0, "tuesday.csv": 1}.items():
+        (folder / name).write_text(f"{HEADER}\n{csv_line('a')}\n")
+        assert run("audit", folder, tmp_path / "audit") == status
+    assert "failed checks: redelivered_files (1)" in caplog.text
+    assert spark.read.parquet(str(tmp_path / "audit" / "files")).count() == 2
+
+
 def test_every_query_is_listed_and_documented(capsys):
     assert run("queries") == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]

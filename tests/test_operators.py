@@ -12,13 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
-from tests.rows import pairs, table
+from tests.rows import column, pairs, table
 from txnlake.operators import bloom, ordered, quantiles, ranking
 from txnlake.operators.clipping import clip_extremes
 from txnlake.operators.components import connected_components
 from txnlake.operators.dedup import collapse, keep_first
 from txnlake.operators.joins import broadcast_limit, join_on, key_rows, lookup, salted_join
 from txnlake.operators.sampling import sample_per_group
+from txnlake.operators.skew import count_cuts_reached
 
 ROWS = 6000
 
@@ -111,6 +112,13 @@ def test_the_broadcast_limit_is_the_sessions(spark, setting, limit):
     assert broadcast_limit(spark) == limit
 
 
+def test_the_search_among_cuts_can_be_planned_for_a_cluster_of_any_size(spark):
+    rows = spark.range(8).withColumn("cuts", F.lit([1, 3, 3, 6]))
+    placed = count_cuts_reached(rows, "cuts", "id", 2**28, "block").where(F.col("block") >= 0)
+    joined = placed.join(spark.range(5).toDF("block"), "block")
+    assert column(joined, "block", "id") == [0, 1, 1, 3, 3, 3, 4, 4]
+
+
 def test_keeping_the_first_row_prunes_before_the_shuffle(skewed):
     plan = keep_first(skewed, ["key"], ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "Partial" in plan.partition("Exchange")[2].partition("WindowGroupLimit")[2]

@@ -1,6 +1,7 @@
 """Files, tables and databases. All file contents are made up, and the damaged ones damaged on purpose."""
 
 import datetime as dt
+import gzip
 import random
 from pathlib import Path
 
@@ -55,6 +56,22 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert counts.collect() == [(2, 0, 2, 1), (4, 3, 1, 0)]
 
 
+def test_every_split_of_a_file_gets_its_header_and_compressed_files_work_too(spark_at_scale, tmp_path):
+    inbox, numbers = tmp_path / "inbox", list(map(str, range(3000)))
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("\n".join(["status,amount", *[f"x,{number}" for number in numbers[:2000]]]))
+    (inbox / "b.csv").touch()
+    (inbox / "c.csv.gz").write_bytes(gzip.compress("\n".join(["amount", *numbers[2000:], "one,too many"]).encode()))
+    spark_at_scale.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        delivered = read_deliveries(spark_at_scale, str(inbox))
+    finally:
+        spark_at_scale.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert column(delivered.extract(str(tmp_path / "aside")), "amount", "line_seq") == numbers
+    aside = spark_at_scale.read.parquet(str(tmp_path / "aside"))
+    assert pairs(aside, "line_seq", "line_text") == {3003: "one,too many"}
+
+
 def test_a_huge_quoted_field_is_read_whole(spark, tmp_path):
     status = 'he said "no", ' * 50_000
     (tmp_path / "1.csv").write_text('status\n"' + status.replace('"', '""') + '"\n')

@@ -7,6 +7,7 @@ import pytest
 
 from tests.rows import NOON, booked, column, feed, pairs
 from txnlake.schema import BOOKED
+from txnlake.session import SHUFFLE_PARTITIONS
 from txnlake.sources import text_files
 from txnlake.streaming.bursts import AccountBursts
 from txnlake.streaming.channel_windows import ChannelWindows
@@ -163,6 +164,15 @@ def test_a_late_row_joins_two_sessions(spark, rig):
     assert column(bursts.job.read(min_transactions=1), "transaction_count") == [1, 1, 6]
 
 
+def test_the_small_state_of_the_windows_has_few_partitions_however_wide_the_shuffles(spark, tmp_path):
+    wide = spark.newSession()
+    wide.conf.set(SHUFFLE_PARTITIONS, "500")
+    windows = Rig(wide, tmp_path, ChannelWindows)
+    windows.drop_in(feed(wide, {}))
+    assert windows.run().lastProgress["stateOperators"][0]["numShufflePartitions"] == 8
+    assert wide.conf.get(SHUFFLE_PARTITIONS) == "500"
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, rig):
     before = spark.conf.getAll
     rig(QualityMonitor).deliver({})

@@ -11,17 +11,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from txnlake.catalog import all_queries
-from txnlake.operators.assertions import ChecksFailed, require_passed
+from txnlake.operators.assertions import ChecksFailed, require_passed, run_checks
 from txnlake.plans import etl, lean_analysis, loads, model_build, report_pack
 from txnlake.plans.books import Books
 from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import STAGES, StagedRun
+from txnlake.quality import files
 from txnlake.quality.conformance import UnreadableValue
 from txnlake.quality.report import MAX_FAILURE_RATE
 from txnlake.schema import BOOKED, CLEAN_TABLE, FEED, REJECTED_TABLE
+from txnlake.scratch import store
 from txnlake.session import build_session
-from txnlake.sources import archive, synthetic, text_files
+from txnlake.sources import archive, deliveries, synthetic, text_files
 from txnlake.sources.database import Database
 from txnlake.sources.parquet import replace_parquet, stream_parquet
 from txnlake.sources.warehouse import Warehouse
@@ -49,6 +51,15 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("wrote %d rows", text_files.write_csv(synthetic.inject_defects(feed, seed=args.seed), args.output))
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """check delivered CSV files for missing columns, malformed lines and redeliveries, before loading them"""
+    lines = store(deliveries.read_lines(spark, args.feed))
+    parsed = deliveries.parse(lines)
+    parsed.set_malformed_aside(f"{args.output}/{etl.MALFORMED_FOLDER}")
+    audit = replace_parquet(files.audit(parsed).join(files.redeliveries(lines), "file_name"), f"{args.output}/files")
+    require_passed(run_checks(audit, files.delivery_checks()))
+
+
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate delivered CSV files and replace the clean and rejected tables"""
     report = etl.run(args.feed, Warehouse(spark, args.warehouse, args.namespace), strict=args.strict)
@@ -156,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--rows", type=int, default=20_000)
     generate.add_argument("--last-day", type=datetime.date.fromisoformat, default=datetime.date.today())
     generate.add_argument("--seed", type=int, default=42)
+    command("audit", _audit, "feed", "output")
     load = command("etl", _etl, "feed", "warehouse")
     load.add_argument("--max-failure-rate", type=float, default=MAX_FAILURE_RATE, help="exit with 1 above this share")
     load.add_argument("--strict", action="store_true", help="load nothing if any amount or time is unreadable")

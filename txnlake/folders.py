@@ -2,10 +2,14 @@
 
 import json
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Enough entries to tell a table from somebody's folder. A table can have a million, each a call into the JVM.
+_ENTRIES_INSPECTED = 1000
+
 
 @dataclass(frozen=True)
 class Location:
@@ -30,12 +34,12 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
-    def names(self) -> list[str]:
-        """The names of a folder's entries, sorted; none if it does not exist."""
+    def names(self, limit: int | None = None) -> list[str]:
+        """The names of a folder's entries, or of any `limit` of them, sorted; none if it does not exist."""
         files, path = self._resolve()
         if not files.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in islice(files.listStatus(path), limit))
 
     def make_folder(self) -> None:
         files, path = self._resolve()
@@ -92,7 +96,7 @@ def replaceable(spark: SparkSession, path: str) -> str:
 
     Spark's overwrite mode empties its target, so a mistyped path must not get that far.
     """
-    for name in Location(spark, path).names():
+    for name in Location(spark, path).names(_ENTRIES_INSPECTED):
         if not (name.startswith(("part-", "_SUCCESS", "_temporary", ".spark-staging")) or "=" in name):
             raise FileExistsError(f"{path} holds '{name}', which no earlier run wrote; not replacing it")
     return path

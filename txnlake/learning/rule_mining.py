@@ -5,8 +5,8 @@ feed rows. One that is broken far more often in quarantine points at a fault tha
 and `newly_rejected` says what adding it to the gate would cost.
 """
 
+import bisect
 import itertools
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +21,6 @@ from txnlake.operators.rules import REASON, RowRule
 from txnlake.quality import gate
 from txnlake.schema import FIELDS
 from txnlake.scratch import store
-from txnlake.session import run_together
 
 CATEGORY_FIELDS = ("transaction_type", "channel", "currency", "status")
 
@@ -52,18 +51,24 @@ def _traits() -> dict[str, Column]:
     return {name: F.col(name) for name in CATEGORY_FIELDS} | {"amount": sign}
 
 
-def _required_fields(overview: Row) -> Iterator[Suggestion]:
+def _amount_limit() -> Column:
+    """The amount rounded outwards to a power of ten, so that a range is not tied to this month's extremes."""
+    size = F.greatest(F.abs(_amount()), F.lit(1))
+    return (F.signum(_amount()) * F.pow(10, F.ceil(F.log10(size)))).cast("long")
+
+
+def _required_fields(by_limit: Sequence[Row], rows: int) -> Iterator[Suggestion]:
     for name in FIELDS:
-        if overview[name] <= _TOLERATED_SHARE * overview.rows:
+        if sum(row[f"missing_{name}"] for row in by_limit) <= _TOLERATED_SHARE * rows:
             yield Suggestion("required", f"{name} is filled", rules.required(f"REQUIRE_{name.upper()}", name))
 
 
-def _amount_range(overview: Row) -> Iterator[Suggestion]:
-    if overview.extremes:
-        # Rounded outwards to a power of ten, so that the rule is not tied to this month's extremes.
-        lowest, highest = overview.extremes
-        low = -(10 ** math.ceil(math.log10(-lowest))) if lowest < 0 else 0
-        high = 10 ** math.ceil(math.log10(highest)) if highest > 0 else 0
+def _amount_range(by_limit: Sequence[Row]) -> Iterator[Suggestion]:
+    counts = sorted((row.amount_limit, row.rows) for row in by_limit if row.amount_limit is not None)
+    if counts:
+        limits, reached = [limit for limit, _ in counts], list(itertools.accumulate(rows for _, rows in counts))
+        lowest, highest = (limits[bisect.bisect_left(reached, share * reached[-1])] for share in _AMOUNT_QUANTILES)
+        low, high = min(lowest, 0), max(highest, 0)
         rule = rules.forbidden("AMOUNT_OUT_OF_RANGE", ~_amount().between(low, high))
         yield Suggestion("range", f"amount is between {low} and {high}", rule)
 
@@ -104,22 +109,21 @@ def _established_shares(cells: DataFrame) -> dict[str, dict[str, float]]:
 
 
 def suggest(booked: DataFrame) -> list[Suggestion]:
-    """Learn candidates from two scans of the booked rows. Only established values are ever collected."""
-    overview, cells = run_together(
-        booked.sparkSession,
-        booked.agg(
-            F.count("*").alias("rows"),
-            F.percentile_approx("amount", _AMOUNT_QUANTILES).alias("extremes"),
-            *[F.count_if(is_missing(F.col(name))).alias(name) for name in FIELDS],
-        ).first,
-        lambda: store(booked.groupBy(*[trait.alias(name) for name, trait in _traits().items()]).count()),
-    )
+    """Learn candidates from one scan of the booked rows. Only established values and powers of ten are collected."""
+    traits = _traits()
+    counts = {"rows": F.count("*")} | {f"missing_{name}": F.count_if(is_missing(F.col(name))) for name in FIELDS}
+    keys = [*[trait.alias(name) for name, trait in traits.items()], _amount_limit().alias("amount_limit")]
+    summary = store(booked.groupBy(*keys).agg(*[count.alias(name) for name, count in counts.items()]))
+
+    by_limit = summary.groupBy("amount_limit").agg(*[F.sum(name).alias(name) for name in counts]).collect()
+    rows = sum(row.rows for row in by_limit)
+    cells = summary.select(*traits, F.col("rows").alias("count"))
     shares = _established_shares(cells)
     return [
-        *_required_fields(overview),
+        *_required_fields(by_limit, rows),
         *_allowed_values(shares),
-        *_amount_range(overview),
-        *_absent_combinations(cells, shares, overview.rows),
+        *_amount_range(by_limit),
+        *_absent_combinations(cells, shares, rows),
     ]
 
 

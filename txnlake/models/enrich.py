@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from txnlake.functions.dates import date_of, is_weekend, weekday_name, weekday_of
 from txnlake.functions.money import is_high_value
 from txnlake.functions.parsing import or_fail, read_amount, read_money, read_time
-from txnlake.functions.text import empty_to_null, strip_upper
+from txnlake.functions.text import strip_upper
 from txnlake.schema import CHANNELS, FIELDS, HIGH_VALUE_THRESHOLD, STATUSES
 
 
 def without_empty_text(feed: DataFrame) -> DataFrame:
     """Null in place of empty text in all eight fields."""
-    return feed.withColumns({name: empty_to_null(F.col(name)) for name in FIELDS})
+    return feed.replace("", None, list(FIELDS))
 
 
 def typed(feed: DataFrame, strict: bool = False) -> DataFrame:

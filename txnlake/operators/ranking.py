@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
 
 from txnlake.operators.joins import join_on
-from txnlake.operators.skew import count_cuts_reached, max_cuts
+from txnlake.operators.skew import count_cuts_reached
 from txnlake.session import shuffle_width
 
 _CUTS = "_cuts"
 _REACHED = "_reached"
 _RANGE = "_range"
+_MIN_RANGES = 255
+_ROWS_PER_RANGE = 1_000_000
 
 
 def _number_array(numbers: list, element: DataType) -> Column:
@@ -51,7 +53,7 @@ def exact_rank(rows: DataFrame, value: str, spread_by: str, result: str) -> Data
     rows in higher ranges. A value that many rows share is always a quantile and gets a range of its
     own; as all its rows rank alike, they are dealt out over tasks by `spread_by`.
     """
-    steps = max_cuts(rows) // 2
+    steps = max(_MIN_RANGES, rows.count() // _ROWS_PER_RANGE)
     placed, _ = _place_among_quantiles(rows, value, steps)
     on_cut = F.coalesce(F.get(_CUTS, F.col(_REACHED) - 1) == F.col(value), F.lit(False))
     # Ranges count down from the highest values. The odd ones hold a single value, the last of them null.

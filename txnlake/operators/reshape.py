@@ -1,4 +1,4 @@
-"""Turn columns into rows."""
+"""Generators: columns that make rows."""
 
 from collections.abc import Mapping
 
@@ -13,3 +13,8 @@ def rows_of(label: str, entries: Mapping[str, Mapping[str, Column]]) -> Column:
         for name, columns in entries.items()
     ]
     return F.inline(F.array(*structs))
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a generator of exactly one row, whose expression Catalyst cannot copy into later filters and joins."""
+    return F.explode(F.array(value))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.operators.reshape import computed_once
 from txnlake.scratch import store_observed
 from txnlake.session import shuffle_width
 
@@ -64,4 +65,5 @@ def count_cuts_reached(rows: DataFrame, cuts: str, value: str, most_cuts: int, r
         step = 1 << bit
         reached = f"get(`{cuts}`, `{result}` + {step - 1}) <= `{value}`"
         rows = rows.withColumn(result, F.expr(f"`{result}` + if({reached}, {step}, 0)"))
-    return rows
+    # Each step uses the one before twice, so written out in full the search would double with every step.
+    return rows.withColumn(result, computed_once(F.col(result)))

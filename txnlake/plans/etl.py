@@ -12,7 +12,7 @@ from txnlake.operators.rules import REASON, Rule
 from txnlake.quality import conformance, gate
 from txnlake.quality.report import MAX_FAILURE_RATE, QualityReport
 from txnlake.schema import CLEAN_TABLE, REJECTED_TABLE
-from txnlake.scratch import scratch_scope, store
+from txnlake.scratch import scratch_scope
 from txnlake.session import run_together
 from txnlake.sources import text_files
 from txnlake.sources.deliveries import read_deliveries
@@ -71,14 +71,9 @@ def run(
     An unreadable amount or time is loaded as null. With `strict` it stops the run instead, before
     either table is touched.
     """
-    spark = warehouse.spark
-    with scratch_scope(spark):
-        deliveries = read_deliveries(spark, folder)
-        records, _ = run_together(
-            spark,
-            lambda: store(deliveries.records(sequence_column).drop("file_name")),
-            lambda: deliveries.set_malformed_aside(warehouse.path_of(MALFORMED_FOLDER)),
-        )
+    with scratch_scope(warehouse.spark):
+        deliveries = read_deliveries(warehouse.spark, folder, sequence_column)
+        records = deliveries.extract(warehouse.path_of(MALFORMED_FOLDER)).drop("file_name")
         if strict:
             conformance.require_readable(records, "line_seq")
         return load_feed(records, warehouse, added_rules, "line_seq")

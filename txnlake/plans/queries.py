@@ -1,5 +1,8 @@
 """The batch jobs as trial runs on an archive folder: they write to scratch space and return what they stored."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import StagedRun
 from txnlake.schema import BOOKED, CLEAN_TABLE, QUARANTINED, REJECTED_TABLE
-from txnlake.scratch import scratch_path
+from txnlake.scratch import scratch_path, scratch_scope
+from txnlake.session import is_local
 from txnlake.sources import archive, text_files
 from txnlake.sources.database import Database
 from txnlake.sources.warehouse import Warehouse
@@ -20,10 +24,13 @@ from txnlake.sources.warehouse import Warehouse
 _TRIAL_DATABASE = "jdbc:derby:memory:txnlake;create=true"
 
 
-def _feed_as_csv(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "feed")
-    text_files.write_csv(archive.feed(spark, data_dir).drop("feed_date"), folder)
-    return folder
+@contextmanager
+def _feed_as_csv(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder with the archived feed as CSV. It goes when the block ends, with all other scratch made inside."""
+    with scratch_scope(spark):
+        folder = scratch_path(spark, "feed")
+        text_files.write_csv(archive.feed(spark, data_dir).drop("feed_date"), folder)
+        yield folder
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -32,22 +39,27 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def etl_staged_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four stages with a stop after validation, and return the clean table."""
-    run = StagedRun(_feed_as_csv(spark, data_dir), scratch_path(spark, "stages"), _new_warehouse(spark))
-    run.resume(through="validate")
-    run.resume()
-    return run.warehouse.table(CLEAN_TABLE)
+    warehouse = _new_warehouse(spark)
+    with _feed_as_csv(spark, data_dir) as folder:
+        work_folder = scratch_path(spark, "stages")
+        StagedRun(folder, work_folder, warehouse).resume(through="validate")
+        StagedRun(folder, work_folder, warehouse).resume()
+    return warehouse.table(CLEAN_TABLE)
 
 
 def model_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, build and check the staging and fact models, and return the fact table."""
     warehouse = _new_warehouse(spark)
-    model_build.run(_feed_as_csv(spark, data_dir), warehouse)
+    with _feed_as_csv(spark, data_dir) as folder:
+        model_build.run(folder, warehouse)
     return warehouse.table(FACT_TABLE)
 
 
 def lean_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lean analysis and return its stored channel summary."""
-    return lean_analysis.run(spark, _feed_as_csv(spark, data_dir), scratch_path(spark, "analysis")).channel_summary
+    output = scratch_path(spark, "analysis")
+    with _feed_as_csv(spark, data_dir) as folder:
+        return lean_analysis.run(spark, folder, output).channel_summary
 
 
 def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +70,7 @@ def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both tables into the database that the environment names, else an embedded one, and read the clean one."""
-    database = Database.from_environment(spark, _TRIAL_DATABASE)
+    database = Database.from_environment(spark, _TRIAL_DATABASE if is_local(spark) else None)
     loads.load_database(archive.booked(spark, data_dir), archive.quarantined(spark, data_dir), database)
     return loads.read_clean_table(database)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import is_integer, read_amount, read_time
 from txnlake.operators import ordered
+from txnlake.operators.assertions import Check, no_rows
 from txnlake.operators.joins import lookup
 from txnlake.schema import FIELDS
 from txnlake.scratch import store
@@ -99,3 +100,12 @@ def redeliveries(lines: DataFrame) -> DataFrame:
         original.alias("original_file"),
         (original != F.col("file_name")).alias("is_redelivery"),
     )
+
+
+def delivery_checks() -> dict[str, Check]:
+    """What should hold up a load, as checks on the result of `audit` joined with that of `redeliveries`."""
+    return {
+        "files_with_missing_columns": no_rows(F.col("missing_columns") != ""),
+        "files_with_malformed_lines": no_rows(F.col("malformed_count") > 0),
+        "redelivered_files": no_rows(F.col("is_redelivery")),
+    }

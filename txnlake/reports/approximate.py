@@ -9,10 +9,11 @@ from txnlake.functions.dates import date_of, month_of
 from txnlake.operators import bloom, ranking
 from txnlake.reports import accounts
 from txnlake.scratch import store
-from txnlake.session import shuffle_width
 
 # 2**14 registers take 16 KB at most and give a standard error of 0.8 percent.
 _HLL_LOG_REGISTERS = 14
+# Of a million scan tasks, no merging task then gets the sketches of more than about a thousand.
+_MERGE_GROUPS = 1024
 
 
 def account_ranking(booked: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -63,7 +64,7 @@ def busy_accounts(feed: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     reported = math.ceil(2 / min_share)
     tracked = 5 * reported
-    merge_group = F.spark_partition_id() % shuffle_width(feed.sparkSession)
+    merge_group = F.spark_partition_id() % _MERGE_GROUPS
     sketches = feed.where(F.col("account_id") != "").groupBy(merge_group).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(account_id, {tracked})").alias("sketch")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.folders import OwnedFolder
+from txnlake.session import is_local
 
 _ROW_OVERHEAD_BYTES = 24
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
@@ -26,8 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

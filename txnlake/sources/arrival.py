@@ -1,34 +1,55 @@
-"""Arrival order for rows read from files, which Spark itself does not keep."""
+"""Arrival order for rows read from files, which Spark itself does not keep.
+
+Large files stay split over many tasks: a task counts through its splits, and each split is then lifted
+by the rows of all splits before it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators import ordered
-from txnlake.operators.joins import lookup
+from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
 from txnlake.scratch import store
 
-FILE_PATH = "file_path"
+FILE_NAME = "file_name"
+STARTS_FILE = "starts_file"
+
+_SPLIT = [FILE_NAME, "_offset"]
+
+
+class OrderedScan:
+    """A file scan whose rows know their place. It is stored, so that cannot change when a task is run again."""
+
+    def __init__(self, scan: DataFrame):
+        self._columns = scan.columns
+        place = {
+            FILE_NAME: F.col("_metadata.file_path"),
+            "_offset": F.col("_metadata.file_block_start"),
+            "_counter": F.monotonically_increasing_id(),
+        }
+        self._counted = store(scan.withColumns(place))
+
+    def first_values(self, column: str) -> DataFrame:
+        """Each `FILE_NAME` with the value of `column` in the file's first row."""
+        first_splits = self._counted.where(F.col("_offset") == 0)
+        return first_splits.groupBy(FILE_NAME).agg(F.min_by(column, "_counter").alias(column))
 
+    def numbered(self, arrival: str, per_file: DataFrame | None = None) -> DataFrame:
+        """The rows with `FILE_NAME`, `STARTS_FILE` and `arrival`, which counts from 1 by path and place in the file.
 
-def in_arrival_order(scan: DataFrame, arrival: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file path and then by place in the file.
+        The columns of `per_file`, a table with one row per `FILE_NAME`, are added in the same join.
+        """
+        splits = self._counted.groupBy(*_SPLIT).agg(key_rows(), F.min("_counter").alias("_first"))
+        one_group = store(splits.withColumn("_all", F.lit(0)))
+        ends = ordered.scan_groups(one_group, ["_all"], _SPLIT, _end=ordered.running_sum(KEY_ROWS))
+        starts = ends.select(*splits.columns, (F.col("_end") - F.col(KEY_ROWS) + 1).alias("_start"))
+        if per_file is not None:
+            starts = starts.join(per_file, FILE_NAME, "left")
 
-    Adds the columns `arrival` and `FILE_PATH`. Large files stay split over many tasks: a task counts
-    through its splits, and each split is then lifted by the rows of all splits before it. The scan is
-    stored first, so the numbers cannot change when a task is run again.
-    """
-    split = [FILE_PATH, "_offset"]
-    counted = store(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias(FILE_PATH),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_counter"),
+        in_split = F.col("_counter") - F.col("_first")
+        return lookup(self._counted, starts, _SPLIT, ["_counter"]).select(
+            (F.col("_start") + in_split).alias(arrival),
+            *self._columns,
+            *([FILE_NAME] if per_file is None else per_file.columns),
+            ((F.col("_offset") == 0) & (in_split == 0)).alias(STARTS_FILE),
         )
-    )
-    splits = counted.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_counter").alias("_last"))
-    one_group = store(splits.withColumn("_all", F.lit(0)))
-    ends = ordered.scan_groups(one_group, ["_all"], split, _end=ordered.running_sum("_rows"))
-    lifts = ends.select(*split, (F.col("_end") - F.col("_last")).alias("_lift"))
-    numbered = lookup(counted, lifts, split, ["_counter"])
-    return numbered.withColumn(arrival, F.col("_counter") + F.col("_lift")).drop("_offset", "_counter", "_lift")

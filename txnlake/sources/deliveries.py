@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.text import token_to_null
-from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
-from txnlake.schema import FIELDS
-from txnlake.scratch import store_sized
-from txnlake.sources.arrival import FILE_PATH, in_arrival_order
+from txnlake.operators.joins import key_rows, lookup
+from txnlake.operators.reshape import computed_once
+from txnlake.schema import FIELDS, LINES
+from txnlake.scratch import store, store_sized
+from txnlake.sources.arrival import STARTS_FILE, OrderedScan
 from txnlake.sources.parquet import write_parquet
 
 HEADER, BLANK, MALFORMED, SHORT, COMPLETE = "header", "blank", "malformed", "short", "complete"
@@ -39,78 +40,111 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under `folder`. Files count as having arrived in the order of their paths."""
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    line = F.col("value")
-    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return in_arrival_order(scan, "line_seq").select(
-        "line_seq", F.col(FILE_PATH).alias("file_name"), without_ending.alias("line_text")
-    )
-
-
 @dataclass(frozen=True)
 class Deliveries:
     """Delivered files, parsed."""
 
-    # One row per file: `file_name`, `header_seq` and `header`, the list of its column names.
+    # One row per file: `file_name` and `header`, the list of its column names.
     headers: DataFrame
-    # One row per line: `line_seq`, `file_name`, `line_text`, `header`, `fields` and `kind`.
+    # One row per line: `line_seq`, `file_name`, `line_text`, `fields` and `kind`, and the layout of its file.
     lines: DataFrame
+    # The column in which the sender numbers its records, if it does.
+    sequence_column: str | None = None
 
     def well_formed(self) -> DataFrame:
         """The lines that hold a usable record."""
         return self.lines.where(F.col("kind").isin(SHORT, COMPLETE))
 
-    def records(self, sequence_column: str | None = None) -> DataFrame:
+    def records(self) -> DataFrame:
         """The usable records as text: `line_seq`, `file_name` and the eight fields, found by name.
 
         A field is null if the header or the record lacks it, or if it is empty or a missing-value
-        token. Nothing is trimmed or typed. If the sender numbers its records, name that column in
-        `sequence_column`; it then gives `line_seq` in place of the order of the lines.
+        token. Nothing is trimmed or typed. The sender's own number, if any, takes the place of `line_seq`.
         """
+        return self._with_named_fields(self.well_formed()).drop("line_text")
 
-        def field(name: str) -> Column:
-            return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-
-        sequence = F.col("line_seq")
-        if sequence_column is not None:
-            problem = F.concat(F.lit(f"a record without a number in '{sequence_column}' in "), "file_name")
-            sequence = F.coalesce(unquote(field(sequence_column)).try_cast("long"), F.raise_error(problem))
-        picked = self.well_formed().select(
-            sequence.alias("line_seq"), "file_name", *[field(name).alias(name) for name in FIELDS]
+    def set_malformed_aside(self, path: str) -> None:
+        """Replace a Parquet folder with the malformed lines, unchanged, with their file and position."""
+        _write_malformed(self.lines.where(F.col("kind") == MALFORMED), path)
+
+    def extract(self, malformed_path: str) -> DataFrame:
+        """`set_malformed_aside` and `records` in one pass over the lines. The records are stored."""
+        both = store(self._with_named_fields(self.lines.where(~F.col("kind").isin(HEADER, BLANK))))
+        is_malformed = F.col("line_text").isNotNull()
+        _write_malformed(both.where(is_malformed), malformed_path)
+        return both.where(~is_malformed).drop("line_text")
+
+    def _with_named_fields(self, lines: DataFrame) -> DataFrame:
+        """The columns of `records`, and the `line_text` of malformed lines only."""
+        is_malformed, sequence = F.col("kind") == MALFORMED, F.col("line_seq")
+        if self.sequence_column is not None:
+            problem = F.concat(F.lit(f"a record without a number in '{self.sequence_column}' in "), "file_name")
+            number = unquote(F.get("fields", "_at_sequence")).try_cast("long")
+            sequence = F.when(is_malformed, sequence).otherwise(F.coalesce(number, F.raise_error(problem)))
+        picked = lines.select(
+            sequence.alias("line_seq"),
+            "file_name",
+            *[F.get("fields", f"_at_{name}").alias(name) for name in FIELDS],
+            F.when(is_malformed, F.col("line_text")).alias("line_text"),
         )
         unquoted = picked.withColumns({name: unquote(F.col(name)) for name in FIELDS})
         return unquoted.withColumns({name: token_to_null(F.col(name)) for name in FIELDS})
 
-    def set_malformed_aside(self, path: str) -> None:
-        """Replace a Parquet folder with the malformed lines, unchanged, with their file and position."""
-        malformed = self.lines.where(F.col("kind") == MALFORMED).select("file_name", "line_seq", "line_text")
-        write_parquet(malformed, path)
 
+def _write_malformed(lines: DataFrame, path: str) -> None:
+    write_parquet(lines.select("file_name", "line_seq", "line_text"), path)
 
-def parse(lines: DataFrame) -> Deliveries:
-    """Split lines into fields and classify them. A file's lines stay spread over the tasks that read them."""
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_seq").alias("header_seq"), F.min_by("line_text", "line_seq").alias("line_text"), key_rows()
-    )
+
+def _headers(first_lines: DataFrame) -> DataFrame:
     names = F.transform(split_fields(F.regexp_replace("line_text", r"^\x{FEFF}", "")), unquote)
-    headers = store_sized(first_lines.withColumn("header", F.coalesce(names, F.array())).drop("line_text"))
+    return first_lines.withColumn("header", F.coalesce(names, F.array())).drop("line_text")
 
-    surplus = F.array_size("fields") - F.array_size("header")
+
+def _layouts(headers: DataFrame, sequence_column: str | None = None) -> DataFrame:
+    """All that a line needs to know of its header: how many fields it has, and where each wanted one is."""
+    wanted = {f"_at_{name}": name for name in FIELDS} | ({"_at_sequence": sequence_column} if sequence_column else {})
+    places = {place: (F.array_position("header", name) - 1).cast("int") for place, name in wanted.items()}
+    return headers.withColumns({"_width": F.array_size("header"), **places})
+
+
+def _classified(lines: DataFrame, is_header: Column) -> DataFrame:
+    surplus = F.array_size("fields") - F.col("_width")
     kind = (
-        F.when(F.col("line_seq") == F.col("header_seq"), HEADER)
+        F.when(is_header, HEADER)
         .when(F.col("line_text") == "", BLANK)
         .when(surplus == 0, COMPLETE)
         .when(surplus < 0, SHORT)
         .otherwise(MALFORMED)
     )
-    # The generator keeps Catalyst from copying the split into every filter on `kind`.
-    fields = F.explode(F.array(split_fields(F.col("line_text"))))
-    with_fields = lookup(lines, headers, ["file_name"], ["line_seq"]).withColumn("fields", fields)
-    return Deliveries(headers.rows.drop(KEY_ROWS), with_fields.withColumn("kind", kind).drop("header_seq"))
+    return lines.withColumn("fields", computed_once(split_fields(F.col("line_text")))).withColumn("kind", kind)
+
+
+def parse(lines: DataFrame) -> Deliveries:
+    """Parse a table of lines. A file's lines stay spread over the tasks that read them."""
+    first_lines = lines.groupBy("file_name").agg(
+        F.min("line_seq").alias("_header_seq"), F.min_by("line_text", "line_seq").alias("line_text"), key_rows()
+    )
+    files = store_sized(_layouts(_headers(first_lines)))
+    with_layout = lookup(lines, files, ["file_name"], ["line_seq"]).drop("header")
+    is_header = F.col("line_seq") == F.col("_header_seq")
+    return Deliveries(files.rows.select("file_name", "header"), _classified(with_layout, is_header))
+
+
+def _scan_lines(spark: SparkSession, folder: str) -> OrderedScan:
+    line = F.col("value")
+    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return OrderedScan(scan.select(without_ending.alias("line_text")))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under `folder`. Files count as having arrived in the order of their paths."""
+    return _scan_lines(spark, folder).numbered("line_seq").select(*LINES.names)
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
-    """Read and parse every file under `folder`, each by its own header."""
-    return parse(read_lines(spark, folder))
+def read_deliveries(spark: SparkSession, folder: str, sequence_column: str | None = None) -> Deliveries:
+    """Like `parse` on `read_lines`, but the lines get their numbers and their layout in a single join."""
+    scan = _scan_lines(spark, folder)
+    headers = _headers(scan.first_values("line_text"))
+    lines = scan.numbered("line_seq", _layouts(headers, sequence_column).drop("header"))
+    return Deliveries(headers, _classified(lines, F.col(STARTS_FILE)), sequence_column)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from txnlake.folders import replaceable
 from txnlake.schema import FEED, FIELDS
-from txnlake.sources.arrival import in_arrival_order
+from txnlake.sources.arrival import OrderedScan
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -60,7 +60,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     if any("\r" in name for name in scan.columns):
         scan = spark.read.options(**CSV_OPTIONS | {"lineSep": "\r\n"}).csv(path)
     if "arrival_seq" not in scan.columns:
-        scan = in_arrival_order(scan, "arrival_seq")
+        scan = OrderedScan(scan.select(*FIELDS)).numbered("arrival_seq")
     return scan.select(F.col("arrival_seq").cast("long"), *FIELDS)
 
 

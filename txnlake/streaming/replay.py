@@ -6,37 +6,40 @@ The job stops after each delivery and resumes from its checkpoint for the next.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.folders import Location
 from txnlake.operators.ranking import consecutive_parts
 from txnlake.schema import FEED
-from txnlake.scratch import scratch_path
+from txnlake.scratch import scratch_path, scratch_scope
 from txnlake.sources import text_files
-from txnlake.sources.parquet import stream_parquet
+from txnlake.sources.parquet import stream_parquet, write_parquet
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
 _DELIVERY = "delivery"
 
 
-def _deliver(outbox: Location, open_stream: Callable[[str], DataFrame], start: StartJob) -> None:
-    """Move each delivery into an inbox whole, and run the job until it has taken it in."""
-    inbox = Location(outbox.spark, scratch_path(outbox.spark, "inbox"))
-    inbox.make_folder()
-    names = [name for name in outbox.names() if name.startswith(f"{_DELIVERY}=")]
-    for number in sorted(int(name.partition("=")[2]) for name in names):
-        (outbox / f"{_DELIVERY}={number}").move_to(inbox / f"{_DELIVERY}-{number}")
-        start(open_stream(inbox.path)).awaitTermination()
+def _deliver(
+    spark: SparkSession, write: Callable[[str], object], open_stream: Callable[[str], DataFrame], start: StartJob
+) -> None:
+    """Write all deliveries, then move each into an inbox whole and run the job until it has taken it in."""
+    with scratch_scope(spark):
+        outbox, inbox = (Location(spark, scratch_path(spark, label)) for label in ("outbox", "inbox"))
+        write(outbox.path)
+        inbox.make_folder()
+        names = [name for name in outbox.names() if name.startswith(f"{_DELIVERY}=")]
+        for number in sorted(int(name.partition("=")[2]) for name in names):
+            (outbox / f"{_DELIVERY}={number}").move_to(inbox / f"{_DELIVERY}-{number}")
+            start(open_stream(inbox.path)).awaitTermination()
 
 
 def _replay_as_parquet(rows: DataFrame, delivery: Column, start: StartJob) -> None:
     spark = rows.sparkSession
-    outbox = Location(spark, scratch_path(spark, "outbox"))
-    rows.withColumn(_DELIVERY, delivery).write.parquet(outbox.path, partitionBy=_DELIVERY)
-    _deliver(outbox, partial(stream_parquet, spark, schema=rows.schema), start)
+    write = partial(write_parquet, rows.withColumn(_DELIVERY, delivery), partition_by=[_DELIVERY])
+    _deliver(spark, write, partial(stream_parquet, spark, schema=rows.schema), start)
 
 
 def replay_feed(feed: DataFrame, start: StartJob, deliveries: int = 3) -> None:
@@ -47,10 +50,9 @@ def replay_feed(feed: DataFrame, start: StartJob, deliveries: int = 3) -> None:
 def replay_feed_as_csv(feed: DataFrame, start: StartJob, deliveries: int = 3) -> None:
     """Deliver a feed as its senders do: as CSV files in ascending `arrival_seq`."""
     spark = feed.sparkSession
-    outbox = Location(spark, scratch_path(spark, "outbox"))
     delivery = consecutive_parts(feed, F.col("arrival_seq"), deliveries)
-    text_files.write_csv(feed.select(*FEED.names, delivery.alias(_DELIVERY)), outbox.path, [_DELIVERY])
-    _deliver(outbox, partial(text_files.stream_feed, spark), start)
+    write = partial(text_files.write_csv, feed.select(*FEED.names, delivery.alias(_DELIVERY)), partition_by=[_DELIVERY])
+    _deliver(spark, write, partial(text_files.stream_feed, spark), start)
 
 
 def replay_table(rows: DataFrame, key: str, start: StartJob, deliveries: int = 3) -> None:

@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting a query, and the gate on a stream."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,43 +13,66 @@ from txnlake.operators.dedup import FIRST_ARRIVAL, repeated_keys
 from txnlake.operators.joins import KEY_ROWS
 from txnlake.quality import gate
 from txnlake.scratch import Sized, row_bytes, scratch_scope, store, store_observed
+from txnlake.session import SHUFFLE_PARTITIONS, is_local, shuffle_width
 
 BatchHandler = Callable[[DataFrame, int], None]
+StateSettings = Callable[[SparkSession], dict[str, str]]
 
+# Every partition of a state is a store with files of its own, so one that stays small should have few.
+_SMALL_STATE_PARTITIONS = 8
 # State that grows with the ids seen belongs on disk, and a commit should upload only what changed.
-_STATE_SETTINGS = {
+_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
+
+
+def _small_state(spark: SparkSession) -> dict[str, str]:
+    return {SHUFFLE_PARTITIONS: str(min(shuffle_width(spark), _SMALL_STATE_PARTITIONS))}
+
+
+def _growing_state(spark: SparkSession) -> dict[str, str]:
+    """The settings for a state that grows, as far as the session leaves them open."""
+    wanted = _ON_DISK | ({SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {})
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def _for_each_batch(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
+def _applied(spark: SparkSession, state: StateSettings) -> Iterator[None]:
+    """Apply a state's settings to the session just for the start of a query, which copies them."""
+    with _starting:
+        settings = state(spark)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def _for_each_batch(
+    stream: DataFrame, state: StateSettings, checkpoint: str, handle: BatchHandler, every: str | None
+) -> StreamingQuery:
     def in_scope(rows: DataFrame, batch: int) -> None:
         with scratch_scope(stream.sparkSession):
             handle(rows, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(in_scope).start()
+    with _applied(stream.sparkSession, state):
+        return writer.foreachBatch(in_scope).start()
 
 
 def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None) -> StreamingQuery:
-    """Call `handle(rows, batch)` with the new or updated rows of each micro-batch.
+    """Call `handle(rows, batch)` with the new or updated rows of each micro-batch of a stream with little state.
 
     The query works off what has arrived and stops, or keeps running if `every` gives an interval such
     as '1 minute'. After a failure Spark offers the same rows under the same number again, so `handle`
@@ -59,7 +83,7 @@ def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str |
     def handle_stored(rows: DataFrame, batch: int) -> None:
         handle(store(rows, stream.sparkSession), batch)
 
-    return _for_each_batch(stream, checkpoint, handle_stored, every)
+    return _for_each_batch(stream, _small_state, checkpoint, handle_stored, every)
 
 
 def start_gated(
@@ -82,5 +106,4 @@ def start_gated(
         handle(gate.tag(both.where(~is_update).drop(FIRST_ARRIVAL), repeated_ids=updates), batch)
 
     rows_and_updates = feed.where(wanted).unionByName(repeated, allowMissingColumns=True)
-    with _state_on_disk(feed.sparkSession):
-        return _for_each_batch(rows_and_updates, checkpoint, handle_tagged, every)
+    return _for_each_batch(rows_and_updates, _growing_state, checkpoint, handle_tagged, every)
