@@ -29,6 +29,8 @@ def inbox(spark, tmp_path_factory):
 
 def test_all_ways_through_the_gate_keep_the_same_rows(spark, inbox, tmp_path, monkeypatch):
     assert run("etl", inbox, tmp_path / "direct", "--max-failure-rate", 0.01) == 1
+    (tmp_path / "nothing came").mkdir()
+    assert run("etl", tmp_path / "nothing came", tmp_path / "direct") == 1
     clean = Warehouse(spark, str(tmp_path / "direct")).table(CLEAN_TABLE).count()
     assert 900 < clean < 1000
 

@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import connect, tuples
+from tests.compare import assert_same_rows, connect, tuples
 from tests.rows import NOON, booked, column, pairs
 from txnlake.reports import approximate, compliance, kpis, queries
+from txnlake.sources import archive
 
 
 def test_growth_skips_missing_months_and_has_no_zero_base(spark):
@@ -19,6 +20,14 @@ def test_growth_skips_missing_months_and_has_no_zero_base(spark):
     assert [row.mom_growth_pct for row in kpis.monthly_growth(rows).collect()] == [None, 50, -100, None, -200]
 
 
+@pytest.mark.parametrize("name", ["daily_kpis", "monthly_growth", "channel_summary", "weekend_comparison"])
+def test_the_daily_rollup_gives_the_same_reports(spark, awkward_archive, name):
+    report, rows = getattr(kpis, name), archive.booked(spark, awkward_archive)
+    from_rollup = report(kpis.daily_rollup(rows))
+    assert from_rollup.dtypes == report(rows).dtypes
+    assert_same_rows(tuples(from_rollup), tuples(report(rows)))
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [

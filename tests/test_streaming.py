@@ -97,6 +97,17 @@ def test_a_late_row_restates_its_day_once(rig):
     ]
 
 
+def test_an_id_counts_once_even_if_deliveries_repeat_or_come_out_of_order(spark, rig):
+    kpis = rig(DailyKpis)
+    second = feed(spark, {"amount": "1"}, {"amount": "20"}, first=5)
+    kpis.drop_in(second)
+    kpis.run()
+    kpis.drop_in(second)
+    kpis.deliver({"transaction_id": "t6", "amount": "300"}, {"amount": "4000"}, {"transaction_id": "t2"})
+    kpis.crash_and_resume()
+    assert pairs(kpis.job.read(), "transaction_count", "total_value") == {3: 4021}
+
+
 def test_a_rule_spikes_above_five_percent_of_a_day_that_spans_batches(rig):
     monitor = rig(QualityMonitor)
     monitor.deliver({"status": "LOST"}, {"channel": "FAX"}, *[{}] * 8)

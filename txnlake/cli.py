@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from txnlake.catalog import all_queries
+from txnlake.folders import Location
 from txnlake.operators.assertions import ChecksFailed, require_passed, run_checks
 from txnlake.plans import etl, lean_analysis, loads, model_build, report_pack
 from txnlake.plans.books import Books
@@ -62,6 +63,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate delivered CSV files and replace the clean and rejected tables"""
+    if not Location(spark, args.feed).names(limit=1):
+        raise ChecksFailed({"delivery_present": 1})
     report = etl.run(args.feed, Warehouse(spark, args.warehouse, args.namespace), strict=args.strict)
     if report.failure_rate > args.max_failure_rate:
         raise ChecksFailed({"failure_rate": report.failed_records})

@@ -13,10 +13,7 @@ COPIES = "copies"
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
-    """The keys that occur more than once, with their lowest `arrival` as `FIRST_ARRIVAL` and their `KEY_ROWS`.
-
-    Works on a stream too, where the aggregation's state remembers the keys of earlier batches.
-    """
+    """The keys that occur more than once, with their lowest `arrival` as `FIRST_ARRIVAL` and their `KEY_ROWS`."""
     return rows.groupBy(*keys).agg(F.min(arrival).alias(FIRST_ARRIVAL), key_rows()).where(F.col(KEY_ROWS) > 1)
 
 

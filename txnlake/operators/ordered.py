@@ -106,7 +106,8 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     """Add one column per measure, computed over each group of `keys` in ascending `order`.
 
     `order` must tell the rows of a group apart. The rows are shuffled once but read several times, so
-    store them first if they are costly to compute.
+    store them first if they are costly to compute. Pass only the columns that are needed: the search for
+    a row's block is fast only in generated code, which Spark gives up on very wide rows.
     """
     hot = hot_keys(rows, keys, order)
     if hot is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.money import total
 from txnlake.reports import accounts, compliance, kpis
 from txnlake.schema import CLEAN_TABLE, MONEY, REJECTED_TABLE
+from txnlake.scratch import scratch_scope, store
 from txnlake.session import run_together
 from txnlake.sources.warehouse import Warehouse
 
@@ -24,12 +25,13 @@ CONTROL_COLUMNS = {
 
 
 def _reports(clean: DataFrame, rejected: DataFrame) -> dict[str, DataFrame]:
+    days = store(kpis.daily_rollup(clean))
     return {
-        "daily_kpis": kpis.daily_kpis(clean),
-        "mom_growth": kpis.monthly_growth(clean),
+        "daily_kpis": kpis.daily_kpis(days),
+        "mom_growth": kpis.monthly_growth(days),
         "top_accounts_limit": accounts.top_accounts(clean),
         "high_value_monitor": compliance.high_value_transactions(clean),
-        "weekend_comparison": kpis.weekend_comparison(clean),
+        "weekend_comparison": kpis.weekend_comparison(days),
         "load_health": kpis.load_health(clean, rejected),
         "rejection_breakdown": kpis.rejection_breakdown(rejected),
     }
@@ -53,6 +55,8 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     those files in the meantime fails the refresh; it cannot leave reports on different states.
     """
     clean = warehouse.table(CLEAN_TABLE).withColumn("amount", F.col("amount").try_cast(MONEY))
-    reports = _reports(clean, warehouse.table(REJECTED_TABLE))
-    run_together(warehouse.spark, *[partial(warehouse.rebuild, name, rows) for name, rows in reports.items()])
+    rejected = warehouse.table(REJECTED_TABLE)
+    with scratch_scope(warehouse.spark):
+        reports = _reports(clean, rejected)
+        run_together(warehouse.spark, *[partial(warehouse.rebuild, name, rows) for name, rows in reports.items()])
     return control_totals(warehouse)

@@ -19,19 +19,14 @@ def root_causes(quarantined: DataFrame, booked: DataFrame) -> DataFrame:
     time = F.col("transaction_timestamp")
     channel = F.when(F.col("channel").isin(*CHANNELS), F.col("channel")).otherwise("OTHER").alias("channel")
     rejected_month = month_of(F.coalesce(date_of(read_time(time)), "feed_date")).alias("month")
-    codes = F.array_remove(F.array_distinct(F.split(REASON, ";")), "")
-
-    # Every ingested row counts under the empty code, and a rejected one under each of its own codes too.
-    rejections = quarantined.select(rejected_month, channel, F.explode(F.array_append(codes, "")).alias("code"))
-    entries = rejections.unionByName(booked.select(month_of(time).alias("month"), channel, F.lit("").alias("code")))
-    counts = entries.groupBy("month", "channel", "code").agg(F.count("*").alias("rejected_rows"))
-    places = counts.groupBy("month", "channel").agg(
-        F.collect_list(F.when(F.col("code") != "", F.struct("code", "rejected_rows"))).alias("codes"),
-        F.max("rejected_rows").alias("ingested_rows"),
-    )
-    return places.select("month", "channel", F.inline("codes"), "ingested_rows").withColumn(
-        "reject_rate", F.col("rejected_rows") / F.col("ingested_rows")
-    )
+    code = F.explode(F.array_remove(F.array_distinct(F.split(REASON, ";")), "")).alias("code")
+    place = ["month", "channel"]
+
+    all_rows = quarantined.select(rejected_month, channel).unionAll(booked.select(month_of(time), channel))
+    ingested = all_rows.groupBy(*place).agg(F.count("*").alias("ingested_rows"))
+    codes = quarantined.select(rejected_month, channel, code)
+    rejected = codes.groupBy(*place, "code").agg(F.count("*").alias("rejected_rows"))
+    return rejected.join(ingested, place).withColumn("reject_rate", F.col("rejected_rows") / F.col("ingested_rows"))
 
 
 def resolution(quarantined: DataFrame, booked: DataFrame, feed: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from txnlake.functions.dates import DAY_NAMES, date_of, is_weekend, month_of, weekday_name, weekday_of
-from txnlake.functions.money import is_high_value, mean, percentage, total
+from txnlake.functions.money import is_high_value, mean, mean_of, percentage, total
 from txnlake.operators.joins import join_on
 from txnlake.operators.rules import REASON
 
+_ROWS, _AMOUNTS = "_rows", "_amounts"
+
 
 def _time() -> Column:
     return F.col("transaction_timestamp")
@@ -20,12 +22,30 @@ def _count() -> Column:
     return F.count("*").alias("transaction_count")
 
 
+def daily_rollup(booked: DataFrame) -> DataFrame:
+    """One row per channel and date that stands for all its transactions.
+
+    `daily_kpis`, `monthly_growth`, `channel_summary` and `weekend_comparison` give the same results on it
+    as on the transactions, so storing it lets them share one scan.
+    """
+    midnight = date_of(_time()).cast("timestamp_ntz").alias("transaction_timestamp")
+    return booked.groupBy("channel", midnight).agg(
+        F.count("*").alias(_ROWS), F.count("amount").alias(_AMOUNTS), total("amount").alias("amount")
+    )
+
+
+def _count_and_mean(booked: DataFrame, mean_name: str) -> tuple[Column, Column]:
+    """Aggregates for transactions or their `daily_rollup`: the `transaction_count` and the mean amount."""
+    if _ROWS in booked.columns:
+        return F.sum(_ROWS).alias("transaction_count"), mean_of(total("amount"), F.sum(_AMOUNTS)).alias(mean_name)
+    return _count(), mean("amount").alias(mean_name)
+
+
 def daily_kpis(booked: DataFrame) -> DataFrame:
     """Count, total and mean amount for each date, in date order."""
-    days = booked.groupBy(date_of(_time()).alias("transaction_date")).agg(
-        _count(), total("amount").alias("total_value"), mean("amount").alias("avg_transaction_value")
-    )
-    return days.orderBy("transaction_date")
+    count, average = _count_and_mean(booked, "avg_transaction_value")
+    days = booked.groupBy(date_of(_time()).alias("transaction_date"))
+    return days.agg(count, total("amount").alias("total_value"), average).orderBy("transaction_date")
 
 
 def monthly_channel_totals(booked: DataFrame) -> DataFrame:
@@ -50,17 +70,16 @@ def monthly_growth(booked: DataFrame) -> DataFrame:
 
 def channel_summary(booked: DataFrame) -> DataFrame:
     """Count, total and mean amount for each channel, the busiest first."""
-    channels = booked.groupBy("channel").agg(
-        _count(), total("amount").alias("total_amount"), mean("amount").alias("avg_amount")
-    )
+    count, average = _count_and_mean(booked, "avg_amount")
+    channels = booked.groupBy("channel").agg(count, total("amount").alias("total_amount"), average)
     return channels.orderBy(F.desc("transaction_count"), "channel")
 
 
 def weekend_comparison(booked: DataFrame) -> DataFrame:
     """Count, mean and total amount on weekends and on weekdays."""
-    return booked.groupBy(is_weekend(_time()).alias("is_weekend")).agg(
-        _count(), mean("amount").alias("avg_amount"), total("amount").alias("total_value")
-    )
+    count, average = _count_and_mean(booked, "avg_amount")
+    kinds_of_day = booked.groupBy(is_weekend(_time()).alias("is_weekend"))
+    return kinds_of_day.agg(count, average, total("amount").alias("total_value"))
 
 
 def load_health(booked: DataFrame, quarantined: DataFrame) -> DataFrame:

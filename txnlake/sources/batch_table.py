@@ -24,7 +24,7 @@ class BatchTable:
     A batch that was cut short is therefore invisible, and writing it again replaces it. Without `keys`
     batches append. With `keys` they upsert: a batch has at most one row per key, and the latest wins.
     Every `compact_after` upserts the table is written out whole, after which readers skip the earlier
-    folders; those are left for the storage's retention policy to expire. There is one writer at a time.
+    folders. Those are never removed here, but can go once a further batch is in. There is one writer at a time.
     """
 
     spark: SparkSession

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.models.enrich import without_empty_text
-from txnlake.operators.dedup import FIRST_ARRIVAL, repeated_keys
-from txnlake.operators.joins import KEY_ROWS
+from txnlake.operators.dedup import FIRST_ARRIVAL
 from txnlake.quality import gate
 from txnlake.scratch import Sized, row_bytes, scratch_scope, store, store_observed
 from txnlake.session import SHUFFLE_PARTITIONS, is_local, shuffle_width
@@ -27,6 +26,8 @@ _ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_BEFORE_ANY_ARRIVAL = -(2**63)
+
 _starting = threading.Lock()
 
 
@@ -86,6 +87,15 @@ def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str |
     return _for_each_batch(stream, _small_state, checkpoint, handle_stored, every)
 
 
+def _repeated_ids(feed: DataFrame) -> DataFrame:
+    """A stream of the ids that repeat, each with the arrival after which its rows in this batch are duplicates."""
+    # In a stream this is the time of the batch, which stays the same if the batch is run again.
+    timed = without_empty_text(feed).withColumn("_batch_time", F.current_timestamp())
+    in_earlier_batch = F.min("_batch_time") < F.max("_batch_time")
+    first = F.when(in_earlier_batch, _BEFORE_ANY_ARRIVAL).when(F.count("*") > 1, F.min("arrival_seq"))
+    return timed.groupBy("transaction_id").agg(first.alias(FIRST_ARRIVAL)).where(F.col(FIRST_ARRIVAL).isNotNull())
+
+
 def start_gated(
     feed: DataFrame, wanted: Column, checkpoint: str, handle: BatchHandler, every: str | None = None
 ) -> StreamingQuery:
@@ -93,10 +103,10 @@ def start_gated(
 
     Each id's first arrival is the state of a streaming aggregation, so a batch costs one lookup per id in
     it, however long the history. Its updates travel along with the rows and are parted from them again
-    in the batch. Deliveries must come in ascending `arrival_seq`.
+    in the batch. An id of an earlier batch is a duplicate whatever its `arrival_seq`, so a delivery that
+    comes again later, or out of order, cannot get it through twice.
     """
-    # The counts of the state span all batches, so they would not tell which keys are hot in this one.
-    repeated = repeated_keys(without_empty_text(feed), ["transaction_id"], "arrival_seq").drop(KEY_ROWS)
+    repeated = _repeated_ids(feed)
     is_update = F.col(FIRST_ARRIVAL).isNotNull()
     update_bytes = F.sum(F.when(is_update, row_bytes(repeated.schema)))
 
