@@ -54,8 +54,8 @@ class BatchTable:
         live = self.batches(before)
         if not self.keys or len(live) <= 1:
             return self._scan(live).drop(_BATCH)
-        base, changes = live[:1], live[1:]
-        return self._overlay(self._scan(base).drop(_BATCH), self._latest(self._scan(changes), changes))
+        base, changes = self._scan(live[:1]).drop(_BATCH), self._scan(live[1:])
+        return self._untouched(base, changes).unionByName(self._latest(changes, live[1:]))
 
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, for only the keys that occur in `wanted`.
@@ -73,7 +73,8 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame) -> None:
         """Append or upsert the rows as the given batch."""
         if self.keys and len(self.batches(batch)) >= self.compact_after:
-            self.replace(batch, self._overlay(self.read(batch), self._conformed(rows)))
+            changes = self._conformed(rows)
+            self.replace(batch, self._untouched(self.read(batch), changes).unionByName(changes))
         else:
             self._commit(batch, rows, _CHANGES)
 
@@ -111,8 +112,8 @@ class BatchTable:
             versions = keep_first(versions, self.keys, [F.desc(_BATCH)])
         return versions.drop(_BATCH)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return join_on(rows, changes.select(*self.keys), self.keys, "anti").unionByName(changes)
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return join_on(rows, changes.select(*self.keys), self.keys, "anti")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
