@@ -55,15 +55,19 @@ class Location:
         files, path = self._resolve()
         files.create(path, True).close()
 
-    def write_json(self, value: Any) -> None:
-        """Write a small manifest."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         files, path = self._resolve()
         stream = files.create(path, True)
         try:
-            stream.write(json.dumps(value, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        """Write a small manifest."""
+        self.write_bytes(json.dumps(value, indent=2).encode())
+
     def read_json(self) -> Any:
         files, path = self._resolve()
         stream = files.open(path)
