@@ -27,6 +27,13 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two columns of 31-bit numbers, sorted."""
+    pairs = np.sort(major.astype(np.int64) << 32 | minor)
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """For each of `size` places, whether it lies in any of the half-open intervals."""
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.arrays import as_lists, as_structs, covered, marked_runs, ranges
+from txnlake.llm.arrays import as_lists, as_structs, covered, distinct_pairs, marked_runs, ranges
 from txnlake.llm.corpus import document_key, spare_name, whole_text, with_fields, with_findings
 from txnlake.llm.tasks import text_function
 from txnlake.llm.words import Words, byte_class, split_words
@@ -33,22 +33,18 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), _WORD_BYTES)
 
 
-def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.unique(major.astype(np.int64) << 32 | minor), 1 << 32)
-
-
 class _Windows:
     """The windows of one length. Each length has its own table, or a one-word item would forbid every jump."""
 
     def __init__(self, windows: np.ndarray, item_of_window: np.ndarray):
         patterns, pattern_of_window = np.unique(windows, axis=0, return_inverse=True)
         self.table = PatternTable(patterns)
-        pattern, self._items = _distinct_pairs(pattern_of_window.ravel(), item_of_window)
+        pattern, self._items = distinct_pairs(pattern_of_window.ravel(), item_of_window)
         self._item_bounds = np.searchsorted(pattern, np.arange(len(patterns) + 1))
 
     def items_by_text(self, text: np.ndarray, pattern: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn pairs of a text and a pattern found in it into pairs of a text and an item."""
-        text, pattern = _distinct_pairs(text, pattern)
+        text, pattern = distinct_pairs(text, pattern)
         sizes = self._item_bounds[pattern + 1] - self._item_bounds[pattern]
         return np.repeat(text, sizes), self._items[ranges(self._item_bounds[pattern], sizes)]
 
@@ -84,7 +80,7 @@ class _Shard:
             in_one_text = ends <= words.bounds[text + 1]
             hit |= covered(starts[in_one_text], ends[in_one_text], len(words))
             found.append(windows.items_by_text(text[in_one_text], pattern[in_one_text]))
-        text, item = _distinct_pairs(*np.hstack(found))
+        text, item = distinct_pairs(*np.hstack(found))
         owner, starts, ends = marked_runs(hit, words.bounds)
         spans = as_structs(start=starts - words.bounds[owner], end=ends - words.bounds[owner])
         return {

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import corpus, decontamination, exact_dedup, language_id, line_dedup, packing, simhash
+from txnlake.llm import corpus, decontamination, exact_dedup, language_id, line_dedup, packing, simhash, toxicity
 from txnlake.llm.substring_dedup import dedup_substrings
 from txnlake.llm.token_counts import count_tokens
 from txnlake.llm.tokenizer import Tokenizer
@@ -27,7 +27,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     spaces = f"[{corpus.WHITE_SPACE}]"
     kept_words = F.trim(F.regexp_replace("text", f"{spaces}{{2,}}|[\t-\r]", " "))
     return dedup_substrings(corpus.documents(spark, folder)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed_spans"
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 
@@ -67,3 +67,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those with the same text apart from white space."""
     return exact_dedup.exact_duplicates(corpus.documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the fifth that is `held_out`."""
+    docs, held_out = corpus.documents(spark, folder), corpus.in_fold(0, 5)
+    model = toxicity.fit_toxicity_model(docs, corpus.labels(spark, folder).where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
