@@ -33,6 +33,7 @@ PERIOD = 7
 BUCKET_TEXT_BYTES = 16 << 20
 
 _SEARCHED_PERIODS = 21
+_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 # The packed columns. `hash` and, for windows, `check` tell word sequences of one bucket apart.
 _COLUMNS = {"id": np.int64, "variant": np.int64, "position": np.int32, "hash": np.uint32, "check": np.uint64}
 _PLACE = ("id", "variant", "position")
@@ -58,10 +59,13 @@ def _sequence_hashes(word_hashes: np.ndarray, starts: np.ndarray, length: int, s
     return hashes
 
 
-def _places(positions: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Turn a list of positions for each text into the text and the batch-wide word number of each."""
-    text = owners(bounds_of(positions.value_lengths().fill_null(0).to_numpy()))
-    return text, words.bounds[text] + positions.flatten().to_numpy()
+def _places(marks: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Turn a bitmap of positions for each text into the text and the batch-wide word number of each."""
+    bitmaps = [bitmap or b"" for bitmap in marks.to_pylist()]
+    bounds = 8 * bounds_of(list(map(len, bitmaps)))
+    bits = np.flatnonzero(np.unpackbits(np.frombuffer(b"".join(bitmaps), np.uint8)))
+    text = np.searchsorted(bounds, bits, "right") - 1
+    return text, words.bounds[text] + bits - bounds[text]
 
 
 @dataclass(frozen=True)
@@ -81,8 +85,8 @@ class _Geometry:
         return np.flatnonzero(in_cover[position % self.period] & (position + self.anchor_words <= words.counts[text]))
 
     def extensions(self, words: Words, rows: pa.RecordBatch) -> np.ndarray:
-        """Where the windows start that hold one of the shared anchors in the column `positions`."""
-        text, anchor = _places(rows["positions"], words)
+        """Where the windows start that hold one of the shared anchors in the column `marks`."""
+        text, anchor = _places(rows["marks"], words)
         first = np.maximum(anchor - self.period + 1, words.bounds[text])
         last = np.minimum(anchor, words.bounds[text + 1] - self.window_words)
         return np.flatnonzero(covered(first[first <= last], last[first <= last] + 1, len(words)))
@@ -122,6 +126,20 @@ def _unpack(rows: pa.Table, names: tuple[str, ...]) -> Records:
     return records
 
 
+def _bitmaps(rows: pa.Table) -> pa.Table:
+    """Turn packed places into one row per document: its `key`, and `marks` with a bit for each position."""
+    places = _unpack(rows, _PLACE)
+    order = np.lexsort((places["variant"], places["id"]))
+    ids, variants, positions = (places[name][order] for name in _PLACE)
+    runs = run_bounds(ids, variants)
+    bounds = bounds_of(np.maximum.reduceat(positions, runs[:-1]) // 8 + 1)
+    bits = np.zeros(8 * bounds[-1], bool)
+    bits[8 * bounds[owners(runs)] + positions] = True
+    data = np.packbits(bits).tobytes()
+    marks = pa.array([data[start:end] for start, end in zip(bounds, bounds[1:])], pa.binary())
+    return pa.table({"key": as_structs(id=ids[runs[:-1]], variant=variants[runs[:-1]]), "marks": marks})
+
+
 @dataclass(frozen=True)
 class _Step:
     """One exchange of hashes, for the sequences of `length` words at the places that `starts` chooses.
@@ -148,37 +166,35 @@ class _Step:
             "bucket": (hashes.astype(np.uint32) % self.buckets).astype(np.min_scalar_type(self.buckets)),
         } | ({"check": hashes_of(seed=2)} if self.final else {})
 
+    def _settled(self, records: Records, in_earlier: np.ndarray, in_later: np.ndarray) -> pa.RecordBatch:
+        """The places of the matches, addressed to the buckets of their documents."""
+        scrambled = (records["id"] ^ records["variant"]).view(np.uint64) * _SCRAMBLER >> np.uint64(32)
+        return _pack(records, in_earlier if self.final else in_earlier | in_later, scrambled % self.buckets, True)
+
     def _deal(self, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in stream:
             for batch in batches(rows["text"]):
                 records = self._records(rows[batch])
                 in_earlier, in_later = _compare(records)
-                yield _pack(records, ~in_earlier, records["bucket"], settled=False)
-                by_document = (records["id"] ^ records["variant"]) % self.buckets
-                yield _pack(records, in_earlier if self.final else in_earlier | in_later, by_document, settled=True)
-
-    def _match(self, rows: pa.Table) -> pa.Table:
-        is_settled = rows["settled"].to_numpy()
-        settled = _unpack(rows.filter(is_settled), _PLACE)
-        records = _unpack(rows.filter(~is_settled), tuple(_COLUMNS) if self.final else (*_PLACE, "hash"))
-        in_earlier, in_later = _compare(records)
-        matched = in_earlier if self.final else in_earlier | in_later
-        ids, variants, positions = (np.concatenate([settled[name], records[name][matched]]) for name in _PLACE)
-        runs = run_bounds(ids, variants)
-        key = as_structs(id=ids[runs[:-1]], variant=variants[runs[:-1]])
-        return pa.table({"key": key, "positions": pa.ListArray.from_arrays(runs.astype(np.int32), positions)})
+                yield _pack(records, ~in_earlier, records["bucket"], False)
+                yield self._settled(records, in_earlier, in_later)
 
     def run(self, texts: DataFrame) -> DataFrame:
-        """The `key` of each document with matches, and the `positions` at which they start."""
-        dealt = texts.mapInArrow(self._deal, _PACKED).groupBy("bucket")
-        schema = "key struct<id: long, variant: long>, positions array<int>"
-        matches = dealt.applyInArrow(lambda rows: self._match(rows), schema)
-        return matches.repartition("key").groupBy("key").agg(F.flatten(F.collect_set("positions")).alias("positions"))
+        """The `key` of each document with matches, and `marks` at the positions where they start."""
+
+        def match(rows: pa.Table) -> pa.Table:
+            is_settled = rows["settled"].to_numpy()
+            records = _unpack(rows.filter(~is_settled), tuple(_COLUMNS) if self.final else (*_PLACE, "hash"))
+            matches = self._settled(records, *_compare(records)).cast(rows.schema)
+            return pa.Table.from_batches([matches, *rows.filter(is_settled).to_batches()])
+
+        matched = texts.mapInArrow(self._deal, _PACKED).groupBy("bucket").applyInArrow(match, _PACKED)
+        return matched.groupBy("bucket").applyInArrow(_bitmaps, "key struct<id: long, variant: long>, marks binary")
 
 
-def _cut(texts: pa.Array, positions: pa.Array, window_words: int) -> dict:
+def _cut(texts: pa.Array, marks: pa.Array, window_words: int) -> dict:
     words = split_words(texts)
-    _, windows = _places(positions, words)
+    _, windows = _places(marks, words)
     text, starts, ends = marked_runs(covered(windows, windows + window_words, len(words)), words.bounds)
     # Every text is a series of kept stretches, which start at its own start or at the end of a cut.
     kept_from = np.sort(np.concatenate([words.text_bounds[:-1], words.ends[ends - 1]]))
@@ -216,15 +232,15 @@ def dedup_substrings(
     buckets = max(shuffle_width(spark), (size or 0) // bucket_text_bytes)
     geometry = _Geometry(window_words, period)
 
-    key, positions = spare_name(docs, "key"), spare_name(docs, "positions")
+    key, marks = spare_name(docs, "key"), spare_name(docs, "marks")
     keyed = docs.withColumn(key, document_key(ids_repeat=ids < rows))
     texts = F.col(key).alias("key"), whole_text().alias("text")
     anchors = _Step(geometry.anchors, geometry.anchor_words, buckets, final=False).run(keyed.select(*texts))
     # With `doc_id`, a caller that needs no other column gets both joins out of one shuffle of the texts.
-    anchored = keyed.join(anchors.toDF(key, positions), key, "left")
-    anchored = anchored.select("doc_id", *texts, F.col(positions).alias("positions"))
+    anchored = keyed.join(anchors.toDF(key, marks), key, "left")
+    anchored = anchored.select("doc_id", *texts, F.col(marks).alias("marks"))
     windows = _Step(geometry.extensions, window_words, buckets, final=True).run(anchored)
 
     fields = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
-    cut = text_function(spark, fields, partial(_cut, window_words=window_words), F.col(positions))
-    return with_fields(keyed.join(windows.toDF(key, positions), key, "left"), cut).drop(key, positions)
+    cut = text_function(spark, fields, partial(_cut, window_words=window_words), F.col(marks))
+    return with_fields(keyed.join(windows.toDF(key, marks), key, "left"), cut).drop(key, marks)
