@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect, tuples
-from tests.rows import NOON, booked, feed, pairs
+from tests.rows import NOON, booked, feed, pairs, quarantined
 from txnlake.learning import anomalies, failure_risk, forecast, queries, rule_mining
 from txnlake.operators import rules
 from txnlake.quality import gate
@@ -93,6 +93,15 @@ def test_the_forecast_does_not_look_ahead(spark, small_archive):
     assert_same_rows(tuples(blind.drop("actual_count")), tuples(informed.drop("actual_count")))
 
 
+def test_even_the_oldest_day_of_a_part_week_moves_the_forecast(spark):
+    def expected(oldest_rows):
+        ages = [*range(1, 400), *[400] * oldest_rows]
+        history = booked(spark, *[{"transaction_timestamp": NOON - dt.timedelta(age)} for age in ages])
+        return forecast.daily_volume(history, NOON.date()).agg(F.sum("forecast_count")).first()[0]
+
+    assert expected(200) < expected(1) == pytest.approx(28, rel=0.01)
+
+
 def test_what_is_unusual_depends_on_the_account(spark):
     def history(account, amount, channel, hour):
         habit = {"account_id": account, "channel": channel, "transaction_timestamp": NOON.replace(hour=hour)}
@@ -129,7 +138,8 @@ def test_inflated_amounts_score_higher_than_the_rest_of_the_feed(spark, medium_a
 
 def test_suggested_rules_rediscover_the_gate_and_run_in_it(spark, medium_archive):
     history, rows = archive.booked(spark, medium_archive), archive.feed(spark, medium_archive)
-    suggestions = {suggestion.description: suggestion for suggestion in rule_mining.suggest(history)}
+    held = archive.quarantined(spark, medium_archive)
+    suggestions = {suggestion.description: suggestion for suggestion in rule_mining.suggest(history, held)}
     assert "account_id is filled" in suggestions
     assert "channel is one of ATM, BRANCH, MOBILE, ONLINE, POS" in suggestions
     assert "transaction_type DEPOSIT never comes with amount negative" in suggestions
@@ -140,3 +150,13 @@ def test_suggested_rules_rediscover_the_gate_and_run_in_it(spark, medium_archive
     stricter = gate.tag(rows, [suggestions["currency is one of EUR"].rule])
     newly_rejected = rules.rejected(stricter).count() - rules.rejected(gate.tag(rows)).count()
     assert trial["currency is one of EUR"].newly_rejected == newly_rejected > 0
+
+
+def test_a_pattern_that_only_the_quarantine_shows_becomes_a_rule_to_enforce(spark):
+    history = booked(spark, *[{}] * 200, *[{"currency": "CHF"}, {"channel": "ATM"}] * 10)
+    planted = quarantined(spark, *[{"currency": "CHF", "channel": "ATM"}] * 6, *[{"status": "a;b"}] * 4)
+    known = {suggestion.rule.code for suggestion in rule_mining.suggest(history, quarantined(spark, *[{}] * 10))}
+    trial = rule_mining.trial(rule_mining.suggest(history, planted), history, planted, feed(spark, {})).orderBy("rank")
+    new = [(row.rule_code, row.advice) for row in trial.collect() if row.rule_code not in known]
+    assert new == [("CHANNEL_ATM_WITH_CURRENCY_CHF", "enforce"), ("STATUS_IS_a%3Bb", "enforce")]
+    assert pairs(trial, "rule_code", "advice")["REQUIRE_ACCOUNT_ID"] == "monitor"

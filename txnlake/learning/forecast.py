@@ -2,48 +2,51 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.dates import date_of
 from txnlake.scratch import store
 
-_HISTORY_WEEKS = 52
-# The weight of a week in the current level, relative to the week after it.
+# The weight of a week relative to the week after it: in the current level, and in trend and weekday pattern.
 _LEVEL_DECAY = 0.6
+_PATTERN_DECAY = 0.99
 # Only this share of the fitted trend is carried forward, because trends rarely last.
 _TREND_DAMPING = 0.8
 
 
+def _history(days: DataFrame, cutoff: datetime.date) -> DataFrame:
+    """Each channel's `count` at every `age` in days from its first row on, and over a week at least."""
+    age = F.col("age")
+    before = days.withColumn("age", F.datediff(F.lit(cutoff), "transaction_date") - 1).where(age >= 0)
+    ages = before.groupBy("channel").agg(F.explode(F.sequence(F.lit(0), F.greatest(F.max(age), F.lit(6)))).alias("age"))
+    return ages.join(before, ["channel", "age"], "left").fillna(0, ["count"]).withColumn("week", -F.floor(age / 7))
+
+
 def _weekly_model(days: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Per channel: the weekly volume at the cutoff, its change per week, and each weekday's share of it."""
-    before = days.withColumn("age", F.datediff(F.lit(cutoff), "transaction_date") - 1).where(F.col("age") >= 0)
-    age = F.col("age")
-    channels = before.groupBy("channel").agg(
-        F.least(F.greatest(F.floor((F.max(age) + 1) / 7), F.lit(1)), F.lit(_HISTORY_WEEKS)).cast("int").alias("weeks"),
-        F.map_from_entries(F.collect_list(F.when(age < 7 * _HISTORY_WEEKS, F.struct(age, "count")))).alias("counts"),
-    )
-    # Whole weeks back from the cutoff, with zeros for the days without rows.
-    ages = channels.withColumn("age", F.explode(F.sequence(F.lit(0), 7 * F.col("weeks") - 1)))
-    calendar = ages.select(
-        "channel",
-        age,
-        (-F.floor(age / 7)).alias("week"),
-        F.coalesce(F.try_element_at("counts", age), F.lit(0)).alias("count"),
-    )
-    count, week = F.col("count"), F.col("week")
+    count, week, weekday = F.col("count"), F.col("week"), F.col("age") % 7
+    recency, memory = (F.pow(F.lit(decay), -week) for decay in (_LEVEL_DECAY, _PATTERN_DECAY))
+    # A short history has its weekday pattern and its trend drawn towards none.
+    on_weekday, in_all = (F.sum(memory * count).over(Window.partitionBy("channel", *by)) for by in ([weekday], []))
     # A week without any row is an outage, and says nothing about growth.
-    week_has_rows = F.sum(count).over(Window.partitionBy("channel", week)) > 0
-    in_service = calendar.withColumn("served", F.when(week_has_rows, count))
-    weight = F.pow(F.lit(_LEVEL_DECAY), -week)
-    # A short history has its trend and its weekday pattern drawn towards none.
-    trust = F.count("served") / (F.count("served") + 7 * 8)
-    trend = 7 * _TREND_DAMPING * trust * F.coalesce(F.regr_slope("served", week), F.lit(0.0))
-    shares = [(F.sum(F.when(age % 7 == slot, count)) + 1) / (F.sum(count) + 7) for slot in reversed(range(7))]
-    return in_service.groupBy("channel").agg(
-        ((7 * F.sum(weight * count) - trend * F.sum(weight * week)) / F.sum(weight)).alias("level"),
+    in_service = F.sum(count).over(Window.partitionBy("channel", week)) > 0
+    calendar = _history(days, cutoff).withColumns({"share": (on_weekday + 1) / (in_all + 7), "in_service": in_service})
+
+    # A day stands for its share of a week, so the oldest week counts for as much of it as there is.
+    share = F.col("share")
+    weight = F.when(F.col("in_service"), memory * share)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    volume, spread = count / share, mean(week * week) - mean(week) ** 2
+    slope = F.when(spread > 1e-6, (mean(week * volume) - mean(week) * mean(volume)) / spread).otherwise(0.0)
+    trend = _TREND_DAMPING * slope * F.count(weight) / (F.count(weight) + 7 * 8)
+    return calendar.groupBy("channel").agg(
+        ((F.sum(recency * count) - trend * F.sum(recency * share * week)) / F.sum(recency * share)).alias("level"),
         trend.alias("trend"),
-        F.array(*shares).alias("shares"),
+        F.array(*[F.max(F.when(weekday == slot, share)) for slot in reversed(range(7))]).alias("shares"),
     )
 
 
@@ -51,7 +54,7 @@ def daily_volume(booked: DataFrame, cutoff: datetime.date, horizon_days: int = 2
     """The `forecast_count` of each channel for the days from `cutoff` on, beside the `actual_count`.
 
     The forecast is a weekly level that favours recent weeks, plus a damped linear trend, shared out by
-    weekday. It uses no row from the cutoff on. The transactions are scanned once, into daily counts.
+    weekday. It uses every row before the cutoff and none after. They are scanned once, into daily counts.
     """
     days = store(booked.groupBy("channel", date_of(F.col("transaction_timestamp")).alias("transaction_date")).count())
     ahead = F.col("ahead")

@@ -39,6 +39,6 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate quality rules learned from history, each with its effect on the feed."""
-    booked = archive.booked(spark, data_dir)
-    suggestions = rule_mining.suggest(booked)
-    return rule_mining.trial(suggestions, booked, archive.quarantined(spark, data_dir), archive.feed(spark, data_dir))
+    booked, quarantined = archive.booked(spark, data_dir), archive.quarantined(spark, data_dir)
+    suggestions = rule_mining.suggest(booked, quarantined)
+    return rule_mining.trial(suggestions, booked, quarantined, archive.feed(spark, data_dir))

@@ -1,16 +1,17 @@
 """Suggest quality rules from history, and try them on the feed before anyone turns them on.
 
-A candidate is something that nearly all booked rows obey. It is then counted on booked, quarantined and
-feed rows. One that is broken far more often in quarantine points at a fault that comes with others,
-and `newly_rejected` says what adding it to the gate would cost.
+A candidate is something that nearly all booked rows obey. Some come from the booked rows alone, and others
+from values and pairs of values that are typical of the quarantine. All are ranked by their lift: how much
+more often quarantined rows break them. `newly_rejected` says what adding one to the gate would cost.
 """
 
 import bisect
 import itertools
+import urllib.parse
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import read_amount
@@ -30,6 +31,9 @@ _TOLERATED_SHARE = 0.01
 _ESTABLISHED_SHARE = 0.005
 # A combination is suspiciously absent if independence would predict at least this many rows.
 _EXPECTED_ROWS = 20
+# From this lift on, breaking a candidate is typical of quarantined rows. It takes a few of them to say so.
+_TELLING_LIFT = 5
+_TELLING_ROWS = 3
 _AMOUNT_QUANTILES = (0.001, 0.999)
 
 
@@ -81,18 +85,26 @@ def _allowed_values(shares: dict[str, dict[str, float]]) -> Iterator[Suggestion]
             yield Suggestion("allowed_values", f"{name} is one of {', '.join(values)}", rule)
 
 
+def _code_of(value: str) -> str:
+    """A value as part of a rule's code, in which a semicolon or a line break has no place."""
+    return urllib.parse.quote(value, safe="")
+
+
+def _forbidden_combination(a: str, one: str, b: str, other: str) -> Suggestion:
+    traits, code = _traits(), f"{a.upper()}_{_code_of(one)}_WITH_{b.upper()}_{_code_of(other)}"
+    rule = rules.forbidden(code, (traits[a] == one) & (traits[b] == other))
+    return Suggestion("forbidden_combination", f"{a} {one} never comes with {b} {other}", rule)
+
+
 def _absent_combinations(cells: DataFrame, shares: dict[str, dict[str, float]], rows: int) -> Iterator[Suggestion]:
     established = {name: F.when(F.col(name).isin(*values), F.col(name)) for name, values in shares.items()}
     field_pairs = list(itertools.combinations(shares, 2))
     pairs = rows_of("fields", {f"{a} {b}": {"one": established[a], "other": established[b]} for a, b in field_pairs})
     seen = set(map(tuple, cells.select(pairs).distinct().collect()))
-    traits = _traits()
     for a, b in field_pairs:
         for one, other in itertools.product(sorted(shares[a]), sorted(shares[b])):
             if (f"{a} {b}", one, other) not in seen and shares[a][one] * shares[b][other] * rows >= _EXPECTED_ROWS:
-                code = f"{a.upper()}_{one}_WITH_{b.upper()}_{other}"
-                rule = rules.forbidden(code, (traits[a] == one) & (traits[b] == other))
-                yield Suggestion("forbidden_combination", f"{a} {one} never comes with {b} {other}", rule)
+                yield _forbidden_combination(a, one, b, other)
 
 
 def _established_shares(cells: DataFrame) -> dict[str, dict[str, float]]:
@@ -108,8 +120,40 @@ def _established_shares(cells: DataFrame) -> dict[str, dict[str, float]]:
     return shares
 
 
-def suggest(booked: DataFrame) -> list[Suggestion]:
-    """Learn candidates from one scan of the booked rows. Only established values and powers of ten are collected."""
+def _lift(in_quarantine: Column, quarantined_rows: Column | int, in_books: Column, booked_rows: Column | int) -> Column:
+    """The ratio of two rates. One booked row more is assumed to break the rule, so that it stays finite."""
+    return F.try_divide(in_quarantine, F.lit(quarantined_rows)) / ((in_books + 1) / (booked_rows + 1))
+
+
+def _patterns(cells: DataFrame, count: str) -> DataFrame:
+    """The rows with each `pattern`: a list of one or two traits with their values."""
+    parts = [F.struct(F.lit(name).alias("trait"), F.col(name).alias("value")) for name in _traits()]
+    patterns = F.array(*[F.array(*chosen) for size in (1, 2) for chosen in itertools.combinations(parts, size)])
+    found = cells.select(F.explode(patterns).alias("pattern"), "count")
+    filled = found.where(F.forall("pattern.value", lambda value: value != ""))
+    return filled.groupBy("pattern").agg(F.sum("count").alias(count))
+
+
+def _typical_of_quarantine(booked_cells: DataFrame, booked_rows: int, quarantined: DataFrame) -> Iterator[Suggestion]:
+    """Forbid what is established in quarantine and rare in the books. A pair counts only if neither part does."""
+    traits, rows = _traits(), quarantined.count()
+    held, booked = F.col("held"), F.coalesce("booked", F.lit(0))
+    cells = quarantined.groupBy(*[trait.alias(name) for name, trait in traits.items()]).count()
+    common = _patterns(cells, "held").where(held >= max(_TELLING_ROWS, _ESTABLISHED_SHARE * rows))
+    compared = common.join(_patterns(booked_cells, "booked"), "pattern", "left")
+    is_typical = (booked <= _TOLERATED_SHARE * booked_rows) & (_lift(held, rows, booked, booked_rows) >= _TELLING_LIFT)
+    typical = {tuple(map(tuple, row.pattern)) for row in compared.where(is_typical).collect()}
+    for pattern in sorted(typical):
+        if len(pattern) == 1:
+            [(name, value)] = pattern
+            rule = rules.forbidden(f"{name.upper()}_IS_{_code_of(value)}", traits[name] == value)
+            yield Suggestion("forbidden_value", f"{name} is never {value!r}", rule)
+        elif not any((part,) in typical for part in pattern):
+            yield _forbidden_combination(*pattern[0], *pattern[1])
+
+
+def suggest(booked: DataFrame, quarantined: DataFrame) -> list[Suggestion]:
+    """Learn candidates from both tables. Only values with an established share and powers of ten are collected."""
     traits = _traits()
     counts = {"rows": F.count("*")} | {f"missing_{name}": F.count_if(is_missing(F.col(name))) for name in FIELDS}
     keys = [*[trait.alias(name) for name, trait in traits.items()], _amount_limit().alias("amount_limit")]
@@ -119,19 +163,21 @@ def suggest(booked: DataFrame) -> list[Suggestion]:
     rows = sum(row.rows for row in by_limit)
     cells = summary.select(*traits, F.col("rows").alias("count"))
     shares = _established_shares(cells)
-    return [
+    suggestions = [
         *_required_fields(by_limit, rows),
         *_allowed_values(shares),
         *_amount_range(by_limit),
         *_absent_combinations(cells, shares, rows),
+        *_typical_of_quarantine(cells, rows, quarantined),
     ]
+    return list({suggestion.rule.code: suggestion for suggestion in suggestions}.values())
 
 
 def trial(suggestions: Sequence[Suggestion], booked: DataFrame, quarantined: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per candidate: how often each table breaks it, and whether to 'enforce' or only 'monitor' it.
+    """One row per candidate: how often each table breaks it, its `lift`, its `rank` by that, and the `advice`.
 
-    Each table is scanned once for all candidates. A rule is fit to enforce if it would newly reject at
-    most the tolerated share of the feed.
+    That is 'enforce' if breaking it is typical of the quarantine and it would newly reject at most the
+    tolerated share of the feed, else 'monitor'. Each table is scanned once for all candidates.
     """
 
     def counts(rows: DataFrame, source: Column) -> DataFrame:
@@ -163,9 +209,11 @@ def trial(suggestions: Sequence[Suggestion], booked: DataFrame, quarantined: Dat
         figures.append(F.try_divide(summed("violations", *names), summed("rows", *names)).alias(f"{table}_rate"))
     newly_rejected = summed("violations", "clean feed")
     affordable = newly_rejected <= _TOLERATED_SHARE * summed("rows", *sources_of["feed"])
-    advice = F.when(affordable, "enforce").otherwise("monitor")
+    lift = _lift(*[summed(column, table) for table in ("quarantined", "booked") for column in ("violations", "rows")])
+    advice = F.when(affordable & (lift >= _TELLING_LIFT), "enforce").otherwise("monitor")
     return (
         sources.select("source", "rows", rows_of("rule_code", candidates))
         .groupBy("rule_code", "rule_kind", "description")
-        .agg(*figures, newly_rejected.alias("newly_rejected"), advice.alias("advice"))
+        .agg(*figures, newly_rejected.alias("newly_rejected"), lift.alias("lift"), advice.alias("advice"))
+        .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("lift"), "rule_code")))
     )
