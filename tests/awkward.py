@@ -152,12 +152,23 @@ def _tables(seed: int) -> dict[str, list[dict]]:
         "booked_transactions": _booked(draws),
         "quarantined_transactions": quarantined + quarantined[:40],
         "column_checks": [{"check_id": number, **check} for number, check in enumerate(checks)],
+        "delivery_controls": [
+            {
+                "control_id": number,
+                "feed_date": draws.feed_date(),
+                "batch_no": draws.randrange(2),
+                "row_count": draws.mostly([draws.randrange(200)], [None]),
+                "amount_total": draws.mostly([draws.amount()], [None]),
+            }
+            for number in range(20)
+        ],
     }
 
 
 def write_archive(folder: Path, seed: int = 1, empty: bool = False) -> str:
-    """Write the five tables, or with `empty` only their schemas, and return the folder."""
-    schemas = [schema.FEED, schema.LINES, schema.BOOKED, schema.QUARANTINED, schema.COLUMN_CHECKS]
+    """Write the six tables, or with `empty` only their schemas, and return the folder."""
+    schemas = [schema.FEED, schema.LINES, schema.BOOKED, schema.QUARANTINED]
+    schemas += [schema.COLUMN_CHECKS, schema.DELIVERY_CONTROLS]
     for (name, rows), columns in zip(_tables(seed).items(), schemas):
         table = pa.Table.from_pylist([] if empty else rows, to_arrow_schema(columns))
         pq.write_table(table, folder / f"{name}.parquet")

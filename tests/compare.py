@@ -6,7 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_transactions", "feed_lines", "booked_transactions", "quarantined_transactions", "column_checks")
+TABLES = (
+    "raw_transactions",
+    "feed_lines",
+    "booked_transactions",
+    "quarantined_transactions",
+    "column_checks",
+    "delivery_controls",
+)
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 

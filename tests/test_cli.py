@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import HEADER, csv_line
+from tests.rows import HEADER, booked, column, csv_line
 from txnlake.catalog import all_queries
 from txnlake.cli import main
 from txnlake.plans.books import Books
+from txnlake.plans.daily_loads import CLEAN, DailyWarehouse
 from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.schema import CLEAN_TABLE
@@ -49,6 +50,7 @@ def test_all_ways_through_the_gate_keep_the_same_rows(spark, inbox, tmp_path, mo
 
 def test_the_built_and_the_merged_fact_table_agree(spark, inbox, tmp_path):
     assert run("--namespace", "marts", "models", inbox, tmp_path / "built") == 0
+    assert run("--namespace", "marts", "dictionary", tmp_path / "built") == 0
     assert run("merge-facts", inbox, tmp_path / "merged") == 0
     merged = IncrementalFacts(spark, str(tmp_path / "merged")).read()
     assert merged.count() == spark.table("marts.fct_transactions").count()
@@ -60,6 +62,30 @@ def test_the_books_grow_by_a_merge_and_a_replay(spark, inbox, tmp_path, small_ar
     assert sorted(actions) == [("inserted",), ("released",), ("unchanged",)]
 
 
+def test_the_scheduled_run_fails_before_it_loads_a_bad_feed(spark, inbox, tmp_path):
+    assert run("stage", "resume", inbox, tmp_path / "work", tmp_path / "staged", "--max-failure-rate", 0.01) == 1
+    assert not spark.catalog.tableExists(Warehouse(spark, str(tmp_path / "staged")).name_of(CLEAN_TABLE))
+
+
+def test_files_with_just_the_eight_fields_are_loaded_day_by_day(spark, tmp_path):
+    for day, ids in {"2026-01-01": "ab", "2026-01-02": "bcd"}.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "feed.csv").write_text("\r\n".join([HEADER, *map(csv_line, ids)]), newline="")
+        assert run("daily", tmp_path / day, tmp_path / "daily", "--day", day, "--max-failure-rate", 0.5) == 0
+        assert run("merge-facts", tmp_path / day, tmp_path / "facts") == 0
+    assert run("books", tmp_path / "books", "--merge", tmp_path / "2026-01-02") == 0
+    assert run("withdraw", tmp_path / "daily", "2026-01-01") == 0
+    assert column(DailyWarehouse(spark, str(tmp_path / "daily")).tables.read(CLEAN), "transaction_id") == list("bcd")
+    assert column(IncrementalFacts(spark, str(tmp_path / "facts")).read(), "copies", "arrival_seq") == [1, 2, 1, 1]
+    assert Books(spark, str(tmp_path / "books")).transactions().count() == 3
+
+
+def test_compaction_prints_the_folders_that_it_gave_up(spark, tmp_path, capsys):
+    booked(spark, {}).write.parquet(str(tmp_path / "rows"))
+    assert run("compact", tmp_path / "monthly", "--append", tmp_path / "rows") == 0
+    assert capsys.readouterr().out.strip().endswith("part=2026-01-01")
+
+
 def test_an_audit_fails_once_a_file_comes_twice(spark, tmp_path, caplog):
     folder = tmp_path / "inbox"
     folder.mkdir()

@@ -8,13 +8,15 @@ import pytest
 from tests.compare import assert_same_rows, tuples
 from tests.rows import HEADER, NOON, booked, column, csv_line, feed, pairs, quarantined
 from txnlake.models import facts
+from txnlake.models.dictionary import data_dictionary
+from txnlake.operators.assertions import ChecksFailed
 from txnlake.plans import etl, lean_analysis, loads, model_build, report_pack
 from txnlake.plans.books import Books
 from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import StagedRun, StageNotReady
 from txnlake.quality.conformance import UnreadableValue
-from txnlake.schema import CLEAN_TABLE, REJECTED_TABLE
+from txnlake.schema import CLEAN_TABLE, FIELDS, REJECTED_TABLE
 from txnlake.sources import archive, text_files
 from txnlake.sources.batch_table import BatchTable
 from txnlake.sources.database import Database
@@ -81,6 +83,19 @@ def test_a_strict_run_stops_before_it_touches_the_tables(inbox, warehouse):
     assert column(warehouse.table(CLEAN_TABLE), "transaction_id") == ["a", "d"]
 
 
+def test_an_empty_or_bad_feed_leaves_the_tables_as_they_were(inbox, tmp_path, warehouse):
+    etl.run(str(inbox), warehouse, guard=etl.Guard(max_failure_rate=0.6))
+    (tmp_path / "nothing").mkdir()
+    (tmp_path / "nothing" / "_SUCCESS").touch()
+    for load in (etl.run, model_build.load):
+        with pytest.raises(ChecksFailed, match="delivery_present"):
+            load(str(tmp_path / "nothing"), warehouse)
+    (inbox / "3.csv").write_text("\n".join([HEADER, *[csv_line("e")] * 3]))
+    with pytest.raises(ChecksFailed, match="failure_rate"):
+        etl.run(str(inbox), warehouse, guard=etl.Guard(max_failure_rate=0.6))
+    assert column(warehouse.table(CLEAN_TABLE), "transaction_id") == ["a", "d"]
+
+
 def test_a_staged_run_resumes_without_redoing_finished_stages(inbox, tmp_path, warehouse):
     run = StagedRun(str(inbox), str(tmp_path / "work"), warehouse)
     with pytest.raises(StageNotReady):
@@ -108,7 +123,27 @@ def test_failing_model_checks_are_reported_and_remove_nothing(spark, inbox, ware
     built = tuples(warehouse.table(facts.FACT_TABLE))
     model_build.build(warehouse)
     assert_same_rows(tuples(warehouse.table(facts.FACT_TABLE)), built)
-    assert len(built) == spark.sql(f"SELECT * FROM {facts.STAGING_VIEW}").count() == 5
+    assert len(built) == spark.sql(f"SELECT * FROM {warehouse.name_of(facts.STAGING_VIEW)}").count() == 5
+
+
+def test_published_models_are_found_by_others_and_the_view_follows_a_reload(spark, inbox, tmp_path, warehouse):
+    neighbour = Warehouse(spark, str(tmp_path / "neighbour"))
+    for target in (warehouse, neighbour):
+        model_build.load_feed(feed(spark, {}), target)
+    model_build.build(warehouse)
+    (inbox / "3.csv").write_text(f"{HEADER}\r\nshort,ACC1\r\n{csv_line('e')},surplus\r\n", newline="")
+    model_build.load(str(inbox), warehouse)
+    assert neighbour.table(facts.STAGING_VIEW).count() == 1
+
+    reopened = Warehouse(spark.newSession(), warehouse.root.path, "a_new_catalog")
+    for namespace in (warehouse.namespace, reopened.namespace):
+        entries = tuples(data_dictionary(spark.newSession(), namespace))
+        assert len(entries) == 24 and all(entry[-1] for entry in entries)
+        assert sorted(entry[:-1] for entry in entries if entry[1] == "amount") == [
+            ("fct_transactions", "amount", "table", "double", 1, 0),
+            ("raw_transactions", "amount", "table", "string", 6, 1),
+            ("stg_transactions", "amount", "view", "double", 5, 1),
+        ]
 
 
 def test_the_lean_analysis_overwrites_its_results(spark, inbox, tmp_path):
@@ -116,6 +151,7 @@ def test_the_lean_analysis_overwrites_its_results(spark, inbox, tmp_path):
         analysis = lean_analysis.run(spark, str(inbox), str(tmp_path / "out"))
     assert list(analysis.funnel.values()) == [5, 4, 4, 1, 0, 80]
     assert column(analysis.clean_rows, "transaction_id") == ["a", "b", "c", "d"]
+    assert analysis.clean_rows.columns == ["arrival_seq", *FIELDS]
     assert analysis.channel_summary.first() == ("MOBILE", 3, Decimal("15043.51"), Decimal("5014.50"))
     assert pairs(analysis.top_accounts, "account_id", "rank") == {"ACC100001": 1, "NULL": 2}
 
@@ -158,6 +194,13 @@ def test_a_merge_that_is_stopped_or_repeated_gives_the_same_books(spark, tmp_pat
         assert pairs(books.quarantined(), "transaction_id", "reject_reason") == {"undated": "INVALID_TIMESTAMP;"}
 
 
+def test_the_quarantine_keeps_amounts_as_sent_and_rows_that_only_share_a_number(spark, tmp_path):
+    books = Books(spark, str(tmp_path))
+    books.merge_feed(feed(spark, {"transaction_type": "DEPOSIT", "amount": "-0.004"}))
+    books.merge_feed(feed(spark, {"status": "LOST", "amount": "12,50"}))
+    assert pairs(books.quarantined(), "amount_text", "amount") == {"-0.004": 0, "12,50": None}
+
+
 def test_a_replay_moves_one_row_per_id_and_a_second_moves_none(spark, tmp_path, monkeypatch):
     repairable = {"transaction_id": "q", "channel": "\tonline "}
     books = Books(spark, str(tmp_path))
@@ -184,13 +227,29 @@ def test_a_backfill_only_adds_files_and_only_once(spark, tmp_path):
     dated.backfill(late)
     after = files()
     assert before.items() <= after.items()
-    touched = {path.parent.name for path in after.keys() - before}
-    assert touched == {"transaction_date=2026-01-05", "transaction_date=2020-02-29"}
+    touched = {path.relative_to(tmp_path).parts[0] for path in after.keys() - before}
+    assert touched == {"_txnlake", "transaction_date=2026-01-05", "transaction_date=2020-02-29"}
     dated.backfill(late)
     assert files() == after
     assert column(dated.read(), "transaction_id") == ["b1", "b2", "t1", "t2"]
 
 
+def test_a_backfill_that_stops_before_listing_its_ids_adds_no_row_twice(spark, tmp_path, monkeypatch):
+    dated = DatedStore(spark, str(tmp_path))
+    dated.start_from(booked(spark, {}))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_writing(patch, "ids")
+        dated.backfill(feed(spark, {}))
+    dated.backfill(feed(spark, {}, {}))
+    assert column(dated.read(), "transaction_id") == ["b1", "t1", "t2"]
+
+
+def test_a_second_delivery_for_a_day_is_merged_and_a_repeated_one_reported(spark, tmp_path):
+    merged, first, second = IncrementalFacts(spark, str(tmp_path)), feed(spark, {}), feed(spark, {}, first=2)
+    assert [merged.merge(delivery) for delivery in (first, second, second)] == [0, 0, 1]
+    assert pairs(merged.read(), "transaction_id", "copies") == {"t1": 1, "t2": 1}
+
+
 def test_merging_deliveries_in_any_order_equals_a_rebuild(spark, tmp_path, awkward_archive, monkeypatch):
     rows = archive.feed(spark, awkward_archive)
     days = column(rows.select("feed_date").distinct(), "feed_date")

@@ -1,5 +1,6 @@
 """Files, tables and databases. All file contents are made up, and the damaged ones damaged on purpose."""
 
+import csv
 import datetime as dt
 import gzip
 import random
@@ -12,13 +13,13 @@ from pyspark.sql.types import StructType
 from tests.compare import assert_same_rows, tuples
 from tests.rows import HEADER, column, csv_line, pairs, table
 from txnlake import scratch
-from txnlake.folders import OwnedFolder
+from txnlake.folders import OwnedFolder, replaceable
 from txnlake.quality import files, gate
 from txnlake.quality.report import QualityReport
 from txnlake.sources import synthetic, text_files
 from txnlake.sources.batch_table import BatchTable
 from txnlake.sources.database import Database
-from txnlake.sources.deliveries import read_deliveries, read_lines
+from txnlake.sources.deliveries import HiddenFiles, read_deliveries, read_feed, read_lines
 from txnlake.sources.parquet import replace_parquet
 from txnlake.sources.warehouse import Warehouse
 
@@ -112,14 +113,41 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
 def test_a_feed_without_arrival_numbers_is_numbered_by_place(spark, tmp_path, ending):
     lines = [HEADER, csv_line("first", status='"two\nlines"'), csv_line("second")]
     (tmp_path / "feed.csv").write_text(ending.join(lines) + ending, newline="")
-    rows = text_files.read_feed(spark, str(tmp_path))
+    rows = read_feed(spark, str(tmp_path / "feed.csv"), str(tmp_path / "aside"), multi_line=True)
     assert column(rows, "status", "arrival_seq") == ["two\nlines", "COMPLETED"]
     assert set(column(rows, "transaction_timestamp")) == {"2026-01-05T12:00:00"}
 
 
+def test_values_may_span_lines_and_splits_and_the_first_copy_still_wins(spark_at_scale, tmp_path):
+    draws = random.Random(12)
+    statuses = ["".join(draws.choices('ab",\r\n', k=draws.randint(1, 30))) for _ in range(500)]
+    with open(tmp_path / "feed.csv", "w", newline="") as file:
+        file.write('status,transaction_id,currency\nstray"quote,0\n')
+        csv.writer(file).writerows((status, number % 250, status) for number, status in enumerate(statuses))
+    spark_at_scale.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = read_feed(spark_at_scale, str(tmp_path / "feed.csv"), str(tmp_path / "aside"), multi_line=True)
+    finally:
+        spark_at_scale.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows.inputFiles()) > 10
+    found = gate.tag(rows).orderBy("arrival_seq").collect()
+    assert [row.status for row in found] == [row.currency for row in found] == statuses
+    assert ["DUPLICATE" in row.reject_reason for row in found] == [False] * 250 + [True] * 250
+    assert pairs(spark_at_scale.read.parquet(str(tmp_path / "aside")), "line_no", "line_text") == {2: 'stray"quote,0'}
+
+
+def test_files_that_spark_would_skip_are_named(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", "day [1]/.c.csv", "_SUCCESS", ".a.csv.crc"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    with pytest.raises(HiddenFiles, match=r"read _b.csv, day \[1\]/.c.csv in"):
+        read_deliveries(spark, str(tmp_path))
+
+
 def test_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(f"{HEADER}\n{csv_line('t1')}\n")
-    types = dict(text_files.read_inferred(spark, str(tmp_path)).dtypes)
+    delivered = read_deliveries(spark, str(tmp_path))
+    types = dict(files.typed_table(delivered, delivered.headers.first().file_name).dtypes)
     assert (types["amount"], types["status"]) == ("double", "string")
     assert types["transaction_timestamp"].startswith("timestamp")
 
@@ -132,6 +160,17 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("name", ["notes0.txt", "part-time staff.txt", "budget=final.xlsx", "day=1/notes.txt"])
+def test_one_foreign_file_among_thousands_is_noticed(spark, tmp_path, name):
+    (tmp_path / "day=1").mkdir()
+    for number in range(3000):
+        (tmp_path / f"part-{number:05}-c000.parquet").touch()
+    replaceable(spark, str(tmp_path))
+    (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match=name):
+        replaceable(spark, str(tmp_path))
+
+
 def test_a_scope_removes_its_own_tables_and_nothing_else(spark, tmp_path):
     outside = scratch.store(spark.range(3))
     with scratch.scratch_scope(spark):
@@ -150,8 +189,30 @@ def test_warehouse_tables_are_found_again_from_their_folder(spark, tmp_path):
     assert later.table("numbers").count() == spark.sql(f"SELECT * FROM {later.name_of('numbers')}").count() == 3
 
 
-def test_the_latest_batch_of_a_key_wins_before_and_after_compaction(spark, tmp_path):
-    keyed = BatchTable(spark, str(tmp_path), StructType.fromDDL(KEYED), ["key"], compact_after=3)
+def test_a_load_that_fails_midway_leaves_all_tables_as_they_were(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for rows in (1, 2, 3):
+        warehouse.rebuild_all({"one": spark.range(rows), "other": spark.range(rows)})
+    failing = spark.range(4).select(F.when(F.col("id") == 3, F.raise_error("made-up failure")).otherwise(1).alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.rebuild_all({"one": spark.range(9), "other": failing})
+    for reader in (warehouse, Warehouse(spark, str(tmp_path), "after_a_failure")):
+        assert reader.table("one").count() == reader.table("other").count() == 3
+
+
+def test_looking_up_keys_in_buckets_shuffles_only_the_keys(spark_at_scale, tmp_path):
+    stored = BatchTable(spark_at_scale, str(tmp_path / "it's 100%"), StructType.fromDDL(KEYED), lookup_by=["key"])
+    for batch in range(2):
+        stored.write(batch, table(spark_at_scale, KEYED, [(key, batch) for key in [None, *map(str, range(100))]]))
+    found = stored.read_keys(table(spark_at_scale, KEYED, [("7", 0), (None, 0), ("absent", 0)]))
+    assert_same_rows(tuples(found), [("7", 0), ("7", 1), (None, 0), (None, 1)])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FileScan parquet")] and "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("lookup_by", [[], ["key"]])
+def test_the_latest_batch_of_a_key_wins_before_and_after_compaction(spark, tmp_path, either_join, lookup_by):
+    keyed = BatchTable(spark, str(tmp_path), StructType.fromDDL(KEYED), ["key"], compact_after=3, lookup_by=lookup_by)
     expected = {}
     for batch, changes in enumerate([{"a": 1, None: 1}, {"a": 2, "b": 2}, {None: 3, "b": 3}, {"c": 4}, {"a": 5}]):
         keyed.write(batch, table(spark, KEYED, list(changes.items())))

@@ -5,13 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.rows import NOON, booked, column, feed, pairs
-from txnlake.schema import BOOKED
+from tests.rows import HEADER, NOON, booked, column, csv_line, feed, pairs
+from txnlake.schema import BOOKED, FEED
 from txnlake.session import SHUFFLE_PARTITIONS
-from txnlake.sources import text_files
+from txnlake.sources.parquet import stream_parquet
 from txnlake.streaming.bursts import AccountBursts
 from txnlake.streaming.channel_windows import ChannelWindows
 from txnlake.streaming.gated import DailyKpis, FeedIngest, HighValueAlerts, QualityMonitor
+from txnlake.streaming.inbox import Inbox
 from txnlake.streaming.settlement import PendingOutcomes
 
 
@@ -28,21 +29,14 @@ class Rig:
         return self.job_type(self.spark, str(self.root))
 
     def run(self):
-        if self.job_type is AccountBursts:
-            stream = self.spark.readStream.schema(BOOKED).parquet(str(self.inbox / "*"))
-        else:
-            stream = text_files.stream_feed(self.spark, str(self.inbox))
-        query = self.job.start(stream)
+        columns = BOOKED if self.job_type is AccountBursts else FEED
+        query = self.job.start(stream_parquet(self.spark, str(self.inbox), columns))
         query.awaitTermination()
         return query
 
     def drop_in(self, rows):
         self.deliveries += 1
-        path = str(self.inbox / str(self.deliveries))
-        if self.job_type is AccountBursts:
-            rows.coalesce(1).write.parquet(path)
-        else:
-            text_files.write_csv(rows.coalesce(1), path)
+        rows.coalesce(1).write.parquet(str(self.inbox / str(self.deliveries)))
 
     def deliver(self, *changes):
         rows = feed(self.spark, *changes, first=self.rows + 1)
@@ -86,6 +80,39 @@ def test_ingest_remembers_rejected_ids_and_ignores_a_repeated_delivery(rig):
     assert column(ingest.job.clean.read(), "day_of_week") == ["Monday"] * 4
 
 
+def test_the_senders_own_files_are_ingested_once_even_across_a_crash(spark, tmp_path):
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    inbox, job = Inbox(spark, str(folder), str(tmp_path / "read")), FeedIngest(spark, str(tmp_path / "job"))
+    (folder / "b [é+].csv").write_text(f"{HEADER}\r\n{csv_line('x')}\r\n\r\nbro\"ken\r\n", newline="")
+    (folder / "a.csv").write_text("status,transaction_id\nNA,y\n")
+    assert inbox.run(job.start) == []
+
+    (folder / "0.csv").write_text(f"{HEADER}\n{csv_line('y')}\n{csv_line('z')}")
+    (folder / "_late.csv").write_text(HEADER)
+    inbox.start().awaitTermination()
+    for commit in ("1", ".1.crc"):
+        (tmp_path / "read" / "checkpoint" / "commits" / commit).unlink(missing_ok=True)
+    for _ in range(2):
+        assert inbox.run(job.start) == ["_late.csv"]
+    rows = job.rows().orderBy("arrival_seq").select("file_name", "line_no", "transaction_id", "reject_reason")
+    assert rows.collect() == [
+        ("a.csv", 2, "y", "MISSING_ACCOUNT_ID;MISSING_TIMESTAMP;INVALID_STATUS;INVALID_CHANNEL;"),
+        ("b [é+].csv", 2, "x", None),
+        ("0.csv", 2, "y", "DUPLICATE_TRANSACTION_ID;"),
+        ("0.csv", 3, "z", None),
+    ]
+    assert inbox.malformed.read().collect() == [("b [é+].csv", 4, 'bro"ken')]
+
+
+def test_a_file_dropped_in_twice_before_one_batch_alerts_once(spark, rig):
+    alerts = rig(HighValueAlerts)
+    for _ in range(2):
+        alerts.drop_in(feed(spark, {"amount": "20000"}))
+    alerts.run()
+    assert pairs(alerts.job.read(), "arrival_seq", "account_alert_no") == {1: 1}
+
+
 def test_a_late_row_restates_its_day_once(rig):
     kpis = rig(DailyKpis)
     kpis.deliver({"amount": "1.00"}, at(days=1) | {"amount": "oops"})

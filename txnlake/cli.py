@@ -8,20 +8,23 @@ import datetime
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnlake.catalog import all_queries
-from txnlake.folders import Location
+from txnlake.models.dictionary import data_dictionary
 from txnlake.operators.assertions import ChecksFailed, require_passed, run_checks
 from txnlake.plans import etl, lean_analysis, loads, model_build, report_pack
 from txnlake.plans.books import Books
+from txnlake.plans.compaction import FILE_ROWS, MonthlyStore
+from txnlake.plans.daily_loads import DailyWarehouse
 from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import STAGES, StagedRun
 from txnlake.quality import files
 from txnlake.quality.conformance import UnreadableValue
 from txnlake.quality.report import MAX_FAILURE_RATE
-from txnlake.schema import BOOKED, CLEAN_TABLE, FEED, REJECTED_TABLE
+from txnlake.schema import BOOKED, CLEAN_TABLE, REJECTED_TABLE
 from txnlake.scratch import store
 from txnlake.session import build_session
 from txnlake.sources import archive, deliveries, synthetic, text_files
@@ -31,6 +34,7 @@ from txnlake.sources.warehouse import Warehouse
 from txnlake.streaming.bursts import AccountBursts
 from txnlake.streaming.channel_windows import ChannelWindows
 from txnlake.streaming.gated import DailyKpis, FeedIngest, HighValueAlerts, QualityMonitor
+from txnlake.streaming.inbox import Inbox
 from txnlake.streaming.settlement import PendingOutcomes
 
 STREAM_JOBS = {
@@ -42,10 +46,17 @@ STREAM_JOBS = {
     "pending-outcomes": PendingOutcomes,
     "account-bursts": AccountBursts,
 }
+_SECONDS_BETWEEN_LOOKS = 300
 
 log = logging.getLogger(__name__)
 
 
+def _read_feed(spark: SparkSession, args: argparse.Namespace, first_arrival: int = 1) -> DataFrame:
+    """The files in `args.feed`. Their malformed lines go under `args.root`, to a folder that readers of it skip."""
+    malformed = f"{args.root}/_txnlake/{deliveries.MALFORMED_FOLDER}/{datetime.datetime.now():%Y%m%d-%H%M%S}"
+    return deliveries.read_feed(spark, args.feed, malformed, args.multi_line, first_arrival)
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """write a made-up feed with typical defects as CSV files"""
     feed = synthetic.generate_feed(spark, args.rows, args.last_day, seed=args.seed)
@@ -56,40 +67,69 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """check delivered CSV files for missing columns, malformed lines and redeliveries, before loading them"""
     lines = store(deliveries.read_lines(spark, args.feed))
     parsed = deliveries.parse(lines)
-    parsed.set_malformed_aside(f"{args.output}/{etl.MALFORMED_FOLDER}")
+    parsed.set_malformed_aside(f"{args.output}/{deliveries.MALFORMED_FOLDER}")
     audit = replace_parquet(files.audit(parsed).join(files.redeliveries(lines), "file_name"), f"{args.output}/files")
     require_passed(run_checks(audit, files.delivery_checks()))
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate delivered CSV files and replace the clean and rejected tables"""
-    if not Location(spark, args.feed).names(limit=1):
-        raise ChecksFailed({"delivery_present": 1})
-    report = etl.run(args.feed, Warehouse(spark, args.warehouse, args.namespace), strict=args.strict)
+    warehouse = Warehouse(spark, args.warehouse, args.namespace)
+    guard = etl.Guard(args.max_failure_rate if args.hold else None)
+    report = etl.run(args.feed, warehouse, strict=args.strict, guard=guard, multi_line=args.multi_line)
     if report.failure_rate > args.max_failure_rate:
         raise ChecksFailed({"failure_rate": report.failed_records})
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """run one stage of the daily run, or all that are unfinished"""
-    run = StagedRun(args.feed, args.work, Warehouse(spark, args.warehouse, args.namespace))
+    warehouse = Warehouse(spark, args.warehouse, args.namespace)
+    run = StagedRun(args.feed, args.work, warehouse, etl.Guard(args.max_failure_rate), args.multi_line)
     if args.stage == "resume":
         run.resume()
     else:
         run.run_stage(args.stage)
 
 
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """add the deliveries since the last run to the daily warehouse, and hold back the bad ones"""
+    warehouse = DailyWarehouse(spark, args.root)
+    feed = _read_feed(spark, args, warehouse.next_arrival())
+    warehouse.load(feed.withColumn("feed_date", F.lit(args.day)) if args.day else feed, args.max_failure_rate, args.day)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """take some days' deliveries out of the daily warehouse, and release the rows rejected as their duplicates"""
+    DailyWarehouse(spark, args.root).withdraw(args.days)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """rewrite the small files of the monthly store, and print the folders that are no longer needed"""
+    monthly = MonthlyStore(spark, args.root)
+    if args.append:
+        monthly.append(spark.read.parquet(args.append))
+    monthly.compact(args.file_rows)
+    print(*monthly.tables.unused_folders(), sep="\n")
+
+
 def _models(spark: SparkSession, args: argparse.Namespace) -> None:
     """load the feed as a table, build the staging and fact models, and check them"""
     warehouse = Warehouse(spark, args.warehouse, args.namespace)
-    if args.only in (None, "load"):
-        model_build.load(args.feed, warehouse)
-    if args.only in (None, "build"):
+    if args.only is None:
+        require_passed(model_build.run(args.feed, warehouse, multi_line=args.multi_line))
+    elif args.only == "load":
+        model_build.load(args.feed, warehouse, multi_line=args.multi_line)
+    elif args.only == "build":
         model_build.build(warehouse)
-    if args.only in (None, "check"):
+    else:
         require_passed(model_build.check(warehouse))
 
 
+def _dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """show the types, counts and descriptions of the relations that the models publish"""
+    data_dictionary(spark, Warehouse(spark, args.warehouse, args.namespace).namespace).show(100, truncate=False)
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """clean a feed the lean way, summarise it by channel and rank its accounts"""
     analysis = lean_analysis.run(spark, args.feed, args.output)
@@ -113,8 +153,8 @@ def _books(spark: SparkSession, args: argparse.Namespace) -> None:
     books = Books(spark, args.root)
     if args.start_from:
         books.start_from(archive.booked(spark, args.start_from), archive.quarantined(spark, args.start_from))
-    if args.merge:
-        books.merge_feed(text_files.read_csv(spark, args.merge, FEED))
+    if args.feed:
+        books.merge_feed(_read_feed(spark, args))
     if args.replay:
         log.info("released %d rows", books.replay_quarantine().count())
 
@@ -124,22 +164,28 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     dated = DatedStore(spark, args.root)
     if args.start_from:
         dated.start_from(archive.booked(spark, args.start_from))
-    dated.backfill(text_files.read_feed(spark, args.feed))
+    dated.backfill(_read_feed(spark, args))
 
 
 def _merge_facts(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge new deliveries into the incremental fact table"""
-    IncrementalFacts(spark, args.root).merge(text_files.read_csv(spark, args.feed, FEED))
+    facts = IncrementalFacts(spark, args.root)
+    facts.merge(_read_feed(spark, args, facts.next_arrival()))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a streaming job on the files that appear in a folder"""
     job = STREAM_JOBS[args.job](spark, args.root)
     if isinstance(job, AccountBursts):
-        rows = stream_parquet(spark, args.inbox, BOOKED)
-    else:
-        rows = text_files.stream_feed(spark, args.inbox)
-    job.start(rows, args.every).awaitTermination()
+        job.start(stream_parquet(spark, args.inbox, BOOKED), args.every).awaitTermination()
+        return
+    inbox = Inbox(spark, args.inbox, f"{args.root}/inbox", args.numbered, args.multi_line)
+    if args.every:
+        running = [inbox.start(args.every), job.start(inbox.feed(), args.every)]
+        while not any(query.awaitTermination(_SECONDS_BETWEEN_LOOKS) for query in running):
+            inbox.unread_files()
+    elif unread := inbox.run(job.start):
+        raise ChecksFailed({"files_readable": len(unread)})
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -166,27 +212,42 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(folder, help="a folder")
         return added
 
+    def csv_command(*arguments, **choices: Sequence[str]) -> argparse.ArgumentParser:
+        added = command(*arguments, **choices)
+        added.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted values")
+        return added
+
     generate = command("generate", _generate, "output")
     generate.add_argument("--rows", type=int, default=20_000)
     generate.add_argument("--last-day", type=datetime.date.fromisoformat, default=datetime.date.today())
     generate.add_argument("--seed", type=int, default=42)
     command("audit", _audit, "feed", "output")
-    load = command("etl", _etl, "feed", "warehouse")
-    load.add_argument("--max-failure-rate", type=float, default=MAX_FAILURE_RATE, help="exit with 1 above this share")
+    load = csv_command("etl", _etl, "feed", "warehouse")
     load.add_argument("--strict", action="store_true", help="load nothing if any amount or time is unreadable")
-    command("stage", _stage, "feed", "work", "warehouse", stage=[*STAGES, "resume"])
-    command("models", _models, "feed", "warehouse").add_argument("--only", choices=["load", "build", "check"])
-    command("analyse", _analyse, "feed", "output")
+    load.add_argument("--hold", action="store_true", help="load nothing if the failure rate is too high")
+    stage = csv_command("stage", _stage, "feed", "work", "warehouse", stage=[*STAGES, "resume"])
+    daily = csv_command("daily", _daily, "feed", "root")
+    daily.add_argument("--day", type=datetime.date.fromisoformat, help="take all files for this day's delivery")
+    for gated in (load, stage, daily):
+        gated.add_argument("--max-failure-rate", type=float, default=MAX_FAILURE_RATE, help="exit with 1 above this")
+    command("withdraw", _withdraw, "root").add_argument("days", nargs="+", type=datetime.date.fromisoformat)
+    compact = command("compact", _compact, "root")
+    compact.add_argument("--append", metavar="PARQUET", help="first add these booked rows")
+    compact.add_argument("--file-rows", type=int, default=FILE_ROWS)
+    csv_command("models", _models, "feed", "warehouse").add_argument("--only", choices=["load", "build", "check"])
+    command("dictionary", _dictionary, "warehouse")
+    csv_command("analyse", _analyse, "feed", "output")
     command("reports", _reports, "warehouse")
     command("publish", _publish, "warehouse")
-    books = command("books", _books, "root")
+    books = csv_command("books", _books, "root")
     books.add_argument("--start-from", metavar="ARCHIVE")
-    books.add_argument("--merge", metavar="FEED")
+    books.add_argument("--merge", dest="feed")
     books.add_argument("--replay", action="store_true")
-    command("backfill", _backfill, "feed", "root").add_argument("--start-from", metavar="ARCHIVE")
-    command("merge-facts", _merge_facts, "feed", "root")
-    stream = command("stream", _stream, "inbox", "root", job=list(STREAM_JOBS))
+    csv_command("backfill", _backfill, "feed", "root").add_argument("--start-from", metavar="ARCHIVE")
+    csv_command("merge-facts", _merge_facts, "feed", "root")
+    stream = csv_command("stream", _stream, "inbox", "root", job=list(STREAM_JOBS))
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--numbered", action="store_true", help="take the order from the files' column arrival_seq")
     query = command("query", _query, "archive", name=sorted(all_queries()))
     query.add_argument("--output", help="store the whole result in this Parquet folder")
     commands.add_parser("queries", help="list the ready-made queries").set_defaults(run=None)
@@ -204,7 +265,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("txnlake").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ChecksFailed, UnreadableValue) as failure:
+    except (ChecksFailed, UnreadableValue, deliveries.HiddenFiles) as failure:
         log.error("%s", failure)
         return 1
     return 0

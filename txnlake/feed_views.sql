@@ -20,6 +20,26 @@ file_records AS (
     FROM split_lines JOIN file_headers USING (file_name)
     WHERE NOT is_header AND line_text <> ''
 ),
+file_types AS (
+    WITH names AS (
+        SELECT file_name, generate_subscripts(header, 1)::INT AS column_position, unnest(header) AS column_name
+        FROM file_headers
+    ), cells AS (
+        SELECT file_name, generate_subscripts(fields, 1)::INT AS column_position, nullif(unnest(fields), '') AS text
+        FROM file_records WHERE NOT is_malformed
+    )
+    SELECT file_name, column_position, column_name,
+        CASE WHEN bool_and(regexp_full_match(text, '[+-]?\d{1,18}')) THEN 'integer'
+            WHEN bool_and(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                AND coalesce(isfinite(try_cast(text AS DOUBLE)), false)) FILTER (text IS NOT NULL) THEN 'double'
+            WHEN bool_and(regexp_full_match(text, ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)? *')
+                AND coalesce(year(try_cast(trim(text) AS TIMESTAMP)) > 0, false)) FILTER (text IS NOT NULL)
+                THEN 'timestamp'
+            ELSE 'string' END AS inferred_type,
+        count(text) AS value_count
+    FROM names LEFT JOIN cells USING (file_name, column_position)
+    GROUP BY file_name, column_position, column_name
+),
 -- The feed three ways: as archived, as read from its own CSV export, and as delivered in files.
 texts AS NOT MATERIALIZED (
     SELECT 'archive' AS source, * FROM feed_text

@@ -1,14 +1,21 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import json
+import re
+import uuid
 from dataclasses import dataclass
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-# Enough entries to tell a table from somebody's folder. A table can have a million, each a call into the JVM.
-_ENTRIES_INSPECTED = 1000
+# What Spark's writers and this library's markers are called, and what writers and uploaders leave beside data.
+_OUTPUT_NAME = re.compile(r"part-\d+-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|_txnlake")
+_HOUSEKEEPING_NAME = re.compile(r"_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|_spark_metadata")
+
+
+def literal_pattern(path: str) -> str:
+    """A glob that matches just `path`, whatever characters it has."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 @dataclass(frozen=True)
@@ -34,12 +41,33 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
-    def names(self, limit: int | None = None) -> list[str]:
-        """The names of a folder's entries, or of any `limit` of them, sorted; none if it does not exist."""
-        files, path = self._resolve()
-        if not files.exists(path):
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths inside this folder that a glob matches, relative to it.
+
+        They come out of the JVM in one piece, since a table can have a million files.
+        """
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        found = self._resolve()[0].globStatus(hadoop.Path(f"{literal_pattern(self.path)}/{pattern}"))
+        if not found:
             return []
-        return sorted(entry.getPath().getName() for entry in islice(files.listStatus(path), limit))
+        listed = self.spark._jvm.scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(found))
+        paths = listed.mkString("\0")
+        return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths.split("\0"))
+
+    def names(self) -> list[str]:
+        """The sorted names of a folder's entries; none if it does not exist."""
+        return self.matches("*")
+
+    def descendants(self) -> list[str]:
+        """The relative paths of all files and folders at any depth."""
+        found, pattern = [], "*"
+        while level := self.matches(pattern):
+            found, pattern = found + level, f"{pattern}/*"
+        return found
+
+    def is_folder(self) -> bool:
+        files, path = self._resolve()
+        return files.isDirectory(path)
 
     def make_folder(self) -> None:
         files, path = self._resolve()
@@ -95,12 +123,48 @@ class OwnedFolder(Location):
             files.delete(path, True)
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """A small JSON document that changes all at once. Each version is a new file, so the history stays."""
+
+    folder: Location
+
+    def read(self) -> dict:
+        """The latest version; empty if there is none."""
+        versions = self.folder.matches("*.json")
+        return (self.folder / versions[-1]).read_json() if versions else {}
+
+    def write(self, content: dict) -> None:
+        """Add a version. There is one writer at a time."""
+        draft = self.folder / f"{uuid.uuid4().hex}.draft"
+        draft.write_json(content)
+        latest = max((int(name.removesuffix(".json")) for name in self.folder.matches("*.json")), default=0)
+        draft.move_to(self.folder / f"{latest + 1:010}.json")
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
     """Return `path` if it is absent, empty or an earlier Spark output, and refuse it otherwise.
 
-    Spark's overwrite mode empties its target, so a mistyped path must not get that far.
+    Spark's overwrite mode empties its target, so a mistyped path must not get that far. Every entry counts.
     """
-    for name in Location(spark, path).names(_ENTRIES_INSPECTED):
-        if not (name.startswith(("part-", "_SUCCESS", "_temporary", ".spark-staging")) or "=" in name):
-            raise FileExistsError(f"{path} holds '{name}', which no earlier run wrote; not replacing it")
+    folder = Location(spark, path)
+    if folder.exists() and not folder.is_folder():
+        raise FileExistsError(f"{path} is a file; not replacing it")
+    entries = folder.descendants()
+    parents = {entry.rpartition("/")[0] for entry in entries}
+    for entry in entries:
+        steps = entry.split("/")
+        if not any(map(_OUTPUT_NAME.fullmatch, steps)):
+            if "=" not in steps[-1] or not (entry in parents or (folder / entry).is_folder()):
+                raise FileExistsError(f"{path} holds '{entry}', which no earlier run wrote; not replacing it")
     return path
+
+
+def hidden_entries(spark: SparkSession, path: str) -> list[str]:
+    """What lies under `path` that Spark's readers skip for its leading `_` or `.`, but may hold data."""
+    hidden = []
+    for entry in Location(spark, path).descendants():
+        *above, name = entry.split("/")
+        if name[0] in "_." and not _HOUSEKEEPING_NAME.fullmatch(name) and not any(step[0] in "_." for step in above):
+            hidden.append(entry)
+    return hidden

@@ -46,6 +46,17 @@ def read_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
+def read_amount_sql(column: str) -> str:
+    """`read_amount` as SQL, for views."""
+    number = f"try_cast({column} AS DOUBLE)"
+    return f"CASE WHEN {column} RLIKE r'{_NUMBER}' AND abs({number}) <= {sys.float_info.max}D THEN {number} END"
+
+
+def read_time_sql(column: str) -> str:
+    """`read_time` as SQL, for views."""
+    return f"CASE WHEN {column} RLIKE r'{_TIME}' THEN try_cast({column} AS TIMESTAMP_NTZ) END"
+
+
 def is_unreadable(text: Column, value: Column) -> Column:
     """True if there is text, but `value`, which was read from it, is null."""
     return text.isNotNull() & (text != "") & value.isNull()

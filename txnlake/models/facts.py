@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.money import is_negative_deposit
+from txnlake.functions.parsing import read_amount_sql, read_time_sql
 from txnlake.functions.text import blank_to_null, trim_upper
 from txnlake.models.enrich import typed, with_derived_fields
 from txnlake.operators import assertions
@@ -15,6 +16,7 @@ from txnlake.operators.assertions import Check
 from txnlake.operators.dedup import keep_first
 from txnlake.schema import CHANNELS, FIELDS, STATUSES
 
+FEED_TABLE = "raw_transactions"
 STAGING_VIEW = "stg_transactions"
 FACT_TABLE = "fct_transactions"
 
@@ -45,10 +47,28 @@ def staging(feed: DataFrame) -> DataFrame:
     return keep_first(rows, ["transaction_id"], earliest_dated_first())
 
 
-def publish_staging(feed: DataFrame, view: str = STAGING_VIEW) -> DataFrame:
-    """Make the staging model available to SQL under a name, and read it by that name."""
-    staging(feed).createOrReplaceTempView(view)
-    return feed.sparkSession.table(view)
+def staging_select(table: str) -> str:
+    """`staging` of the named feed table as SQL, which is the form in which a catalog keeps a view."""
+    return f"""
+        WITH standardised AS (
+            SELECT arrival_seq,
+                   nullif(transaction_id, '') AS transaction_id,
+                   nullif(trim(account_id), '') AS account_id,
+                   nullif(transaction_type, '') AS transaction_type,
+                   upper(trim(nullif(channel, ''))) AS channel,
+                   {read_amount_sql("amount")} AS amount,
+                   nullif(currency, '') AS currency,
+                   upper(trim(nullif(status, ''))) AS status,
+                   {read_time_sql("transaction_timestamp")} AS transaction_timestamp
+            FROM {table}
+        ), ranked AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY transaction_id ORDER BY transaction_timestamp NULLS LAST, arrival_seq
+            ) AS place
+            FROM standardised
+        )
+        SELECT arrival_seq, {", ".join(FIELDS)} FROM ranked WHERE place = 1
+    """
 
 
 def is_complete() -> Column:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.models import facts, history, lean
+from txnlake.models import dictionary, facts, history, lean
 from txnlake.models.enrich import enrich
 from txnlake.operators.assertions import require_passed
+from txnlake.schema import FEED
 from txnlake.scratch import scratch_path, store
 from txnlake.sources import archive
 from txnlake.sources.warehouse import Warehouse
@@ -17,7 +18,9 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the staging view: one standardised row per transaction id."""
-    return facts.publish_staging(archive.feed(spark, data_dir))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.attach(facts.FEED_TABLE, archive.table_path(data_dir, "raw_transactions"), FEED)
+    return dictionary.publish_staging(warehouse)
 
 
 def model_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from txnlake.scratch import Sized
 
 FIRST_ARRIVAL = "_first_arrival"
 COPIES = "copies"
+# As a key's first arrival, this makes all of its rows repeats.
+BEFORE_ANY_ARRIVAL = -(2**63)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:

@@ -15,7 +15,7 @@ def _file_of(query: Callable) -> Traversable:
 
 def has_plain_sql(query: Callable) -> bool:
     """Whether SQL can state the query's result. It cannot for estimates, samples and fitted models."""
-    return _file_of(query).is_file()
+    return "." in query.__module__ and _file_of(query).is_file()
 
 
 def plain_sql(query: Callable) -> str:

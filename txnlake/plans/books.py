@@ -22,7 +22,7 @@ from txnlake.sources.batch_table import BatchTable
 
 _ID = ["transaction_id"]
 _CLEAN = table_of(**BOOKED_FIELDS, merge_action=T.StringType())
-_QUARANTINE = table_of(**REJECTED_FIELDS, feed_date=T.DateType(), arrival_seq=T.LongType())
+_QUARANTINE = table_of(**REJECTED_FIELDS, feed_date=T.DateType(), arrival_seq=T.LongType(), amount_text=T.StringType())
 
 
 class Books:
@@ -34,7 +34,7 @@ class Books:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._clean = BatchTable(spark, f"{root}/clean", _CLEAN, _ID)
+        self._clean = BatchTable(spark, f"{root}/clean", _CLEAN, _ID, lookup_by=_ID)
         self._quarantine = BatchTable(spark, f"{root}/quarantine", _QUARANTINE)
         self._markers = Location(spark, root) / "changes"
 
@@ -47,7 +47,7 @@ class Books:
         return self._clean.read(self.changes_made())
 
     def quarantined(self) -> DataFrame:
-        """The rows that are held back, with their reasons."""
+        """The rows that are held back, with their reasons and, if a merge held them, the `amount_text` as sent."""
         return self._quarantine.read(self.changes_made())
 
     def start_from(self, booked: DataFrame, quarantined: DataFrame | None = None) -> None:
@@ -66,8 +66,13 @@ class Books:
         """
         tagged = rules.tag_reasons(feed, [*gate.row_rules(), *gate.booking_rules()])
         changes = merge_changes(as_booked(rules.accepted(tagged)), self._clean.read_keys(feed, self.changes_made()))
-        already_held = self.quarantined().where(F.col("arrival_seq").isNotNull())
-        unusable = rules.rejected(tagged).join(already_held, ["feed_date", "arrival_seq"], "anti")
+        sent = F.struct("feed_date", "arrival_seq", "amount_text", *[name for name in FIELDS if name != "amount"])
+        already_held = self.quarantined().where(F.col("arrival_seq").isNotNull()).select(sent.alias("held"))
+        unusable = rules.rejected(tagged).withColumn("amount_text", F.col("amount"))
+        # The calendar bounds the broadcast, which keeps the rows held on other days out of the shuffle.
+        days = F.broadcast(feed.select("feed_date").distinct())
+        already_held = already_held.join(days, F.col("held.feed_date") == F.col("feed_date"), "semi")
+        unusable = unusable.join(already_held, sent == F.col("held"), "anti")
         self._change(
             lambda batch: self._clean.write(batch, changes),
             lambda batch: self._quarantine.write(batch, unusable.withColumn("amount", read_money(F.col("amount")))),
@@ -80,7 +85,7 @@ class Books:
         """
         # Quarantined rows have no key, so they are numbered, and stored for the numbers to hold.
         held = store(self.quarantined().withColumn("row_no", F.monotonically_increasing_id()))
-        released = store(releasable(held, self.transactions()))
+        released = store(releasable(held, self._clean.read_keys(held, self.changes_made())))
         self._change(
             lambda batch: self._clean.write(batch, released.withColumn("merge_action", F.lit("released"))),
             lambda batch: self._quarantine.replace(batch, held.join(released, "row_no", "anti")),

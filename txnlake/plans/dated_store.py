@@ -14,15 +14,21 @@ from txnlake.operators.dedup import keep_first
 from txnlake.operators.rules import passes
 from txnlake.quality import gate
 from txnlake.schema import BOOKED_FIELDS, FIELDS, table_of
+from txnlake.scratch import scratch_scope, store
 from txnlake.session import shuffle_width
+from txnlake.sources.batch_table import BatchTable
 from txnlake.sources.parquet import write_parquet
 
+_ID = ["transaction_id"]
 _STORED = table_of(**BOOKED_FIELDS, is_backfilled=T.BooleanType(), transaction_date=T.DateType())
 
 
 @dataclass(frozen=True)
 class DatedStore:
-    """Transactions in `path/transaction_date=YYYY-MM-DD`, sorted by account within each file."""
+    """Transactions in `path/transaction_date=YYYY-MM-DD`, sorted by account within each file.
+
+    A bucketed list of the stored ids lies beside them, so a backfill neither reads nor moves the stored rows.
+    """
 
     spark: SparkSession
     path: str
@@ -43,9 +49,26 @@ class DatedStore:
         ranges = dated.repartitionByRange(shuffle_width(self.spark), F.hash("transaction_date"), *layout)
         return ranges.sortWithinPartitions(*layout)
 
+    @property
+    def _ids(self) -> BatchTable:
+        columns = table_of(transaction_id=T.StringType())
+        return BatchTable(self.spark, f"{self.path}/_txnlake/ids", columns, lookup_by=_ID)
+
+    def _begun(self, batch: int) -> Location:
+        return Location(self.spark, f"{self.path}/_txnlake/begun-{batch}")
+
+    def _list_ids_if_behind(self) -> int:
+        """List the stored ids anew if a change was cut short before it listed its own. Returns the next batch."""
+        batch = self._ids.next_batch()
+        if batch == 0 or self._begun(batch).exists():
+            self._ids.replace(batch, self.read())
+            return batch + 1
+        return batch
+
     def start_from(self, booked: DataFrame) -> None:
         """Replace the whole store with booked rows."""
         write_parquet(self._laid_out(booked, False), self.path, ["transaction_date"])
+        self._ids.replace(0, booked)
 
     def backfill(self, feed: DataFrame) -> None:
         """Add the feed's clean rows that have an id and a readable time, each under its own date.
@@ -54,10 +77,16 @@ class DatedStore:
         repeated, or was cut short, adds exactly what is missing.
         """
         Location(self.spark, self.path).make_folder()
-        first_copies = keep_first(feed.where(F.col("transaction_id") != ""), ["transaction_id"], ["arrival_seq"])
-        clean = first_copies.where(passes([*gate.row_rules(), *gate.booking_rules()]))
-        missing = as_booked(clean.join(self.read(), "transaction_id", "anti"))
-        self._laid_out(missing, True).write.parquet(self.path, mode="append", partitionBy="transaction_date")
+        batch = self._list_ids_if_behind()
+        with scratch_scope(self.spark):
+            first_copies = keep_first(feed.where(F.col("transaction_id") != ""), _ID, ["arrival_seq"])
+            clean = first_copies.where(passes([*gate.row_rules(), *gate.booking_rules()]))
+            missing = store(as_booked(clean.join(self._ids.read_keys(feed), _ID, "anti")))
+            if missing.isEmpty():
+                return
+            self._begun(batch).touch()
+            self._laid_out(missing, True).write.parquet(self.path, mode="append", partitionBy="transaction_date")
+            self._ids.write(batch, missing)
 
     def summary(self) -> DataFrame:
         """Per date: the rows that the store started with, those added since, and the total of both."""

@@ -2,56 +2,66 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnlake.models.enrich import enrich
 from txnlake.operators import rules
-from txnlake.operators.rules import REASON, Rule
+from txnlake.operators.assertions import ChecksFailed
+from txnlake.operators.rules import Rule
 from txnlake.quality import conformance, gate
 from txnlake.quality.report import MAX_FAILURE_RATE, QualityReport
 from txnlake.schema import CLEAN_TABLE, REJECTED_TABLE
-from txnlake.scratch import scratch_scope
+from txnlake.scratch import scratch_scope, store
 from txnlake.session import run_together
 from txnlake.sources import text_files
-from txnlake.sources.deliveries import read_deliveries
+from txnlake.sources.deliveries import MALFORMED_FOLDER, read_deliveries
 from txnlake.sources.warehouse import Warehouse
 
 QUARANTINE_FOLDER = "quarantine_csv"
-MALFORMED_FOLDER = "malformed_lines"
 
 log = logging.getLogger(__name__)
 
 
-def log_report(report: QualityReport, max_failure_rate: float = MAX_FAILURE_RATE) -> None:
-    """Log the quality counts of a run, with a warning if too many of its records failed."""
-    log.info("quality report\n%s", report.text)
-    if report.failure_rate > max_failure_rate:
-        log.warning("the failure rate of %.3f is above the limit of %.3f", report.failure_rate, max_failure_rate)
+@dataclass(frozen=True)
+class Guard:
+    """What a feed must meet to replace the warehouse's tables. By default it only must have a record."""
+
+    max_failure_rate: float | None = None
+    allow_empty: bool = False
+
+    def require_records(self, records: int) -> None:
+        """Raise `ChecksFailed` if there are none, unless that is allowed."""
+        if records == 0 and not self.allow_empty:
+            raise ChecksFailed({"delivery_present": 1})
+
+    def check(self, report: QualityReport) -> None:
+        """Log the quality counts of a feed, and raise `ChecksFailed` if it must not be loaded."""
+        log.info("quality report\n%s", report.text)
+        self.require_records(report.total_records)
+        if self.max_failure_rate is not None and report.failure_rate > self.max_failure_rate:
+            raise ChecksFailed({"failure_rate": report.failed_records})
+        if report.failure_rate > MAX_FAILURE_RATE:
+            log.warning("the failure rate of %.3f is above the usual limit", report.failure_rate)
 
 
 def load_feed(
-    feed: DataFrame, warehouse: Warehouse, added_rules: Sequence[Rule] = (), arrival: str = "arrival_seq"
+    feed: DataFrame,
+    warehouse: Warehouse,
+    added_rules: Sequence[Rule] = (),
+    arrival: str = "arrival_seq",
+    guard: Guard = Guard(),
 ) -> QualityReport:
-    """Validate a text feed, replace both warehouse tables and export the rejected rows as CSV.
+    """Validate a text feed, replace both warehouse tables together and export the rejected rows as CSV.
 
-    The export and the report are made from the stored tables, so they say what was really loaded.
+    The rows are tagged once, and the guard sees their counts before any table changes.
     """
-    tagged = gate.tag(feed, added_rules, arrival)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.rebuild(CLEAN_TABLE, enrich(rules.accepted(tagged))),
-        lambda: warehouse.rebuild(REJECTED_TABLE, gate.quarantine_rows(tagged)),
-    )
-    rejected = warehouse.table(REJECTED_TABLE)
-    reasons = rejected.select(REASON).unionAll(warehouse.table(CLEAN_TABLE).select(F.lit("")))
-    report, _ = run_together(
-        warehouse.spark,
-        lambda: QualityReport.of(rules.count_tagged(reasons), [*gate.CODES, *(rule.code for rule in added_rules)]),
-        lambda: text_files.write_csv(rejected, warehouse.path_of(QUARANTINE_FOLDER)),
-    )
-    log_report(report)
+    tagged = store(gate.tag(feed, added_rules, arrival))
+    report = QualityReport.of(rules.count_tagged(tagged), [*gate.CODES, *(rule.code for rule in added_rules)])
+    guard.check(report)
+    warehouse.rebuild_all({CLEAN_TABLE: enrich(rules.accepted(tagged)), REJECTED_TABLE: gate.quarantine_rows(tagged)})
+    text_files.write_csv(warehouse.table(REJECTED_TABLE), warehouse.path_of(QUARANTINE_FOLDER))
     return report
 
 
@@ -61,19 +71,26 @@ def run(
     added_rules: Sequence[Rule] = (),
     sequence_column: str | None = None,
     strict: bool = False,
+    guard: Guard = Guard(),
+    multi_line: bool = False,
 ) -> QualityReport:
     """Load all files under `folder` as one feed, replacing what an earlier run loaded.
 
-    Each file is read by its own header. Malformed records are set aside first; every other record ends
-    in the clean table, or with all its reasons in the rejected table and the quarantine CSV. Records
-    count in the order of their files' paths and their lines, or of the sender's `sequence_column`.
+    Each file is read by its own header. Malformed records are set aside; every other record ends in the
+    clean table, or with all its reasons in the rejected table and the quarantine CSV. Records count in
+    the order of their files' paths and their lines, or of the sender's `sequence_column`.
 
-    An unreadable amount or time is loaded as null. With `strict` it stops the run instead, before
-    either table is touched.
+    An unreadable amount or time is loaded as null, and with `strict` stops the run. A run that is stopped
+    by that, by the guard or by any failure leaves both tables as they were.
     """
     with scratch_scope(warehouse.spark):
-        deliveries = read_deliveries(warehouse.spark, folder, sequence_column)
-        records = deliveries.extract(warehouse.path_of(MALFORMED_FOLDER)).drop("file_name")
+        deliveries = read_deliveries(warehouse.spark, folder, sequence_column, multi_line)
+        records = deliveries.records().drop("file_name")
         if strict:
             conformance.require_readable(records, "line_seq")
-        return load_feed(records, warehouse, added_rules, "line_seq")
+        _, report = run_together(
+            warehouse.spark,
+            lambda: deliveries.set_malformed_aside(warehouse.path_of(MALFORMED_FOLDER)),
+            lambda: load_feed(records, warehouse, added_rules, "line_seq", guard),
+        )
+        return report

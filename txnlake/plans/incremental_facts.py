@@ -1,16 +1,24 @@
 """Keep the fact table current delivery by delivery, with the same result as a full rebuild."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.models import facts
-from txnlake.operators.dedup import COPIES, collapse
+from txnlake.operators.dedup import COPIES, collapse, keep_first
+from txnlake.operators.joins import lookup
 from txnlake.schema import FIELDS, TYPED_FIELDS, table_of
+from txnlake.scratch import store
 from txnlake.sources.batch_table import BatchTable
 
 _ID = ["transaction_id"]
 _STAGED = table_of(arrival_seq=T.LongType(), **TYPED_FIELDS, copies=T.LongType())
+_DELIVERY = table_of(feed_date=T.DateType(), row_count=T.LongType(), checksum=T.DecimalType(38))
+_LAST_ARRIVAL = table_of(last_arrival=T.LongType())
+
+log = logging.getLogger(__name__)
 
 
 class IncrementalFacts:
@@ -21,28 +29,44 @@ class IncrementalFacts:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._staged = BatchTable(spark, f"{root}/facts", _STAGED, _ID)
-        self._deliveries = BatchTable(spark, f"{root}/deliveries", table_of(feed_date=T.DateType()))
+        self._staged = BatchTable(spark, f"{root}/facts", _STAGED, _ID, lookup_by=_ID)
+        self._deliveries = BatchTable(spark, f"{root}/deliveries", T.StructType([*_DELIVERY, *_LAST_ARRIVAL]))
 
     def read(self) -> DataFrame:
         """The fact table. `copies` is the number of feed rows with the id."""
         return self._staged.read().where(facts.is_reportable())
 
     def merged_deliveries(self) -> DataFrame:
-        """The `feed_date` of every delivery that the table reflects."""
+        """The `feed_date`, `row_count`, `checksum` and `last_arrival` of every delivery that the table reflects."""
         return self._deliveries.read(self._staged.next_batch())
 
-    def merge(self, feed: DataFrame) -> None:
-        """Apply any number of whole deliveries, in any order. Those merged before are ignored.
+    def next_arrival(self) -> int:
+        """Where to start numbering a feed whose sender does not, so that it comes after all merged rows."""
+        return (self.merged_deliveries().agg(F.max("last_arrival")).first()[0] or 0) + 1
+
+    def merge(self, feed: DataFrame) -> int:
+        """Apply any number of whole deliveries in any order, and return how many rows had been merged before.
+
+        A delivery is the rows of one `feed_date`, and of one `file_name` if the feed has that column. It is
+        skipped only if the same rows came on that day before, so a second file for a day is merged.
 
         The deliveries are noted first but count only once the rows are written, so a merge that stops
         in between is simply done again. Only the ids that occur in `feed` are written.
         """
         batch = self._staged.next_batch()
-        # The calendar bounds the broadcast: it has one row per day.
-        fresh = feed.join(F.broadcast(self.merged_deliveries()), "feed_date", "anti")
-        self._deliveries.write(batch, fresh.select("feed_date").distinct())
+        delivery = [name for name in ("feed_date", "file_name") if name in feed.columns]
+        checksum = F.sum(F.xxhash64(*FIELDS).cast("decimal(28)")).alias("checksum")
+        figures = F.count("*").alias("row_count"), checksum, F.max("arrival_seq").alias("last_arrival")
+        offered = store(feed.groupBy(*delivery).agg(*figures))
+        different = keep_first(offered, _DELIVERY.names, delivery)
+        new = store(different.join(self.merged_deliveries(), _DELIVERY.names, "anti"))
+        skipped = offered.join(new, delivery, "anti").agg(F.sum("row_count")).first()[0] or 0
+        if skipped:
+            log.warning("%d rows belong to deliveries that have been merged before", skipped)
+        self._deliveries.write(batch, new)
 
+        fresh = lookup(feed, new.select(*delivery), delivery, ["arrival_seq"], "semi") if skipped else feed
         arrived = facts.standardised(fresh.select("arrival_seq", *FIELDS, F.lit(1).alias(COPIES)))
         copies = arrived.unionByName(self._staged.read_keys(arrived, batch))
         self._staged.write(batch, collapse(copies, _ID, facts.earliest_dated_first()))
+        return skipped

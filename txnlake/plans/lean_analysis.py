@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from txnlake.functions.parsing import read_money
 from txnlake.models import lean
 from txnlake.reports import accounts, kpis
-from txnlake.scratch import scratch_scope
+from txnlake.schema import FIELDS
+from txnlake.scratch import scratch_scope, store
 from txnlake.session import run_together
-from txnlake.sources import text_files
+from txnlake.sources import deliveries
 from txnlake.sources.parquet import replace_parquet
 
 ROWS_FOLDER = "clean_transactions"
@@ -33,25 +34,27 @@ class Analysis:
     top_accounts: DataFrame
 
 
-def run(spark: SparkSession, folder: str, output: str, last_rank: int = 10) -> Analysis:
-    """Analyse the CSV files in `folder`, and overwrite three Parquet folders under `output`.
+def run(spark: SparkSession, folder: str, output: str, last_rank: int = 10, multi_line: bool = False) -> Analysis:
+    """Analyse the CSV files in `folder`, and overwrite the three results and the malformed lines under `output`.
 
-    The files are read and shuffled once. The funnel is counted while the kept rows are written.
+    The rows are shuffled once. The funnel is counted while the kept ones are stored.
     """
     funnel = Observation()
     with scratch_scope(spark):
-        # The rows keep their unrounded amount. Sums are taken over the amount in cents.
-        feed = text_files.read_feed(spark, folder).withColumn("money", read_money(F.col("amount")))
+        feed = deliveries.read_feed(spark, folder, f"{output}/{deliveries.MALFORMED_FOLDER}", multi_line)
+        # The rows keep their unrounded amount. Sums are taken over the amount in cents, which needs the text.
+        feed = feed.select("arrival_seq", *FIELDS, read_money(F.col("amount")).alias("money"))
         survivors = lean.survivors(feed).observe(funnel, *lean.funnel_figures())
-        kept = replace_parquet(survivors.where("is_kept").select(*feed.columns), f"{output}/{ROWS_FOLDER}")
-    log.info(_FUNNEL_LINE, funnel.get)
-
-    in_cents = kept.withColumn("amount", F.col("money"))
-    by_channel, leaders = kpis.channel_summary(in_cents), accounts.top_accounts_with_ties(in_cents, last_rank)
-    summary, top = run_together(
-        spark,
-        lambda: replace_parquet(by_channel, f"{output}/{SUMMARY_FOLDER}"),
-        lambda: replace_parquet(leaders, f"{output}/{TOP_ACCOUNTS_FOLDER}"),
-    )
+        kept = store(survivors.where("is_kept").select(*feed.columns))
+        log.info(_FUNNEL_LINE, funnel.get)
+
+        in_cents = kept.withColumn("amount", F.col("money"))
+        by_channel, leaders = kpis.channel_summary(in_cents), accounts.top_accounts_with_ties(in_cents, last_rank)
+        kept, summary, top = run_together(
+            spark,
+            lambda: replace_parquet(kept.drop("money"), f"{output}/{ROWS_FOLDER}"),
+            lambda: replace_parquet(by_channel, f"{output}/{SUMMARY_FOLDER}"),
+            lambda: replace_parquet(leaders, f"{output}/{TOP_ACCOUNTS_FOLDER}"),
+        )
     busiest_first = summary.orderBy(F.desc("transaction_count"), "channel")
     return Analysis(funnel.get, kept, busiest_first, top.orderBy("rank", "account_id"))

@@ -5,36 +5,45 @@ import logging
 from pyspark.sql import DataFrame
 
 from txnlake.models import facts
-from txnlake.models.facts import FACT_TABLE
-from txnlake.scratch import scratch_scope
-from txnlake.sources import text_files
+from txnlake.models.dictionary import DESCRIPTIONS, publish_staging
+from txnlake.models.enrich import without_empty_text
+from txnlake.models.facts import FACT_TABLE, FEED_TABLE, STAGING_VIEW
+from txnlake.plans.etl import Guard
+from txnlake.schema import FIELDS
+from txnlake.scratch import scratch_scope, store
+from txnlake.sources import deliveries
 from txnlake.sources.warehouse import Warehouse
 
-FEED_TABLE = "raw_transactions"
 VERDICT_TABLE = "check_verdicts"
 
 log = logging.getLogger(__name__)
 
 
-def load(folder: str, warehouse: Warehouse) -> None:
-    """Replace the feed table with the CSV files in `folder`, as text."""
-    with scratch_scope(warehouse.spark):
-        warehouse.rebuild(FEED_TABLE, text_files.read_feed(warehouse.spark, folder))
+def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the feed table with the rows as text, and publish the staging view of it."""
+    warehouse.rebuild(FEED_TABLE, without_empty_text(feed.select("arrival_seq", *FIELDS)), DESCRIPTIONS[FEED_TABLE])
+    publish_staging(warehouse)
 
 
-def staging_view(warehouse: Warehouse) -> DataFrame:
-    """Publish the staging view over the feed table. Being only a definition, it is made anew in each session."""
-    return facts.publish_staging(warehouse.table(FEED_TABLE))
+def load(folder: str, warehouse: Warehouse, guard: Guard = Guard(), multi_line: bool = False) -> None:
+    """`load_feed` from the CSV files in `folder`. Malformed lines are set aside."""
+    with scratch_scope(warehouse.spark):
+        feed = deliveries.read_feed(warehouse.spark, folder, warehouse.path_of(deliveries.MALFORMED_FOLDER), multi_line)
+        if not guard.allow_empty:
+            guard.require_records(len(feed.take(1)))
+        load_feed(feed, warehouse)
 
 
-def build(warehouse: Warehouse) -> None:
-    """Rebuild the fact table from the staging view."""
-    warehouse.rebuild(FACT_TABLE, facts.facts(staging_view(warehouse)))
+def build(warehouse: Warehouse, staged: DataFrame | None = None) -> None:
+    """Rebuild the fact table from the staging view, or from its rows `staged` if they have been read already."""
+    staged = warehouse.table(STAGING_VIEW) if staged is None else staged
+    warehouse.rebuild(FACT_TABLE, facts.facts(staged), DESCRIPTIONS[FACT_TABLE])
 
 
-def check(warehouse: Warehouse) -> DataFrame:
+def check(warehouse: Warehouse, staged: DataFrame | None = None) -> DataFrame:
     """Run the nine checks, then store, log and return their verdicts. A failure removes no row."""
-    warehouse.rebuild(VERDICT_TABLE, facts.check_models(staging_view(warehouse), warehouse.table(FACT_TABLE)))
+    staged = warehouse.table(STAGING_VIEW) if staged is None else staged
+    warehouse.rebuild(VERDICT_TABLE, facts.check_models(staged, warehouse.table(FACT_TABLE)))
     verdicts = warehouse.table(VERDICT_TABLE)
     for verdict in verdicts.collect():
         if verdict.passed:
@@ -44,8 +53,10 @@ def check(warehouse: Warehouse) -> DataFrame:
     return verdicts
 
 
-def run(folder: str, warehouse: Warehouse) -> DataFrame:
-    """All three steps. Returns the verdicts."""
-    load(folder, warehouse)
-    build(warehouse)
-    return check(warehouse)
+def run(folder: str, warehouse: Warehouse, guard: Guard = Guard(), multi_line: bool = False) -> DataFrame:
+    """All three steps, with the staging view evaluated once for the last two. Returns the verdicts."""
+    load(folder, warehouse, guard, multi_line)
+    with scratch_scope(warehouse.spark):
+        staged = store(warehouse.table(STAGING_VIEW))
+        build(warehouse, staged)
+        return check(warehouse, staged)

@@ -1,20 +1,27 @@
 """The batch jobs as trial runs on an archive folder: they write to scratch space and return what they stored."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import datetime
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.models.dictionary import data_dictionary
 from txnlake.models.facts import FACT_TABLE
+from txnlake.operators.assertions import ChecksFailed
 from txnlake.operators.ranking import consecutive_parts
 from txnlake.plans import lean_analysis, loads, model_build, report_pack
 from txnlake.plans.books import Books
+from txnlake.plans.compaction import FILE_ROWS, MonthlyStore
+from txnlake.plans.daily_loads import DailyWarehouse
 from txnlake.plans.dated_store import DatedStore
+from txnlake.plans.etl import Guard
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import StagedRun
+from txnlake.quality.report import MAX_FAILURE_RATE
 from txnlake.schema import BOOKED, CLEAN_TABLE, QUARANTINED, REJECTED_TABLE
-from txnlake.scratch import scratch_path, scratch_scope
+from txnlake.scratch import scratch_path, scratch_scope, store
 from txnlake.session import is_local
 from txnlake.sources import archive, text_files
 from txnlake.sources.database import Database
@@ -22,6 +29,8 @@ from txnlake.sources.warehouse import Warehouse
 
 # Lives inside the JVM, so only a session in local mode can use it.
 _TRIAL_DATABASE = "jdbc:derby:memory:txnlake;create=true"
+# A trial run has no earlier load to protect.
+_ANY_FEED = Guard(allow_empty=True)
 
 
 @contextmanager
@@ -42,8 +51,8 @@ def etl_staged_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     with _feed_as_csv(spark, data_dir) as folder:
         work_folder = scratch_path(spark, "stages")
-        StagedRun(folder, work_folder, warehouse).resume(through="validate")
-        StagedRun(folder, work_folder, warehouse).resume()
+        StagedRun(folder, work_folder, warehouse, _ANY_FEED, multi_line=True).resume(through="validate")
+        StagedRun(folder, work_folder, warehouse, _ANY_FEED, multi_line=True).resume()
     return warehouse.table(CLEAN_TABLE)
 
 
@@ -51,7 +60,7 @@ def model_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, build and check the staging and fact models, and return the fact table."""
     warehouse = _new_warehouse(spark)
     with _feed_as_csv(spark, data_dir) as folder:
-        model_build.run(folder, warehouse)
+        model_build.run(folder, warehouse, _ANY_FEED, multi_line=True)
     return warehouse.table(FACT_TABLE)
 
 
@@ -59,7 +68,7 @@ def lean_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lean analysis and return its stored channel summary."""
     output = scratch_path(spark, "analysis")
     with _feed_as_csv(spark, data_dir) as folder:
-        return lean_analysis.run(spark, folder, output).channel_summary
+        return lean_analysis.run(spark, folder, output, multi_line=True).channel_summary
 
 
 def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +122,40 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 3)
     for batch in range(batches):
         IncrementalFacts(spark, root).merge(feed.where(batch_of_row == batch))
     return IncrementalFacts(spark, root).read()
+
+
+def etl_guarded_daily_load(spark: SparkSession, data_dir: str, max_failure_rate: float = MAX_FAILURE_RATE) -> DataFrame:
+    """Load the feed's deliveries in date order, holding back the bad ones, and return the log of the days."""
+    warehouse = DailyWarehouse(spark, scratch_path(spark, "daily"))
+    # The signal is meant for a scheduler. Here the log says which days were held or empty.
+    with suppress(ChecksFailed):
+        warehouse.load(archive.feed(spark, data_dir), max_failure_rate)
+    return warehouse.run_log()
+
+
+def delivery_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[datetime.date] = (datetime.date(2026, 1, 15), datetime.date(2026, 2, 18)),
+) -> DataFrame:
+    """Load the whole feed, withdraw some days' deliveries, and return where each row was and is."""
+    warehouse = DailyWarehouse(spark, scratch_path(spark, "daily"))
+    warehouse.start_from(archive.feed(spark, data_dir))
+    warehouse.withdraw(days)
+    return warehouse.outcomes()
+
+
+def model_catalog_publish(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Publish the feed, its staging view and the fact table, and return their dictionary as others find it."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), namespace)
+    model_build.load_feed(archive.feed(spark, data_dir), warehouse)
+    model_build.build(warehouse)
+    return store(data_dictionary(spark.newSession(), warehouse.namespace), spark)
+
+
+def warehouse_compaction(spark: SparkSession, data_dir: str, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Store the booked rows in daily files, compact those by month, and return each row with its file."""
+    monthly = MonthlyStore(spark, scratch_path(spark, "monthly"))
+    monthly.append(archive.booked(spark, data_dir))
+    monthly.compact(file_rows)
+    return monthly.with_file_numbers()

@@ -1,6 +1,6 @@
 """Refresh the seven dashboard reports together, and publish them as warehouse tables."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from txnlake.functions.money import total
 from txnlake.reports import accounts, compliance, kpis
 from txnlake.schema import CLEAN_TABLE, MONEY, REJECTED_TABLE
 from txnlake.scratch import scratch_scope, store
-from txnlake.session import run_together
 from txnlake.sources.warehouse import Warehouse
 
 # Each report's table, and the column whose sum lets a reader reconcile it with the others.
@@ -51,12 +50,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def refresh(warehouse: Warehouse) -> DataFrame:
     """Replace all seven report tables from the two warehouse tables, and return their control totals.
 
-    Each input is looked up once, which fixes its list of files for all reports. A load that replaces
-    those files in the meantime fails the refresh; it cannot leave reports on different states.
+    Each input is looked up once, which fixes its list of files for all reports, and the reports are
+    switched over together. So they always show one state.
     """
     clean = warehouse.table(CLEAN_TABLE).withColumn("amount", F.col("amount").try_cast(MONEY))
     rejected = warehouse.table(REJECTED_TABLE)
     with scratch_scope(warehouse.spark):
-        reports = _reports(clean, rejected)
-        run_together(warehouse.spark, *[partial(warehouse.rebuild, name, rows) for name, rows in reports.items()])
+        warehouse.rebuild_all(_reports(clean, rejected))
     return control_totals(warehouse)

@@ -18,13 +18,13 @@ from txnlake.folders import Location
 from txnlake.functions.text import token_to_null
 from txnlake.models.enrich import enrich
 from txnlake.operators import rules
-from txnlake.plans.etl import log_report
+from txnlake.plans.etl import Guard
 from txnlake.quality import gate
 from txnlake.quality.report import QualityReport
 from txnlake.schema import CLEAN_TABLE, FIELDS, REJECTED_TABLE
-from txnlake.scratch import scratch_scope
-from txnlake.session import cached, run_together
-from txnlake.sources import text_files
+from txnlake.scratch import scratch_scope, store
+from txnlake.session import run_together
+from txnlake.sources import deliveries, text_files
 from txnlake.sources.warehouse import Warehouse
 
 STAGES = ("extract", "validate", "transform", "load")
@@ -36,11 +36,16 @@ class StageNotReady(RuntimeError):
 
 @dataclass(frozen=True)
 class StagedRun:
-    """One run of the CSV files in `feed_folder` into `warehouse`. Each run needs its own `work_folder`."""
+    """One run of the CSV files in `feed_folder` into `warehouse`. Each run needs its own `work_folder`.
+
+    Validation fails if the feed does not meet the `guard`, so that the later stages cannot start.
+    """
 
     feed_folder: str
     work_folder: str
     warehouse: Warehouse
+    guard: Guard = Guard()
+    multi_line: bool = False
 
     def finished(self) -> list[str]:
         """The stages that have succeeded on the current output of those before them."""
@@ -68,14 +73,16 @@ class StagedRun:
         self._manifest_file(stage).write_json({"attempt": uuid.uuid4().hex, "follows": follows, **outcome})
 
     def _extract(self) -> dict:
-        feed = text_files.read_feed(self.warehouse.spark, self.feed_folder)
-        return self._hand_over("extract", feed=feed.withColumns({name: token_to_null(F.col(name)) for name in FIELDS}))
+        malformed = self.warehouse.path_of(deliveries.MALFORMED_FOLDER)
+        feed = deliveries.read_feed(self.warehouse.spark, self.feed_folder, malformed, self.multi_line)
+        fields = [token_to_null(F.col(name)).alias(name) for name in FIELDS]
+        return self._hand_over("extract", feed=feed.select("arrival_seq", *fields))
 
     def _validate(self) -> dict:
-        with cached(gate.tag(self._take_over("extract", "feed"))) as tagged:
-            report = QualityReport.of(rules.count_tagged(tagged))
-            log_report(report)
-            tables = self._hand_over("validate", clean=rules.accepted(tagged), rejected=gate.quarantine_rows(tagged))
+        tagged = store(gate.tag(self._take_over("extract", "feed")))
+        report = QualityReport.of(rules.count_tagged(tagged))
+        self.guard.check(report)
+        tables = self._hand_over("validate", clean=rules.accepted(tagged), rejected=gate.quarantine_rows(tagged))
         return tables | {"report": asdict(report)}
 
     def _transform(self) -> dict:

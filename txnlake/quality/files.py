@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import is_integer, read_amount, read_time
+from txnlake.functions.text import empty_to_null
 from txnlake.operators import ordered
 from txnlake.operators.assertions import Check, no_rows
 from txnlake.operators.joins import lookup
 from txnlake.schema import FIELDS
 from txnlake.scratch import store
+from txnlake.sources.arrival import LINE_NO
 from txnlake.sources.deliveries import BLANK, HEADER, MALFORMED, SHORT, Deliveries, unquote
 
+_TYPES = ("integer", "double", "timestamp", "string")
+
 
 def audit(deliveries: Deliveries) -> DataFrame:
     """Per file: its records, its damaged and blank lines, and how its header differs from the standard one."""
@@ -37,13 +41,12 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
     """
     cells = deliveries.well_formed().select("file_name", F.posexplode("fields").alias("index", "field"))
     value = F.col("value")
-    types = ("integer", "double", "timestamp", "string")
     own_type = (
         F.when(value == "", None)
-        .when(is_integer(value), types.index("integer"))
-        .when(read_amount(value).isNotNull(), types.index("double"))
-        .when(read_time(value).isNotNull(), types.index("timestamp"))
-        .otherwise(types.index("string"))
+        .when(is_integer(value), _TYPES.index("integer"))
+        .when(read_amount(value).isNotNull(), _TYPES.index("double"))
+        .when(read_time(value).isNotNull(), _TYPES.index("timestamp"))
+        .otherwise(_TYPES.index("string"))
     )
     seen = (
         cells.withColumn("value", unquote(F.col("field")))
@@ -52,17 +55,52 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
         .agg(F.min("type").alias("lowest"), F.max("type").alias("highest"), F.count("type").alias("value_count"))
     )
     # Integers are doubles too. Any other mix of types is text.
-    agree = (F.col("lowest") == F.col("highest")) | (F.col("highest") == types.index("double"))
+    agree = (F.col("lowest") == F.col("highest")) | (F.col("highest") == _TYPES.index("double"))
     columns = deliveries.headers.select("file_name", F.posexplode("header").alias("index", "column_name"))
     return columns.join(seen, ["file_name", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("column_position"),
         "column_name",
-        F.when(agree, F.get(F.lit(list(types)), F.col("highest"))).otherwise("string").alias("inferred_type"),
+        F.when(agree, F.get(F.lit(list(_TYPES)), F.col("highest"))).otherwise("string").alias("inferred_type"),
         F.coalesce("value_count", F.lit(0)).alias("value_count"),
     )
 
 
+def _as_type(text: Column, inferred_type: str) -> Column:
+    readers = {"integer": lambda own: own.try_cast("long"), "double": read_amount, "timestamp": read_time}
+    return readers.get(inferred_type, empty_to_null)(text)
+
+
+def typed_values(deliveries: Deliveries) -> DataFrame:
+    """One row per usable record and column of its file, with the value in the column of its `inferred_type`.
+
+    Those are `integer_value`, `double_value`, `timestamp_value` and `string_value`, all null for a missing value.
+    """
+    column = F.struct("column_position", "column_name", "inferred_type")
+    layouts = infer_types(deliveries).groupBy("file_name").agg(F.collect_list(column).alias("columns"))
+    place = [name for name in ("line_seq", "file_name", LINE_NO) if name in deliveries.lines.columns]
+    records = lookup(deliveries.well_formed().select(*place, "fields"), layouts, ["file_name"], ["line_seq"], "inner")
+    cells = records.select(*place, "fields", F.inline("columns"))
+    text = unquote(F.get("fields", F.col("column_position") - 1))
+    values = {f"{name}_value": F.when(F.col("inferred_type") == name, _as_type(F.col("text"), name)) for name in _TYPES}
+    return cells.withColumn("text", text).withColumns(values).drop("fields", "text")
+
+
+def typed_table(deliveries: Deliveries, file_name: str) -> DataFrame:
+    """The usable records of one file as a table: `line_seq`, then its columns under their inferred types.
+
+    A column whose name is empty or came before gets its position appended to it.
+    """
+    is_own = F.col("file_name") == file_name
+    own = Deliveries(deliveries.headers.where(is_own), deliveries.lines.where(is_own))
+    columns = {"line_seq": F.col("line_seq")}
+    for _, position, name, inferred_type, _ in sorted(infer_types(own).collect()):
+        while not name or name.lower() in map(str.lower, columns):
+            name = f"{name}_{position}"
+        columns[name] = _as_type(unquote(F.get("fields", position - 1)), inferred_type)
+    return own.well_formed().select(*[value.alias(name) for name, value in columns.items()])
+
+
 def _fingerprint(digest: str) -> Column:
     """Aggregate: 240 bits that combine a column of SHA-256 digests, in any order."""
     words = [F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16, 31, 46)]

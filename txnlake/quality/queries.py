@@ -25,7 +25,7 @@ from txnlake.quality import (
 )
 from txnlake.quality.declared_checks import run_declared_checks
 from txnlake.schema import CHANNELS, FIELDS
-from txnlake.scratch import scratch_path
+from txnlake.scratch import scratch_path, store
 from txnlake.sources import archive, deliveries, text_files
 from txnlake.sources.parquet import write_parquet
 
@@ -77,6 +77,11 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.delivery_totals(gate.tag(archive.feed(spark, data_dir)))
 
 
+def sender_control_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's rows and value beside what its sender announced, with what differs."""
+    return reconciliation.against_controls(archive.feed(spark, data_dir), archive.delivery_controls(spark, data_dir))
+
+
 def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and value that each rule alone keeps out of the warehouse."""
     return reconciliation.rule_impact(gate.tag(archive.feed(spark, data_dir)))
@@ -92,7 +97,7 @@ def strict_cast_check(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed rows that fit the warehouse schema, and list every way in which the others do not."""
-    checked = conformance.check_schema(archive.feed(spark, data_dir))
+    checked = store(conformance.check_schema(archive.feed(spark, data_dir).drop("feed_date")))
     write_parquet(conformance.conforming_rows(checked), scratch_path(spark, "conforming"))
     return conformance.violations(checked)
 

@@ -1,4 +1,4 @@
-"""What the gate holds back, in rows and in money. Both reports take the result of `gate.tag`.
+"""What arrived and what the gate holds back, in rows and in money. `tagged` is the result of `gate.tag`.
 
 Amounts count in cents. A row whose amount cannot be booked is counted but adds no value.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.money import total
 from txnlake.functions.parsing import read_money
+from txnlake.operators.dedup import keep_first
 from txnlake.operators.reshape import rows_of
 from txnlake.operators.rules import REASON, has_code, rejected
 from txnlake.quality.gate import CODES
@@ -43,6 +44,37 @@ def delivery_totals(tagged: DataFrame) -> DataFrame:
     return _per_reason(tagged, ["feed_date"]).groupBy("feed_date").agg(*figures)
 
 
+def against_controls(feed: DataFrame, controls: DataFrame) -> DataFrame:
+    """Hold each delivery against the sender's control totals, which alone can show rows lost on the way.
+
+    The latest announcement of each batch counts. A day's announced figure is null if any batch leaves it
+    open. `finding` is the first that applies of 'not_announced', 'rows_lost', 'rows_gained', 'value_differs',
+    'unverifiable' and 'agreed'.
+    """
+
+    def sum_if_complete(column: str) -> Column:
+        return F.when(F.count(column) == F.count("*"), F.sum(column))
+
+    announced = keep_first(controls, ["feed_date", "batch_no"], [F.desc("control_id")]).groupBy("feed_date").agg(
+        F.count("*").alias("batches"),
+        sum_if_complete("row_count").alias("announced_rows"),
+        sum_if_complete("amount_total").cast(MONEY_TOTAL).alias("announced_value"),
+    )
+    money = read_money(F.col("amount"))
+    received = feed.groupBy("feed_date").agg(F.count("*").alias("rows"), total(money).alias("value"))
+    rows, value = F.coalesce("rows", F.lit(0)), F.coalesce("value", F.lit(0).cast(MONEY_TOTAL))
+    finding = (
+        F.when(F.col("batches").isNull(), "not_announced")
+        .when(rows < F.col("announced_rows"), "rows_lost")
+        .when(rows > F.col("announced_rows"), "rows_gained")
+        .when(value != F.col("announced_value"), "value_differs")
+        .when(F.col("announced_rows").isNull() | F.col("announced_value").isNull(), "unverifiable")
+        .otherwise("agreed")
+    )
+    both = announced.join(received, "feed_date", "full")
+    return both.withColumns({"received_rows": rows, "received_value": value, "finding": finding}).drop("rows", "value")
+
+
 def rule_impact(tagged: DataFrame, codes: Sequence[str] = CODES) -> DataFrame:
     """Per rule, its `violations`, and the rows and value that it alone keeps out of the warehouse.
 

@@ -43,6 +43,8 @@ DERIVED_FIELDS = {
     "is_weekend": T.BooleanType(),
     "is_high_value": T.BooleanType(),
 }
+# Where a record was delivered.
+ORIGIN_FIELDS = {"file_name": T.StringType(), "line_no": T.LongType()}
 
 # The feed as it arrived. `arrival_seq` is unique, and lower is earlier.
 FEED = table_of(arrival_seq=T.LongType(), feed_date=T.DateType(), **TEXT_FIELDS)
@@ -58,6 +60,10 @@ COLUMN_CHECKS = table_of(
     check_kind=T.StringType(),
     accepted=T.ArrayType(T.StringType()),
 )
+# What the sender says it sent, batch by batch. Of the records for one day and batch, the highest id counts.
+DELIVERY_CONTROLS = table_of(
+    control_id=T.LongType(), feed_date=T.DateType(), batch_no=T.LongType(), row_count=T.LongType(), amount_total=MONEY
+)
 
 # The two warehouse tables and their declared columns.
 CLEAN_TABLE = "transactions_clean"

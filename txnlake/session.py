@@ -1,16 +1,16 @@
 """Session helpers. The library runs on any session; `build_session` is what the command line uses."""
 
 import contextvars
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_ACTIONS_AT_ONCE = 8
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,16 +46,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The tail of one job then overlaps with the start of the next instead of leaving executors idle.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in running]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Lineage stays, so a lost executor only costs recomputation."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

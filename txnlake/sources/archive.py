@@ -38,3 +38,8 @@ def quarantined(spark: SparkSession, folder: str) -> DataFrame:
 def column_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Checks that users declared on the fields of the feed."""
     return _read(spark, folder, "column_checks", schema.COLUMN_CHECKS)
+
+
+def delivery_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """The sender's own control totals for the batches of each delivery."""
+    return _read(spark, folder, "delivery_controls", schema.DELIVERY_CONTROLS)

@@ -4,17 +4,22 @@ Large files stay split over many tasks: a task counts through its splits, and ea
 by the rows of all splits before it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.operators import ordered
-from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
-from txnlake.scratch import store
+from txnlake.operators.joins import KEY_ROWS, broadcast_if_small, key_rows, lookup
+from txnlake.scratch import Sized, store, store_sized
 
 FILE_NAME = "file_name"
-STARTS_FILE = "starts_file"
+FILE_DATE = "file_date"
+LINE_NO = "line_no"
 
-_SPLIT = [FILE_NAME, "_offset"]
+_SPLIT = ["_file", "_offset"]
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 class OrderedScan:
@@ -23,33 +28,40 @@ class OrderedScan:
     def __init__(self, scan: DataFrame):
         self._columns = scan.columns
         place = {
-            FILE_NAME: F.col("_metadata.file_path"),
+            "_file": F.col("_metadata.file_path"),
             "_offset": F.col("_metadata.file_block_start"),
+            "_modified": F.unix_seconds("_metadata.file_modification_time"),
             "_counter": F.monotonically_increasing_id(),
         }
         self._counted = store(scan.withColumns(place))
+        day = F.date_from_unix_date(F.floor(F.max("_modified") / 86_400).cast("int")).alias(FILE_DATE)
+        splits = self._counted.groupBy(*_SPLIT).agg(key_rows(), F.min("_counter").alias("_first"), day)
+        self._splits = store_sized(splits.withColumn(FILE_NAME, _decoded(F.col("_file"))))
 
     def first_values(self, column: str) -> DataFrame:
         """Each `FILE_NAME` with the value of `column` in the file's first row."""
-        first_splits = self._counted.where(F.col("_offset") == 0)
-        return first_splits.groupBy(FILE_NAME).agg(F.min_by(column, "_counter").alias(column))
+        firsts = self._splits.rows.where(F.col("_offset") == 0).select(FILE_NAME, F.col("_first").alias("_counter"))
+        found = self._counted.join(broadcast_if_small(Sized(firsts, self._splits.size_bytes)), "_counter")
+        return found.select(FILE_NAME, column)
 
     def numbered(self, arrival: str, per_file: DataFrame | None = None) -> DataFrame:
-        """The rows with `FILE_NAME`, `STARTS_FILE` and `arrival`, which counts from 1 by path and place in the file.
+        """The rows with `arrival`, which counts from 1 by path and place in the file, and where each came from.
 
+        That is its `FILE_NAME`, its `LINE_NO` there, and `FILE_DATE`, the day in UTC when the file was written.
         The columns of `per_file`, a table with one row per `FILE_NAME`, are added in the same join.
         """
-        splits = self._counted.groupBy(*_SPLIT).agg(key_rows(), F.min("_counter").alias("_first"))
-        one_group = store(splits.withColumn("_all", F.lit(0)))
-        ends = ordered.scan_groups(one_group, ["_all"], _SPLIT, _end=ordered.running_sum(KEY_ROWS))
-        starts = ends.select(*splits.columns, (F.col("_end") - F.col(KEY_ROWS) + 1).alias("_start"))
+        one_group = self._splits.rows.withColumn("_all", F.lit(0))
+        ends = ordered.scan_groups(one_group, ["_all"], [FILE_NAME, "_offset"], _end=ordered.running_sum(KEY_ROWS))
+        starts = ends.select(*self._splits.rows.columns, (F.col("_end") - F.col(KEY_ROWS) + 1).alias("_start"))
+        starts = starts.withColumn("_file_start", F.min("_start").over(Window.partitionBy(FILE_NAME)))
         if per_file is not None:
             starts = starts.join(per_file, FILE_NAME, "left")
 
-        in_split = F.col("_counter") - F.col("_first")
+        number = F.col("_start") + F.col("_counter") - F.col("_first")
         return lookup(self._counted, starts, _SPLIT, ["_counter"]).select(
-            (F.col("_start") + in_split).alias(arrival),
+            number.alias(arrival),
             *self._columns,
             *([FILE_NAME] if per_file is None else per_file.columns),
-            ((F.col("_offset") == 0) & (in_split == 0)).alias(STARTS_FILE),
+            FILE_DATE,
+            (number - F.col("_file_start") + 1).alias(LINE_NO),
         )

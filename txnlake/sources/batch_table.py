@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from txnlake.folders import Location
 from txnlake.operators.dedup import keep_first
-from txnlake.operators.joins import broadcast_if_small, join_on
+from txnlake.operators.joins import fits_broadcast, join_on
 from txnlake.scratch import Sized, size_of
+from txnlake.sources.buckets import Buckets
+from txnlake.sources.parquet import no_rows
 
 _BATCH = "batch"
 _CHANGES = "_COMMITTED_CHANGES"
@@ -25,6 +27,8 @@ class BatchTable:
     batches append. With `keys` they upsert: a batch has at most one row per key, and the latest wins.
     Every `compact_after` upserts the table is written out whole, after which readers skip the earlier
     folders. Those are never removed here, but can go once a further batch is in. There is one writer at a time.
+
+    With `lookup_by` the files are bucketed by those columns, so that `read_keys` never moves the table.
     """
 
     spark: SparkSession
@@ -32,18 +36,14 @@ class BatchTable:
     schema: StructType
     keys: Sequence[str] = ()
     compact_after: int = 32
+    lookup_by: Sequence[str] = ()
 
     def batches(self, before: int | None = None) -> list[int]:
         """The committed batches that make up the table, from its last snapshot on."""
-        names = Location(self.spark, self.path).names()
-        numbers = [int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}=")]
-        live = []
-        for batch in sorted((n for n in numbers if before is None or n < before), reverse=True):
-            if (self._folder(batch) / _SNAPSHOT).exists():
-                return [batch, *live]
-            if (self._folder(batch) / _CHANGES).exists():
-                live.insert(0, batch)
-        return live
+        marked = [path.partition("=")[2].split("/") for path in self._root.matches(f"{_BATCH}=*/_COMMITTED_*")]
+        committed = [(int(batch), marker) for batch, marker in marked if before is None or int(batch) < before]
+        first = max((batch for batch, marker in committed if marker == _SNAPSHOT), default=0)
+        return sorted(batch for batch, _ in committed if batch >= first)
 
     def next_batch(self) -> int:
         """The number after the last committed one."""
@@ -57,18 +57,14 @@ class BatchTable:
         base, changes = self._scan(live[:1]).drop(_BATCH), self._scan(live[1:])
         return self._untouched(base, changes).unionByName(self._latest(changes, live[1:]))
 
-    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like `read`, for only the keys that occur in `wanted`.
+    def read_keys(self, wanted: DataFrame, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """Like `read`, for only the rows whose `lookup_by` columns, or else keys, occur in `wanted`.
 
-        While those fit a broadcast, the table is scanned but only their rows are shuffled. So a small
-        change to a huge table stays cheap.
+        `where` narrows that by a condition on the keys and on other columns of `wanted`. The table is scanned,
+        but only the rows found are shuffled, so a small change to a huge table stays cheap.
         """
         live = self.batches(before)
-        if not live:
-            return self.read(before)
-        keys = wanted.select(*self.keys)
-        distinct_keys = broadcast_if_small(Sized(keys.distinct(), size_of(keys)))
-        return self._latest(join_on(self._scan(live), distinct_keys, self.keys, "semi"), live)
+        return self._latest(self._versions_of(wanted, live, where), live)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Append or upsert the rows as the given batch."""
@@ -84,7 +80,9 @@ class BatchTable:
         `increments` may have any number of rows per key. They meet the stored figures in one aggregation.
         """
         figures = [name for name in self.schema.names if name not in self.keys]
-        both = self._scan(self.batches(batch)).unionByName(self._conformed(increments), allowMissingColumns=True)
+        live = self.batches(batch)
+        versions = self._versions_of(increments, live) if self.lookup_by else self._scan(live)
+        both = versions.unionByName(self._conformed(increments), allowMissingColumns=True)
         is_increment = F.col(_BATCH).isNull()
         totals = []
         for name in figures:
@@ -97,18 +95,37 @@ class BatchTable:
         """Make the rows the whole content of the table, as of the given batch."""
         self._commit(batch, rows, _SNAPSHOT)
 
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
     def _folder(self, batch: int) -> Location:
-        return Location(self.spark, self.path) / f"{_BATCH}={batch}"
+        return self._root / f"{_BATCH}={batch}"
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         numbered = StructType([*self.schema, StructField(_BATCH, LongType())])
         if not batches:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(numbered)))).limit(0)
+            return no_rows(self.spark, numbered)
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
         return reader.parquet(*[self._folder(batch).path for batch in batches])
 
+    def _versions_of(self, wanted: DataFrame, batches: Sequence[int], where: Column | None = None) -> DataFrame:
+        if not batches:
+            return self._scan(batches)
+        by = self.lookup_by or self.keys
+        wanted = wanted.select(*by) if where is None else wanted
+        size = Sized(wanted, size_of(wanted))
+        wanted = wanted.select(F.struct(*by).alias("_wanted"), *wanted.drop(*by).columns).distinct()
+        narrowed = F.lit(True) if where is None else where
+        if self.lookup_by and not fits_broadcast(size):
+            folders = [f"{_BATCH}={batch}" for batch in batches]
+            found = Buckets(self._root, by).semi_join(folders, self.schema, wanted, "_wanted", narrowed)
+            return found.withColumn(_BATCH, F.substring_index("folder", "=", -1).cast("long")).drop("folder")
+        keys = F.broadcast(wanted) if fits_broadcast(size) else wanted
+        return self._scan(batches).join(keys, (F.struct(*by) == F.col("_wanted")) & narrowed, "semi")
+
     def _latest(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
-        if len(batches) > 1:
+        if self.keys and len(batches) > 1:
             versions = keep_first(versions, self.keys, [F.desc(_BATCH)])
         return versions.drop(_BATCH)
 
@@ -119,5 +136,8 @@ class BatchTable:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def _commit(self, batch: int, rows: DataFrame, marker: str) -> None:
-        self._conformed(rows).write.parquet(self._folder(batch).path, mode="overwrite")
+        if self.lookup_by:
+            Buckets(self._root, self.lookup_by).write(f"{_BATCH}={batch}", self._conformed(rows))
+        else:
+            self._conformed(rows).write.parquet(self._folder(batch).path, mode="overwrite")
         (self._folder(batch) / marker).touch()

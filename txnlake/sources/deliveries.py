@@ -1,32 +1,49 @@
-"""CSV files as senders deliver them: one record per line, and each file with a header of its own.
+"""CSV files as senders deliver them: of any size, with either line ending, and each with a header of its own.
 
-Spark's CSV reader applies one header to all files and quietly mends broken quoting, so deliveries are
-read as lines and split with built-in functions instead.
+Spark's CSV reader applies one header to all files, quietly mends broken quoting, and reads a file in a
+single task if its values may span lines. So deliveries are read as lines, by as many tasks as they have
+splits, and taken apart with built-in functions.
 
 Commas separate fields. A field either has no `"`, or is wholly in quotes with inner quotes doubled. A
 record is *malformed* if it breaks this or has more fields than its header, and *short* if it has fewer.
 A header that breaks it has no fields. Empty lines after the header are *blank* and mean nothing.
 """
 
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.text import token_to_null
-from txnlake.operators.joins import key_rows, lookup
+from txnlake.folders import hidden_entries, literal_pattern
+from txnlake.functions.text import empty_to_null, token_to_null
+from txnlake.operators import ordered
+from txnlake.operators.joins import broadcast_if_small, key_rows, lookup
 from txnlake.operators.reshape import computed_once
 from txnlake.schema import FIELDS, LINES
-from txnlake.scratch import store, store_sized
-from txnlake.sources.arrival import STARTS_FILE, OrderedScan
+from txnlake.scratch import store, store_observed, store_sized
+from txnlake.sources.arrival import FILE_DATE, LINE_NO, OrderedScan
 from txnlake.sources.parquet import write_parquet
 
+MALFORMED_FOLDER = "malformed_lines"
 HEADER, BLANK, MALFORMED, SHORT, COMPLETE = "header", "blank", "malformed", "short", "complete"
 
 # The quantifiers are possessive, so matching takes linear time and no stack on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
+# The columns in which a sender may give each record's place in arrival order and its day of delivery.
+SENDER_SEQUENCE, SENDER_DATE = "arrival_seq", "feed_date"
+# A quote that stays open for more lines than this is taken for a stray one, and its line for malformed.
+MAX_RECORD_LINES = 10_000
+
+log = logging.getLogger(__name__)
+
+
+class HiddenFiles(OSError):
+    """A folder of deliveries holds files that Spark would skip for their names."""
+
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes; null if the quoting is broken."""
@@ -47,6 +64,7 @@ class Deliveries:
     # One row per file: `file_name` and `header`, the list of its column names.
     headers: DataFrame
     # One row per line: `line_seq`, `file_name`, `line_text`, `fields` and `kind`, and the layout of its file.
+    # Lines that were read from files also have their `line_no` there.
     lines: DataFrame
     # The column in which the sender numbers its records, if it does.
     sequence_column: str | None = None
@@ -55,44 +73,52 @@ class Deliveries:
         """The lines that hold a usable record."""
         return self.lines.where(F.col("kind").isin(SHORT, COMPLETE))
 
+    def malformed(self) -> DataFrame:
+        """The malformed lines, unchanged, with their file and position."""
+        place = [name for name in ("file_name", LINE_NO, "line_seq") if name in self.lines.columns]
+        return self.lines.where(F.col("kind") == MALFORMED).select(*place, "line_text")
+
+    def set_malformed_aside(self, path: str) -> None:
+        """Replace a Parquet folder with the `malformed` lines, and warn if there are any."""
+        written = Observation()
+        write_parquet(self.malformed().observe(written, F.count("*").alias("lines")), path)
+        if written.get["lines"]:
+            log.warning("%d malformed lines are kept in %s", written.get["lines"], path)
+
     def records(self) -> DataFrame:
         """The usable records as text: `line_seq`, `file_name` and the eight fields, found by name.
 
         A field is null if the header or the record lacks it, or if it is empty or a missing-value
         token. Nothing is trimmed or typed. The sender's own number, if any, takes the place of `line_seq`.
         """
-        return self._with_named_fields(self.well_formed()).drop("line_text")
-
-    def set_malformed_aside(self, path: str) -> None:
-        """Replace a Parquet folder with the malformed lines, unchanged, with their file and position."""
-        _write_malformed(self.lines.where(F.col("kind") == MALFORMED), path)
+        return self._named_fields(token_to_null, self._sequence(1).alias("line_seq"), F.col("file_name"))
 
     def extract(self, malformed_path: str) -> DataFrame:
-        """`set_malformed_aside` and `records` in one pass over the lines. The records are stored."""
-        both = store(self._with_named_fields(self.lines.where(~F.col("kind").isin(HEADER, BLANK))))
-        is_malformed = F.col("line_text").isNotNull()
-        _write_malformed(both.where(is_malformed), malformed_path)
-        return both.where(~is_malformed).drop("line_text")
-
-    def _with_named_fields(self, lines: DataFrame) -> DataFrame:
-        """The columns of `records`, and the `line_text` of malformed lines only."""
-        is_malformed, sequence = F.col("kind") == MALFORMED, F.col("line_seq")
-        if self.sequence_column is not None:
-            problem = F.concat(F.lit(f"a record without a number in '{self.sequence_column}' in "), "file_name")
-            number = unquote(F.get("fields", "_at_sequence")).try_cast("long")
-            sequence = F.when(is_malformed, sequence).otherwise(F.coalesce(number, F.raise_error(problem)))
-        picked = lines.select(
-            sequence.alias("line_seq"),
-            "file_name",
-            *[F.get("fields", f"_at_{name}").alias(name) for name in FIELDS],
-            F.when(is_malformed, F.col("line_text")).alias("line_text"),
-        )
+        """`set_malformed_aside`, and return the `records`."""
+        self.set_malformed_aside(malformed_path)
+        return self.records()
+
+    def feed(self, first_arrival: int = 1, missing_tokens: bool = False) -> DataFrame:
+        """The usable records of files as a feed: `arrival_seq`, `feed_date`, `file_name`, `line_no` and the fields.
+
+        Unless the sender numbers its records, lines count from `first_arrival`. Unless it dates them, the day
+        is that on which the file was written. Tokens such as `NA` are null only with `missing_tokens`.
+        """
+        day = F.coalesce(unquote(F.get("fields", "_at_date")).try_cast("date"), FILE_DATE)
+        origin = self._sequence(first_arrival).alias("arrival_seq"), day.alias("feed_date"), "file_name", LINE_NO
+        return self._named_fields(token_to_null if missing_tokens else empty_to_null, *origin)
+
+    def _sequence(self, first: int) -> Column:
+        return _sender_number() if self.sequence_column else F.col("line_seq") + (first - 1)
+
+    def _named_fields(self, missing_to_null: Callable[[Column], Column], *leading: Column | str) -> DataFrame:
+        picked = self.well_formed().select(*leading, *[F.get("fields", f"_at_{name}").alias(name) for name in FIELDS])
         unquoted = picked.withColumns({name: unquote(F.col(name)) for name in FIELDS})
-        return unquoted.withColumns({name: token_to_null(F.col(name)) for name in FIELDS})
+        return unquoted.withColumns({name: missing_to_null(F.col(name)) for name in FIELDS})
 
 
-def _write_malformed(lines: DataFrame, path: str) -> None:
-    write_parquet(lines.select("file_name", "line_seq", "line_text"), path)
+def _sender_number() -> Column:
+    return unquote(F.get("fields", "_at_sequence")).try_cast("long")
 
 
 def _headers(first_lines: DataFrame) -> DataFrame:
@@ -102,7 +128,9 @@ def _headers(first_lines: DataFrame) -> DataFrame:
 
 def _layouts(headers: DataFrame, sequence_column: str | None = None) -> DataFrame:
     """All that a line needs to know of its header: how many fields it has, and where each wanted one is."""
-    wanted = {f"_at_{name}": name for name in FIELDS} | ({"_at_sequence": sequence_column} if sequence_column else {})
+    wanted = {f"_at_{name}": name for name in FIELDS} | {"_at_date": SENDER_DATE}
+    if sequence_column:
+        wanted["_at_sequence"] = sequence_column
     places = {place: (F.array_position("header", name) - 1).cast("int") for place, name in wanted.items()}
     return headers.withColumns({"_width": F.array_size("header"), **places})
 
@@ -112,6 +140,7 @@ def _classified(lines: DataFrame, is_header: Column) -> DataFrame:
     kind = (
         F.when(is_header, HEADER)
         .when(F.col("line_text") == "", BLANK)
+        .when(_sender_number().isNull() if "_at_sequence" in lines.columns else F.lit(False), MALFORMED)
         .when(surplus == 0, COMPLETE)
         .when(surplus < 0, SHORT)
         .otherwise(MALFORMED)
@@ -130,21 +159,76 @@ def parse(lines: DataFrame) -> Deliveries:
     return Deliveries(files.rows.select("file_name", "header"), _classified(with_layout, is_header))
 
 
-def _scan_lines(spark: SparkSession, folder: str) -> OrderedScan:
-    line = F.col("value")
-    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return OrderedScan(scan.select(without_ending.alias("line_text")))
+def _scan_lines(spark: SparkSession, source: str | Sequence[str]) -> OrderedScan:
+    if isinstance(source, str) and (hidden := hidden_entries(spark, source)):
+        raise HiddenFiles(f"Spark cannot read {', '.join(hidden)} in {source}; remove the leading '_' or '.'")
+    paths = source if isinstance(source, str) else list(map(literal_pattern, source))
+    scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return OrderedScan(scan.select(F.col("value").alias("line_text")))
+
+
+def _without_endings(lines: DataFrame) -> DataFrame:
+    line = F.col("line_text")
+    return lines.withColumn("line_text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+
+
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """Make one row of the lines of each record whose quoted values span lines.
+
+    Only its first and its last line have an odd number of quotes. So those few lines pair up in the order
+    of their file, and no task needs to have seen the file from its start.
+    """
+    text = F.col("line_text")
+    is_odd = text.contains('"') & ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1)
+    opens, closes = F.concat(text, F.lit('"')), F.concat(F.lit('"'), F.rtrim(text, F.lit("\r")))
+    edges = lines.where(is_odd & (opens.rlike(_RECORD) | closes.rlike(_RECORD)))
+    edges, seen = store_observed(edges.select("file_name", "line_seq"), rows=F.count("*"))
+    if seen["rows"] == 0:
+        return lines
+    measures = {"place": ordered.position(), "_record": ordered.previous("line_seq")}
+    closing = ordered.scan_groups(edges, ["file_name"], ["line_seq"], **measures).where(F.col("place") % 2 == 0)
+    records = closing.where(F.col("line_seq") - F.col("_record") < MAX_RECORD_LINES)
+    members = store_sized(records.select("_record", F.explode(F.sequence("_record", "line_seq")).alias("line_seq")))
+
+    marked = lines.join(broadcast_if_small(members), "line_seq", "left")
+    parts = F.sort_array(F.collect_list(F.struct(*lines.columns)))
+    joined = marked.where(F.col("_record").isNotNull()).groupBy("_record").agg(parts.alias("parts"))
+    record = F.col("parts")[0].withField("line_text", F.array_join("parts.line_text", "\n"))
+    return marked.where(F.col("_record").isNull()).drop("_record").unionByName(joined.select(F.inline(F.array(record))))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under `folder`. Files count as having arrived in the order of their paths."""
-    return _scan_lines(spark, folder).numbered("line_seq").select(*LINES.names)
+    return _without_endings(_scan_lines(spark, folder).numbered("line_seq")).select(*LINES.names)
+
+
+def read_deliveries(
+    spark: SparkSession,
+    source: str | Sequence[str],
+    sequence_column: str | None = None,
+    multi_line: bool = False,
+    detect_sequence: bool = False,
+) -> Deliveries:
+    """Parse the files under a folder, or a list of files. Raises `HiddenFiles` rather than skip any.
+
+    With a `sequence_column`, a record without a number there is malformed. With `detect_sequence`, that
+    column is `SENDER_SEQUENCE` if every file has one. With `multi_line`, quoted values may hold line breaks;
+    the price is that a quote left open makes one malformed record of all lines up to the next.
+    """
+    scan = _scan_lines(spark, source)
+    headers = _headers(_without_endings(scan.first_values("line_text")))
+    if detect_sequence:
+        headers, seen = store_observed(headers, numbered=F.bool_and(F.array_contains("header", SENDER_SEQUENCE)))
+        sequence_column = SENDER_SEQUENCE if seen["numbered"] else sequence_column
+    lines = scan.numbered("line_seq", _layouts(headers, sequence_column).drop("header"))
+    records = _without_endings(_join_broken_records(lines) if multi_line else lines)
+    return Deliveries(headers, _classified(records, F.col(LINE_NO) == 1), sequence_column)
 
 
-def read_deliveries(spark: SparkSession, folder: str, sequence_column: str | None = None) -> Deliveries:
-    """Like `parse` on `read_lines`, but the lines get their numbers and their layout in a single join."""
-    scan = _scan_lines(spark, folder)
-    headers = _headers(scan.first_values("line_text"))
-    lines = scan.numbered("line_seq", _layouts(headers, sequence_column).drop("header"))
-    return Deliveries(headers, _classified(lines, F.col(STARTS_FILE)), sequence_column)
+def read_feed(
+    spark: SparkSession, folder: str, malformed_path: str, multi_line: bool = False, first_arrival: int = 1
+) -> DataFrame:
+    """The `Deliveries.feed` of the files under `folder`, after their malformed lines have been set aside."""
+    delivered = read_deliveries(spark, folder, multi_line=multi_line, detect_sequence=True)
+    delivered.set_malformed_aside(malformed_path)
+    return delivered.feed(first_arrival)

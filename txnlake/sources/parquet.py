@@ -3,11 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from txnlake.folders import replaceable
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What a table without any file holds. The optimiser knows that it is empty, and leaves out joins with it."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a folder with the rows."""
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")

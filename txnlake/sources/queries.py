@@ -1,4 +1,4 @@
-"""Exports and made-up feeds, ready to run on an archive folder. Files go to scratch space."""
+"""Exports and rehearsal feeds, ready to run on an archive folder. Files go to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +14,6 @@ def feed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_files.read_csv(spark, folder, FEED)
 
 
-def generate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up feed with the daily volumes of the real one and none of its content."""
-    return synthetic.stand_in(archive.feed(spark, data_dir))
-
-
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with a known share of further defects, to rehearse the gate and its alerts on."""
     return synthetic.inject_defects(archive.feed(spark, data_dir))

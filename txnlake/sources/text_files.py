@@ -2,6 +2,7 @@
 
 With Spark's defaults the CSV writer trims values and escapes quotes with backslashes, and both formats
 cut times to milliseconds. The one loss that remains is that CSV reads empty text back as null.
+For the files that senders deliver, see `deliveries`.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlake.folders import replaceable
-from txnlake.schema import FEED, FIELDS
-from txnlake.sources.arrival import OrderedScan
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -31,7 +30,7 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-# A file whose values may span lines is read by a single task, so none is allowed to grow large.
+# `read_csv` gives each file to a single task, so none is allowed to grow large.
 _CSV_ROWS_PER_FILE = 500_000
 
 
@@ -50,30 +49,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).select(*schema.names)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a feed from CSV files that share one header: `arrival_seq` and the eight fields as text.
-
-    Files without a column `arrival_seq` are numbered in the order of their paths and rows. Lines may
-    end in either convention. For files whose headers differ, see `deliveries`.
-    """
-    scan = spark.read.options(**CSV_OPTIONS).csv(path)
-    if any("\r" in name for name in scan.columns):
-        scan = spark.read.options(**CSV_OPTIONS | {"lineSep": "\r\n"}).csv(path)
-    if "arrival_seq" not in scan.columns:
-        scan = OrderedScan(scan.select(*FIELDS)).numbered("arrival_seq")
-    return scan.select(F.col("arrival_seq").cast("long"), *FIELDS)
-
-
-def stream_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files that appear under `path`, as a stream with the declared schema of the feed."""
-    return spark.readStream.schema(FEED).options(**CSV_OPTIONS, recursiveFileLookup="true").csv(path)
-
-
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of unknown layout and let Spark infer the types, at the cost of an extra pass."""
-    return spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=True)
-
-
 def write_json(rows: DataFrame, path: str) -> None:
     """Replace a folder with the rows as JSON lines."""
     rows.write.option("timestampNTZFormat", _TIME_FORMAT).json(replaceable(rows.sparkSession, path), mode="overwrite")

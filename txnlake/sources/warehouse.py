@@ -1,58 +1,129 @@
 """Named Parquet tables in the Spark catalog, kept together under one folder."""
 
 import hashlib
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from txnlake.folders import Location, replaceable
+from txnlake.folders import Location, Manifest
+from txnlake.session import run_together
+from txnlake.sources.parquet import write_parquet
+
+# Stands for the warehouse's namespace in the text of a view, which then works under any.
+NAMESPACE = "<namespace>"
+
+
+@dataclass(frozen=True)
+class Description:
+    """What the catalog says about a relation and about its columns."""
+
+    relation: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Warehouse:
-    """A catalog namespace whose tables lie in `root/<table>`.
+    """A catalog namespace whose tables lie under `root`. Without `namespace`, one is derived from `root`.
 
-    The tables are external: a later session finds them again from `root` alone, even if the catalog is
-    not persistent. Without `namespace`, one is derived from `root`.
+    Each table has two folders. A load fills the one that is not in use and then switches a manifest, so one
+    that fails leaves all tables as they were. The manifest also has the views and descriptions: opening the
+    warehouse restores them all, even in a catalog that is not persistent. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = Location(spark, Location(spark, root).qualified())
         self.namespace = namespace or f"txnlake_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
-        location = self.root.path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'")
+        self._manifest = Manifest(self.root / "manifest")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_literal(self.root.path)}")
+        self._register(self._manifest.read())
 
     def name_of(self, table: str) -> str:
-        """The name by which SQL finds the table."""
+        """The name by which SQL finds the table or view."""
         return f"`{self.namespace}`.`{table}`"
 
-    def path_of(self, table: str) -> str:
-        """The folder that holds the table's files."""
-        return (self.root / table).path
+    def path_of(self, name: str) -> str:
+        """The folder that belongs to a table or an export."""
+        return (self.root / name).path
 
     def create(self, table: str, schema: StructType) -> None:
-        """Create the table with the declared columns, unless it exists."""
-        if not self.spark.catalog.tableExists(self.name_of(table)):
-            (self.root / table).make_folder()
-            self.spark.catalog.createTable(self.name_of(table), self.path_of(table), "parquet", schema)
+        """Create the table with the declared columns and no rows, unless it exists."""
+        if table not in self._manifest.read():
+            (self.root / table / "empty").make_folder()
+            self._commit({table: self._entry(f"{table}/empty", schema)})
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Give a name to Parquet files that lie elsewhere, without copying them."""
-        self.spark.catalog.createTable(self.name_of(table), Location(self.spark, path).qualified(), "parquet", schema)
+        self._commit({table: self._entry(None, schema) | {"path": Location(self.spark, path).qualified()}})
+
+    def rebuild_all(
+        self, tables: Mapping[str, DataFrame], descriptions: Mapping[str, Description] | None = None
+    ) -> None:
+        """Create or replace several tables, with the columns and types of their rows: all of them or none."""
+        in_use = {entry.get("folder") for entry in self._manifest.read().values()}
+        spare = {table: f"{table}/b" if f"{table}/a" in in_use else f"{table}/a" for table in tables}
+        writes = [partial(write_parquet, rows, self.path_of(spare[table])) for table, rows in tables.items()]
+        run_together(self.spark, *writes)
+        described = descriptions or {}
+        self._commit({table: self._entry(spare[table], tables[table].schema, described.get(table)) for table in tables})
+
+    def rebuild(self, table: str, rows: DataFrame, description: Description | None = None) -> None:
+        """Like `rebuild_all`, for one table."""
+        self.rebuild_all({table: rows}, {table: description})
 
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Replace the whole content of an existing table, keeping its declared columns and types."""
-        columns = self.table(table).columns
-        replaceable(self.spark, self.path_of(table))
-        rows.select(*columns).write.insertInto(self.name_of(table), overwrite=True)
+    def replace_rows(self, tables: Mapping[str, DataFrame]) -> None:
+        """Like `rebuild_all`, for existing tables that keep their declared columns and types."""
 
-    def rebuild(self, table: str, rows: DataFrame) -> None:
-        """Create or replace the table, with the columns and types of `rows`."""
-        path = replaceable(self.spark, self.path_of(table))
-        rows.write.saveAsTable(self.name_of(table), format="parquet", mode="overwrite", path=path)
+        def declared(table: str) -> DataFrame:
+            return tables[table].select(*[F.col(own.name).cast(own.dataType) for own in self.table(table).schema])
+
+        self.rebuild_all({table: declared(table) for table in tables})
+
+    def define_view(self, view: str, select: str, description: Description | None = None) -> None:
+        """Create or replace a lasting view. `select` names the warehouse's tables under `NAMESPACE`."""
+        self._commit({view: {"select": select, "description": asdict(description or Description())}})
 
     def table(self, table: str) -> DataFrame:
-        """Read a table by name, registering it first if an earlier session wrote it."""
-        if not self.spark.catalog.tableExists(self.name_of(table)):
-            self.spark.catalog.createTable(self.name_of(table), self.path_of(table), "parquet")
+        """Read a table or view by name."""
         return self.spark.table(self.name_of(table))
+
+    @staticmethod
+    def _entry(folder: str | None, schema: StructType, description: Description | None = None) -> dict:
+        return {"folder": folder, "schema": schema.jsonValue(), "description": asdict(description or Description())}
+
+    def _commit(self, entries: dict[str, dict]) -> None:
+        self._manifest.write(self._manifest.read() | entries)
+        self._register(entries)
+
+    def _register(self, entries: dict[str, dict]) -> None:
+        for name in sorted(entries, key=lambda name: "select" in entries[name]):
+            register = self._register_view if "select" in entries[name] else self._register_table
+            register(self.name_of(name), entries[name], Description(**entries[name]["description"]))
+
+    def _register_table(self, name: str, entry: dict, description: Description) -> None:
+        path = entry.get("path") or self.path_of(entry["folder"])
+        comments = {column: {"comment": text} for column, text in description.columns.items()}
+        stored = StructType.fromJson(entry["schema"]).toNullable()
+        schema = StructType([StructField(own.name, own.dataType, True, comments.get(own.name)) for own in stored])
+        if self.spark.catalog.tableExists(name):
+            if self.spark.table(name).schema == schema:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        about = _literal(description.relation)
+        storage = f"USING parquet LOCATION {_literal(path)}"
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {storage} COMMENT {about}")
+
+    def _register_view(self, name: str, entry: dict, description: Description) -> None:
+        select = entry["select"].replace(NAMESPACE, f"`{self.namespace}`")
+        names = self.spark.sql(select).columns
+        columns = ", ".join(f"`{own}` COMMENT {_literal(description.columns.get(own, ''))}" for own in names)
+        about = _literal(description.relation)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {about} AS {select}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from txnlake.functions.dates import date_of
 from txnlake.functions.money import total
 from txnlake.schema import MONEY_TOTAL, table_of
 from txnlake.sources.batch_table import BatchTable
@@ -34,7 +35,7 @@ class AccountBursts:
     def __init__(self, spark: SparkSession, root: str, gap: datetime.timedelta = datetime.timedelta(minutes=15)):
         self.root, self.gap = root, gap
         # A session that has been merged into a longer one is written once more, with a count of zero.
-        self.sessions = BatchTable(spark, f"{root}/sessions", _SESSIONS, _KEY)
+        self.sessions = BatchTable(spark, f"{root}/sessions", _SESSIONS, _KEY, lookup_by=["account_id"])
 
     def start(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off the typed transactions that have arrived and stop, or keep running at the interval `every`."""
@@ -57,13 +58,13 @@ class AccountBursts:
         self.sessions.write(batch, self._changes(new.unionByName(stored)))
 
     def _within_reach(self, transactions: DataFrame, batch: int) -> DataFrame:
-        """The stored sessions that lie close enough in time to the batch to be joined by it."""
+        """The stored sessions of the batch's accounts that lie near the days on which it has rows for them."""
         time = F.col("transaction_timestamp")
-        # As text, because Python's times end with the year 9999 and these may lie just beyond.
-        edges = transactions.agg(F.min(time - self.gap).cast("string"), F.max(time + self.gap).cast("string")).first()
-        earliest, latest = (F.lit(edge).cast("timestamp_ntz") for edge in edges)
-        sessions = self.read(min_transactions=1, before=batch)
-        return sessions.where((F.col("burst_end") >= earliest) & (F.col("burst_start") <= latest))
+        days = transactions.groupBy("account_id", date_of(time).alias("day")).agg(
+            F.min(time - self.gap).alias("earliest"), F.max(time + self.gap).alias("latest")
+        )
+        near = (F.col("burst_end") >= F.col("earliest")) & (F.col("burst_start") <= F.col("latest"))
+        return self.sessions.read_keys(days.drop("day"), batch, near).where(F.col("transaction_count") > 0)
 
     def _changes(self, parts: DataFrame) -> DataFrame:
         """Merge new pieces and stored sessions. Returns the sessions that changed and those they absorbed."""
@@ -89,6 +90,6 @@ class AccountBursts:
             F.sum(F.when(F.col("adds"), F.col("total_value"))).alias("total_value"),
         )
 
-    def read(self, min_transactions: int = 5, before: int | None = None) -> DataFrame:
+    def read(self, min_transactions: int = 5) -> DataFrame:
         """The sessions with at least so many transactions, each account's latest included."""
-        return self.sessions.read(before).where(F.col("transaction_count") >= max(min_transactions, 1))
+        return self.sessions.read().where(F.col("transaction_count") >= max(min_transactions, 1))

@@ -10,19 +10,27 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake.folders import Location
 from txnlake.functions.dates import date_of
 from txnlake.functions.money import is_high_value, mean_of
-from txnlake.functions.parsing import read_amount
+from txnlake.functions.parsing import read_amount, read_time
 from txnlake.models.enrich import as_booked, enrich, typed
 from txnlake.operators import ordered, rules
 from txnlake.operators.joins import lookup
 from txnlake.quality import gate, report
-from txnlake.schema import DERIVED_FIELDS, HIGH_VALUE_THRESHOLD, MONEY_TOTAL, TEXT_FIELDS, TYPED_FIELDS, table_of
+from txnlake.schema import (
+    DERIVED_FIELDS,
+    HIGH_VALUE_THRESHOLD,
+    MONEY_TOTAL,
+    ORIGIN_FIELDS,
+    TEXT_FIELDS,
+    TYPED_FIELDS,
+    table_of,
+)
 from txnlake.scratch import Sized, store_sized
 from txnlake.session import run_together
 from txnlake.sources.batch_table import BatchTable
 from txnlake.streaming import runner
 
 _COUNT = T.LongType()
-_ARRIVAL = {"arrival_seq": T.LongType(), "feed_date": T.DateType()}
+_ARRIVAL = {"arrival_seq": T.LongType(), "feed_date": T.DateType(), **ORIGIN_FIELDS}
 _CLEAN = table_of(**_ARRIVAL, **TYPED_FIELDS, **DERIVED_FIELDS)
 _QUARANTINE = table_of(**_ARRIVAL, **TEXT_FIELDS | {"amount": T.DoubleType()}, reject_reason=T.StringType())
 _DAYS = table_of(transaction_date=T.DateType(), transaction_count=_COUNT, amount_count=_COUNT, total_value=MONEY_TOTAL)
@@ -64,20 +72,26 @@ class FeedIngest(GatedJob):
         self._highest_arrivals = Location(spark, root) / "highest_arrival"
 
     def handle(self, tagged: DataFrame, batch: int) -> None:
-        new = self._not_yet_ingested(tagged, batch)
+        unknown_origin = {name: F.lit(None) for name in ORIGIN_FIELDS if name not in tagged.columns}
+        new = self._not_yet_ingested(tagged, batch).withColumns(unknown_origin)
         run_together(
             self.spark,
             lambda: self.clean.write(batch, enrich(rules.accepted(new))),
             lambda: self.quarantine.write(batch, gate.quarantine_rows(new)),
         )
 
-    def outcomes(self, before: int | None = None) -> DataFrame:
-        """Both tables together: where each row went, and why."""
-        clean = self.clean.read(before).withColumn("target", F.lit("clean")).drop("transaction_timestamp")
-        rejected = self.quarantine.read(before).withColumn("target", F.lit("rejected"))
-        return clean.unionByName(rejected, allowMissingColumns=True).select(
-            "arrival_seq", "transaction_id", "target", rules.REASON, "transaction_date", "is_high_value"
+    def rows(self, before: int | None = None) -> DataFrame:
+        """Both tables together, typed alike. `target` says which one a row went to."""
+        clean = self.clean.read(before).withColumn("target", F.lit("clean"))
+        rejected = self.quarantine.read(before).withColumns(
+            {"target": F.lit("rejected"), "transaction_timestamp": read_time(F.col("transaction_timestamp"))}
         )
+        return clean.unionByName(rejected, allowMissingColumns=True)
+
+    def outcomes(self, before: int | None = None) -> DataFrame:
+        """Where each row went, and why."""
+        columns = ("arrival_seq", "transaction_id", "target", rules.REASON, "transaction_date", "is_high_value")
+        return self.rows(before).select(*columns)
 
     def _not_yet_ingested(self, tagged: DataFrame, batch: int) -> DataFrame:
         """Leave out rows whose `arrival_seq` came before: a delivery dropped in again under a new name.
@@ -85,15 +99,11 @@ class FeedIngest(GatedJob):
         Each batch notes the highest arrival so far. Only one that reaches back below it reads the tables.
         """
         arrival = F.col("arrival_seq")
-        low, high, has_repeats = tagged.agg(
-            F.min(arrival), F.max(arrival), F.count_distinct(arrival) < F.count(arrival)
-        ).first()
+        low, high = tagged.agg(F.min(arrival), F.max(arrival)).first()
         reached = (self._highest_arrivals / f"{batch - 1}.json").read_json() if batch else None
         highest = max((mark for mark in (reached, high) if mark is not None), default=None)
         (self._highest_arrivals / f"{batch}.json").write_json(highest)
 
-        if has_repeats:
-            tagged = tagged.dropDuplicates(["arrival_seq"])
         if None not in (low, reached) and low <= reached:
             tagged = tagged.join(self.outcomes(batch).where(arrival.between(low, high)), "arrival_seq", "anti")
         return tagged
@@ -147,7 +157,7 @@ class HighValueAlerts(GatedJob):
         super().__init__(spark, root)
         self.threshold = threshold
         self.alerts = BatchTable(spark, f"{root}/alerts", _ALERTS)
-        self.counts = BatchTable(spark, f"{root}/counts", _ALERT_COUNTS, ["account_id"])
+        self.counts = BatchTable(spark, f"{root}/counts", _ALERT_COUNTS, ["account_id"], lookup_by=["account_id"])
 
     def wanted(self) -> Column:
         return is_high_value(read_amount(F.col("amount")), self.threshold)

@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.folders import Location
 from txnlake.operators.ranking import consecutive_parts
@@ -16,15 +15,12 @@ from txnlake.schema import FEED
 from txnlake.scratch import scratch_path, scratch_scope
 from txnlake.sources import text_files
 from txnlake.sources.parquet import stream_parquet, write_parquet
-
-StartJob = Callable[[DataFrame], StreamingQuery]
+from txnlake.streaming.inbox import Inbox, StartJob
 
 _DELIVERY = "delivery"
 
 
-def _deliver(
-    spark: SparkSession, write: Callable[[str], object], open_stream: Callable[[str], DataFrame], start: StartJob
-) -> None:
+def _deliver(spark: SparkSession, write: Callable[[str], object], take_in: Callable[[str], object]) -> None:
     """Write all deliveries, then move each into an inbox whole and run the job until it has taken it in."""
     with scratch_scope(spark):
         outbox, inbox = (Location(spark, scratch_path(spark, label)) for label in ("outbox", "inbox"))
@@ -33,13 +29,13 @@ def _deliver(
         names = [name for name in outbox.names() if name.startswith(f"{_DELIVERY}=")]
         for number in sorted(int(name.partition("=")[2]) for name in names):
             (outbox / f"{_DELIVERY}={number}").move_to(inbox / f"{_DELIVERY}-{number}")
-            start(open_stream(inbox.path)).awaitTermination()
+            take_in(inbox.path)
 
 
 def _replay_as_parquet(rows: DataFrame, delivery: Column, start: StartJob) -> None:
     spark = rows.sparkSession
     write = partial(write_parquet, rows.withColumn(_DELIVERY, delivery), partition_by=[_DELIVERY])
-    _deliver(spark, write, partial(stream_parquet, spark, schema=rows.schema), start)
+    _deliver(spark, write, lambda inbox: start(stream_parquet(spark, inbox, rows.schema)).awaitTermination())
 
 
 def replay_feed(feed: DataFrame, start: StartJob, deliveries: int = 3) -> None:
@@ -48,11 +44,15 @@ def replay_feed(feed: DataFrame, start: StartJob, deliveries: int = 3) -> None:
 
 
 def replay_feed_as_csv(feed: DataFrame, start: StartJob, deliveries: int = 3) -> None:
-    """Deliver a feed as its senders do: as CSV files in ascending `arrival_seq`."""
+    """Deliver a feed as numbered CSV files in ascending `arrival_seq`."""
     spark = feed.sparkSession
     delivery = consecutive_parts(feed, F.col("arrival_seq"), deliveries)
     write = partial(text_files.write_csv, feed.select(*FEED.names, delivery.alias(_DELIVERY)), partition_by=[_DELIVERY])
-    _deliver(spark, write, partial(text_files.stream_feed, spark), start)
+
+    def take_in(inbox: str) -> None:
+        Inbox(spark, inbox, f"{inbox}-state", numbered=True, multi_line=True, missing_tokens=False).run(start)
+
+    _deliver(spark, write, take_in)
 
 
 def replay_table(rows: DataFrame, key: str, start: StartJob, deliveries: int = 3) -> None:

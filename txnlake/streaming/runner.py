@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.models.enrich import without_empty_text
-from txnlake.operators.dedup import FIRST_ARRIVAL
+from txnlake.operators.dedup import BEFORE_ANY_ARRIVAL, FIRST_ARRIVAL, repeated_keys
 from txnlake.quality import gate
 from txnlake.scratch import Sized, row_bytes, scratch_scope, store, store_observed
 from txnlake.session import SHUFFLE_PARTITIONS, is_local, shuffle_width
@@ -26,7 +26,6 @@ _ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BEFORE_ANY_ARRIVAL = -(2**63)
 
 _starting = threading.Lock()
 
@@ -92,7 +91,7 @@ def _repeated_ids(feed: DataFrame) -> DataFrame:
     # In a stream this is the time of the batch, which stays the same if the batch is run again.
     timed = without_empty_text(feed).withColumn("_batch_time", F.current_timestamp())
     in_earlier_batch = F.min("_batch_time") < F.max("_batch_time")
-    first = F.when(in_earlier_batch, _BEFORE_ANY_ARRIVAL).when(F.count("*") > 1, F.min("arrival_seq"))
+    first = F.when(in_earlier_batch, BEFORE_ANY_ARRIVAL).when(F.count("*") > 1, F.min("arrival_seq"))
     return timed.groupBy("transaction_id").agg(first.alias(FIRST_ARRIVAL)).where(F.col(FIRST_ARRIVAL).isNotNull())
 
 
@@ -104,7 +103,8 @@ def start_gated(
     Each id's first arrival is the state of a streaming aggregation, so a batch costs one lookup per id in
     it, however long the history. Its updates travel along with the rows and are parted from them again
     in the batch. An id of an earlier batch is a duplicate whatever its `arrival_seq`, so a delivery that
-    comes again later, or out of order, cannot get it through twice.
+    comes again later, or out of order, cannot get it through twice. Of a row that comes twice within
+    a batch under one `arrival_seq`, as when a file is dropped in twice, only one copy is handled.
     """
     repeated = _repeated_ids(feed)
     is_update = F.col(FIRST_ARRIVAL).isNotNull()
@@ -113,7 +113,10 @@ def start_gated(
     def handle_tagged(both: DataFrame, batch: int) -> None:
         both, seen = store_observed(both, feed.sparkSession, update_bytes=update_bytes)
         updates = Sized(both.where(is_update).select(*repeated.columns), seen["update_bytes"] or 0)
-        handle(gate.tag(both.where(~is_update).drop(FIRST_ARRIVAL), repeated_ids=updates), batch)
+        rows = both.where(~is_update).drop(FIRST_ARRIVAL)
+        if updates.size_bytes and not repeated_keys(rows, ["arrival_seq"], "arrival_seq").isEmpty():
+            rows = store(rows.dropDuplicates(["arrival_seq"]))
+        handle(gate.tag(rows, repeated_ids=updates), batch)
 
     rows_and_updates = feed.where(wanted).unionByName(repeated, allowMissingColumns=True)
     return _for_each_batch(rows_and_updates, _growing_state, checkpoint, handle_tagged, every)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from txnlake.functions.dates import date_of
 from txnlake.functions.parsing import read_time
 from txnlake.operators.joins import lookup
 from txnlake.schema import STATUSES, table_of
@@ -20,7 +21,9 @@ UNSETTLED = "UNSETTLED"
 _ID = ["transaction_id"]
 _TIME = T.TimestampNTZType()
 _MATCHES = table_of(transaction_id=T.StringType(), pending_at=_TIME, outcome=T.StringType(), outcome_at=_TIME)
-_OUTCOMES = table_of(transaction_id=T.StringType(), status=T.StringType(), at=_TIME, arrival_seq=T.LongType())
+_OUTCOMES = table_of(
+    transaction_id=T.StringType(), day=T.DateType(), status=T.StringType(), at=_TIME, arrival_seq=T.LongType()
+)
 
 
 class PendingOutcomes:
@@ -33,8 +36,9 @@ class PendingOutcomes:
 
     def __init__(self, spark: SparkSession, root: str, deadline: datetime.timedelta = datetime.timedelta(hours=72)):
         self.spark, self.root, self.deadline = spark, root, deadline
-        self.matches = BatchTable(spark, f"{root}/matches", _MATCHES, _ID)
-        self.outcomes = BatchTable(spark, f"{root}/outcomes", _OUTCOMES)
+        self.matches = BatchTable(spark, f"{root}/matches", _MATCHES, _ID, lookup_by=_ID)
+        # With the day in the lookup, the outcomes of a placeholder id are spread out, and few of them are read.
+        self.outcomes = BatchTable(spark, f"{root}/outcomes", _OUTCOMES, lookup_by=[*_ID, "day"])
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep running at the interval `every`."""
@@ -54,10 +58,12 @@ class PendingOutcomes:
         pending, _ = run_together(
             self.spark,
             lambda: store_sized(pending.where(pending_at.isNotNull())),
-            lambda: self.outcomes.write(batch, dated.where(~is_pending)),
+            lambda: self.outcomes.write(batch, dated.where(~is_pending).withColumn("day", date_of(at))),
         )
 
-        candidates = lookup(self.outcomes.read(batch + 1), pending, _ID, ["arrival_seq"], "inner")
+        days = F.explode(F.sequence(date_of(pending_at), date_of(pending_at + self.deadline)))
+        near = self.outcomes.read_keys(pending.rows.select(*_ID, days.alias("day")), batch + 1)
+        candidates = lookup(near, pending, _ID, ["arrival_seq"], "inner")
         in_time = candidates.where(at.between(pending_at, pending_at + self.deadline))
         first = in_time.groupBy(*_ID).agg(F.min(F.struct(at, "arrival_seq", "status")).alias("first"))
         settled = pending.rows.join(first, _ID, "left").withColumns(
