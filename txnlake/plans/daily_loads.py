@@ -32,6 +32,7 @@ _DUPLICATE = "DUPLICATE_TRANSACTION_ID"
 _TEXT, _COUNT = T.StringType(), T.LongType()
 _ARRIVAL = {"arrival_seq": T.LongType(), "feed_date": T.DateType()}
 _REJECTED = _ARRIVAL | TEXT_FIELDS | {REASON: _TEXT}
+_LOADED_IDS = table_of(transaction_id=_TEXT, feed_date=T.DateType())
 _LOG_COUNTS = ("total_records", "failed_records", "clean_rows", "rejected_rows")
 _SCHEMAS = {
     CLEAN: table_of(**_ARRIVAL, **TYPED_FIELDS, **DERIVED_FIELDS, old_target=_TEXT),

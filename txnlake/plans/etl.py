@@ -21,6 +21,8 @@ from txnlake.sources.warehouse import Warehouse
 
 QUARANTINE_FOLDER = "quarantine_csv"
 
+_NOTHING_CAME = {"delivery_present": 1}
+
 log = logging.getLogger(__name__)
 
 
@@ -31,15 +33,16 @@ class Guard:
     max_failure_rate: float | None = None
     allow_empty: bool = False
 
-    def require_records(self, records: int) -> None:
-        """Raise `ChecksFailed` if there are none, unless that is allowed."""
-        if records == 0 and not self.allow_empty:
-            raise ChecksFailed({"delivery_present": 1})
+    def require_rows(self, feed: DataFrame) -> None:
+        """Raise `ChecksFailed` if the feed is empty, unless that is allowed."""
+        if not self.allow_empty and feed.isEmpty():
+            raise ChecksFailed(_NOTHING_CAME)
 
     def check(self, report: QualityReport) -> None:
         """Log the quality counts of a feed, and raise `ChecksFailed` if it must not be loaded."""
         log.info("quality report\n%s", report.text)
-        self.require_records(report.total_records)
+        if report.total_records == 0 and not self.allow_empty:
+            raise ChecksFailed(_NOTHING_CAME)
         if self.max_failure_rate is not None and report.failure_rate > self.max_failure_rate:
             raise ChecksFailed({"failure_rate": report.failed_records})
         if report.failure_rate > MAX_FAILURE_RATE:

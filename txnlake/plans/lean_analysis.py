@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import read_money
 from txnlake.models import lean
+from txnlake.plans.etl import Guard
 from txnlake.reports import accounts, kpis
 from txnlake.schema import FIELDS
 from txnlake.scratch import scratch_scope, store
@@ -34,7 +35,9 @@ class Analysis:
     top_accounts: DataFrame
 
 
-def run(spark: SparkSession, folder: str, output: str, last_rank: int = 10, multi_line: bool = False) -> Analysis:
+def run(
+    spark: SparkSession, folder: str, output: str, last_rank: int = 10, guard: Guard = Guard(), multi_line: bool = False
+) -> Analysis:
     """Analyse the CSV files in `folder`, and overwrite the three results and the malformed lines under `output`.
 
     The rows are shuffled once. The funnel is counted while the kept ones are stored.
@@ -42,6 +45,7 @@ def run(spark: SparkSession, folder: str, output: str, last_rank: int = 10, mult
     funnel = Observation()
     with scratch_scope(spark):
         feed = deliveries.read_feed(spark, folder, f"{output}/{deliveries.MALFORMED_FOLDER}", multi_line)
+        guard.require_rows(feed)
         # The rows keep their unrounded amount. Sums are taken over the amount in cents, which needs the text.
         feed = feed.select("arrival_seq", *FIELDS, read_money(F.col("amount")).alias("money"))
         survivors = lean.survivors(feed).observe(funnel, *lean.funnel_figures())

@@ -29,8 +29,7 @@ def load(folder: str, warehouse: Warehouse, guard: Guard = Guard(), multi_line:
     """`load_feed` from the CSV files in `folder`. Malformed lines are set aside."""
     with scratch_scope(warehouse.spark):
         feed = deliveries.read_feed(warehouse.spark, folder, warehouse.path_of(deliveries.MALFORMED_FOLDER), multi_line)
-        if not guard.allow_empty:
-            guard.require_records(len(feed.take(1)))
+        guard.require_rows(feed)
         load_feed(feed, warehouse)
 
 

@@ -68,7 +68,7 @@ def lean_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lean analysis and return its stored channel summary."""
     output = scratch_path(spark, "analysis")
     with _feed_as_csv(spark, data_dir) as folder:
-        return lean_analysis.run(spark, folder, output, multi_line=True).channel_summary
+        return lean_analysis.run(spark, folder, output, guard=_ANY_FEED, multi_line=True).channel_summary
 
 
 def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
