@@ -1,7 +1,7 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel and Nyström landmarks.
 
 The kernel of two sentences is the sum of `string_kernel` over their pairs of different words, and the
-landmarks are one-word sentences. A text is as toxic as its worst sentence. Disguises do little: signs inside
+landmarks are one-word sentences. A text is judged by its worst sentences. Disguises do little: signs inside
 a word are ignored, spaced-out letters are read as one word, and the kernel tolerates inserted letters.
 
 A labelled text may be one sentence or many. Every sentence of a clean text is clean. Of a toxic text, the
@@ -39,6 +39,7 @@ _MINING_PASSES = 2
 _MINED_SENTENCES_PER_TEXT = 8
 _SENTENCES_PER_BLOCK = 512
 _MARGIN_COST = 1.0
+_CORROBORATIONS = (0.0, 0.25, 0.5)
 _REMEMBERED_WORDS = 400_000
 
 
@@ -101,6 +102,7 @@ class ToxicityModel:
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    corroboration: float = 0.0
     slope: float = 1.0
     _known: dict[str, float] = field(default_factory=dict, repr=False)
 
@@ -117,10 +119,16 @@ class ToxicityModel:
         return sentences.sums(self._contributions(sentences.forms)) + self.bias
 
     def margins(self, sentences: _Sentences, texts: int) -> np.ndarray:
-        """The largest margin among the sentences of each text. A text without any counts as an empty sentence."""
-        worst, starts = np.full(texts, self.bias), run_bounds(sentences.text)[:-1]
-        worst[sentences.text[starts]] = np.maximum.reduceat(self.sentence_margins(sentences), starts)
-        return worst
+        """The largest margin among each text's sentences, drawn towards its second largest by `corroboration`.
+
+        A text without any counts as an empty sentence.
+        """
+        own, runs = self.sentence_margins(sentences), run_bounds(sentences.text)
+        ranked = own[np.lexsort((-own, sentences.text))]
+        worst, second = ranked[runs[:-1]], ranked[np.minimum(runs[:-1] + 1, runs[1:] - 1)]
+        margins = np.full(texts, self.bias)
+        margins[sentences.text[runs[:-1]]] = worst + self.corroboration * (second - worst)
+        return margins
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A number from 0 to 1 for each text, which is one half on the machine's boundary."""
@@ -151,10 +159,12 @@ def _choose_landmarks(sentences: _Sentences, toxic: np.ndarray, count: int) -> t
     forms, text = sentences.forms, np.repeat(sentences.text.astype(np.int32), np.diff(sentences.bounds))
     in_toxic, in_clean = _texts_with(sentences.index, text, toxic)
     own = _evidence(in_toxic, in_clean, toxic.mean())
-    # In a small sample each inflection of an insult is rare, but together they give their stem away.
-    stem = pd.factorize(np.array([form[:_STEM_LETTERS] for form in forms], object))[0]
-    of_stem = _evidence(*_texts_with(stem[sentences.index], text, toxic), toxic.mean())[stem] * (in_clean == 0)
-    beyond_chance = np.flatnonzero(np.maximum(own, of_stem) >= min(math.log(len(forms)), own.max()))
+    # In a small sample each inflection of an insult is rare, but together they give their stem away. Those of
+    # one text are not independent, so a stem must beat a much higher share than chance would give it.
+    stem, stems = pd.factorize(np.array([form[:_STEM_LETTERS] for form in forms], object))
+    of_stem = _evidence(np.bincount(stem, in_toxic), np.bincount(stem, in_clean), math.sqrt(toxic.mean()))
+    has_telling_stem = (of_stem >= math.log(len(stems)))[stem] & (in_clean == 0)
+    beyond_chance = np.flatnonzero((own >= min(math.log(len(forms)), own.max())) | has_telling_stem)
     typical = beyond_chance[np.argsort(-own[beyond_chance], kind="stable")[: math.ceil(count * 2 / 3)]]
 
     likeness = np.concatenate([block.max(axis=1) for block in Landmarks(forms[typical]).kernel_blocks(forms)])
@@ -255,6 +265,9 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityMod
         model = ToxicityModel(landmarks, (mapping @ weights[:-1]).astype(np.float32), weights[-1])
         margins = model.sentence_margins(sentences)
         wanted = ~in_toxic_text & (margins > -1) & _leading(sentences, margins, _MINED_SENTENCES_PER_TEXT)
+    # One sentence decides, unless the labels show that a lone suspect sentence is often a false alarm.
+    variants = (replace(model, corroboration=weight) for weight in _CORROBORATIONS)
+    model = min(variants, key=lambda variant: ((variant.margins(sentences, len(texts)) >= 0) != toxic).sum())
     return replace(model, slope=_fitted_slope(model.margins(sentences, len(texts)), toxic), _known={})
 
 
