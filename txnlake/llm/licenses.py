@@ -91,7 +91,8 @@ def _best_matches(files: DataFrame, templates: Mapping[str, Sequence[str]], min_
     # Every term also goes to a row without a template, which thereby sums up the passage's own length.
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unknown_idf))
     targets = F.explode(F.array_append(F.coalesce("postings", F.array()), F.lit(None)))
-    products = counts.join(F.broadcast(vectors), "term", "left").select(*passage, weight.alias("own"), targets.alias("to"))
+    known = counts.join(F.broadcast(vectors), "term", "left")
+    products = known.select(*passage, weight.alias("own"), targets.alias("to"))
     sums = products.groupBy(*passage, "to.template", "to.license", "to.norm").agg(
         F.sum(F.col("own") * F.coalesce("to.weight", "own")).alias("dot")
     )
@@ -122,12 +123,12 @@ def _inherited(files: DataFrame) -> DataFrame:
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """For every row of `doc_id`, `path` and `text`: the first two, `license`, `similarity`, `origin` and `license_path`.
+    """Turn every row of `doc_id`, `path` and `text` into the first two and four columns about its licence.
 
-    `origin` is `header`, `license_file` or `inherited`, and `license_path` is the file that states the
-    licence. All four are null where there is none. Paths are split at slashes, and empty steps ignored. A
-    row without a path inherits nothing, and one without text only inherits. A directory with several licence
-    files passes on the closest match; ties go to the last name. Repeated rows are all returned.
+    They are `license`, `similarity`, `origin` ('header', 'license_file' or 'inherited') and `license_path`,
+    the file that states it. All are null where there is none. Paths are split at slashes, and empty steps
+    ignored. A row without a path inherits nothing, and one without text only inherits. A directory with
+    several licence files passes on the closest match; ties go to the last name. Repeated rows are all returned.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     steps = F.array_remove(F.split("path", "/"), "")

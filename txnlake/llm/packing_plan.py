@@ -86,7 +86,8 @@ def solved_recipes(left: np.ndarray, depth: int = DEPTH) -> Iterator[Recipe]:
     classes = min(window, LENGTH_CLASSES)
     edges = np.arange(classes + 1) * window // classes + 1
     demand = np.add.reduceat(left, edges[:-1])
-    combinations = [parts for parts in combinations_filling(classes, depth, classes) if demand[np.array(parts) - 1].all()]
+    filling = combinations_filling(classes, depth, classes)
+    combinations = [parts for parts in filling if demand[np.array(parts) - 1].all()]
     if not combinations:
         return
     matrix = np.array([np.bincount(parts, minlength=classes + 1)[1:] for parts in combinations], float).T

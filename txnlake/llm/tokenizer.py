@@ -123,7 +123,8 @@ class Tokenizer:
     def _segments(self, text: str) -> list[tuple[str, str]]:
         """The text as pairs of composed ordinary text and the special string after it, empty at the end."""
         parts = [*self._special.split(text), ""]
-        composed = (part if unicodedata.is_normalized("NFC", part) else self._composer.normalize_str(part) for part in parts[::2])
+        compose = self._composer.normalize_str
+        composed = (part if unicodedata.is_normalized("NFC", part) else compose(part) for part in parts[::2])
         return list(zip(composed, parts[1::2]))
 
     def composed(self, text: str) -> str:
@@ -141,7 +142,8 @@ class Tokenizer:
         sizes = np.diff(by_word)[index]
         ids = iter(np.split(tokens[ranges(by_word[index], sizes)], bounds_of(sizes)[words.bounds[1:-1]]))
         closers = {special: np.uint32([token]) for special, token in self._special_ids.items()} | {"": tokens[:0]}
-        return [np.concatenate([part for _, special in own for part in (next(ids), closers[special])]) for own in segments]
+        parts = ([part for _, special in own for part in (next(ids), closers[special])] for own in segments)
+        return list(map(np.concatenate, parts))
 
     def prefix_counts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the token count of the first n characters of its `composed` form, for all n from 0."""
