@@ -1,12 +1,8 @@
 """The tables of a corpus, and how results are tied to the documents that they are about."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.operators.joins import fits_broadcast
-from txnlake.scratch import Sized
 from txnlake.sources.archive import table_path
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed and carriage return.
@@ -67,17 +63,6 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.drop(*rows.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
-def with_findings(docs: DataFrame, key: Column, findings: Sized, result: Callable[[Column], Column]) -> DataFrame:
-    """Look up each document in a table of `key` and `found`, and append the fields of `result(found)`.
-
-    `found` is null for a document that the table lacks. Texts move only if it is too large to broadcast.
-    """
-    names = spare_name(docs, "key"), spare_name(docs, "found")
-    table = findings.rows.select("key", "found").toDF(*names)
-    joined = docs.join(F.broadcast(table) if fits_broadcast(findings) else table, key == F.col(names[0]), "left")
-    return with_fields(joined, result(F.col(names[1]))).drop(*names)
-
-
 def first_row_per(rows: DataFrame, group: Column, order: Column) -> DataFrame:
     """The row with the lowest `order` in each group; a hash of the whole row breaks ties.
 

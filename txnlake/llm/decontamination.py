@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.llm.arrays import as_lists, as_structs, covered, distinct_pairs, marked_runs, ranges
-from txnlake.llm.corpus import document_key, spare_name, whole_text, with_fields, with_findings
+from txnlake.llm.corpus import document_key, spare_name, whole_text, with_fields
+from txnlake.llm.findings import with_findings
 from txnlake.llm.tasks import text_function
 from txnlake.llm.words import Words, byte_class, split_words
 from txnlake.llm.wu_manber import PatternTable
@@ -130,7 +131,7 @@ def _with_summary(docs: DataFrame, name: str, benchmark: DataFrame, window_words
         *[F.flatten(F.collect_set(f"scan.{field}")).alias(field) for field in ("hit_spans", "item_ids")],
     )
     findings = store_sized(reduce(DataFrame.union, passes).groupBy("key").agg(merged.alias("found")))
-    return with_findings(docs, document_key(), findings, lambda found: F.struct(_summary(found).alias(name)))
+    return with_findings(docs, findings, name).withColumn(name, _summary(F.col(name)))
 
 
 def find_contamination(

@@ -12,56 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.llm.corpus import WHITE_SPACE, doc_id_of, document_key, first_row_per, spare_name, whole_text
+from txnlake.llm.sieve import FILTER_BLOCKS, Sieve
 from txnlake.operators.joins import key_rows, lookup
 from txnlake.scratch import store
 
-# The most 64-bit blocks of the filter that are broadcast. They tell about 20 million repeated texts from the rest.
-FILTER_BLOCKS = 1 << 22
-
-# A text hits one bit in each lane of one block. About one text in 80 without a copy is taken for repeated.
-_LANES = 3
-_LANE_BITS = 21
-_TEXTS_PER_BLOCK = 4
-
 
 def text_digest() -> Column:
     """The SHA-256, in hex, of the text without its white space."""
     return F.sha2(reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, whole_text()), 256)
 
 
-def _bits(digest: Column) -> list[Column]:
-    return [F.pmod(F.hash(F.lit(lane), digest), F.lit(_LANE_BITS)) + lane * _LANE_BITS for lane in range(_LANES)]
-
-
-def _mask(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
-
-
-def _block(digest: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(digest), F.lit(blocks))
-
-
-def _hit_twice(digests: DataFrame, digest: Column, blocks: int, filter_blocks: int) -> DataFrame:
-    """The filter: `block`, and as `bits` those that were hit twice. It has at most `filter_blocks` rows."""
-    cells = digests.select(F.explode(F.array(*[_block(digest, blocks) * 64 + bit for bit in _bits(digest)])))
-    twice = cells.toDF("cell").groupBy("cell").count().where(F.col("count") > 1)
-    words = twice.groupBy(F.shiftright("cell", 6).alias("block")).agg(F.bit_or(_mask(F.col("cell") % 64)).alias("bits"))
-    # A block with an empty lane matches no text. Few others are left, so they can be folded onto each other.
-    for lane in range(_LANES):
-        words = words.where(F.shiftright("bits", lane * _LANE_BITS).bitwiseAND((1 << _LANE_BITS) - 1) != 0)
-    return words.groupBy((F.col("block") % filter_blocks).alias("block")).agg(F.bit_or("bits").alias("bits"))
-
-
-def split_by_filter(rows: DataFrame, digest_column: str, filter_blocks: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose digest is certainly unique, and those whose digest may be repeated. Neither is shuffled."""
-    digest = F.col(digest_column)
-    blocks = rows.count() // _TEXTS_PER_BLOCK + 1
-    block, bits = spare_name(rows, "block"), spare_name(rows, "bits")
-    bloom = store(_hit_twice(rows, digest, blocks, filter_blocks)).toDF(block, bits)
-    probed = rows.join(F.broadcast(bloom), _block(digest, blocks) % filter_blocks == F.col(block), "left")
-    wanted = reduce(lambda mask, other: mask.bitwiseOR(other), map(_mask, _bits(digest)))
-    suspect = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(wanted) == wanted
-    return probed.where(~suspect).drop(block, bits), probed.where(suspect).drop(block, bits)
+def split_by_filter(rows: DataFrame, digest: str, filter_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both passes: the rows whose `digest` is certainly unique, and those whose digest may be repeated."""
+    return Sieve.of_repeated(rows, F.col(digest), filter_blocks).split(rows, F.col(digest))
 
 
 def _preference() -> Column:

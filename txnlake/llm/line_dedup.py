@@ -12,8 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.corpus import WHITE_SPACE, doc_id_of, document_key, spare_name, whole_text, with_findings
+from txnlake.llm.corpus import WHITE_SPACE, doc_id_of, document_key, spare_name, whole_text, with_fields
+from txnlake.llm.findings import with_findings
 from txnlake.llm.patience import align
+from txnlake.llm.sieve import Sieve
 from txnlake.llm.tasks import ship_library
 from txnlake.operators.joins import key_rows, lookup
 from txnlake.scratch import Sized, store, store_sized
@@ -46,7 +48,9 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, passage_bytes:
     occurrences = outlines.withColumn("lines", different).withColumn("total", total)
     occurrences = occurrences.select("key", "total", F.inline("lines"))
     holders = occurrences.groupBy("hash").agg(F.min("key").alias("earlier"), F.count("*").alias("holders"), key_rows())
-    shared = lookup(occurrences, holders.where(F.col("holders") > 1), ["hash"], ["key"], "inner")
+    holders = store_sized(holders.where(F.col("holders") > 1))
+    _, suspects = Sieve.of_all(holders.rows, F.col("hash")).split(occurrences, F.col("hash"))
+    shared = lookup(suspects, holders, ["hash"], ["key"], "inner")
     is_passage = F.sum("size") >= F.least(F.lit(passage_bytes), F.max("total") / 2)
     return (
         shared.where(F.col("earlier.id") < F.col("key.id"))
@@ -100,23 +104,21 @@ def dedup_lines(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, passage_b
     stay, and so does a null text. Alignment uses the input texts, and the first occurrence of a line
     always stays. Repeated rows count as one document and get the same result.
     """
-
-    def result(found: Column) -> Column:
-        return F.struct(
-            _text_without(found["numbers"]).alias("text"),
-            F.coalesce(found["numbers"], F.array()).alias("removed_lines"),
-            F.coalesce(found["sources"], F.array()).alias("copied_from"),
-        )
-
-    return with_findings(docs, document_key(), _deletions(docs, rare_documents, passage_bytes), result)
+    name = spare_name(docs, "found")
+    found = F.col(name)
+    result = F.struct(
+        _text_without(found["numbers"]).alias("text"),
+        F.coalesce(found["numbers"], F.array()).alias("removed_lines"),
+        F.coalesce(found["sources"], F.array()).alias("copied_from"),
+    )
+    return with_fields(with_findings(docs, _deletions(docs, rare_documents, passage_bytes), name), result).drop(name)
 
 
 def drop_copied_lines(
     docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, passage_bytes: int = PASSAGE_BYTES
 ) -> DataFrame:
     """The same columns with the texts of `dedup_lines`, less the rows of which it leaves only white space."""
-    name = spare_name(docs, "numbers")
-    deletions = _deletions(docs, rare_documents, passage_bytes)
-    rows = with_findings(docs, document_key(), deletions, lambda found: F.struct(found["numbers"].alias(name)))
-    rows = rows.withColumn("text", _text_without(F.col(name)))
+    name = spare_name(docs, "found")
+    rows = with_findings(docs, _deletions(docs, rare_documents, passage_bytes), name)
+    rows = rows.withColumn("text", _text_without(F.col(name)["numbers"]))
     return rows.where(F.col(name).isNull() | F.col("text").rlike(f"[^{WHITE_SPACE}]")).drop(name)

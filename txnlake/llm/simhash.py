@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.arrays import bounds_of, ranges
 from txnlake.llm.corpus import doc_id_of, document_key, first_row_per, spare_name
+from txnlake.llm.findings import with_findings
 from txnlake.llm.gray_index import cluster_roots
 from txnlake.llm.tasks import ship_library, text_function
 from txnlake.llm.words import NOT_SPACE, split_words
 from txnlake.operators.components import connected_components
-from txnlake.operators.joins import KEY_ROWS, broadcast_if_small, key_rows, lookup
+from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
 from txnlake.scratch import store, store_sized
 from txnlake.session import shuffle_width
 
@@ -50,7 +51,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(spaced.__getitem__, slices), repeat(_SEED)), "<u8", len(first))
 
     row = np.repeat(np.arange(len(texts)) * 256, counts)
-    histograms = (np.bincount(row + byte, minlength=len(texts) * 256) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+    hash_bytes = hashes.view(np.uint8).reshape(-1, 8).T
+    histograms = (np.bincount(row + byte, minlength=len(texts) * 256) for byte in hash_bytes)
     votes = np.hstack([histogram.reshape(-1, 256) @ _BITS_OF_BYTE for histogram in histograms])
     return np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
@@ -103,7 +105,8 @@ def fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Column:
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if it is set in the XXH64 of
     more than half of the shingles. A text shorter than a shingle is one shingle; one without words gives 0.
     """
-    return text_function(docs.sparkSession, "bits long", lambda texts: {"bits": _fingerprints(texts, shingle_words)}).bits
+    spark = docs.sparkSession
+    return text_function(spark, "bits long", lambda texts: {"bits": _fingerprints(texts, shingle_words)})["bits"]
 
 
 def _components(docs: DataFrame, shingle_words: int, max_bits: int, group_limit: int) -> DataFrame:
@@ -147,13 +150,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, group_limit: int = GROUP_LIMIT
 ) -> DataFrame:
     """The earliest row of each component of `near_duplicates`, unchanged. Of repeated rows, one stays."""
-    key = spare_name(docs, "key")
     in_groups = _components(docs, shingle_words, max_bits, group_limit).where(F.col("size") > 1)
-    verdicts = store(in_groups.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count())
-    repeated = store_sized(verdicts.where("stays and count > 1").select(F.col("key").alias(key)))
-    surplus = store_sized(verdicts.where("not stays or count > 1").select(F.col("key").alias(key)))
-    kept = docs.join(broadcast_if_small(surplus), document_key() == F.col(key), "anti")
-    if repeated.size_bytes == 0:
+    counts = in_groups.groupBy("key", (F.col("key") == F.col("first")).alias("found")).count()
+    # Listed are the documents that go, as false, and those that stay but have several rows, as true.
+    listed, name = store_sized(counts.where("not found or count > 1")), spare_name(docs, "found")
+    rows = with_findings(docs, listed, name)
+    kept = rows.where(F.col(name).isNull()).drop(name)
+    if listed.rows.where("found").isEmpty():
         return kept
-    copies = docs.join(broadcast_if_small(repeated), document_key() == F.col(key), "semi")
-    return kept.union(first_row_per(copies, document_key(), F.lit(0)))
+    return kept.union(first_row_per(rows.where(F.col(name)).drop(name), document_key(), F.lit(0)))
