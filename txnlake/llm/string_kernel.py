@@ -18,6 +18,7 @@ DECAY = 0.8
 DEGREE = 2
 
 _WORDS_PER_BLOCK = 1024
+# An occurrence is one 64-bit number, which sorts fast: its word, its subsequence's code, and what it skips.
 _CODE_BITS, _SKIP_BITS = 50, 3
 _FACTORS = np.uint64([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9])
 
@@ -30,14 +31,15 @@ def _feature_vectors(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.n
     entries = []
     for span in range(2, MAX_SKIPPED + 3):
         at = np.flatnonzero(word[:-span] == word[span:])
-        ends, tag = first[at] + last[at + span], word[at] << _CODE_BITS + _SKIP_BITS | span - 2
-        entries += [(ends + middle[at + step]) >> 64 - _CODE_BITS << _SKIP_BITS | tag for step in range(1, span)]
+        ends, word_and_skips = first[at] + last[at + span], (word[at] << (_CODE_BITS + _SKIP_BITS)) | (span - 2)
+        codes = ((ends + middle[at + step]) >> (64 - _CODE_BITS) for step in range(1, span))
+        entries += [(code << _SKIP_BITS) | word_and_skips for code in codes]
     entries = np.sort(np.concatenate(entries))
     features = (entries >> _SKIP_BITS).view(np.int64)
     starts = run_bounds(features)[:-1]
     decays = DECAY ** np.arange(MAX_SKIPPED + 1)
-    weights = np.add.reduceat(decays[entries.view(np.int64) & (1 << _SKIP_BITS) - 1], starts)
-    word, code = features[starts] >> _CODE_BITS, features[starts] & (1 << _CODE_BITS) - 1
+    weights = np.add.reduceat(decays[entries.view(np.int64) & ((1 << _SKIP_BITS) - 1)], starts)
+    word, code = features[starts] >> _CODE_BITS, features[starts] & ((1 << _CODE_BITS) - 1)
     return word, code, weights / np.sqrt(np.bincount(word, weights**2))[word]
 
 

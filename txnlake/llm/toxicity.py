@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.arrays import bounds_of, distinct_pairs, owners, ranges, run_bounds
 from txnlake.llm.corpus import with_fields
+from txnlake.llm.sentences import Sentences
 from txnlake.llm.string_kernel import Landmarks
-from txnlake.llm.tasks import batches, text_function
+from txnlake.llm.tasks import text_function
 from txnlake.llm.training import collect_texts, sample_labels
-from txnlake.llm.words import Words, letters, split_words
 
 # The bounds of the training sample: labelled documents of each class, and bytes of text for each class.
 TOXIC_DOCUMENTS = 1_500
@@ -31,8 +31,6 @@ CLEAN_DOCUMENTS = 3_000
 SAMPLE_BYTES = 10 << 20
 LANDMARKS = 256
 
-_SENTENCE_WORDS = 32
-_SPACED_LETTERS = 4
 _STEM_LETTERS = 5
 _COPY_WORDS = 5
 _MINING_PASSES = 2
@@ -40,59 +38,8 @@ _MINED_SENTENCES_PER_TEXT = 8
 _SENTENCES_PER_BLOCK = 512
 _MARGIN_COST = 1.0
 _CORROBORATIONS = (0.0, 0.25, 0.5)
-_REMEMBERED_WORDS = 400_000
-
-
-def _join_spaced_letters(words: Words) -> Words:
-    single = words.ends - words.starts == 1
-    follows = np.zeros(len(words), bool)
-    follows[1:] = single[1:] & single[:-1]
-    follows[words.bounds[:-1][words.counts > 0]] = False
-    run = np.cumsum(~follows)
-    follows &= np.bincount(run)[run] >= _SPACED_LETTERS
-    starts, ends = words.starts[~follows], words.ends[~np.roll(follows, -1)]
-    return replace(words, starts=starts, ends=ends, bounds=np.searchsorted(starts, words.text_bounds))
-
-
-@dataclass(frozen=True)
-class _Sentences:
-    """Each sentence's different words as an `index` into the lower-case `forms`, its `bounds` there and its `text`."""
-
-    forms: np.ndarray
-    index: np.ndarray
-    bounds: np.ndarray
-    text: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Sentences":
-        """A sentence ends with its line, at a closing sign, or after `_SENTENCE_WORDS` words."""
-        words = _join_spaced_letters(split_words(texts))
-        vocabulary, index = words.distinct()
-        spellings = letters(vocabulary)[0].tobytes().decode("utf-32-le").split("\0")[1::2]
-        form, forms = pd.factorize(np.array(spellings, object))
-        data = np.frombuffer(words.data, np.uint8)
-        closing = np.isin(data[words.ends - 1], list(b".!?")) | (data[words.ends] == ord("\n"))
-        whole = np.union1d(np.flatnonzero(closing) + 1, words.bounds)
-        opens = ranges(0, np.diff(whole)) % _SENTENCE_WORDS == 0
-        text = np.searchsorted(words.bounds, np.flatnonzero(opens), "right") - 1
-        sentence, index = distinct_pairs(np.cumsum(opens), form[index])
-        return cls(forms, index.astype(np.int32), run_bounds(sentence), text)
-
-    @classmethod
-    def of_many(cls, texts: pa.Array) -> "_Sentences":
-        """Like `of`, with the working memory of one batch."""
-        parts = {batch.start: cls.of(texts[batch]) for batch in batches(texts)}
-        form, forms = pd.factorize(np.concatenate([part.forms for part in parts.values()]))
-        renumbered = np.split(form.astype(np.int32), np.cumsum([len(part.forms) for part in parts.values()]))
-        return cls(
-            forms,
-            np.concatenate([numbers[part.index] for numbers, part in zip(renumbered, parts.values())]),
-            bounds_of(np.concatenate([np.diff(part.bounds) for part in parts.values()])),
-            np.concatenate([part.text + first for first, part in parts.items()]),
-        )
-
-    def sums(self, by_form: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(by_form[self.index], self.bounds[:-1])
+# A worker remembers what words add to a margin, until they have this many letters in all.
+_REMEMBERED_LETTERS = 4_000_000
 
 
 @dataclass
@@ -105,20 +52,22 @@ class ToxicityModel:
     corroboration: float = 0.0
     slope: float = 1.0
     _known: dict[str, float] = field(default_factory=dict, repr=False)
+    _known_letters: int = field(default=0, repr=False)
 
     def _contributions(self, forms: np.ndarray) -> np.ndarray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        if self._known_letters > _REMEMBERED_LETTERS:
+            self._known, self._known_letters = {}, 0
         new = [form for form in forms if form not in self._known]
         values = (value for block in self.landmarks.kernel_blocks(new) for value in (block @ self.weights).tolist())
         self._known.update(zip(new, values))
+        self._known_letters += sum(map(len, new))
         return np.fromiter(map(self._known.get, forms), float, len(forms))
 
-    def sentence_margins(self, sentences: _Sentences) -> np.ndarray:
+    def sentence_margins(self, sentences: Sentences) -> np.ndarray:
         """How far each sentence lies on the toxic side of the boundary."""
         return sentences.sums(self._contributions(sentences.forms)) + self.bias
 
-    def margins(self, sentences: _Sentences, texts: int) -> np.ndarray:
+    def margins(self, sentences: Sentences, texts: int) -> np.ndarray:
         """The largest margin among each text's sentences, drawn towards its second largest by `corroboration`.
 
         A text without any counts as an empty sentence.
@@ -132,32 +81,27 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A number from 0 to 1 for each text, which is one half on the machine's boundary."""
-        return _logistic(self.slope * self.margins(_Sentences.of(texts), len(texts)))
+        return _logistic(self.slope * self.margins(Sentences.of(texts), len(texts)))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _texts_with(term: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of toxic and of clean texts in which each term occurs."""
-    term, text = distinct_pairs(term, text)
-    return np.bincount(term, toxic[text]), np.bincount(term, ~toxic[text])
-
-
 def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray, toxic_share: float) -> np.ndarray:
     """The log-likelihood ratio for a term being more frequent in toxic texts than chance would have it."""
     share = np.clip(in_toxic / (in_toxic + in_clean), toxic_share, 1 - 1e-9)
     return in_toxic * np.log(share / toxic_share) + in_clean * np.log((1 - share) / (1 - toxic_share))
 
 
-def _choose_landmarks(sentences: _Sentences, toxic: np.ndarray, count: int) -> tuple[Landmarks, np.ndarray]:
+def _choose_landmarks(sentences: Sentences, toxic: np.ndarray, count: int) -> tuple[Landmarks, np.ndarray]:
     """The words most typical of toxic texts, and the words of clean texts that look most like them.
 
     Also returns the kernel of every form with its nearest typical word.
     """
-    forms, text = sentences.forms, np.repeat(sentences.text.astype(np.int32), np.diff(sentences.bounds))
-    in_toxic, in_clean = _texts_with(sentences.index, text, toxic)
+    forms = sentences.forms
+    word, text = distinct_pairs(sentences.index, np.repeat(sentences.text.astype(np.int32), np.diff(sentences.bounds)))
+    in_toxic, in_clean = np.bincount(word, toxic[text]), np.bincount(word, ~toxic[text])
     own = _evidence(in_toxic, in_clean, toxic.mean())
     # In a small sample each inflection of an insult is rare, but together they give their stem away. Those of
     # one text are not independent, so a stem must beat a much higher share than chance would give it.
@@ -173,14 +117,14 @@ def _choose_landmarks(sentences: _Sentences, toxic: np.ndarray, count: int) -> t
     return Landmarks(forms[np.concatenate([typical, look_alikes])]), likeness
 
 
-def _leading(sentences: _Sentences, values: np.ndarray, count: int) -> np.ndarray:
+def _leading(sentences: Sentences, values: np.ndarray, count: int) -> np.ndarray:
     """For each sentence, whether its value is among the `count` highest of its text."""
     leading = np.empty(len(values), bool)
     leading[np.lexsort((-values, sentences.text))] = ranges(0, np.diff(run_bounds(sentences.text))) < count
     return leading
 
 
-def _sentence_features(sentences: _Sentences, chosen: np.ndarray, landmarks: Landmarks, mapping: np.ndarray):
+def _sentence_features(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks, mapping: np.ndarray):
     """The Nyström features of the chosen sentences, and a last feature of 1 for the bias."""
     features = np.ones((len(chosen), mapping.shape[1] + 1), np.float32)
     for start in range(0, len(chosen), _SENTENCES_PER_BLOCK):
@@ -243,12 +187,7 @@ def _one_per_near_copy(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.array(sorted({mark: number for number, mark in enumerate(marks)}.values()), int)
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityModel:
-    kept = _one_per_near_copy(texts, toxic)
-    texts, toxic = texts.take(kept), toxic[kept]
-    sentences = _Sentences.of_many(texts)
-    if toxic.all() or not toxic.any() or len(sentences.forms) == 0:
-        return ToxicityModel(Landmarks([""]), np.zeros(1), math.log((toxic.sum() + 1) / ((~toxic).sum() + 2)))
+def _fit_machine(sentences: Sentences, toxic: np.ndarray, landmark_count: int) -> ToxicityModel:
     landmarks, likeness = _choose_landmarks(sentences, toxic, landmark_count)
     mapping, in_toxic_text = landmarks.nystroem_map(), toxic[sentences.text]
     nearness = np.maximum.reduceat(likeness[sentences.index], sentences.bounds[:-1])
@@ -265,10 +204,21 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityMod
         model = ToxicityModel(landmarks, (mapping @ weights[:-1]).astype(np.float32), weights[-1])
         margins = model.sentence_margins(sentences)
         wanted = ~in_toxic_text & (margins > -1) & _leading(sentences, margins, _MINED_SENTENCES_PER_TEXT)
+    return model
+
+
+def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityModel:
+    kept = _one_per_near_copy(texts, toxic)
+    texts, toxic = texts.take(kept), toxic[kept]
+    sentences = Sentences.of_many(texts)
+    if toxic.all() or not toxic.any() or len(sentences.forms) == 0:
+        return ToxicityModel(Landmarks([""]), np.zeros(1), math.log((toxic.sum() + 1) / ((~toxic).sum() + 2)))
+    model = _fit_machine(sentences, toxic, landmark_count)
     # One sentence decides, unless the labels show that a lone suspect sentence is often a false alarm.
     variants = (replace(model, corroboration=weight) for weight in _CORROBORATIONS)
     model = min(variants, key=lambda variant: ((variant.margins(sentences, len(texts)) >= 0) != toxic).sum())
-    return replace(model, slope=_fitted_slope(model.margins(sentences, len(texts)), toxic), _known={})
+    slope = _fitted_slope(model.margins(sentences, len(texts)), toxic)
+    return ToxicityModel(model.landmarks, model.weights, model.bias, model.corroboration, slope)
 
 
 def fit_toxicity_model(
