@@ -1,9 +1,12 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_ROWS, prose, rows_of, table, with_clashing_columns, words_of
+from txnlake.llm.packed_records import pack, unpack
 from txnlake.llm.substring_dedup import dedup_substrings, difference_cover
 
 
@@ -33,6 +36,12 @@ def test_a_cover_has_every_difference(period):
     assert len(cover) <= 2 * math.isqrt(period) + 2
 
 
+def test_packed_records_come_back_from_any_of_their_values():
+    values = pack({"wide": np.arange(-3, 3) << 40, "narrow": np.arange(6, dtype=np.uint32)}, np.array([0, 1, 4, 6]))
+    records = unpack(pa.chunked_array([values[1:]]), {"wide": np.int64, "narrow": np.uint32})
+    assert (records["wide"] >> 40).tolist() == [-2, -1, 0, 1, 2] and records["narrow"].tolist() == [1, 2, 3, 4, 5]
+
+
 def test_a_copy_of_exactly_one_window_is_found_at_every_pair_of_offsets(spark):
     chance, rows = random.Random(2), []
     for shifts in range(49):

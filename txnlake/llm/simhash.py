@@ -87,6 +87,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, group_l
         raise ValueError(f"groups of up to {2**max_bits} fingerprints cannot be split; raise group_limit")
 
     def link(rows: pa.Table) -> pa.Table:
+        # Rows arrive in any order, but a task that is run again must return the same links.
+        rows = rows.sort_by("fingerprint")
         values = rows["fingerprint"].to_numpy()
         roots = values[cluster_roots(values.view(np.uint64), rows["group"].to_numpy(), max_bits)]
         return pa.table({"one": values[roots != values], "other": roots[roots != values]})

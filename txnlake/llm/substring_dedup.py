@@ -5,7 +5,7 @@ and Kärkkäinen, 2003). Wherever two copies of a window start, some step of les
 takes both to a cover position. Short anchors are hashed at those positions only. An anchor that two
 documents share is extended in both directions to the full windows around it, and those decide.
 
-Neither step forms pairs of documents. Hashes travel to their buckets in packed columns, and each batch
+Neither step forms pairs of documents. Hashes travel to their buckets packed, and each batch
 first settles its own repeats, so a passage in millions of documents reaches its bucket once per batch.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.arrays import as_lists, as_structs, bounds_of, covered, marked_runs, owners, run_bounds
 from txnlake.llm.corpus import document_key, spare_name, whole_text, with_fields
+from txnlake.llm.packed_records import Fields, Records, pack, unpack
 from txnlake.llm.tasks import batches, ship_library, text_function
 from txnlake.llm.words import Words, split_words
 from txnlake.session import shuffle_width
@@ -34,12 +35,11 @@ BUCKET_TEXT_BYTES = 16 << 20
 
 _SEARCHED_PERIODS = 21
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
-# The packed columns. `hash` and, for windows, `check` tell word sequences of one bucket apart.
-_COLUMNS = {"id": np.int64, "variant": np.int64, "position": np.int32, "hash": np.uint32, "check": np.uint64}
-_PLACE = ("id", "variant", "position")
-_PACKED = f"bucket int, settled boolean, {', '.join(f'{name} binary' for name in _COLUMNS)}"
-
-Records = dict[str, np.ndarray]
+# The fields of a record. `hash` and, for windows, `check` tell the word sequences of one bucket apart.
+_PLACE = {"id": np.int64, "variant": np.int64, "position": np.int32}
+_ANCHOR = _PLACE | {"hash": np.uint32}
+_WINDOW = _ANCHOR | {"check": np.uint64}
+_PACKED = "bucket int, settled boolean, records binary"
 
 
 @cache
@@ -103,32 +103,23 @@ def _compare(records: Records) -> tuple[np.ndarray, np.ndarray]:
     return in_earlier, in_later
 
 
-def _pack(records: Records, chosen: np.ndarray, bucket: np.ndarray, settled: bool) -> pa.RecordBatch:
-    """One row for each bucket. Columns are laid out byte plane by byte plane, which the shuffle compresses well."""
+def _addressed(records: Records, fields: Fields, chosen: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """One packed row for each bucket. Records that hold only a place are `settled`: known to be matches."""
     order = np.flatnonzero(chosen)
     order = order[np.argsort(bucket[order], kind="stable")]
     runs = run_bounds(bucket[order])
-    packed = {"bucket": bucket[order[runs[:-1]]].astype(np.int32), "settled": np.full(len(runs) - 1, settled)}
-    for name, kind in _COLUMNS.items():
-        needed = name in _PLACE or (name in records and not settled)
-        values = records[name][order] if needed else np.empty(0, kind)
-        planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-        packed[name] = pa.array([planes[:, start:end].tobytes() for start, end in zip(runs, runs[1:])], pa.binary())
-    return pa.record_batch(packed)
-
-
-def _unpack(rows: pa.Table, names: tuple[str, ...]) -> Records:
-    records = {}
-    for name in names:
-        width = np.dtype(_COLUMNS[name]).itemsize
-        planes = [np.frombuffer(blob, np.uint8).reshape(width, -1) for blob in [b"", *rows[name].to_pylist()]]
-        records[name] = np.hstack(planes).T.ravel().view(_COLUMNS[name])
-    return records
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[runs[:-1]]].astype(np.int32),
+            "settled": np.full(len(runs) - 1, fields == _PLACE),
+            "records": pack({name: records[name][order] for name in fields}, runs),
+        }
+    )
 
 
 def _bitmaps(rows: pa.Table) -> pa.Table:
     """Turn packed places into one row per document: its `key`, and `marks` with a bit for each position."""
-    places = _unpack(rows, _PLACE)
+    places = unpack(rows["records"], _PLACE)
     order = np.lexsort((places["variant"], places["id"]))
     ids, variants, positions = (places[name][order] for name in _PLACE)
     runs = run_bounds(ids, variants)
@@ -153,6 +144,10 @@ class _Step:
     buckets: int
     final: bool
 
+    @property
+    def _fields(self) -> Fields:
+        return _WINDOW if self.final else _ANCHOR
+
     def _records(self, rows: pa.RecordBatch) -> Records:
         words = split_words(rows["text"])
         starts = self.starts(words, rows)
@@ -168,15 +163,16 @@ class _Step:
 
     def _settled(self, records: Records, in_earlier: np.ndarray, in_later: np.ndarray) -> pa.RecordBatch:
         """The places of the matches, addressed to the buckets of their documents."""
+        matched = in_earlier if self.final else in_earlier | in_later
         scrambled = (records["id"] ^ records["variant"]).view(np.uint64) * _SCRAMBLER >> np.uint64(32)
-        return _pack(records, in_earlier if self.final else in_earlier | in_later, scrambled % self.buckets, True)
+        return _addressed(records, _PLACE, matched, scrambled % self.buckets)
 
     def _deal(self, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in stream:
             for batch in batches(rows["text"]):
                 records = self._records(rows[batch])
                 in_earlier, in_later = _compare(records)
-                yield _pack(records, ~in_earlier, records["bucket"], False)
+                yield _addressed(records, self._fields, ~in_earlier, records["bucket"])
                 yield self._settled(records, in_earlier, in_later)
 
     def run(self, texts: DataFrame) -> DataFrame:
@@ -184,11 +180,13 @@ class _Step:
 
         def match(rows: pa.Table) -> pa.Table:
             is_settled = rows["settled"].to_numpy()
-            records = _unpack(rows.filter(~is_settled), tuple(_COLUMNS) if self.final else (*_PLACE, "hash"))
+            records = unpack(rows["records"].filter(~is_settled), self._fields)
             matches = self._settled(records, *_compare(records)).cast(rows.schema)
             return pa.Table.from_batches([matches, *rows.filter(is_settled).to_batches()])
 
-        matched = texts.mapInArrow(self._deal, _PACKED).groupBy("bucket").applyInArrow(match, _PACKED)
+        # Where a record goes depends on its batch, so a task that is run again must form the same batches.
+        dealt = texts.sortWithinPartitions("key").mapInArrow(self._deal, _PACKED)
+        matched = dealt.groupBy("bucket").applyInArrow(match, _PACKED)
         return matched.groupBy("bucket").applyInArrow(_bitmaps, "key struct<id: long, variant: long>, marks binary")
 
 
