@@ -244,6 +244,14 @@ def test_a_backfill_that_stops_before_listing_its_ids_adds_no_row_twice(spark, t
     assert column(dated.read(), "transaction_id") == ["b1", "t1", "t2"]
 
 
+def test_reading_merged_books_does_not_shuffle_the_rows_that_they_started_with(spark_at_scale, tmp_path):
+    books = Books(spark_at_scale, str(tmp_path))
+    books.start_from(booked(spark_at_scale, {}, {}))
+    books.merge_feed(feed(spark_at_scale, {}))
+    plan = books.transactions()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FileScan parquet")] and "Bucketed: true" in plan
+
+
 def test_a_second_delivery_for_a_day_is_merged_and_a_repeated_one_reported(spark, tmp_path):
     merged, first, second = IncrementalFacts(spark, str(tmp_path)), feed(spark, {}), feed(spark, {}, first=2)
     assert [merged.merge(delivery) for delivery in (first, second, second)] == [0, 0, 1]

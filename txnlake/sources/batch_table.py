@@ -54,8 +54,9 @@ class BatchTable:
         live = self.batches(before)
         if not self.keys or len(live) <= 1:
             return self._scan(live).drop(_BATCH)
-        base, changes = self._scan(live[:1]).drop(_BATCH), self._scan(live[1:])
-        return self._untouched(base, changes).unionByName(self._latest(changes, live[1:]))
+        changes = self._scan(live[1:])
+        untouched = self._versions_of(changes, live[:1], how="anti").drop(_BATCH)
+        return untouched.unionByName(self._latest(changes, live[1:]))
 
     def read_keys(self, wanted: DataFrame, before: int | None = None, where: Column | None = None) -> DataFrame:
         """Like `read`, for only the rows whose `lookup_by` columns, or else keys, occur in `wanted`.
@@ -109,20 +110,23 @@ class BatchTable:
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
         return reader.parquet(*[self._folder(batch).path for batch in batches])
 
-    def _versions_of(self, wanted: DataFrame, batches: Sequence[int], where: Column | None = None) -> DataFrame:
+    def _versions_of(
+        self, wanted: DataFrame, batches: Sequence[int], where: Column | None = None, how: str = "semi"
+    ) -> DataFrame:
+        """The stored rows that a lookup of `wanted` finds, or with 'anti' those with none of its keys."""
         if not batches:
             return self._scan(batches)
-        by = self.lookup_by or self.keys
+        by = self.keys if how == "anti" else self.lookup_by or self.keys
         wanted = wanted.select(*by) if where is None else wanted
-        size = Sized(wanted, size_of(wanted))
+        is_small = fits_broadcast(Sized(wanted, size_of(wanted)))
         wanted = wanted.select(F.struct(*by).alias("_wanted"), *wanted.drop(*by).columns).distinct()
         narrowed = F.lit(True) if where is None else where
-        if self.lookup_by and not fits_broadcast(size):
+        if by == self.lookup_by and not is_small:
             folders = [f"{_BATCH}={batch}" for batch in batches]
-            found = Buckets(self._root, by).semi_join(folders, self.schema, wanted, "_wanted", narrowed)
+            found = Buckets(self._root, by).filter_by(folders, self.schema, wanted, "_wanted", narrowed, how)
             return found.withColumn(_BATCH, F.substring_index("folder", "=", -1).cast("long")).drop("folder")
-        keys = F.broadcast(wanted) if fits_broadcast(size) else wanted
-        return self._scan(batches).join(keys, (F.struct(*by) == F.col("_wanted")) & narrowed, "semi")
+        same = F.struct(*by) == F.col("_wanted")
+        return self._scan(batches).join(F.broadcast(wanted) if is_small else wanted, same & narrowed, how)
 
     def _latest(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
         if self.keys and len(batches) > 1:

@@ -34,10 +34,10 @@ class Buckets:
             path = (self.root / folder).qualified()
             dealt.write.bucketBy(count, _HASH).saveAsTable(name, "parquet", "overwrite", path=path)
 
-    def semi_join(
-        self, folders: Sequence[str], schema: StructType, wanted: DataFrame, key: str, condition: Column
+    def filter_by(
+        self, folders: Sequence[str], schema: StructType, wanted: DataFrame, key: str, condition: Column, how: str
     ) -> DataFrame:
-        """The rows, with their `folder`, whose columns `by` equal a struct `key` of `wanted` and meet `condition`."""
+        """A semi or anti join of the rows, with their `folder`, on `by` equal to the struct `key` and `condition`."""
         spark, count = self.root.spark, self._count()
         location = f"{literal_pattern(self.root.qualified())}/{{{','.join(folders)}}}"
         with self._catalog_name() as name:
@@ -48,7 +48,7 @@ class Buckets:
         dealt = wanted.withColumn("_wanted_hash", F.xxhash64(key)).repartition(count, "_wanted_hash")
         # As a plain equality, the comparison of the keys would become a join key and undo the bucketing.
         same = (F.col(_HASH) == F.col("_wanted_hash")) & F.array_contains(F.array(key), F.struct(*self.by))
-        return stored.join(dealt.hint("shuffle_hash"), same & condition, "semi").drop(_HASH)
+        return stored.join(dealt.hint("shuffle_hash"), same & condition, how).drop(_HASH)
 
     def _count(self) -> int:
         setting = self.root / "_buckets.json"
