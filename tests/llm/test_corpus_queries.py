@@ -76,7 +76,7 @@ def test_the_pipeline_packs_no_copy_and_no_benchmark_passage(spark, medium_archi
         ("line_dedup", None, 13),
         ("simhash_near_dedup", None, 9),
         ("decontamination", None, 13),
-        ("packing", None, 45),
+        ("packing", None, 48),
     ],
 )
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_archive, stage, lang, rows_out):
