@@ -153,8 +153,9 @@ def test_suggested_rules_rediscover_the_gate_and_run_in_it(spark, medium_archive
 
 
 def test_a_pattern_that_only_the_quarantine_shows_becomes_a_rule_to_enforce(spark):
-    history = booked(spark, *[{}] * 200, *[{"currency": "CHF"}, {"channel": "ATM"}] * 10)
-    planted = quarantined(spark, *[{"currency": "CHF", "channel": "ATM"}] * 6, *[{"status": "a;b"}] * 4)
+    history = booked(spark, *[{}] * 200, *[{"currency": "CHF"}, {"channel": "ATM"}] * 10, *[{"status": "a;b"}] * 2)
+    pair, value, unlisted = {"currency": "CHF", "channel": "ATM"}, {"status": "a;b"}, {"channel": "FAX"}
+    planted = quarantined(spark, *[pair] * 6, *[value, unlisted] * 4)
     known = {suggestion.rule.code for suggestion in rule_mining.suggest(history, quarantined(spark, *[{}] * 10))}
     trial = rule_mining.trial(rule_mining.suggest(history, planted), history, planted, feed(spark, {})).orderBy("rank")
     new = [(row.rule_code, row.advice) for row in trial.collect() if row.rule_code not in known]

@@ -77,12 +77,16 @@ def _amount_range(by_limit: Sequence[Row]) -> Iterator[Suggestion]:
         yield Suggestion("range", f"amount is between {low} and {high}", rule)
 
 
-def _allowed_values(shares: dict[str, dict[str, float]]) -> Iterator[Suggestion]:
-    for name in CATEGORY_FIELDS:
-        if sum(shares[name].values()) >= 1 - _TOLERATED_SHARE:
-            values = sorted(shares[name])
-            rule = rules.forbidden(f"UNKNOWN_{name.upper()}", ~F.col(name).isin("", *values))
-            yield Suggestion("allowed_values", f"{name} is one of {', '.join(values)}", rule)
+def _closed_lists(shares: dict[str, dict[str, float]]) -> dict[str, list[str]]:
+    """The fields whose established values cover nearly all rows, with those values."""
+    closed = [name for name in CATEGORY_FIELDS if sum(shares[name].values()) >= 1 - _TOLERATED_SHARE]
+    return {name: sorted(shares[name]) for name in closed}
+
+
+def _allowed_values(listed: dict[str, list[str]]) -> Iterator[Suggestion]:
+    for name, values in listed.items():
+        rule = rules.forbidden(f"UNKNOWN_{name.upper()}", ~F.col(name).isin("", *values))
+        yield Suggestion("allowed_values", f"{name} is one of {', '.join(values)}", rule)
 
 
 def _code_of(value: str) -> str:
@@ -134,8 +138,13 @@ def _patterns(cells: DataFrame, count: str) -> DataFrame:
     return filled.groupBy("pattern").agg(F.sum("count").alias(count))
 
 
-def _typical_of_quarantine(booked_cells: DataFrame, booked_rows: int, quarantined: DataFrame) -> Iterator[Suggestion]:
-    """Forbid what is established in quarantine and rare in the books. A pair counts only if neither part does."""
+def _typical_of_quarantine(
+    booked_cells: DataFrame, booked_rows: int, quarantined: DataFrame, listed: dict[str, list[str]]
+) -> Iterator[Suggestion]:
+    """Forbid what is established in quarantine and rare in the books.
+
+    What a `listed` field rules out already needs no rule of its own, nor does a pair of which one part has one.
+    """
     traits, rows = _traits(), quarantined.count()
     held, booked = F.col("held"), F.coalesce("booked", F.lit(0))
     cells = quarantined.groupBy(*[trait.alias(name) for name, trait in traits.items()]).count()
@@ -144,6 +153,8 @@ def _typical_of_quarantine(booked_cells: DataFrame, booked_rows: int, quarantine
     is_typical = (booked <= _TOLERATED_SHARE * booked_rows) & (_lift(held, rows, booked, booked_rows) >= _TELLING_LIFT)
     typical = {tuple(map(tuple, row.pattern)) for row in compared.where(is_typical).collect()}
     for pattern in sorted(typical):
+        if any(value not in listed.get(name, [value]) for name, value in pattern):
+            continue
         if len(pattern) == 1:
             [(name, value)] = pattern
             rule = rules.forbidden(f"{name.upper()}_IS_{_code_of(value)}", traits[name] == value)
@@ -163,12 +174,13 @@ def suggest(booked: DataFrame, quarantined: DataFrame) -> list[Suggestion]:
     rows = sum(row.rows for row in by_limit)
     cells = summary.select(*traits, F.col("rows").alias("count"))
     shares = _established_shares(cells)
+    listed = _closed_lists(shares)
     suggestions = [
         *_required_fields(by_limit, rows),
-        *_allowed_values(shares),
+        *_allowed_values(listed),
         *_amount_range(by_limit),
         *_absent_combinations(cells, shares, rows),
-        *_typical_of_quarantine(cells, rows, quarantined),
+        *_typical_of_quarantine(cells, rows, quarantined, listed),
     ]
     return list({suggestion.rule.code: suggestion for suggestion in suggestions}.values())
 
