@@ -65,7 +65,7 @@ class DailyWarehouse:
     """Enriched clean rows, and rejected, held and withdrawn rows as text with their reasons, all by `feed_date`.
 
     Every change writes only the days that it touches, and takes effect in all tables at once or not at all.
-    `arrival_seq` must be unique over all deliveries.
+    `arrival_seq` must be unique over all deliveries, and decides which copy follows a withdrawn row.
     """
 
     def __init__(self, spark: SparkSession, root: str):

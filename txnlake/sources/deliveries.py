@@ -137,10 +137,11 @@ def _layouts(headers: DataFrame, sequence_column: str | None = None) -> DataFram
 
 def _classified(lines: DataFrame, is_header: Column) -> DataFrame:
     surplus = F.array_size("fields") - F.col("_width")
+    lacks_number = _sender_number().isNull() if "_at_sequence" in lines.columns else F.lit(False)
     kind = (
         F.when(is_header, HEADER)
         .when(F.col("line_text") == "", BLANK)
-        .when(_sender_number().isNull() if "_at_sequence" in lines.columns else F.lit(False), MALFORMED)
+        .when(lacks_number, MALFORMED)
         .when(surplus == 0, COMPLETE)
         .when(surplus < 0, SHORT)
         .otherwise(MALFORMED)
@@ -190,11 +191,11 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     records = closing.where(F.col("line_seq") - F.col("_record") < MAX_RECORD_LINES)
     members = store_sized(records.select("_record", F.explode(F.sequence("_record", "line_seq")).alias("line_seq")))
 
-    marked = lines.join(broadcast_if_small(members), "line_seq", "left")
     parts = F.sort_array(F.collect_list(F.struct(*lines.columns)))
-    joined = marked.where(F.col("_record").isNotNull()).groupBy("_record").agg(parts.alias("parts"))
+    gathered = lines.join(broadcast_if_small(members), "line_seq").groupBy("_record").agg(parts.alias("parts"))
     record = F.col("parts")[0].withField("line_text", F.array_join("parts.line_text", "\n"))
-    return marked.where(F.col("_record").isNull()).drop("_record").unionByName(joined.select(F.inline(F.array(record))))
+    joined = store(gathered.select(F.inline(F.array(record))))
+    return lines.join(broadcast_if_small(members), "line_seq", "anti").unionByName(joined)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
