@@ -74,6 +74,8 @@ def _deletions(docs: DataFrame, rare_documents: int, passage_bytes: int) -> Size
     ship_library(docs.sparkSession)
     outlines = _outlines(docs)
     pairs = store(_overlapping_pairs(outlines, rare_documents, passage_bytes))
+    paired = pairs.select(F.explode(F.array("key.id", "earlier.id")).alias("id"))
+    _, outlines = Sieve.of_all(paired, F.col("id")).split(outlines, F.col("key.id"))
     originals = pairs.groupBy("earlier").agg(key_rows()).join(
         outlines.select(F.col("key").alias("earlier"), F.col("lines.hash").alias("earlier_hashes")), "earlier"
     )
