@@ -16,7 +16,7 @@ from txnlake.llm.corpus import WHITE_SPACE, doc_id_of, document_key, spare_name,
 from txnlake.llm.findings import with_findings
 from txnlake.llm.patience import align
 from txnlake.llm.sieve import Sieve
-from txnlake.llm.tasks import ship_library
+from txnlake.llm.tasks import prepare_workers
 from txnlake.operators.joins import key_rows, lookup
 from txnlake.scratch import Sized, store, store_sized
 
@@ -71,7 +71,7 @@ def _aligned_numbers(earlier: pa.Array, later: pa.Array, numbers: pa.Array) -> p
 
 def _deletions(docs: DataFrame, rare_documents: int, passage_bytes: int) -> Sized:
     """For each document that loses lines: its `key`, and as `found` their `numbers` and their `sources`."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     outlines = _outlines(docs)
     pairs = store(_overlapping_pairs(outlines, rare_documents, passage_bytes))
     paired = pairs.select(F.explode(F.array("key.id", "earlier.id")).alias("id"))

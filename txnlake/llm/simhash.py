@@ -20,7 +20,7 @@ from txnlake.llm.arrays import bounds_of, ranges
 from txnlake.llm.corpus import doc_id_of, document_key, first_row_per, spare_name
 from txnlake.llm.findings import with_findings
 from txnlake.llm.gray_index import cluster_roots
-from txnlake.llm.tasks import ship_library, text_function
+from txnlake.llm.tasks import prepare_workers, text_function
 from txnlake.llm.words import NOT_SPACE, split_words
 from txnlake.operators.components import connected_components
 from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
@@ -94,7 +94,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, group_l
         return pa.table({"one": values[roots != values], "other": roots[roots != values]})
 
     spark = fingerprints.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     groups = _search_groups(fingerprints, max_bits, group_limit)
     indexes = max(2 * shuffle_width(spark), groups.count() // group_limit)
     dealt = groups.withColumn("index", F.pmod("group", F.lit(indexes)))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from txnlake.llm.arrays import as_lists, as_structs, bounds_of, covered, marked_runs, owners, run_bounds
 from txnlake.llm.corpus import document_key, spare_name, whole_text, with_fields
 from txnlake.llm.packed_records import Fields, Records, pack, unpack
-from txnlake.llm.tasks import batches, ship_library, text_function
+from txnlake.llm.tasks import batches, prepare_workers, text_function
 from txnlake.llm.words import Words, split_words
 from txnlake.session import shuffle_width
 
@@ -224,7 +224,7 @@ def dedup_substrings(
     if not 1 <= period <= window_words:
         raise ValueError("the period must lie between 1 and the length of a window")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     sizes = docs.select(document_key(ids_repeat=False).alias("key"), F.octet_length(whole_text()).alias("size"))
     rows, ids, size = sizes.agg(F.count("*"), F.count_distinct("key.id"), F.sum("size")).first()
     buckets = max(shuffle_width(spark), (size or 0) // bucket_text_bytes)

@@ -19,13 +19,19 @@ from txnlake.llm.corpus import whole_text
 from txnlake.scratch import scratch_path
 
 # The working arrays of a batch take a few dozen times its bytes.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 2 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _applications_with_library: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable by the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable by the executors' Python workers, and keep what they are sent at once small.
+
+    The second is a setting of the session, which is made only where the session leaves it open.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _applications_with_library:
         return
@@ -56,7 +62,7 @@ def text_function(spark: SparkSession, fields: str, compute: Callable[..., dict]
     `compute` gets at least one text, none of them null, and an array for each column in `more`. No other
     column goes to Python.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     result_type = T.StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(result_type))
 
@@ -65,7 +71,7 @@ def text_function(spark: SparkSession, fields: str, compute: Callable[..., dict]
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = [compute(*[column[batch] for column in columns]) for batch in batches(columns[0])]
-        return pa.concat_arrays([as_struct(values) for values in results])
+        results = [as_struct(compute(*[column[batch] for column in columns])) for batch in batches(columns[0])]
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type)(whole_text(), *more)
