@@ -71,7 +71,8 @@ def _numbered(pieces: DataFrame, counts: DataFrame, share: str, number: str) ->
     shares_so_far = Window.partitionBy("length").orderBy(share)
     before = counts.select("length", share, (F.sum("count").over(shares_so_far) - F.col("count")).alias(number))
     in_share = Window.partitionBy("length", share).orderBy("doc_id", "start", F.xxhash64("*"))
-    placed = pieces.join(before, ["length", share])
+    # The window shuffles the pieces by these keys anyway, so a broadcast would save nothing.
+    placed = pieces.join(before.hint("shuffle_hash"), ["length", share])
     return placed.withColumn(number, F.col(number) + F.row_number().over(in_share) - 1)
 
 
