@@ -1,5 +1,6 @@
 """Run numpy code on texts inside Spark's tasks, a bounded amount of text at a time."""
 
+import contextvars
 import io
 import zipfile
 from collections.abc import Callable, Iterator
@@ -42,7 +43,8 @@ def prepare_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = Location(spark, f"{scratch_path(spark, 'library')}.zip")
+        # Executors that join later fetch it too, so it must outlive any scratch scope that the caller is in.
+        target = Location(spark, contextvars.Context().run(scratch_path, spark, "library") + ".zip")
         target.write_bytes(content.getvalue())
         context.addPyFile(target.qualified())
     _applications_with_library.add(context.applicationId)
