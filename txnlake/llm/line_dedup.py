@@ -20,8 +20,8 @@ from txnlake.llm.tasks import prepare_workers
 from txnlake.operators.joins import key_rows, lookup
 from txnlake.scratch import Sized, store, store_sized
 
-# A line is rare if at most this many documents have it.
-RARE_DOCUMENTS = 20
+# A line is rare if it occurs at most this often in the whole corpus.
+RARE_OCCURRENCES = 20
 # Frequent lines that come first in one document make a passage at this size, or at half of the later text.
 PASSAGE_BYTES = 200
 
@@ -41,21 +41,21 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return store(docs.select(document_key().alias("key"), lines.alias("lines")).distinct())
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_documents: int, passage_bytes: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, rare_occurrences: int, passage_bytes: int) -> DataFrame:
     """The `key` of a document and of an `earlier` one that it overlaps."""
-    different = F.array_distinct(F.transform("lines", lambda line: line.dropFields("number")))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda size, line: size + line["size"])
-    occurrences = outlines.withColumn("lines", different).withColumn("total", total)
-    occurrences = occurrences.select("key", "total", F.inline("lines"))
-    holders = occurrences.groupBy("hash").agg(F.min("key").alias("earlier"), F.count("*").alias("holders"), key_rows())
-    holders = store_sized(holders.where(F.col("holders") > 1))
+    occurrences = outlines.withColumn("total", total).select("key", "total", F.inline("lines"))
+    holders = occurrences.groupBy("hash").agg(
+        F.min("key").alias("earlier"), F.max("key.id").alias("last_id"), F.count("*").alias("occurrences"), key_rows()
+    )
+    holders = store_sized(holders.where(F.col("earlier.id") < F.col("last_id")).drop("last_id"))
     _, suspects = Sieve.of_all(holders.rows, F.col("hash")).split(occurrences, F.col("hash"))
     shared = lookup(suspects, holders, ["hash"], ["key"], "inner")
     is_passage = F.sum("size") >= F.least(F.lit(passage_bytes), F.max("total") / 2)
     return (
         shared.where(F.col("earlier.id") < F.col("key.id"))
         .groupBy("key", "earlier")
-        .agg(((F.min("holders") <= rare_documents) | is_passage).alias("overlap"))
+        .agg(((F.min("occurrences") <= rare_occurrences) | is_passage).alias("overlap"))
         .where("overlap")
         .drop("overlap")
     )
@@ -69,11 +69,11 @@ def _aligned_numbers(earlier: pa.Array, later: pa.Array, numbers: pa.Array) -> p
     return pa.array(map(common, earlier, later, numbers), pa.list_(pa.int32()))
 
 
-def _deletions(docs: DataFrame, rare_documents: int, passage_bytes: int) -> Sized:
+def _deletions(docs: DataFrame, rare_occurrences: int, passage_bytes: int) -> Sized:
     """For each document that loses lines: its `key`, and as `found` their `numbers` and their `sources`."""
     prepare_workers(docs.sparkSession)
     outlines = _outlines(docs)
-    pairs = store(_overlapping_pairs(outlines, rare_documents, passage_bytes))
+    pairs = store(_overlapping_pairs(outlines, rare_occurrences, passage_bytes))
     paired = pairs.select(F.explode(F.array("key.id", "earlier.id")).alias("id"))
     _, outlines = Sieve.of_all(paired, F.col("id")).split(outlines, F.col("key.id"))
     originals = pairs.groupBy("earlier").agg(key_rows()).join(
@@ -98,7 +98,9 @@ def _text_without(numbers: Column) -> Column:
     return F.when(numbers.isNull(), F.col("text")).otherwise(F.transform(F.array(_lines()), rest)[0])
 
 
-def dedup_lines(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, passage_bytes: int = PASSAGE_BYTES) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, rare_occurrences: int = RARE_OCCURRENCES, passage_bytes: int = PASSAGE_BYTES
+) -> DataFrame:
     """Delete from each `text` the lines that align with an earlier document, and keep every row.
 
     Adds `removed_lines`, their numbers from 0, and `copied_from`, the documents that they aligned with.
@@ -113,14 +115,14 @@ def dedup_lines(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, passage_b
         F.coalesce(found["numbers"], F.array()).alias("removed_lines"),
         F.coalesce(found["sources"], F.array()).alias("copied_from"),
     )
-    return with_fields(with_findings(docs, _deletions(docs, rare_documents, passage_bytes), name), result).drop(name)
+    return with_fields(with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes), name), result).drop(name)
 
 
 def drop_copied_lines(
-    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, passage_bytes: int = PASSAGE_BYTES
+    docs: DataFrame, rare_occurrences: int = RARE_OCCURRENCES, passage_bytes: int = PASSAGE_BYTES
 ) -> DataFrame:
     """The same columns with the texts of `dedup_lines`, less the rows of which it leaves only white space."""
     name = spare_name(docs, "found")
-    rows = with_findings(docs, _deletions(docs, rare_documents, passage_bytes), name)
+    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes), name)
     rows = rows.withColumn("text", _text_without(F.col(name)["numbers"]))
     return rows.where(F.col(name).isNull() | F.col("text").rlike(f"[^{WHITE_SPACE}]")).drop(name)
