@@ -89,11 +89,8 @@ class StagedRun:
         return self._hand_over("transform", enriched=enrich(self._take_over("validate", "clean")))
 
     def _load(self) -> dict:
-        run_together(
-            self.warehouse.spark,
-            lambda: self.warehouse.rebuild(CLEAN_TABLE, self._take_over("transform", "enriched")),
-            lambda: self.warehouse.rebuild(REJECTED_TABLE, self._take_over("validate", "rejected")),
-        )
+        clean, rejected = self._take_over("transform", "enriched"), self._take_over("validate", "rejected")
+        self.warehouse.rebuild_all({CLEAN_TABLE: clean, REJECTED_TABLE: rejected})
         return {}
 
     def _folder(self, stage: str) -> Location:
