@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_ROWS, prose, rows_of, table, with_clashing_columns
 from txnlake.llm.line_dedup import dedup_lines, drop_copied_lines
-from txnlake.llm.patience import align
+from txnlake.llm.patience import Indexed, align
 
 
 def longest_common_subsequence(old, new):
@@ -19,18 +19,18 @@ def longest_common_subsequence(old, new):
 
 @given(st.text("abcdef"), st.text("abcdef"))
 def test_an_alignment_pairs_equal_elements_in_order(old, new):
-    pairs = align(old, new)
+    pairs = align(Indexed(old), Indexed(new))
     assert all(old[i] == new[j] for i, j in pairs)
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:]))
 
 
 @given(st.lists(st.integers(0, 20), unique=True), st.lists(st.integers(0, 20), unique=True))
 def test_without_repeats_the_alignment_is_a_longest_common_subsequence(old, new):
-    assert len(align(old, new)) == longest_common_subsequence(old, new)
+    assert len(align(Indexed(old), Indexed(new))) == longest_common_subsequence(old, new)
 
 
 def test_repeated_elements_are_matched_next_to_a_unique_one():
-    assert align("x}A}y", "z}A}w") == [(1, 1), (2, 2), (3, 3)]
+    assert align(Indexed("x}A}y"), Indexed("z}A}w")) == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_aligned_blocks_leave_the_later_document_only(spark, either_join):
@@ -55,6 +55,22 @@ def test_a_stock_line_stays_but_mass_copies_and_long_passages_go(spark, either_j
     assert rows_of(kept, "doc_id", "text") == sorted(expected, key=repr)
 
 
+def test_the_size_of_a_share_changes_no_result(spark):
+    chance = random.Random(5)
+    docs = table(spark, [(n, "\n".join(map(str, chance.choices(range(60), k=n % 12)))) for n in range(200)])
+    columns = "doc_id", "text", "removed_lines", "copied_from"
+    assert rows_of(dedup_lines(docs, share_lines=1), *columns) == rows_of(dedup_lines(docs), *columns)
+
+
+def test_long_documents_with_very_many_partners_take_linear_time(spark):
+    pages = 20_000
+    book, notes = ([f"{kind} {n}" for n in range(pages)] for kind in ("verse", "note"))
+    quoting = [(n + 1, f"{book[n]}\n{notes[n]}") for n in range(pages)]
+    digest = (pages + 1, "\n".join(["All notes", *notes]))
+    kept = drop_copied_lines(table(spark, [(0, "\n".join(book)), *quoting, digest]))
+    assert dict(kept.collect()) == dict(enumerate(["\n".join(book), *notes, "All notes"]))
+
+
 def test_odd_rows_and_extra_columns_pass_through(spark):
     long_text = "\n".join(map(str, range(30_000)))
     docs = with_clashing_columns(table(spark, [*ODD_ROWS, (20, long_text), (21, f"new\n{long_text}")]))

@@ -6,24 +6,32 @@ deleted from the later document. Texts are only touched to hash their lines and
 
 A frequent line, such as a cookie notice, does not by itself show that two documents overlap. But every
 line of a mass-copied text is frequent, so frequent lines also make a pair once they add up to a passage.
+
+The shorter document of a pair travels to the longer, which is indexed once for a whole share of its
+partners. A pair thus costs the lines of its shorter side, even for a book that a million pages quote.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.llm.corpus import WHITE_SPACE, doc_id_of, document_key, spare_name, whole_text, with_fields
 from txnlake.llm.findings import with_findings
-from txnlake.llm.patience import align
+from txnlake.llm.patience import Indexed, align
 from txnlake.llm.sieve import Sieve
 from txnlake.llm.tasks import prepare_workers
 from txnlake.operators.joins import key_rows, lookup
 from txnlake.scratch import Sized, store, store_sized
+from txnlake.session import shuffle_width
 
 # A line is rare if it occurs at most this often in the whole corpus.
 RARE_OCCURRENCES = 20
 # Frequent lines that come first in one document make a passage at this size, or at half of the later text.
 PASSAGE_BYTES = 200
+# A document's partners are dealt into shares of about this many lines, or of as many as it has itself.
+SHARE_LINES = 50_000
 
 
 def _lines() -> Column:
@@ -42,50 +50,93 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_occurrences: int, passage_bytes: int) -> DataFrame:
-    """The `key` of a document and of an `earlier` one that it overlaps."""
+    """The keys of the `longer` and the `shorter` of two documents that overlap, and how many lines each has."""
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda size, line: size + line["size"])
-    occurrences = outlines.withColumn("total", total).select("key", "total", F.inline("lines"))
+    document = F.struct("key", F.size("lines").alias("lines"))
+    measured = outlines.withColumns({"document": document, "total": total})
+    occurrences = measured.select("document", "total", F.inline("lines"))
+    earlier, later = F.col("earlier"), F.col("document")
     holders = occurrences.groupBy("hash").agg(
-        F.min("key").alias("earlier"), F.max("key.id").alias("last_id"), F.count("*").alias("occurrences"), key_rows()
+        F.min("document").alias("earlier"),
+        F.max("document.key.id").alias("last_id"),
+        F.count("*").alias("occurrences"),
+        key_rows(),
     )
-    holders = store_sized(holders.where(F.col("earlier.id") < F.col("last_id")).drop("last_id"))
+    holders = store_sized(holders.where(earlier["key"]["id"] < F.col("last_id")).drop("last_id"))
     _, suspects = Sieve.of_all(holders.rows, F.col("hash")).split(occurrences, F.col("hash"))
-    shared = lookup(suspects, holders, ["hash"], ["key"], "inner")
+    shared = lookup(suspects, holders, ["hash"], ["document"], "inner")
     is_passage = F.sum("size") >= F.least(F.lit(passage_bytes), F.max("total") / 2)
+
+    def sides(longer: Column, shorter: Column) -> Column:
+        counts = longer["lines"].alias("longer_lines"), shorter["lines"].alias("shorter_lines")
+        return F.struct(longer["key"].alias("longer"), shorter["key"].alias("shorter"), *counts)
+
+    pair = F.when(earlier["lines"] >= later["lines"], sides(earlier, later)).otherwise(sides(later, earlier))
     return (
-        shared.where(F.col("earlier.id") < F.col("key.id"))
-        .groupBy("key", "earlier")
+        shared.where(earlier["key"]["id"] < later["key"]["id"])
+        .groupBy(later, earlier)
         .agg(((F.min("occurrences") <= rare_occurrences) | is_passage).alias("overlap"))
         .where("overlap")
-        .drop("overlap")
+        .select(pair.alias("pair"))
+        .select("pair.*")
     )
 
 
-def _aligned_numbers(earlier: pa.Array, later: pa.Array, numbers: pa.Array) -> pa.Array:
-    def common(old: pa.Scalar, new: pa.Scalar, new_numbers: pa.Scalar) -> list[int]:
-        number_at = new_numbers.as_py()
-        return [number_at[place] for _, place in align(old.as_py(), new.as_py())]
+def _shares(pairs: DataFrame, outlines: DataFrame, share_lines: int) -> DataFrame:
+    """The `key`, `hashes` and `numbers` of documents, in runs: one that `leads`, then some of its shorter partners."""
+    paired = pairs.select(F.explode(F.array("longer.id", "shorter.id")).alias("id"))
+    _, outlines = Sieve.of_all(paired, F.col("id")).split(outlines, F.col("key.id"))
+
+    def outlines_of(side: str) -> DataFrame:
+        return outlines.select("key", "lines.hash", "lines.number").toDF(side, "hashes", "numbers")
+
+    count = F.ceil(F.sum("shorter_lines") / F.greatest(F.max("longer_lines"), F.lit(share_lines)))
+    counts = store(pairs.groupBy("longer").agg(count.alias("shares"), key_rows()))
+    leaders = counts.join(outlines_of("longer"), "longer")
+    leaders = leaders.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+
+    dealt = lookup(pairs, counts.where(F.col("shares") > 1), ["longer"], ["shorter"])
+    dealt = dealt.select("longer", "shorter", F.pmod(F.xxhash64("shorter"), F.nvl("shares", F.lit(1))).alias("share"))
+    shorter = pairs.groupBy("shorter").agg(key_rows()).join(outlines_of("shorter"), "shorter")
+    partners = lookup(dealt, shorter, ["shorter"], ["longer"], "inner")
+
+    both = partners.unionByName(leaders.select("longer", "share", "hashes", "numbers"), allowMissingColumns=True)
+    runs = both.repartition(shuffle_width(pairs.sparkSession), "longer", "share")
+    return runs.sortWithinPartitions("longer", "share", F.asc_nulls_first("shorter")).select(
+        F.coalesce("shorter", "longer").alias("key"), "hashes", "numbers", F.isnull("shorter").alias("leads")
+    )
+
 
-    return pa.array(map(common, earlier, later, numbers), pa.list_(pa.int32()))
+def _align_runs(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair in `_shares`: the later `key`, the `earlier` one, and the `numbers` of the later's copied lines."""
+    for batch in stream:
+        key, numbers = batch.schema.field("key"), batch.schema.field("numbers")
+        copies = []
+        for document in batch.to_pylist():
+            document["lines"] = Indexed(document["hashes"])
+            if document["leads"]:
+                leader = document
+                continue
+            old, new = sorted((leader, document), key=lambda side: side["key"]["id"])
+            copied = [new["numbers"][place] for _, place in align(old["lines"], new["lines"])]
+            copies.append({"key": new["key"], "earlier": old["key"], "numbers": copied})
+        yield pa.RecordBatch.from_pylist(copies, pa.schema([key, key.with_name("earlier"), numbers]))
 
 
-def _deletions(docs: DataFrame, rare_occurrences: int, passage_bytes: int) -> Sized:
+def _deletions(docs: DataFrame, rare_occurrences: int, passage_bytes: int, share_lines: int) -> Sized:
     """For each document that loses lines: its `key`, and as `found` their `numbers` and their `sources`."""
     prepare_workers(docs.sparkSession)
     outlines = _outlines(docs)
     pairs = store(_overlapping_pairs(outlines, rare_occurrences, passage_bytes))
-    paired = pairs.select(F.explode(F.array("key.id", "earlier.id")).alias("id"))
-    _, outlines = Sieve.of_all(paired, F.col("id")).split(outlines, F.col("key.id"))
-    originals = pairs.groupBy("earlier").agg(key_rows()).join(
-        outlines.select(F.col("key").alias("earlier"), F.col("lines.hash").alias("earlier_hashes")), "earlier"
+    key_type = outlines.schema["key"].dataType.simpleString()
+    copies = _shares(pairs, outlines, share_lines).mapInArrow(
+        _align_runs, f"key {key_type}, earlier {key_type}, numbers array<int>"
     )
-    both = lookup(pairs, originals, ["earlier"], ["key"], "inner").join(outlines, "key")
-    aligned = F.arrow_udf(_aligned_numbers, "array<int>")("earlier_hashes", "lines.hash", "lines.number")
     found = F.struct(
         F.sort_array(F.collect_set("number")).alias("numbers"),
         F.sort_array(F.collect_set(doc_id_of(F.col("earlier")))).alias("sources"),
     )
-    deleted = both.select("key", "earlier", F.explode(aligned).alias("number"))
+    deleted = copies.select("key", "earlier", F.explode("numbers").alias("number"))
     return store_sized(deleted.groupBy("key").agg(found.alias("found")))
 
 
@@ -99,14 +150,18 @@ def _text_without(numbers: Column) -> Column:
 
 
 def dedup_lines(
-    docs: DataFrame, rare_occurrences: int = RARE_OCCURRENCES, passage_bytes: int = PASSAGE_BYTES
+    docs: DataFrame,
+    rare_occurrences: int = RARE_OCCURRENCES,
+    passage_bytes: int = PASSAGE_BYTES,
+    share_lines: int = SHARE_LINES,
 ) -> DataFrame:
     """Delete from each `text` the lines that align with an earlier document, and keep every row.
 
     Adds `removed_lines`, their numbers from 0, and `copied_from`, the documents that they aligned with.
     Lines end at a line feed, and compare without carriage returns and surrounding spaces. Blank lines
     stay, and so does a null text. Alignment uses the input texts, and the first occurrence of a line
-    always stays. Repeated rows count as one document and get the same result.
+    always stays. Repeated rows count as one document and get the same result. `share_lines` bounds the
+    work of a task and changes no result.
     """
     name = spare_name(docs, "found")
     found = F.col(name)
@@ -115,14 +170,18 @@ def dedup_lines(
         F.coalesce(found["numbers"], F.array()).alias("removed_lines"),
         F.coalesce(found["sources"], F.array()).alias("copied_from"),
     )
-    return with_fields(with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes), name), result).drop(name)
+    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes, share_lines), name)
+    return with_fields(rows, result).drop(name)
 
 
 def drop_copied_lines(
-    docs: DataFrame, rare_occurrences: int = RARE_OCCURRENCES, passage_bytes: int = PASSAGE_BYTES
+    docs: DataFrame,
+    rare_occurrences: int = RARE_OCCURRENCES,
+    passage_bytes: int = PASSAGE_BYTES,
+    share_lines: int = SHARE_LINES,
 ) -> DataFrame:
     """The same columns with the texts of `dedup_lines`, less the rows of which it leaves only white space."""
     name = spare_name(docs, "found")
-    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes), name)
+    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes, share_lines), name)
     rows = rows.withColumn("text", _text_without(F.col(name)["numbers"]))
     return rows.where(F.col(name).isNull() | F.col("text").rlike(f"[^{WHITE_SPACE}]")).drop(name)

@@ -2,13 +2,31 @@
 
 from bisect import bisect_left
 from collections.abc import Hashable, Sequence
+from operator import itemgetter
 
 
-def _unique_places(items: Sequence[Hashable], start: int, end: int) -> dict:
-    places = {}
-    for place in range(start, end):
-        places[items[place]] = None if items[place] in places else place
-    return {item: place for item, place in places.items() if place is not None}
+class Indexed:
+    """A sequence that knows where each element lies. Build it once to align it with many others."""
+
+    def __init__(self, items: Sequence[Hashable]):
+        self.items = items
+        self._places: dict[Hashable, list[int]] = {}
+        for place, item in enumerate(items):
+            self._places.setdefault(item, []).append(place)
+
+    def only_place(self, item: Hashable, within: range) -> int | None:
+        """Where `item` lies, if it occurs exactly once `within` these places."""
+        places = self._places.get(item, ())
+        first = bisect_left(places, within.start)
+        return places[first] if bisect_left(places, within.stop, first) == first + 1 else None
+
+
+def _unique_in_both(old: Indexed, in_old: range, new: Indexed, in_new: range) -> list[tuple[int, int]]:
+    """The places of the elements that occur once in each of two stretches, in the order of `new`."""
+    shorter, stretch = (old, in_old) if len(in_old) < len(in_new) else (new, in_new)
+    items = shorter.items[stretch.start : stretch.stop]
+    pairs = ((old.only_place(item, in_old), new.only_place(item, in_new)) for item in items)
+    return sorted((pair for pair in pairs if None not in pair), key=itemgetter(1))
 
 
 def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -25,23 +43,23 @@ def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return longest[::-1]
 
 
-def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int]]:
+def align(old: Indexed, new: Indexed) -> list[tuple[int, int]]:
     """Pairs of places in `old` and `new` that hold equal elements, ascending in both.
 
     Equal heads and tails are matched first. Between them, the longest ascending run of unique common
-    elements is matched, and each gap that this leaves is aligned in the same way.
+    elements is matched, and each gap that this leaves is aligned in the same way. Only the shorter side
+    of a gap is ever walked, so a short sequence aligns quickly with one of any length.
     """
-    matches, gaps = [], [(0, len(old), 0, len(new))]
+    matches, gaps = [], [(0, len(old.items), 0, len(new.items))]
     while gaps:
         old_start, old_end, new_start, new_end = gaps.pop()
-        while old_start < old_end and new_start < new_end and old[old_start] == new[new_start]:
+        while old_start < old_end and new_start < new_end and old.items[old_start] == new.items[new_start]:
             matches.append((old_start, new_start))
             old_start, new_start = old_start + 1, new_start + 1
-        while old_start < old_end and new_start < new_end and old[old_end - 1] == new[new_end - 1]:
+        while old_start < old_end and new_start < new_end and old.items[old_end - 1] == new.items[new_end - 1]:
             old_end, new_end = old_end - 1, new_end - 1
             matches.append((old_end, new_end))
-        in_old, in_new = _unique_places(old, old_start, old_end), _unique_places(new, new_start, new_end)
-        anchors = _longest_ascending([(in_old[item], place) for item, place in in_new.items() if item in in_old])
+        anchors = _longest_ascending(_unique_in_both(old, range(old_start, old_end), new, range(new_start, new_end)))
         if anchors:
             matches += anchors
             fences = [(old_start - 1, new_start - 1), *anchors, (old_end, new_end)]
