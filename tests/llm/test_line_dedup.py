@@ -55,11 +55,18 @@ def test_a_stock_line_stays_but_mass_copies_and_long_passages_go(spark, either_j
     assert rows_of(kept, "doc_id", "text") == sorted(expected, key=repr)
 
 
-def test_the_size_of_a_share_changes_no_result(spark):
+def test_removed_lines_equal_those_of_aligning_each_pair_alone(spark, either_join):
     chance = random.Random(5)
-    docs = table(spark, [(n, "\n".join(map(str, chance.choices(range(60), k=n % 12)))) for n in range(200)])
-    columns = "doc_id", "text", "removed_lines", "copied_from"
-    assert rows_of(dedup_lines(docs, share_lines=1), *columns) == rows_of(dedup_lines(docs), *columns)
+    texts = [list(map(str, chance.choices(range(40), k=chance.randint(1, 12)))) for _ in range(400)]
+    first_holder = {line: n for n, lines in reversed(list(enumerate(texts))) for line in lines}
+    expected = []
+    for n, lines in enumerate(texts):
+        partners = {first_holder[line] for line in lines} - {n}
+        aligned = {earlier: align(Indexed(texts[earlier]), Indexed(lines)) for earlier in partners}
+        removed = {place for matches in aligned.values() for _, place in matches}
+        expected.append((n, sorted(removed), sorted(filter(aligned.get, aligned))))
+    result = dedup_lines(table(spark, list(enumerate(map("\n".join, texts)))), passage_bytes=1)
+    assert rows_of(result, "doc_id", "removed_lines", "copied_from") == sorted(expected, key=repr)
 
 
 def test_long_documents_with_very_many_partners_take_linear_time(spark):

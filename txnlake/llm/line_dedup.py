@@ -30,8 +30,11 @@ from txnlake.session import shuffle_width
 RARE_OCCURRENCES = 20
 # Frequent lines that come first in one document make a passage at this size, or at half of the later text.
 PASSAGE_BYTES = 200
-# A document's partners are dealt into shares of about this many lines, or of as many as it has itself.
-SHARE_LINES = 50_000
+
+# A share of a document's partners has about this many times its lines, so its copy for the share adds little.
+_SHARE_WEIGHT = 8
+# Partners stream through a task, so more shares than this for each task would spread them no better.
+_SHARES_PER_TASK = 4
 
 
 def _lines() -> Column:
@@ -82,7 +85,7 @@ def _overlapping_pairs(outlines: DataFrame, rare_occurrences: int, passage_bytes
     )
 
 
-def _shares(pairs: DataFrame, outlines: DataFrame, share_lines: int) -> DataFrame:
+def _shares(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     """The `key`, `hashes` and `numbers` of documents, in runs: one that `leads`, then some of its shorter partners."""
     paired = pairs.select(F.explode(F.array("longer.id", "shorter.id")).alias("id"))
     _, outlines = Sieve.of_all(paired, F.col("id")).split(outlines, F.col("key.id"))
@@ -90,8 +93,10 @@ def _shares(pairs: DataFrame, outlines: DataFrame, share_lines: int) -> DataFram
     def outlines_of(side: str) -> DataFrame:
         return outlines.select("key", "lines.hash", "lines.number").toDF(side, "hashes", "numbers")
 
-    count = F.ceil(F.sum("shorter_lines") / F.greatest(F.max("longer_lines"), F.lit(share_lines)))
-    counts = store(pairs.groupBy("longer").agg(count.alias("shares"), key_rows()))
+    tasks = shuffle_width(pairs.sparkSession)
+    by_weight = F.ceil(F.sum("shorter_lines") / F.max("longer_lines") / _SHARE_WEIGHT)
+    shares = F.least(by_weight, F.lit(_SHARES_PER_TASK * tasks)).alias("shares")
+    counts = store(pairs.groupBy("longer").agg(shares, key_rows()))
     leaders = counts.join(outlines_of("longer"), "longer")
     leaders = leaders.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
 
@@ -101,7 +106,7 @@ def _shares(pairs: DataFrame, outlines: DataFrame, share_lines: int) -> DataFram
     partners = lookup(dealt, shorter, ["shorter"], ["longer"], "inner")
 
     both = partners.unionByName(leaders.select("longer", "share", "hashes", "numbers"), allowMissingColumns=True)
-    runs = both.repartition(shuffle_width(pairs.sparkSession), "longer", "share")
+    runs = both.repartition(tasks, "longer", "share")
     return runs.sortWithinPartitions("longer", "share", F.asc_nulls_first("shorter")).select(
         F.coalesce("shorter", "longer").alias("key"), "hashes", "numbers", F.isnull("shorter").alias("leads")
     )
@@ -123,15 +128,13 @@ def _align_runs(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(copies, pa.schema([key, key.with_name("earlier"), numbers]))
 
 
-def _deletions(docs: DataFrame, rare_occurrences: int, passage_bytes: int, share_lines: int) -> Sized:
+def _deletions(docs: DataFrame, rare_occurrences: int, passage_bytes: int) -> Sized:
     """For each document that loses lines: its `key`, and as `found` their `numbers` and their `sources`."""
     prepare_workers(docs.sparkSession)
     outlines = _outlines(docs)
     pairs = store(_overlapping_pairs(outlines, rare_occurrences, passage_bytes))
     key_type = outlines.schema["key"].dataType.simpleString()
-    copies = _shares(pairs, outlines, share_lines).mapInArrow(
-        _align_runs, f"key {key_type}, earlier {key_type}, numbers array<int>"
-    )
+    copies = _shares(pairs, outlines).mapInArrow(_align_runs, f"key {key_type}, earlier {key_type}, numbers array<int>")
     found = F.struct(
         F.sort_array(F.collect_set("number")).alias("numbers"),
         F.sort_array(F.collect_set(doc_id_of(F.col("earlier")))).alias("sources"),
@@ -150,18 +153,14 @@ def _text_without(numbers: Column) -> Column:
 
 
 def dedup_lines(
-    docs: DataFrame,
-    rare_occurrences: int = RARE_OCCURRENCES,
-    passage_bytes: int = PASSAGE_BYTES,
-    share_lines: int = SHARE_LINES,
+    docs: DataFrame, rare_occurrences: int = RARE_OCCURRENCES, passage_bytes: int = PASSAGE_BYTES
 ) -> DataFrame:
     """Delete from each `text` the lines that align with an earlier document, and keep every row.
 
     Adds `removed_lines`, their numbers from 0, and `copied_from`, the documents that they aligned with.
     Lines end at a line feed, and compare without carriage returns and surrounding spaces. Blank lines
     stay, and so does a null text. Alignment uses the input texts, and the first occurrence of a line
-    always stays. Repeated rows count as one document and get the same result. `share_lines` bounds the
-    work of a task and changes no result.
+    always stays. Repeated rows count as one document and get the same result.
     """
     name = spare_name(docs, "found")
     found = F.col(name)
@@ -170,18 +169,15 @@ def dedup_lines(
         F.coalesce(found["numbers"], F.array()).alias("removed_lines"),
         F.coalesce(found["sources"], F.array()).alias("copied_from"),
     )
-    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes, share_lines), name)
+    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes), name)
     return with_fields(rows, result).drop(name)
 
 
 def drop_copied_lines(
-    docs: DataFrame,
-    rare_occurrences: int = RARE_OCCURRENCES,
-    passage_bytes: int = PASSAGE_BYTES,
-    share_lines: int = SHARE_LINES,
+    docs: DataFrame, rare_occurrences: int = RARE_OCCURRENCES, passage_bytes: int = PASSAGE_BYTES
 ) -> DataFrame:
     """The same columns with the texts of `dedup_lines`, less the rows of which it leaves only white space."""
     name = spare_name(docs, "found")
-    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes, share_lines), name)
+    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes), name)
     rows = rows.withColumn("text", _text_without(F.col(name)["numbers"]))
     return rows.where(F.col(name).isNull() | F.col("text").rlike(f"[^{WHITE_SPACE}]")).drop(name)
