@@ -16,7 +16,7 @@ from txnlake.plans.dated_store import DatedStore
 from txnlake.plans.incremental_facts import IncrementalFacts
 from txnlake.plans.staged import StagedRun, StageNotReady
 from txnlake.quality.conformance import UnreadableValue
-from txnlake.schema import CLEAN_TABLE, FIELDS, REJECTED_TABLE
+from txnlake.schema import CLEAN_TABLE, FIELDS, MALFORMED_TABLE, REJECTED_TABLE
 from txnlake.sources import archive, text_files
 from txnlake.sources.batch_table import BatchTable
 from txnlake.sources.database import Database
@@ -68,7 +68,7 @@ def test_the_main_run_accounts_for_every_record_and_can_be_repeated(spark, inbox
         assert pairs(rejected, "transaction_id", "reject_reason") == REASONS
         exported = text_files.read_csv(spark, warehouse.path_of(etl.QUARANTINE_FOLDER), rejected.schema)
         assert_same_rows(tuples(exported), tuples(rejected))
-        assert spark.read.parquet(warehouse.path_of(etl.MALFORMED_FOLDER)).count() == 1
+        assert column(warehouse.table(MALFORMED_TABLE), "line_text") == [f"{csv_line('e')},surplus"]
 
     totals = pairs(report_pack.refresh(warehouse), "report_name", "control_total")
     assert totals["daily_kpis"] == totals["mom_growth"] == totals["weekend_comparison"] == Decimal("15001.01")
@@ -96,6 +96,30 @@ def test_an_empty_or_bad_feed_leaves_the_tables_as_they_were(inbox, tmp_path, wa
     assert column(warehouse.table(CLEAN_TABLE), "transaction_id") == ["a", "d"]
 
 
+def staged_load(folder: str, warehouse: Warehouse) -> None:
+    StagedRun(folder, f"{folder}-work", warehouse).resume()
+
+
+@pytest.mark.parametrize("load", [etl.run, model_build.load, staged_load])
+def test_a_refused_run_keeps_the_malformed_lines_of_the_last_good_one(inbox, tmp_path, warehouse, load):
+    (inbox / "3.csv").write_text(f'{HEADER}\nfirst"run\n')
+    load(str(inbox), warehouse)
+    (tmp_path / "ruined").mkdir()
+    (tmp_path / "ruined" / "1.csv").write_text(f'{HEADER}\nsecond"run\n')
+    with pytest.raises(ChecksFailed, match="delivery_present"):
+        load(str(tmp_path / "ruined"), warehouse)
+    assert pairs(warehouse.table(MALFORMED_TABLE), "line_no", "line_text") == {2: 'first"run'}
+
+
+@pytest.mark.parametrize("blocked", [f"{MALFORMED_TABLE}/a", etl.QUARANTINE_FOLDER])
+def test_no_table_is_loaded_if_a_side_output_has_no_place(spark, inbox, tmp_path, warehouse, blocked):
+    (tmp_path / "warehouse" / blocked).mkdir(parents=True)
+    (tmp_path / "warehouse" / blocked / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        etl.run(str(inbox), warehouse)
+    assert not spark.catalog.tableExists(warehouse.name_of(CLEAN_TABLE))
+
+
 def test_a_staged_run_resumes_without_redoing_finished_stages(inbox, tmp_path, warehouse):
     run = StagedRun(str(inbox), str(tmp_path / "work"), warehouse)
     with pytest.raises(StageNotReady):

@@ -1,23 +1,23 @@
 """The main run: delivered CSV files in, clean and rejected warehouse tables out."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from txnlake.folders import replaceable
 from txnlake.models.enrich import enrich
 from txnlake.operators import rules
 from txnlake.operators.assertions import ChecksFailed
 from txnlake.operators.rules import Rule
 from txnlake.quality import conformance, gate
 from txnlake.quality.report import MAX_FAILURE_RATE, QualityReport
-from txnlake.schema import CLEAN_TABLE, REJECTED_TABLE
+from txnlake.schema import CLEAN_TABLE, MALFORMED_TABLE, REJECTED_TABLE
 from txnlake.scratch import scratch_scope, store
-from txnlake.session import run_together
 from txnlake.sources import text_files
-from txnlake.sources.deliveries import MALFORMED_FOLDER, read_deliveries
-from txnlake.sources.warehouse import Warehouse
+from txnlake.sources.deliveries import read_deliveries
+from txnlake.sources.warehouse import Description, Warehouse
 
 QUARANTINE_FOLDER = "quarantine_csv"
 
@@ -49,22 +49,39 @@ class Guard:
             log.warning("the failure rate of %.3f is above the usual limit", report.failure_rate)
 
 
+def commit_load(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    malformed: DataFrame | None,
+    descriptions: Mapping[str, Description] | None = None,
+) -> None:
+    """Replace `tables` and the `malformed` lines of their feed in one switch, so that they always add up to it."""
+    set_aside = {} if malformed is None else {MALFORMED_TABLE: malformed}
+    warehouse.rebuild_all({**tables, **set_aside}, descriptions)
+    if set_aside and (lines := warehouse.table(MALFORMED_TABLE).count()):
+        log.warning("%d malformed lines are kept in %s", lines, warehouse.name_of(MALFORMED_TABLE))
+
+
 def load_feed(
     feed: DataFrame,
     warehouse: Warehouse,
     added_rules: Sequence[Rule] = (),
     arrival: str = "arrival_seq",
     guard: Guard = Guard(),
+    malformed: DataFrame | None = None,
 ) -> QualityReport:
     """Validate a text feed, replace both warehouse tables together and export the rejected rows as CSV.
 
-    The rows are tagged once, and the guard sees their counts before any table changes.
+    The rows are tagged once, and the guard sees their counts before any table changes. The export is a
+    copy of the rejected table, made after the switch.
     """
     tagged = store(gate.tag(feed, added_rules, arrival))
     report = QualityReport.of(rules.count_tagged(tagged), [*gate.CODES, *(rule.code for rule in added_rules)])
     guard.check(report)
-    warehouse.rebuild_all({CLEAN_TABLE: enrich(rules.accepted(tagged)), REJECTED_TABLE: gate.quarantine_rows(tagged)})
-    text_files.write_csv(warehouse.table(REJECTED_TABLE), warehouse.path_of(QUARANTINE_FOLDER))
+    export = replaceable(warehouse.spark, warehouse.path_of(QUARANTINE_FOLDER))
+    tables = {CLEAN_TABLE: enrich(rules.accepted(tagged)), REJECTED_TABLE: gate.quarantine_rows(tagged)}
+    commit_load(warehouse, tables, malformed)
+    text_files.write_csv(warehouse.table(REJECTED_TABLE), export)
     return report
 
 
@@ -79,21 +96,16 @@ def run(
 ) -> QualityReport:
     """Load all files under `folder` as one feed, replacing what an earlier run loaded.
 
-    Each file is read by its own header. Malformed records are set aside; every other record ends in the
-    clean table, or with all its reasons in the rejected table and the quarantine CSV. Records count in
-    the order of their files' paths and their lines, or of the sender's `sequence_column`.
+    Each file is read by its own header. Malformed records go to a table of their own; every other record
+    ends in the clean table, or with all its reasons in the rejected table and the quarantine CSV. Records
+    count in the order of their files' paths and their lines, or of the sender's `sequence_column`.
 
     An unreadable amount or time is loaded as null, and with `strict` stops the run. A run that is stopped
-    by that, by the guard or by any failure leaves both tables as they were.
+    by that, by the guard or by a failure to write any of the three tables leaves them all as they were.
     """
     with scratch_scope(warehouse.spark):
         deliveries = read_deliveries(warehouse.spark, folder, sequence_column, multi_line)
         records = deliveries.records().drop("file_name")
         if strict:
             conformance.require_readable(records, "line_seq")
-        _, report = run_together(
-            warehouse.spark,
-            lambda: deliveries.set_malformed_aside(warehouse.path_of(MALFORMED_FOLDER)),
-            lambda: load_feed(records, warehouse, added_rules, "line_seq", guard),
-        )
-        return report
+        return load_feed(records, warehouse, added_rules, "line_seq", guard, deliveries.malformed())

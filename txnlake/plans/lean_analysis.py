@@ -13,7 +13,7 @@ from txnlake.reports import accounts, kpis
 from txnlake.schema import FIELDS
 from txnlake.scratch import scratch_scope, store
 from txnlake.session import run_together
-from txnlake.sources import deliveries
+from txnlake.sources.deliveries import MALFORMED_FOLDER, read_deliveries
 from txnlake.sources.parquet import replace_parquet
 
 ROWS_FOLDER = "clean_transactions"
@@ -44,7 +44,8 @@ def run(
     """
     funnel = Observation()
     with scratch_scope(spark):
-        feed = deliveries.read_feed(spark, folder, f"{output}/{deliveries.MALFORMED_FOLDER}", multi_line)
+        delivered = read_deliveries(spark, folder, multi_line=multi_line, detect_sequence=True)
+        feed = delivered.feed()
         guard.require_rows(feed)
         # The rows keep their unrounded amount. Sums are taken over the amount in cents, which needs the text.
         feed = feed.select("arrival_seq", *FIELDS, read_money(F.col("amount")).alias("money"))
@@ -54,11 +55,12 @@ def run(
 
         in_cents = kept.withColumn("amount", F.col("money"))
         by_channel, leaders = kpis.channel_summary(in_cents), accounts.top_accounts_with_ties(in_cents, last_rank)
-        kept, summary, top = run_together(
+        kept, summary, top, _ = run_together(
             spark,
             lambda: replace_parquet(kept.drop("money"), f"{output}/{ROWS_FOLDER}"),
             lambda: replace_parquet(by_channel, f"{output}/{SUMMARY_FOLDER}"),
             lambda: replace_parquet(leaders, f"{output}/{TOP_ACCOUNTS_FOLDER}"),
+            lambda: delivered.set_malformed_aside(f"{output}/{MALFORMED_FOLDER}"),
         )
     busiest_first = summary.orderBy(F.desc("transaction_count"), "channel")
     return Analysis(funnel.get, kept, busiest_first, top.orderBy("rank", "account_id"))

@@ -8,10 +8,10 @@ from txnlake.models import facts
 from txnlake.models.dictionary import DESCRIPTIONS, publish_staging
 from txnlake.models.enrich import without_empty_text
 from txnlake.models.facts import FACT_TABLE, FEED_TABLE, STAGING_VIEW
-from txnlake.plans.etl import Guard
+from txnlake.plans.etl import Guard, commit_load
 from txnlake.schema import FIELDS
 from txnlake.scratch import scratch_scope, store
-from txnlake.sources import deliveries
+from txnlake.sources.deliveries import read_deliveries
 from txnlake.sources.warehouse import Warehouse
 
 VERDICT_TABLE = "check_verdicts"
@@ -19,18 +19,20 @@ VERDICT_TABLE = "check_verdicts"
 log = logging.getLogger(__name__)
 
 
-def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
+def load_feed(feed: DataFrame, warehouse: Warehouse, malformed: DataFrame | None = None) -> None:
     """Replace the feed table with the rows as text, and publish the staging view of it."""
-    warehouse.rebuild(FEED_TABLE, without_empty_text(feed.select("arrival_seq", *FIELDS)), DESCRIPTIONS[FEED_TABLE])
+    rows = without_empty_text(feed.select("arrival_seq", *FIELDS))
+    commit_load(warehouse, {FEED_TABLE: rows}, malformed, DESCRIPTIONS)
     publish_staging(warehouse)
 
 
 def load(folder: str, warehouse: Warehouse, guard: Guard = Guard(), multi_line: bool = False) -> None:
-    """`load_feed` from the CSV files in `folder`. Malformed lines are set aside."""
+    """`load_feed` from the CSV files in `folder`. Malformed lines go to a table of their own, in the same switch."""
     with scratch_scope(warehouse.spark):
-        feed = deliveries.read_feed(warehouse.spark, folder, warehouse.path_of(deliveries.MALFORMED_FOLDER), multi_line)
+        delivered = read_deliveries(warehouse.spark, folder, multi_line=multi_line, detect_sequence=True)
+        feed = delivered.feed()
         guard.require_rows(feed)
-        load_feed(feed, warehouse)
+        load_feed(feed, warehouse, delivered.malformed())
 
 
 def build(warehouse: Warehouse, staged: DataFrame | None = None) -> None:

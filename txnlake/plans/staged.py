@@ -11,20 +11,19 @@ from functools import partial
 from json import JSONDecodeError
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlake.folders import Location
-from txnlake.functions.text import token_to_null
 from txnlake.models.enrich import enrich
 from txnlake.operators import rules
-from txnlake.plans.etl import Guard
+from txnlake.plans.etl import Guard, commit_load
 from txnlake.quality import gate
 from txnlake.quality.report import QualityReport
 from txnlake.schema import CLEAN_TABLE, FIELDS, REJECTED_TABLE
 from txnlake.scratch import scratch_scope, store
 from txnlake.session import run_together
-from txnlake.sources import deliveries, text_files
+from txnlake.sources import text_files
+from txnlake.sources.deliveries import read_deliveries
 from txnlake.sources.warehouse import Warehouse
 
 STAGES = ("extract", "validate", "transform", "load")
@@ -73,10 +72,10 @@ class StagedRun:
         self._manifest_file(stage).write_json({"attempt": uuid.uuid4().hex, "follows": follows, **outcome})
 
     def _extract(self) -> dict:
-        malformed = self.warehouse.path_of(deliveries.MALFORMED_FOLDER)
-        feed = deliveries.read_feed(self.warehouse.spark, self.feed_folder, malformed, self.multi_line)
-        fields = [token_to_null(F.col(name)).alias(name) for name in FIELDS]
-        return self._hand_over("extract", feed=feed.select("arrival_seq", *fields))
+        spark = self.warehouse.spark
+        delivered = read_deliveries(spark, self.feed_folder, multi_line=self.multi_line, detect_sequence=True)
+        feed = delivered.feed(missing_tokens=True).select("arrival_seq", *FIELDS)
+        return self._hand_over("extract", feed=feed, malformed=delivered.malformed())
 
     def _validate(self) -> dict:
         tagged = store(gate.tag(self._take_over("extract", "feed")))
@@ -90,7 +89,8 @@ class StagedRun:
 
     def _load(self) -> dict:
         clean, rejected = self._take_over("transform", "enriched"), self._take_over("validate", "rejected")
-        self.warehouse.rebuild_all({CLEAN_TABLE: clean, REJECTED_TABLE: rejected})
+        malformed = self._take_over("extract", "malformed")
+        commit_load(self.warehouse, {CLEAN_TABLE: clean, REJECTED_TABLE: rejected}, malformed)
         return {}
 
     def _folder(self, stage: str) -> Location:

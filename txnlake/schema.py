@@ -68,6 +68,7 @@ DELIVERY_CONTROLS = table_of(
 # The two warehouse tables and their declared columns.
 CLEAN_TABLE = "transactions_clean"
 REJECTED_TABLE = "transactions_rejected"
+MALFORMED_TABLE = "malformed_lines"
 WAREHOUSE_TABLES = {
     CLEAN_TABLE: table_of(**BOOKED_FIELDS, **DERIVED_FIELDS),
     REJECTED_TABLE: table_of(**REJECTED_FIELDS),

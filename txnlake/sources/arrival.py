@@ -40,8 +40,11 @@ class OrderedScan:
 
     def first_values(self, column: str) -> DataFrame:
         """Each `FILE_NAME` with the value of `column` in the file's first row."""
-        firsts = self._splits.rows.where(F.col("_offset") == 0).select(FILE_NAME, F.col("_first").alias("_counter"))
-        found = self._counted.join(broadcast_if_small(Sized(firsts, self._splits.size_bytes)), "_counter")
+        opens_file = F.col("_offset") == 0
+        firsts = self._splits.rows.where(opens_file).select(FILE_NAME, F.col("_first").alias("_counter"))
+        # The filter reaches the scan, so only the first split of a large file is read again.
+        first_splits = self._counted.where(opens_file)
+        found = first_splits.join(broadcast_if_small(Sized(firsts, self._splits.size_bytes)), "_counter")
         return found.select(FILE_NAME, column)
 
     def numbered(self, arrival: str, per_file: DataFrame | None = None) -> DataFrame:
