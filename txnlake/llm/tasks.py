@@ -22,6 +22,8 @@ from txnlake.scratch import scratch_path
 # The working arrays of a batch take a few dozen times its bytes.
 BATCH_BYTES = 2 << 20
 
+# Work on each text alone gains little from a large batch, so it takes half as much at a time.
+_STEP_BYTES = BATCH_BYTES // 2
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _applications_with_library: set[str] = set()
 
@@ -73,7 +75,7 @@ def text_function(spark: SparkSession, fields: str, compute: Callable[..., dict]
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = [as_struct(compute(*[column[batch] for column in columns])) for batch in batches(columns[0])]
-        return pa.concat_arrays(results)
+        steps = batches(columns[0], _STEP_BYTES)
+        return pa.concat_arrays([as_struct(compute(*[column[step] for column in columns])) for step in steps])
 
     return F.arrow_udf(apply, result_type)(whole_text(), *more)
