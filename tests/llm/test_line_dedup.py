@@ -55,16 +55,61 @@ def test_a_stock_line_stays_but_mass_copies_and_long_passages_go(spark, either_j
     assert rows_of(kept, "doc_id", "text") == sorted(expected, key=repr)
 
 
+def test_a_passage_goes_even_if_its_first_holders_have_it_twice_or_reordered(spark):
+    chance = random.Random(4)
+    rows, expected = [], {}
+
+    def add(kept, *lines):
+        expected[len(rows)] = "\n".join(kept)
+        rows.append((len(rows), "\n".join(lines)))
+
+    for holders in (5, 40):
+        twice, menu, one, other = (f"{prose(chance, 60)}\n{prose(chance, 60)}" for _ in range(4))
+        other += f"\n{prose(chance, 60)}"
+        for n in range(holders):
+            a, b, c, d, e, f, g, h = (f"{name} {n} of {holders}" for name in "abcdefgh")
+            lines = [a, twice, b, twice, c] if n < 2 else [a, twice, b, c]
+            add(lines if n < 2 else [a, b, c], *lines)
+            lines = [d, menu, e, menu, f]
+            add(lines if n < 2 else [d, e, f], *lines)
+            lines = [g, other, one, h] if n == 0 else [g, one, other, h]
+            add({0: lines, 1: [g, one, h]}.get(n, [g, h]), *lines)
+    assert dict(drop_copied_lines(table(spark, rows)).collect()) == expected
+
+
 def test_removed_lines_equal_those_of_aligning_each_pair_alone(spark, either_join):
     chance = random.Random(5)
     texts = [list(map(str, chance.choices(range(40), k=chance.randint(1, 12)))) for _ in range(400)]
-    first_holder = {line: n for n, lines in reversed(list(enumerate(texts))) for line in lines}
-    expected = []
+    texts += [list(map(str, chance.choices(range(40, 70), k=chance.randint(1, 12)))) for _ in range(40)]
+    holders = {line: [n for n, lines in enumerate(texts) if line in lines] for line in set().union(*texts)}
+    removed, sources = [set() for _ in texts], [set() for _ in texts]
+
+    def delete(n, places, earlier, earlier_places):
+        old, new = [texts[earlier][place] for place in earlier_places], [texts[n][place] for place in places]
+        for _, match in align(Indexed(old), Indexed(new)):
+            removed[n].add(places[match])
+            sources[n].add(earlier)
+
+    def kept(n, line):
+        return [place for place, own in enumerate(texts[n]) if own == line and place not in removed[n]]
+
     for n, lines in enumerate(texts):
-        partners = {first_holder[line] for line in lines} - {n}
-        aligned = {earlier: align(Indexed(texts[earlier]), Indexed(lines)) for earlier in partners}
-        removed = {place for matches in aligned.values() for _, place in matches}
-        expected.append((n, sorted(removed), sorted(filter(aligned.get, aligned))))
+        for earlier in {holders[line][0] for line in lines} - {n}:
+            delete(n, range(len(lines)), earlier, range(len(texts[earlier])))
+        rare = [line for line in lines if len(holders[line]) <= 20 and kept(n, line)]
+        for earlier in {holder for line in rare for holder in holders[line] if holder < n}:
+            delete(n, range(len(lines)), earlier, range(len(texts[earlier])))
+    while any(holders.values()):
+        holders = {line: [n for n in waiting[1:] if kept(n, line)] for line, waiting in holders.items()}
+        pairs = {}
+        for line, waiting in holders.items():
+            for n in waiting[1:]:
+                new, old = pairs.setdefault((n, waiting[0]), ([], []))
+                new += kept(n, line)
+                old += kept(waiting[0], line)[: len(kept(n, line))]
+        for (n, earlier), (new, old) in pairs.items():
+            delete(n, sorted(new), earlier, sorted(old))
+    expected = [(n, sorted(removed[n]), sorted(sources[n])) for n in range(len(texts))]
     result = dedup_lines(table(spark, list(enumerate(map("\n".join, texts)))), passage_bytes=1)
     assert rows_of(result, "doc_id", "removed_lines", "copied_from") == sorted(expected, key=repr)
 

@@ -1,8 +1,12 @@
 """Line deduplication by pairwise alignment.
 
-A rare line pairs each document that has it with the earliest one that has it, so there are never more
-pairs than lines. Each pair is aligned by patience diff on its line hashes, and the common blocks are
-deleted from the later document. Texts are only touched to hash their lines and to delete some.
+A rare line pairs each document that has it with the earliest one that has it. Each pair is aligned by
+patience diff on its line hashes, and the common blocks are deleted from the later document. Texts are
+only touched to hash their lines and to delete some.
+
+A line can fail to align, as when its first holder has it twice or in another order. A rare one then pairs
+its document with its few other earlier holders. What still stays is aligned with the earliest document in
+which it stayed too, and so on until no two documents are left with the same line.
 
 A frequent line, such as a cookie notice, does not by itself show that two documents overlap. But every
 line of a mass-copied text is frequent, so frequent lines also make a pair once they add up to a passage.
@@ -12,9 +16,10 @@ partners. A pair thus costs the lines of its shorter side, even for a book that
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.llm.corpus import WHITE_SPACE, doc_id_of, document_key, spare_name, whole_text, with_fields
@@ -23,7 +28,7 @@ from txnlake.llm.patience import Indexed, align
 from txnlake.llm.sieve import Sieve
 from txnlake.llm.tasks import prepare_workers
 from txnlake.operators.joins import key_rows, lookup
-from txnlake.scratch import Sized, store, store_sized
+from txnlake.scratch import Sized, store, store_observed, store_sized
 from txnlake.session import shuffle_width
 
 # A line is rare if it occurs at most this often in the whole corpus.
@@ -52,37 +57,37 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return store(docs.select(document_key().alias("key"), lines.alias("lines")).distinct())
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_occurrences: int, passage_bytes: int) -> DataFrame:
-    """The keys of the `longer` and the `shorter` of two documents that overlap, and how many lines each has."""
+def _pairing_lines(outlines: DataFrame, rare_occurrences: int, passage_bytes: int) -> DataFrame:
+    """The `number` and `hash` of each line that ties a `document` to its `earlier` first holder, and if it is `rare`."""
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda size, line: size + line["size"])
     document = F.struct("key", F.size("lines").alias("lines"))
     measured = outlines.withColumns({"document": document, "total": total})
     occurrences = measured.select("document", "total", F.inline("lines"))
-    earlier, later = F.col("earlier"), F.col("document")
     holders = occurrences.groupBy("hash").agg(
         F.min("document").alias("earlier"),
         F.max("document.key.id").alias("last_id"),
-        F.count("*").alias("occurrences"),
+        (F.count("*") <= rare_occurrences).alias("rare"),
         key_rows(),
     )
-    holders = store_sized(holders.where(earlier["key"]["id"] < F.col("last_id")).drop("last_id"))
+    holders = store_sized(holders.where(F.col("earlier.key.id") < F.col("last_id")).drop("last_id"))
     _, suspects = Sieve.of_all(holders.rows, F.col("hash")).split(occurrences, F.col("hash"))
-    shared = lookup(suspects, holders, ["hash"], ["document"], "inner")
-    is_passage = F.sum("size") >= F.least(F.lit(passage_bytes), F.max("total") / 2)
+    shared = lookup(suspects, holders, ["hash"], ["document"], "inner").where(F.col("earlier") != F.col("document"))
+    size = F.sum("size").over(Window.partitionBy("document", "earlier"))
+    judged = shared.withColumn("in_passage", size >= F.least(F.lit(passage_bytes), F.col("total") / 2))
+    return judged.where("rare or in_passage").select("document", "earlier", "number", "hash", "rare")
+
+
+def _pairs(lines: DataFrame) -> DataFrame:
+    """The keys of the `longer` and the `shorter` of each `document` and `earlier` one, and how many lines each has."""
 
     def sides(longer: Column, shorter: Column) -> Column:
         counts = longer["lines"].alias("longer_lines"), shorter["lines"].alias("shorter_lines")
         return F.struct(longer["key"].alias("longer"), shorter["key"].alias("shorter"), *counts)
 
+    earlier, later = F.col("earlier"), F.col("document")
     pair = F.when(earlier["lines"] >= later["lines"], sides(earlier, later)).otherwise(sides(later, earlier))
-    return (
-        shared.where(earlier["key"]["id"] < later["key"]["id"])
-        .groupBy(later, earlier)
-        .agg(((F.min("occurrences") <= rare_occurrences) | is_passage).alias("overlap"))
-        .where("overlap")
-        .select(pair.alias("pair"))
-        .select("pair.*")
-    )
+    different = lines.where(earlier["key"]["id"] < later["key"]["id"]).select(later, earlier).distinct()
+    return different.select(pair.alias("pair")).select("pair.*")
 
 
 def _shares(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -128,13 +133,79 @@ def _align_runs(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(copies, pa.schema([key, key.with_name("earlier"), numbers]))
 
 
+def _copies(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The rows of `_align_runs` for the whole texts of `pairs`."""
+    key_type = outlines.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, earlier {key_type}, numbers array<int>"
+    return store(_shares(pairs, outlines).mapInArrow(_align_runs, schema))
+
+
+def _unaligned(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """The `lines` that are not among the `copies`."""
+    deleted = copies.select("key", F.explode("numbers").alias("number"))
+    return store(lines.withColumn("key", F.col("document.key")).join(deleted.hint("merge"), ["key", "number"], "anti"))
+
+
+def _other_holders(left: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each `document` that is `left` with a rare line, and as `earlier` every holder of it but the first."""
+    holders = lines.where("rare").select("hash", F.col("document").alias("earlier"))
+    return left.where("rare").select("hash", "document").distinct().join(holders.distinct(), "hash")
+
+
+def _align_leftovers(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the `numbers` of a pair's `lines` that align with their `places` in the earlier document to its own."""
+
+    def in_order(lines: list[dict], side: str) -> tuple[tuple[int, ...], Indexed]:
+        numbers, hashes = zip(*sorted((number, line["hash"]) for line in lines for number in line[side]))
+        return numbers, Indexed(hashes)
+
+    for batch in stream:
+        pairs = batch.to_pylist()
+        for pair in pairs:
+            (_, old), (numbers, new) = in_order(pair["lines"], "places"), in_order(pair["lines"], "numbers")
+            copied = {numbers[place] for _, place in align(old, new)}
+            pair["numbers"] = sorted(copied)
+            for line in pair["lines"]:
+                line["numbers"] = [number for number in line["numbers"] if number not in copied]
+        yield pa.RecordBatch.from_pylist(pairs, batch.schema)
+
+
+def _copies_among(left: DataFrame) -> Iterator[DataFrame]:
+    """Align the lines that are `left` with the earliest document that is left with them, until none has a partner.
+
+    A pair is aligned on just the lines that make it, so pages that all have a menu twice settle in one pass.
+    Each pass retires the earliest keeper of every line, so one that deletes nothing still leads to new pairs.
+    """
+    left = left.groupBy("key", "hash").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    while True:
+        keepers = left.groupBy("hash").agg(
+            F.min(F.struct("key", "numbers")).alias("keeper"), F.max("key.id").alias("last_id"), key_rows()
+        )
+        keepers = store_sized(keepers.where(F.col("keeper.key.id") < F.col("last_id")).drop("last_id"))
+        if not keepers.size_bytes:
+            return
+        later = lookup(left, keepers, ["hash"], ["key"], "inner").where(F.col("keeper.key.id") < F.col("key.id"))
+        # Both sides get a line equally often at most, so the keeper's further repeats neither hide it nor travel.
+        line = F.struct("hash", "numbers", F.slice("keeper.numbers", 1, F.size("numbers")).alias("places"))
+        pairs = later.groupBy("key", F.col("keeper.key").alias("earlier")).agg(F.collect_list(line).alias("lines"))
+        pairs = pairs.withColumn("numbers", F.lit(None).cast("array<int>"))
+        aligned = store(pairs.mapInArrow(_align_leftovers, pairs.schema))
+        yield aligned.drop("lines")
+        left = aligned.select("key", F.inline("lines")).drop("places").where(F.size("numbers") > 0)
+
+
 def _deletions(docs: DataFrame, rare_occurrences: int, passage_bytes: int) -> Sized:
     """For each document that loses lines: its `key`, and as `found` their `numbers` and their `sources`."""
     prepare_workers(docs.sparkSession)
     outlines = _outlines(docs)
-    pairs = store(_overlapping_pairs(outlines, rare_occurrences, passage_bytes))
-    key_type = outlines.schema["key"].dataType.simpleString()
-    copies = _shares(pairs, outlines).mapInArrow(_align_runs, f"key {key_type}, earlier {key_type}, numbers array<int>")
+    lines = store(_pairing_lines(outlines, rare_occurrences, passage_bytes))
+    passes = [_copies(store(_pairs(lines)), outlines)]
+    left = _unaligned(lines, passes[-1])
+    further, seen = store_observed(_pairs(_other_holders(left, lines)), pairs=F.count("*"))
+    if seen["pairs"]:
+        passes.append(_copies(further, outlines))
+        left = _unaligned(left, passes[-1])
+    copies = reduce(lambda rows, more: rows.unionByName(more), [*passes, *_copies_among(left)])
     found = F.struct(
         F.sort_array(F.collect_set("number")).alias("numbers"),
         F.sort_array(F.collect_set(doc_id_of(F.col("earlier")))).alias("sources"),
