@@ -77,6 +77,24 @@ def test_a_passage_goes_even_if_its_first_holders_have_it_twice_or_reordered(spa
     assert dict(drop_copied_lines(table(spark, rows)).collect()) == expected
 
 
+def test_repeats_within_a_document_do_not_make_a_line_frequent(spark):
+    chance = random.Random(6)
+    bodies = [prose(chance, 60) for _ in range(20)]
+    rows = [(n, f"A rare line\n{body}") for n, body in enumerate(bodies)]
+    rows[0] = (0, f"{rows[0][1]}\nA rare line\nA rare line")
+    assert dict(drop_copied_lines(table(spark, rows)).collect()) == dict(enumerate([rows[0][1], *bodies[1:]]))
+
+
+def test_frequent_lines_in_a_row_make_a_passage_whatever_their_first_holders(spark):
+    chance = random.Random(7)
+    block, bodies = [f"line {n} ".ljust(40, "x") for n in range(5)], [prose(chance, 200) for _ in range(36)]
+    firsts = [(n, f"{bodies[n]}\n{block[n]}") for n in range(5)]
+    quoting = [(n, "\n".join([bodies[n], *block])) for n in range(5, 35)]
+    parted = (35, "\n".join([*block[:2], bodies[35], *block[2:]]))
+    kept = drop_copied_lines(table(spark, [*firsts, *quoting, parted]))
+    assert dict(kept.collect()) == dict([*firsts, *[(n, bodies[n]) for n in range(5, 35)], parted])
+
+
 def test_removed_lines_equal_those_of_aligning_each_pair_alone(spark, either_join):
     chance = random.Random(5)
     texts = [list(map(str, chance.choices(range(40), k=chance.randint(1, 12)))) for _ in range(400)]

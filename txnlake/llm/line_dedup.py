@@ -31,9 +31,10 @@ from txnlake.operators.joins import key_rows, lookup
 from txnlake.scratch import Sized, store, store_observed, store_sized
 from txnlake.session import shuffle_width
 
-# A line is rare if it occurs at most this often in the whole corpus.
-RARE_OCCURRENCES = 20
-# Frequent lines that come first in one document make a passage at this size, or at half of the later text.
+# A line is rare if at most this many documents have it.
+RARE_DOCUMENTS = 20
+# Shared lines that follow each other, or that come first in one document, make a passage at this size, or at
+# half of the later text.
 PASSAGE_BYTES = 200
 
 # A share of a document's partners has about this many times its lines, so its copy for the share adds little.
@@ -57,23 +58,36 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return store(docs.select(document_key().alias("key"), lines.alias("lines")).distinct())
 
 
-def _pairing_lines(outlines: DataFrame, rare_occurrences: int, passage_bytes: int) -> DataFrame:
+def _different(hashes: Column) -> Column:
+    """Each of the hashes once. `array_distinct` takes quadratic time on binary values, so they are sorted instead."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, place: ~value.eqNullSafe(F.get(ordered, place - 1)))
+
+    return F.transform(F.array(F.sort_array(hashes)), firsts)[0]
+
+
+def _pairing_lines(outlines: DataFrame, rare_documents: int, passage_bytes: int) -> DataFrame:
     """The `number` and `hash` of each line that ties a `document` to its `earlier` first holder, and if it is `rare`."""
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda size, line: size + line["size"])
     document = F.struct("key", F.size("lines").alias("lines"))
     measured = outlines.withColumns({"document": document, "total": total})
-    occurrences = measured.select("document", "total", F.inline("lines"))
-    holders = occurrences.groupBy("hash").agg(
+    placed = measured.select("document", "total", F.posexplode("lines").alias("place", "line"))
+    occurrences = placed.select("document", "total", "place", "line.*")
+    held = measured.select("document", F.explode(_different(F.col("lines.hash"))).alias("hash"))
+    holders = held.groupBy("hash").agg(
         F.min("document").alias("earlier"),
         F.max("document.key.id").alias("last_id"),
-        (F.count("*") <= rare_occurrences).alias("rare"),
+        (F.count("*") <= rare_documents).alias("rare"),
         key_rows(),
     )
     holders = store_sized(holders.where(F.col("earlier.key.id") < F.col("last_id")).drop("last_id"))
     _, suspects = Sieve.of_all(holders.rows, F.col("hash")).split(occurrences, F.col("hash"))
     shared = lookup(suspects, holders, ["hash"], ["document"], "inner").where(F.col("earlier") != F.col("document"))
-    size = F.sum("size").over(Window.partitionBy("document", "earlier"))
-    judged = shared.withColumn("in_passage", size >= F.least(F.lit(passage_bytes), F.col("total") / 2))
+    in_order = Window.partitionBy("document").orderBy("place")
+    runs = shared.withColumn("run", F.col("place") - F.row_number().over(in_order))
+    size = F.greatest(*[F.sum("size").over(Window.partitionBy("document", group)) for group in ("run", "earlier")])
+    judged = runs.withColumn("in_passage", size >= F.least(F.lit(passage_bytes), F.col("total") / 2))
     return judged.where("rare or in_passage").select("document", "earlier", "number", "hash", "rare")
 
 
@@ -194,11 +208,11 @@ def _copies_among(left: DataFrame) -> Iterator[DataFrame]:
         left = aligned.select("key", F.inline("lines")).drop("places").where(F.size("numbers") > 0)
 
 
-def _deletions(docs: DataFrame, rare_occurrences: int, passage_bytes: int) -> Sized:
+def _deletions(docs: DataFrame, rare_documents: int, passage_bytes: int) -> Sized:
     """For each document that loses lines: its `key`, and as `found` their `numbers` and their `sources`."""
     prepare_workers(docs.sparkSession)
     outlines = _outlines(docs)
-    lines = store(_pairing_lines(outlines, rare_occurrences, passage_bytes))
+    lines = store(_pairing_lines(outlines, rare_documents, passage_bytes))
     passes = [_copies(store(_pairs(lines)), outlines)]
     left = _unaligned(lines, passes[-1])
     further, seen = store_observed(_pairs(_other_holders(left, lines)), pairs=F.count("*"))
@@ -224,7 +238,7 @@ def _text_without(numbers: Column) -> Column:
 
 
 def dedup_lines(
-    docs: DataFrame, rare_occurrences: int = RARE_OCCURRENCES, passage_bytes: int = PASSAGE_BYTES
+    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, passage_bytes: int = PASSAGE_BYTES
 ) -> DataFrame:
     """Delete from each `text` the lines that align with an earlier document, and keep every row.
 
@@ -240,15 +254,15 @@ def dedup_lines(
         F.coalesce(found["numbers"], F.array()).alias("removed_lines"),
         F.coalesce(found["sources"], F.array()).alias("copied_from"),
     )
-    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes), name)
+    rows = with_findings(docs, _deletions(docs, rare_documents, passage_bytes), name)
     return with_fields(rows, result).drop(name)
 
 
 def drop_copied_lines(
-    docs: DataFrame, rare_occurrences: int = RARE_OCCURRENCES, passage_bytes: int = PASSAGE_BYTES
+    docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, passage_bytes: int = PASSAGE_BYTES
 ) -> DataFrame:
     """The same columns with the texts of `dedup_lines`, less the rows of which it leaves only white space."""
     name = spare_name(docs, "found")
-    rows = with_findings(docs, _deletions(docs, rare_occurrences, passage_bytes), name)
+    rows = with_findings(docs, _deletions(docs, rare_documents, passage_bytes), name)
     rows = rows.withColumn("text", _text_without(F.col(name)["numbers"]))
     return rows.where(F.col(name).isNull() | F.col("text").rlike(f"[^{WHITE_SPACE}]")).drop(name)
