@@ -136,6 +136,22 @@ def test_values_may_span_lines_and_splits_and_the_first_copy_still_wins(spark_at
     assert pairs(spark_at_scale.read.parquet(str(tmp_path / "aside")), "line_no", "line_text") == {2: 'stray"quote,0'}
 
 
+def test_a_record_of_too_many_lines_is_set_aside_whole_until_the_bound_is_raised(spark, tmp_path):
+    value = "\n".join(["start", "", *["inner,line"] * 10_000, "end"])
+    record = f'long,"{value}"'
+    feed_path, aside = tmp_path / "feed.csv", str(tmp_path / "aside")
+    feed_path.write_text(f'transaction_id,status\nbefore,x\n{record}\nafter,"y\nz"\n')
+    others = {"before": "x", "after": "y\nz"}
+    assert pairs(read_feed(spark, str(feed_path), aside, multi_line=True), "transaction_id", "status") == others
+    assert column(spark.read.parquet(aside), "line_text", "line_no") == record.split("\n")
+    spark.conf.set("spark.txnlake.csv.maxRecordLines", "10003")
+    try:
+        rows = read_feed(spark, str(feed_path), aside, multi_line=True)
+    finally:
+        spark.conf.unset("spark.txnlake.csv.maxRecordLines")
+    assert pairs(rows, "transaction_id", "status") == others | {"long": value}
+
+
 def test_files_that_spark_would_skip_are_named(spark, tmp_path):
     for name in ("a.csv", "_b.csv", "day [1]/.c.csv", "_SUCCESS", ".a.csv.crc"):
         (tmp_path / name).parent.mkdir(exist_ok=True)

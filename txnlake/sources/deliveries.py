@@ -35,7 +35,8 @@ _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 # The columns in which a sender may give each record's place in arrival order and its day of delivery.
 SENDER_SEQUENCE, SENDER_DATE = "arrival_seq", "feed_date"
-# A quote that stays open for more lines than this is taken for a stray one, and its line for malformed.
+# A record is gathered in one task. If it spans more lines than this setting allows, they are all malformed.
+MAX_RECORD_LINES_SETTING = "spark.txnlake.csv.maxRecordLines"
 MAX_RECORD_LINES = 10_000
 
 log = logging.getLogger(__name__)
@@ -138,8 +139,10 @@ def _layouts(headers: DataFrame, sequence_column: str | None = None) -> DataFram
 def _classified(lines: DataFrame, is_header: Column) -> DataFrame:
     surplus = F.array_size("fields") - F.col("_width")
     lacks_number = _sender_number().isNull() if "_at_sequence" in lines.columns else F.lit(False)
+    overlong = F.col("_overlong") if "_overlong" in lines.columns else F.lit(False)
     kind = (
-        F.when(is_header, HEADER)
+        F.when(overlong, MALFORMED)
+        .when(is_header, HEADER)
         .when(F.col("line_text") == "", BLANK)
         .when(lacks_number, MALFORMED)
         .when(surplus == 0, COMPLETE)
@@ -173,6 +176,20 @@ def _without_endings(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
 
 
+def _mark_overlong(lines: DataFrame, spans: DataFrame, most_lines: int) -> DataFrame:
+    """Add `_overlong` to the lines of `spans`. As those exceed `most_lines`, a block of so many meets two at most."""
+
+    def block(position: str) -> Column:
+        return F.expr(f"{position} div {most_lines}")
+
+    span = F.struct(F.col("_record").alias("first"), F.col("line_seq").alias("last"))
+    blocks = spans.withColumn("_block", F.explode(F.sequence(block("_record"), block("line_seq"))))
+    blocks = store_sized(blocks.groupBy("_block").agg(F.collect_list(span).alias("_spans")))
+    near = lines.withColumn("_block", block("line_seq")).join(broadcast_if_small(blocks), "_block", "left")
+    inside = F.exists("_spans", lambda span: F.col("line_seq").between(span["first"], span["last"]))
+    return near.withColumn("_overlong", inside).drop("_block", "_spans")
+
+
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     """Make one row of the lines of each record whose quoted values span lines.
 
@@ -188,14 +205,18 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
         return lines
     measures = {"place": ordered.position(), "_record": ordered.previous("line_seq")}
     closing = ordered.scan_groups(edges, ["file_name"], ["line_seq"], **measures).where(F.col("place") % 2 == 0)
-    records = closing.where(F.col("line_seq") - F.col("_record") < MAX_RECORD_LINES)
+    most_lines = int(lines.sparkSession.conf.get(MAX_RECORD_LINES_SETTING, str(MAX_RECORD_LINES)))
+    fits = F.col("line_seq") - F.col("_record") < most_lines
+    spans, seen = store_observed(closing.select("_record", "line_seq"), overlong=F.count_if(~fits))
+    records = spans.where(fits)
     members = store_sized(records.select("_record", F.explode(F.sequence("_record", "line_seq")).alias("line_seq")))
 
     parts = F.sort_array(F.collect_list(F.struct(*lines.columns)))
     gathered = lines.join(broadcast_if_small(members), "line_seq").groupBy("_record").agg(parts.alias("parts"))
     record = F.col("parts")[0].withField("line_text", F.array_join("parts.line_text", "\n"))
     joined = store(gathered.select(F.inline(F.array(record))))
-    return lines.join(broadcast_if_small(members), "line_seq", "anti").unionByName(joined)
+    rows = lines.join(broadcast_if_small(members), "line_seq", "anti").unionByName(joined)
+    return _mark_overlong(rows, spans.where(~fits), most_lines) if seen["overlong"] else rows
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +235,8 @@ def read_deliveries(
 
     With a `sequence_column`, a record without a number there is malformed. With `detect_sequence`, that
     column is `SENDER_SEQUENCE` if every file has one. With `multi_line`, quoted values may hold line breaks;
-    the price is that a quote left open makes one malformed record of all lines up to the next.
+    the price is that a quote left open makes one malformed record of all lines up to the next. If a record
+    has more lines than the session's `MAX_RECORD_LINES_SETTING`, each of them is malformed.
     """
     scan = _scan_lines(spark, source)
     headers = _headers(_without_endings(scan.first_values("line_text")))
