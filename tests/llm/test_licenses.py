@@ -40,6 +40,17 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert (row.license, row.similarity) == ("A", pytest.approx(expected, abs=1e-6))
 
 
+def test_a_notice_needs_no_word_about_licensing(spark):
+    rows = [(1, "LICENSE", "Released under the MIT License."), (2, "a.txt", "A photo of a heron\nCC BY-NC 4.0")]
+    assert rows_of(scan_licenses(table(spark, rows, FILES)), "doc_id", "license") == [(1, "MIT"), (2, "CC-BY-NC-4.0")]
+
+
+def test_own_templates_match_on_their_own_wording_at_any_threshold(spark):
+    files = table(spark, [(1, "a", "For internal eyes only"), (2, "b", "for"), (3, "c", "other")], FILES)
+    result = scan_licenses(files, {"House": ["For internal eyes only"]}, min_similarity=0.3)
+    assert rows_of(result, "doc_id", "license") == [(1, "House"), (2, "House"), (3, None)]
+
+
 def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark, either_join):
     files = {
         "p/LICENSE": f"MIT License\n\n{OWNER}\n\n{TEMPLATES['MIT'][0]}",

@@ -9,7 +9,9 @@ import json
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,9 @@ MIN_SIMILARITY = 0.5
 # What a licence file that matches no template stands for. It hides the licences above it.
 UNRECOGNISED = "NOASSERTION"
 
-# The names of licence files, and the words that show a line or paragraph to be about licensing.
+# The names of licence files, and the words by which the scattered lines of a notice are told from those around them.
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
-_CUES = (
+_TOPICS = (
     "creative commons",
     "licence",
     "license",
@@ -38,18 +40,28 @@ _CUES = (
 # A statement of copyright names a year and an owner, which say nothing about the licence.
 _OWNER = r"(?:copyright|\(c\)|©)[ (c)©]*[0-9]{4}[^\n]{0,80}?(?=all rights|\. |\n|$)"
 _WORD = "[a-z0-9]+"
+# The squared frequency weight of a term, (1 + ln n)^2, is below this for each of its n occurrences.
+_REPEAT_BOUND = 1.5
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike("|".join(_CUES))
+def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
+    """What is compared with the templates: a header can be a line, a paragraph or scattered lines, anywhere."""
+    topic = "|".join(_TOPICS)
 
+    def has_cue(passage: Column) -> Column:
+        return F.regexp_replace(passage, _OWNER, "").rlike(cue)
+
+    def with_joined(lines: Column) -> Column:
+        return F.array_append(lines, F.array_join(lines, "\n"))
+
+    lines = F.flatten(F.transform(F.array(F.filter(F.split(text, "\n"), has_cue)), with_joined))
+    on_topic = F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(topic)), "\n")
+    longer = F.concat(F.split(text, r"\n[^a-z0-9\n]*\n"), F.array(on_topic, F.when(is_license_file, text)))
+    return F.when(has_cue(text) | text.rlike(topic), F.array_distinct(F.concat(lines, F.filter(longer, has_cue))))
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared with the templates: a header can be a line, a paragraph or scattered lines, anywhere."""
-    lines = F.filter(F.split(text, "\n"), _has_cue)
-    paragraphs = F.filter(F.split(text, r"\n[^a-z0-9\n]*\n"), _has_cue)
-    joined = F.array(F.array_join(lines, "\n"), F.when(is_license_file, text))
-    return F.array_distinct(F.array_compact(F.concat(lines, paragraphs, joined)))
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(text, _OWNER, ""), F.lit(_WORD), 0)
 
 
 def _terms(words: Column) -> Column:
@@ -57,8 +69,12 @@ def _terms(words: Column) -> Column:
     return F.concat(words, F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
 
 
-def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> tuple[DataFrame, float]:
-    """Each `term` with its `idf` and its `postings` in the templates' unit vectors, and the idf of other terms."""
+def _unknown_idf(templates: Mapping[str, Sequence[str]]) -> float:
+    return math.log(len(templates) + 1) + 1
+
+
+def _index(templates: Mapping[str, Sequence[str]]) -> list[dict]:
+    """Each `term` with its `idf` and its `postings` in the templates' unit vectors."""
     counts = []
     for name, texts in templates.items():
         for text in (*texts, f"SPDX-License-Identifier: {name}"):
@@ -72,10 +88,69 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
         norm = math.hypot(*weights.values())
         for term, weight in weights.items():
             postings[term].append({"template": template, "license": name, "weight": weight / norm, "norm": norm})
-    rows = json.dumps([{"term": term, "idf": idf[term], "postings": postings[term]} for term in sorted(idf)])
+    return [{"term": term, "idf": idf[term], "postings": postings[term]} for term in sorted(idf)]
+
+
+def _cues(templates: Mapping[str, Sequence[str]], min_similarity: float) -> set[str]:
+    """Terms of which a passage needs at least one to match a template.
+
+    A cosine is at most the length of the part of the template's vector that the passage shares. So terms
+    are spared, those with short words and a low idf first, while their part of every template is too short.
+    """
+
+    def rarity(entry: dict) -> float:
+        words = entry["term"].split()
+        return sum(map(len, words)) * len(words) * math.sqrt(entry["idf"])
+
+    # Similarities are rounded to six places before they are compared.
+    limit = max(min_similarity - 1e-6, 0) ** 2
+    cues, spared = set(), Counter()
+    for entry in sorted(_index(templates), key=rarity):
+        parts = {posting["template"]: posting["weight"] ** 2 for posting in entry["postings"]}
+        if all(spared[template] + part < limit for template, part in parts.items()):
+            spared.update(parts)
+        else:
+            cues.add(entry["term"])
+    return cues
+
+
+def _any_of(terms: Iterable[str]) -> str:
+    """A pattern that finds any of the terms. It branches letter by letter, so their number costs little."""
+
+    def branches(endings: Iterable[str]) -> str:
+        options = [
+            first and first.replace(" ", "[^a-z0-9]++") + branches(ending[1:] for ending in same)
+            for first, same in groupby(sorted(endings), lambda ending: ending[:1])
+        ]
+        return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+    return f"(?<![a-z0-9]){branches(terms)}(?![a-z0-9])"
+
+
+def _within_reach(passages: Column, templates: Mapping[str, Sequence[str]], min_similarity: float) -> Column:
+    """Drop the passages that cannot match: a cosine is at most the share of a passage's length in known terms."""
+    index = sorted(_index(templates), key=itemgetter("idf"))
+    vocabulary = [entry["term"] for entry in index]
+
+    def idf_squared(term: Column) -> Column:
+        classes = groupby(index, itemgetter("idf"))
+        return F.coalesce(*[F.when(term.isin([entry["term"] for entry in same]), idf**2) for idf, same in classes])
+
+    def can_match(terms: Column) -> Column:
+        known = F.filter(terms, lambda term: term.isin(vocabulary))
+        most_known = F.aggregate(known, F.lit(0.0), lambda total, term: total + idf_squared(term)) * _REPEAT_BOUND
+        least_unknown = F.size(F.array_except(terms, known)) * _unknown_idf(templates) ** 2
+        return most_known >= (most_known + least_unknown) * min_similarity**2
+
+    return F.filter(passages, lambda passage: F.exists(F.transform(F.array(_words(passage)), _terms), can_match))
+
+
+def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> tuple[DataFrame, float]:
+    """The templates' `_index` as a table, and the idf of other terms."""
+    rows = json.dumps(_index(templates))
     posting = "struct<template: int, license: string, weight: double, norm: double>"
     table = F.from_json(F.lit(rows), f"array<struct<term: string, idf: double, postings: array<{posting}>>>")
-    return spark.range(1, numPartitions=1).select(F.inline(table)), math.log(len(templates) + 1) + 1
+    return spark.range(1, numPartitions=1).select(F.inline(table)), _unknown_idf(templates)
 
 
 def _best_matches(files: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
@@ -84,7 +159,7 @@ def _best_matches(files: DataFrame, templates: Mapping[str, Sequence[str]], min_
     different = files.where("wording is not null").groupBy("wording").agg(F.first("passages").alias("all"), key_rows())
     passages = different.select("wording", KEY_ROWS, F.posexplode("all").alias("passage", "text"))
     passage = ["wording", KEY_ROWS, "passage"]
-    words = F.regexp_extract_all(F.regexp_replace("text", _OWNER, ""), F.lit(_WORD), 0)
+    words = _words(F.col("text"))
     terms = passages.withColumn("words", words).select(*passage, F.explode(_terms(F.col("words"))).alias("term"))
     counts = terms.groupBy(*passage, "term").count()
 
@@ -133,15 +208,15 @@ def scan_licenses(
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     steps = F.array_remove(F.split("path", "/"), "")
     lowered = files.select("doc_id", "path", F.lower(whole_text()).alias("text"))
-    passages = F.when(_has_cue(F.col("text")), _passages(F.col("text"), is_license_file))
+    passages = _passages(F.col("text"), is_license_file, _any_of(_cues(templates, min_similarity)))
     outlines = store(
         lowered.select(
             "doc_id",
             "path",
             F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
             is_license_file.alias("is_license_file"),
-            passages.alias("passages"),
-        ).withColumn("wording", F.unhex(F.md5(F.array_join("passages", "\0"))))
+            _within_reach(passages, templates, min_similarity).alias("passages"),
+        ).withColumn("wording", F.when(F.size("passages") > 0, F.unhex(F.md5(F.array_join("passages", "\0")))))
     )
     matches = _best_matches(outlines, templates, min_similarity)
     silent, worded = (outlines.drop("passages").where(f"wording is {state}") for state in ("null", "not null"))
