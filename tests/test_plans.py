@@ -139,6 +139,14 @@ def test_a_staged_run_resumes_without_redoing_finished_stages(inbox, tmp_path, w
     assert run.finished() == ["extract"]
 
 
+def test_all_hand_overs_together_take_less_room_than_the_feed(inbox, tmp_path, warehouse):
+    delivery = inbox / "3.csv"
+    delivery.write_text("\n".join([HEADER, *[csv_line(f"t{n}", amount=f"{n}.25") for n in range(5000)]]))
+    StagedRun(str(inbox), str(tmp_path / "work"), warehouse).resume()
+    assert warehouse.table(CLEAN_TABLE).count() == 5002
+    assert 0 < sum(part.stat().st_size for part in (tmp_path / "work").rglob("part-*")) < delivery.stat().st_size
+
+
 def test_failing_model_checks_are_reported_and_remove_nothing(spark, inbox, warehouse):
     (inbox / "3.csv").write_text(f"{HEADER}\n{csv_line('e', status='lost', amount='')}\n")
     verdicts = pairs(model_build.run(str(inbox), warehouse), "check_name", "passed")

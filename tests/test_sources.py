@@ -152,6 +152,14 @@ def test_a_record_of_too_many_lines_is_set_aside_whole_until_the_bound_is_raised
     assert pairs(rows, "transaction_id", "status") == others | {"long": value}
 
 
+def test_json_from_one_task_can_be_read_by_several(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1)
+    text_files.write_json(rows, str(tmp_path))
+    stored = text_files.read_json(spark, str(tmp_path), rows.schema)
+    assert len(stored.inputFiles()) == 3
+    assert stored.distinct().count() == stored.count() == 600_000
+
+
 def test_files_that_spark_would_skip_are_named(spark, tmp_path):
     for name in ("a.csv", "_b.csv", "day [1]/.c.csv", "_SUCCESS", ".a.csv.crc"):
         (tmp_path / name).parent.mkdir(exist_ok=True)

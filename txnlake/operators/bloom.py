@@ -5,14 +5,18 @@ It is a blocked filter (Putze, Sanders and Singler, "Cache-, Hash- and Space-Eff
 that is two bytes per key, with about one false positive in 700.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.operators.joins import lookup
-from txnlake.scratch import Sized
+from txnlake.operators.joins import broadcast_limit, fits_broadcast, lookup
+from txnlake.scratch import Sized, store, store_sized
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16
+# A filter this full lets about a third of all other keys through.
+_MOST_KEYS_PER_BLOCK = 64
 _BLOCK_BYTES = 64
 
 
@@ -30,9 +34,9 @@ def _masks(key: str) -> dict[str, Column]:
     return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(_WORDS)}
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
+def build_filter(rows: DataFrame, key: str, blocks: int | None = None) -> DataFrame:
     """The filter of a column's values. Every row carries the number of `blocks`, which probing needs."""
-    blocks = rows.count() // _KEYS_PER_BLOCK + 1
+    blocks = blocks or rows.count() // _KEYS_PER_BLOCK + 1
     words = [F.bit_or(mask).alias(word) for word, mask in _masks(key).items()]
     return rows.groupBy(_block(key, blocks).alias("block")).agg(*words, F.lit(blocks).cast("long").alias("blocks"))
 
@@ -41,9 +45,32 @@ def probe(rows: DataFrame, key: str, bloom: DataFrame, spread_by: str, result: s
     """Add `result`: false if the key is certainly not among the filter's values, else true."""
     any_block = bloom.select("blocks").first()
     blocks = any_block.blocks if any_block else 1
-    sized = Sized(bloom.drop("blocks"), blocks * _BLOCK_BYTES)
+    renamed = bloom.select(*[F.col(name).alias(f"_bloom_{name}") for name in ("block", *_WORDS)])
+    sized = Sized(renamed, blocks * _BLOCK_BYTES)
     found = F.lit(True)
     for word, mask in _masks(key).items():
-        found &= F.col(word).bitwiseAND(mask).eqNullSafe(mask)
-    with_words = lookup(rows.withColumn("block", _block(key, blocks)), sized, ["block"], [spread_by])
+        found &= F.col(f"_bloom_{word}").bitwiseAND(mask).eqNullSafe(mask)
+    with_words = lookup(rows.withColumn("_bloom_block", _block(key, blocks)), sized, ["_bloom_block"], [spread_by])
     return with_words.select(*rows.columns, found.alias(result))
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The same as a left `lookup`, for a table that has the keys of only a few rows, with the same types.
+
+    If the table is too large to broadcast but a filter of its keys is not, only the rows that pass the
+    filter are shuffled for the exact join. The others cannot have a match, and stay where they are.
+    """
+    sized = store_sized(table)
+    # Under a collation, equal texts can have different hashes.
+    if fits_broadcast(sized) or "collate" in table.select(*keys).schema.simpleString():
+        return lookup(rows, sized, keys, [spread_by])
+    key_count = sized.rows.count()
+    blocks = min(key_count // _KEYS_PER_BLOCK + 1, broadcast_limit(rows.sparkSession) // _BLOCK_BYTES)
+    if key_count >= blocks * _MOST_KEYS_PER_BLOCK:
+        return lookup(rows, sized, keys, [spread_by])
+
+    digest = F.xxhash64(*keys).alias("_digest")
+    bloom = store(build_filter(sized.rows.select(digest), "_digest", blocks))
+    probed = probe(rows.select("*", digest), "_digest", bloom, "_digest", "_passes")
+    matched = lookup(probed.where("_passes").select(*rows.columns), sized, keys, [spread_by])
+    return matched.unionByName(probed.where(~F.col("_passes")).select(*rows.columns), allowMissingColumns=True)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlake.operators.bloom import sparse_lookup
 from txnlake.operators.joins import KEY_ROWS, key_rows, lookup
 from txnlake.scratch import Sized
 
@@ -28,7 +29,10 @@ def flag_repeats(
     rows, and send every copy of a placeholder key to one task. Pass `repeated` if the rows are only a
     part of the data and `repeated_keys` of the whole is known.
     """
-    with_first = lookup(rows, repeated or repeated_keys(rows, keys, arrival), keys, [arrival])
+    if repeated is None:
+        with_first = sparse_lookup(rows, repeated_keys(rows, keys, arrival), keys, arrival)
+    else:
+        with_first = lookup(rows, repeated, keys, [arrival])
     is_repeat = F.coalesce(F.col(arrival) > F.col(FIRST_ARRIVAL), F.lit(False))
     return with_first.withColumn(flag, is_repeat).drop(FIRST_ARRIVAL)
 

@@ -38,7 +38,7 @@ def _feed_as_csv(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """A folder with the archived feed as CSV. It goes when the block ends, with all other scratch made inside."""
     with scratch_scope(spark):
         folder = scratch_path(spark, "feed")
-        text_files.write_csv(archive.feed(spark, data_dir).drop("feed_date"), folder)
+        text_files.write_csv(archive.feed(spark, data_dir).drop("feed_date"), folder, compression="gzip")
         yield folder
 
 

@@ -78,7 +78,7 @@ class StagedRun:
         return self._hand_over("extract", feed=feed, malformed=delivered.malformed())
 
     def _validate(self) -> dict:
-        tagged = store(gate.tag(self._take_over("extract", "feed")))
+        tagged = store(gate.tag(self._take_over("extract", "feed")), compression="zstd")
         report = QualityReport.of(rules.count_tagged(tagged))
         self.guard.check(report)
         tables = self._hand_over("validate", clean=rules.accepted(tagged), rejected=gate.quarantine_rows(tagged))

@@ -64,11 +64,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, now, and return them as a table, in the session `reader` if one is given."""
+def store(rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
+    """Compute `rows` once, now, and return them as a table, in the session `reader` if one is given.
+
+    `compression` takes the place of the session's Parquet codec, which pays for a copy of a whole input.
+    """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -33,7 +33,7 @@ class OrderedScan:
             "_modified": F.unix_seconds("_metadata.file_modification_time"),
             "_counter": F.monotonically_increasing_id(),
         }
-        self._counted = store(scan.withColumns(place))
+        self._counted = store(scan.withColumns(place), compression="zstd")
         day = F.date_from_unix_date(F.floor(F.max("_modified") / 86_400).cast("int")).alias(FILE_DATE)
         splits = self._counted.groupBy(*_SPLIT).agg(key_rows(), F.min("_counter").alias("_first"), day)
         self._splits = store_sized(splits.withColumn(FILE_NAME, _decoded(F.col("_file"))))

@@ -32,14 +32,16 @@ CSV_OPTIONS = {
 
 # `read_csv` gives each file to a single task, so none is allowed to grow large.
 _CSV_ROWS_PER_FILE = 500_000
+# A compressed file cannot be split between tasks either.
+_JSON_ROWS_PER_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> int:
     """Replace a folder with the rows as CSV files with headers, and return how many were written."""
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
     writer.options(**CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE, partitionOverwriteMode="static").csv(
-        replaceable(rows.sparkSession, path), mode="overwrite"
+        replaceable(rows.sparkSession, path), mode="overwrite", compression=compression
     )
     return written.get["rows"]
 
@@ -50,8 +52,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_json(rows: DataFrame, path: str) -> None:
-    """Replace a folder with the rows as JSON lines."""
-    rows.write.option("timestampNTZFormat", _TIME_FORMAT).json(replaceable(rows.sparkSession, path), mode="overwrite")
+    """Replace a folder with the rows as JSON lines. They are gzipped, since every line repeats all column names."""
+    writer = rows.write.options(timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_JSON_ROWS_PER_FILE)
+    writer.json(replaceable(rows.sparkSession, path), mode="overwrite", compression="gzip")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
