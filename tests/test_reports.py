@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, connect, tuples
 from tests.rows import NOON, booked, column, pairs
 from txnlake.reports import approximate, compliance, kpis, queries
+from txnlake.session import shuffle_width
 from txnlake.sources import archive
 
 
@@ -20,6 +21,27 @@ def test_growth_skips_missing_months_and_has_no_zero_base(spark):
     assert [row.mom_growth_pct for row in kpis.monthly_growth(rows).collect()] == [None, 50, -100, None, -200]
 
 
+def test_more_transactions_are_counted_by_more_tasks_instead_of_larger_ones(spark):
+    context = spark.sparkContext
+    tracker = context.statusTracker()
+
+    def most_tasks(rows: int) -> int:
+        accounts = spark.range(rows).select((F.col("id") % 1000).cast("string").alias("account_id"))
+        transactions = accounts.crossJoin(booked(spark, {}).drop("account_id"))
+        group = f"subtotals of {rows} rows"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            cells = kpis.subtotals(transactions).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert [(cell.transaction_count, cell.account_count) for cell in cells] == [(rows, 1000)] * 16
+        stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    rows = 100_000 * max(context.defaultParallelism, shuffle_width(spark))
+    assert most_tasks(4 * rows) >= 3 * most_tasks(rows)
+
+
 @pytest.mark.parametrize("name", ["daily_kpis", "monthly_growth", "channel_summary", "weekend_comparison"])
 def test_the_daily_rollup_gives_the_same_reports(spark, awkward_archive, name):
     report, rows = getattr(kpis, name), archive.booked(spark, awkward_archive)

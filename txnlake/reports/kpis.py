@@ -12,6 +12,8 @@ from txnlake.operators.joins import join_on
 from txnlake.operators.rules import REASON
 
 _ROWS, _AMOUNTS = "_rows", "_amounts"
+# About the most pairs of an account and a subtotal that one task keeps in memory.
+_PAIRS_PER_TASK = 1_000_000
 
 
 def _time() -> Column:
@@ -150,12 +152,16 @@ def _accounts_per_subtotal(transactions: DataFrame, dimensions: Sequence[str]) -
 
     `cube` with a distinct count would shuffle the table once per subset of the dimensions. Here the rows
     are first reduced to one per account and cell, and an account's cells are multiplied only after they
-    have met in one task, where each subtotal can count the account once.
+    have met in one task, where each subtotal can count the account once. Spark would size those tasks by
+    the few bytes that they read, so their number is set by the rows that they make.
     """
-    cells = transactions.select("account_id", *dimensions).distinct().repartition("account_id")
+    subsets = 2 ** len(dimensions)
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, transactions.count() * subsets // _PAIRS_PER_TASK + 1)
+    cells = transactions.select("account_id", *dimensions).distinct().repartition(tasks, "account_id")
     left_out = {name: F.col("rolled_up").bitwiseAND(1 << bit) != 0 for bit, name in enumerate(reversed(dimensions))}
     return (
-        cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        cells.withColumn("rolled_up", F.explode(F.lit(list(range(subsets)))))
         .withColumns({name: F.when(~left_out[name], F.col(name)) for name in dimensions})
         .distinct()
         .groupBy("rolled_up", *dimensions)
